@@ -13,6 +13,8 @@ from dialtally.operators.joins import replace_once
 # The bonus of a call that was not a set.
 NO_BONUS = "$0.00"
 NO_SOURCE = "(none)"
+# Calls follow each other by time, and within one second by number.
+CALL_ORDER = ("call_ts", "call_id")
 
 
 def is_set(no_bonus: str = NO_BONUS) -> Column:
@@ -65,6 +67,12 @@ def with_agent(rows: DataFrame, login_aliases: DataFrame, skewed: bool = True) -
     return replace_once(rows.withColumn("agent", F.col("login")), "agent", renames, skewed)
 
 
+def agent_calls(call_log: DataFrame, login_aliases: DataFrame) -> DataFrame:
+    """Every row of the sheet, typed and with its ``agent``."""
+    # Agents are looked up first, so that a search for hot logins reads the caller column only.
+    return with_call_time(with_agent(labelled_calls(call_log), login_aliases))
+
+
 def latest_calls(calls: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``call_id``, ``logged_at`` and the given columns of each call's latest version, once."""
     return latest_rows(calls.select("call_id", "logged_at", *columns), ["call_id"], ["logged_at"])
@@ -74,9 +82,16 @@ def latest_agent_calls(
     call_log: DataFrame, login_aliases: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
     """``latest_calls`` of the typed sheet, with ``agent`` before the given columns."""
-    # Agents are looked up first, so that a search for hot logins reads the caller column only.
-    calls = with_call_time(with_agent(labelled_calls(call_log), login_aliases))
-    return latest_calls(calls, ["agent", *columns])
+    return latest_calls(agent_calls(call_log, login_aliases), ["agent", *columns])
+
+
+def claimed_sets(
+    call_log: DataFrame, login_aliases: DataFrame, columns: Sequence[str] = ()
+) -> DataFrame:
+    """The calls whose latest version is a set with an ``agent`` and a readable ``call_day``."""
+    latest = latest_agent_calls(call_log, login_aliases, ["call_day", "is_set", *columns])
+    claimed = latest.where("is_set AND agent IS NOT NULL AND call_day IS NOT NULL")
+    return claimed.select("call_id", "agent", "call_day", *columns)
 
 
 def call_counts() -> list[Column]:

@@ -10,4 +10,4 @@ SELECT
     calling_hours_rounded,
     sets / nullif(calling_hours_rounded, 0) AS sets_per_hour
 FROM $agent_dials
-JOIN $tier_rounding USING (agent)
+JOIN $snapped_hours USING (agent)

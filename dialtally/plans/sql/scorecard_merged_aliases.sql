@@ -16,7 +16,7 @@ productivity AS (
     FROM merged
     JOIN $contact_totals AS c USING (agent)
     JOIN $dial_totals AS d USING (agent)
-    JOIN $tier_rounding USING (agent)
+    JOIN $snapped_hours USING (agent)
     WHERE c.email IS NOT NULL AND d.email IS NOT NULL
 )
 SELECT *, calling_hours / nullif(p.paid_hours, 0) * 100 AS utilization_pct

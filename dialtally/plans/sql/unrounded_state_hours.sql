@@ -3,7 +3,7 @@ WITH per_state AS (
         email,
         state_name,
         coalesce((sum(hours) + sum(minutes) / 60) + sum(seconds) / 3600, 0) AS state_hours
-    FROM $parse_duration
+    FROM $calling_durations
     WHERE email IS NOT NULL
     GROUP BY email, state_name
 )
