@@ -14,6 +14,9 @@ from dialtally.sources.csv_text import with_header
 BATCH = ("site", "week_start")
 SLOT = (*BATCH, "kind")
 RECENCY = ("received_at", "file_id")
+ENVELOPE_SCHEMA = (
+    "site string, week_start date, kind string, received_at timestamp_ntz, file_id bigint"
+)
 
 
 def of_kinds(files: DataFrame, kinds: Sequence[str]) -> DataFrame:

@@ -20,6 +20,11 @@ def parse_day(text: str) -> date:
         raise ValueError(complaint) from error
 
 
+def day_number(day: date) -> int:
+    """The days since 1970-01-01, as Spark's ``unix_date`` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
 @dataclass(frozen=True, order=True)
 class Period:
     """The days from ``start`` to ``end``, both included."""
