@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialtally.domain import calls, dialer
 from dialtally.functions.times import SECONDS_PER_DAY, seconds_between
 from dialtally.operators.aggregates import stacked, total, totals
-from dialtally.operators.joins import lookup_join
+from dialtally.operators.joins import lookup_join, replace_once
 from dialtally.operators.ordered import with_previous
 from dialtally.period import DEFAULT_PERIOD, Period
 from dialtally.sources.tables import Tables
@@ -81,8 +81,10 @@ def repeated_claims(
     call_log: DataFrame, login_aliases: DataFrame, within_seconds: int = 7 * SECONDS_PER_DAY
 ) -> DataFrame:
     """The sets that follow the previous set on the same lead by at most ``within_seconds``."""
-    latest = calls.latest_agent_calls(call_log, login_aliases, ["lead_id", "call_ts", "is_set"])
-    sets = latest.where("is_set AND lead_id IS NOT NULL AND call_ts IS NOT NULL")
+    latest = calls.latest_calls(
+        calls.typed_calls(call_log), ["login", "lead_id", "call_ts", "is_set"]
+    ).where("is_set AND lead_id IS NOT NULL AND call_ts IS NOT NULL")
+    sets = calls.with_agent(latest, login_aliases, call_log)
     paired = with_previous(sets, ["lead_id"], calls.CALL_ORDER, ["call_id", "call_ts", "agent"])
     return paired.select(
         "call_id",
@@ -100,25 +102,33 @@ def restatement(call_log: DataFrame, login_aliases: DataFrame, period: Period) -
 
     Both views take each call's latest version of their time. Agents without a change are left out.
     """
-    versions = calls.agent_calls(call_log, login_aliases)
-    credited = F.when(F.col("is_set") & period.contains(F.col("call_day")), F.col("agent"))
+    credited = F.when(F.col("is_set") & period.contains(F.col("call_day")), F.col("login"))
     in_time = F.when(F.col("logged_at").cast("date") <= period.end, F.col("logged_at"))
-    views = versions.groupBy("call_id").agg(
-        F.max_by(credited, in_time).alias("first"), F.max_by(credited, "logged_at").alias("final")
-    )
-    credits = views.withColumn("moved", ~F.col("first").eqNullSafe(F.col("final"))).unpivot(
-        "moved", ["first", "final"], "view", "agent"
+    moves = (
+        calls.typed_calls(call_log)
+        .groupBy("call_id")
+        .agg(
+            F.max_by(credited, in_time).alias("first"),
+            F.max_by(credited, "logged_at").alias("final"),
+        )
+        .groupBy("first", "final")
+        .agg(F.count("*").alias("calls"))
     )
-    is_first = F.col("view") == "first"
+    for view in ("first", "final"):
+        moves = replace_once(moves, view, login_aliases.select("old_login", "new_login"))
+    is_first, has_moved = F.col("view") == "first", F.col("has_moved")
+    counted = {
+        "first_sets": is_first,
+        "final_sets": ~is_first,
+        "gained": ~is_first & has_moved,
+        "lost": is_first & has_moved,
+    }
     return (
-        credits.where(F.col("agent").isNotNull())
+        moves.withColumn("has_moved", ~F.col("first").eqNullSafe(F.col("final")))
+        .unpivot(["has_moved", "calls"], ["first", "final"], "view", "agent")
+        .where(F.col("agent").isNotNull())
         .groupBy("agent")
-        .agg(
-            F.count_if(is_first).alias("first_sets"),
-            F.count_if(~is_first).alias("final_sets"),
-            F.count_if(~is_first & F.col("moved")).alias("gained"),
-            F.count_if(is_first & F.col("moved")).alias("lost"),
-        )
+        .agg(*(total(F.when(test, F.col("calls"))).alias(name) for name, test in counted.items()))
         .where("gained > 0 OR lost > 0")
     )
 

@@ -40,8 +40,8 @@ def audit_blocks(timecard_lines: DataFrame, tolerance_hours: float = 0.005) -> D
         total(F.when(F.col("is_total"), F.col("paid"))).alias("total_paid"),
         total(F.when(~F.col("is_total"), F.col("paid"))).alias("detail_paid"),
     )
-    figures = ["total_lines", "total_paid", "detail_paid"]
-    return blocks.select("file_id", "line_no", "employee_no", *figures, status.alias("block_status"))
+    findings = ["total_lines", "total_paid", "detail_paid", status.alias("block_status")]
+    return blocks.select("file_id", "line_no", "employee_no", *findings)
 
 
 def pay_breakdown(timecard_lines: DataFrame) -> DataFrame:

@@ -58,40 +58,42 @@ def unreadable_calls(call_log: DataFrame) -> DataFrame:
     return call_log.where(time.isNotNull() & parse_call_time(time).isNull())
 
 
-def with_agent(rows: DataFrame, login_aliases: DataFrame, skewed: bool = True) -> DataFrame:
-    """Add ``agent``: the ``login``, replaced once if it is a former one.
+def with_agent(
+    calls: DataFrame, login_aliases: DataFrame, call_log: DataFrame | None = None
+) -> DataFrame:
+    """Add ``agent`` to single calls: the ``login``, replaced once if it is a former one.
 
-    Pass ``skewed=False`` if the rows are already aggregated by login.
+    Given the ``call_log`` that they come from, a search for hot logins reads just its callers.
     """
     renames = login_aliases.select("old_login", "new_login")
-    return replace_once(rows.withColumn("agent", F.col("login")), "agent", renames, skewed)
-
+    origin = None if call_log is None else call_log.select(caller_login().alias("agent"))
+    return replace_once(calls.withColumn("agent", F.col("login")), "agent", renames, origin)
 
-def agent_calls(call_log: DataFrame, login_aliases: DataFrame) -> DataFrame:
-    """Every row of the sheet, typed and with its ``agent``."""
-    # Agents are looked up first, so that a search for hot logins reads the caller column only.
-    return with_call_time(with_agent(labelled_calls(call_log), login_aliases))
 
+def credited_to_agents(counts: DataFrame, login_aliases: DataFrame) -> DataFrame:
+    """Turn the ``login`` of counts, in which no login is hot any more, into the ``agent``.
 
-def latest_calls(calls: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``call_id``, ``logged_at`` and the given columns of each call's latest version, once."""
-    return latest_rows(calls.select("call_id", "logged_at", *columns), ["call_id"], ["logged_at"])
+    The rows of an agent's several logins are not added up.
+    """
+    renamed = counts.join(login_aliases, F.col("login") == F.col("old_login"), "left")
+    agent = F.coalesce("new_login", "login").alias("agent")
+    return renamed.select(*(agent if name == "login" else name for name in counts.columns))
 
 
-def latest_agent_calls(
-    call_log: DataFrame, login_aliases: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    """``latest_calls`` of the typed sheet, with ``agent`` before the given columns."""
-    return latest_calls(agent_calls(call_log, login_aliases), ["agent", *columns])
+def latest_calls(calls: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``call_id`` and the given columns of each call's latest version, once."""
+    versions = calls.select("call_id", "logged_at", *columns)
+    return latest_rows(versions, ["call_id"], ["logged_at"]).drop("logged_at")
 
 
 def claimed_sets(
     call_log: DataFrame, login_aliases: DataFrame, columns: Sequence[str] = ()
 ) -> DataFrame:
     """The calls whose latest version is a set with an ``agent`` and a readable ``call_day``."""
-    latest = latest_agent_calls(call_log, login_aliases, ["call_day", "is_set", *columns])
-    claimed = latest.where("is_set AND agent IS NOT NULL AND call_day IS NOT NULL")
-    return claimed.select("call_id", "agent", "call_day", *columns)
+    latest = latest_calls(typed_calls(call_log), ["login", "call_day", "is_set", *columns])
+    claimed = latest.where("is_set AND login IS NOT NULL AND call_day IS NOT NULL")
+    credited = with_agent(claimed, login_aliases, call_log)
+    return credited.select("call_id", "agent", "call_day", *columns)
 
 
 def call_counts() -> list[Column]:
@@ -99,11 +101,15 @@ def call_counts() -> list[Column]:
     return [F.count("*").alias("calls"), F.count_if("is_set").alias("sets")]
 
 
-def counts_per_agent(calls: DataFrame, login_aliases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``calls`` and ``sets`` per agent and further keys.
+def counts_per_login(calls: DataFrame, login_aliases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``calls`` and ``sets`` per login and further keys, under the login's ``agent``.
 
     Logins are counted before they are renamed, so the alias join sees counts instead of calls.
     """
-    per_login = calls.groupBy("login", *keys).agg(*call_counts())
-    renamed = with_agent(per_login, login_aliases, skewed=False)
-    return renamed.groupBy("agent", *keys).agg(*totals("calls", "sets"))
+    return credited_to_agents(calls.groupBy("login", *keys).agg(*call_counts()), login_aliases)
+
+
+def counts_per_agent(calls: DataFrame, login_aliases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``counts_per_login`` with an agent's several logins added up."""
+    per_login = counts_per_login(calls, login_aliases, keys)
+    return per_login.groupBy("agent", *keys).agg(*totals("calls", "sets"))

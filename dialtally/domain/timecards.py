@@ -28,7 +28,7 @@ def has_blank_cell(cells: Sequence[str] = TIMECARD_COLUMNS) -> Column:
 
 
 def classified_lines(timecard_lines: DataFrame) -> DataFrame:
-    """Add ``paid``, the number in the paid-hours cell, and the flags ``is_header``, ``is_total``."""
+    """Add ``paid``, the number in the paid-hours cell, and ``is_header`` and ``is_total``."""
     lines = with_computed(timecard_lines, "paid", parse_number(F.col("c4")))
     is_total = F.col("paid").isNotNull() & has_blank_cell()
     return lines.withColumns({"is_header": is_header(), "is_total": is_total})

@@ -59,11 +59,12 @@ def payroll_employees(timecard_lines: DataFrame, nicknames: DataFrame) -> DataFr
         .groupBy("employee.employee_no")
         .agg(F.max("employee.listed_name").alias("listed_name"), F.sum("paid").alias("paid_hours"))
         .withColumns({"first": plain_letters(first), "last": plain_letters(last)})
+        .withColumn("formal", F.col("first"))
     )
     formal_names = nicknames.groupBy(plain_letters(F.col("nickname"))).agg(
         F.min(plain_letters(F.col("first_name")))
     )
-    return replace_once(employees.withColumn("formal", F.col("first")), "formal", formal_names).select(
+    return replace_once(employees, "formal", formal_names).select(
         "employee_no",
         "listed_name",
         "paid_hours",
@@ -122,10 +123,8 @@ def _similar_names(employees: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("spelling")
         .agg(F.min_by("key", F.struct("distance", "key")).alias("key"))
     )
-    unambiguous = (
-        names.groupBy(_short_form("key").alias("short"))
-        .agg(F.when(F.count("*") == 1, F.min("key")).alias("key"))
-    )
+    only_name = F.when(F.count("*") == 1, F.min("key")).alias("key")
+    unambiguous = names.groupBy(_short_form("key").alias("short")).agg(only_name)
     shortened = spellings.withColumn("short", _short_form("spelling"))
     return stacked(
         _under_rule(lookup_join(spellings, typos, ["spelling"]), "one_typo"),

@@ -34,7 +34,7 @@ def suggest_names(matches: DataFrame, count: int = 3) -> DataFrame:
 
     probes, candidates = side("payroll_only", "probe"), side("dialer_only", "candidate")
     close = materialize(
-        within_one_edit(probes.drop("block"), candidates.drop("block"), "probe_text", "candidate_text")
+        within_one_edit(probes, candidates.drop("block"), "probe_text", "candidate_text")
         .where("right(probe_text, 1) = right(candidate_text, 1)")
         .select("probe", "candidate", "distance")
     )

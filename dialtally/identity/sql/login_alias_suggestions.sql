@@ -5,7 +5,11 @@ strangers AS (
     WHERE agent IS NOT NULL AND agent NOT IN (SELECT suggested_login FROM known)
     GROUP BY agent
 )
-SELECT agent, suggested_login, CAST(levenshtein(a.spelling, k.spelling) AS INTEGER) AS distance, sets
+SELECT
+    agent,
+    suggested_login,
+    CAST(levenshtein(a.spelling, k.spelling) AS INTEGER) AS distance,
+    sets
 FROM strangers
 JOIN $one_byte_spellings AS a ON a.original = agent
 JOIN $one_byte_spellings AS k ON abs(length(k.spelling) - length(a.spelling)) <= 1

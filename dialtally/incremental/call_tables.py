@@ -5,23 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtally.domain.calls import agent_calls
+from dialtally.domain import calls
 from dialtally.incremental.deliveries import replay_table, superseding
-from dialtally.operators.aggregates import latest_rows, stacked, sum_per_key
+from dialtally.operators.aggregates import stacked, sum_per_key
 from dialtally.sources.scratch import cached
 from dialtally.sources.store import StoredTable, TableStore
 from dialtally.sources.tables import SCHEMAS, read_table
 
-# Calls are numbered as they come, so a delivery touches few ranges of numbers. The ranges wrap
-# around, which bounds the number of partitions whatever the numbers are.
-_CALL_RANGE = "pmod(shiftright(call_id, 28), 1024)"
+# New calls are appended to their day, and only the days that hold an edited call are rewritten.
+BY_LOGGED_DAY = "unix_date(CAST(logged_at AS date))"
 
-CURRENT_CALLS = StoredTable("current_calls", SCHEMAS["call_log"], ("call_id",), _CALL_RANGE)
+CURRENT_CALLS = StoredTable("current_calls", SCHEMAS["call_log"], ("call_id",), BY_LOGGED_DAY)
 CALL_CREDITS = StoredTable(
     "call_credits",
     "call_id bigint, logged_at timestamp_ntz, agent string, call_day date, is_set boolean",
     keys=("call_id",),
-    partition=_CALL_RANGE,
+    partition=BY_LOGGED_DAY,
 )
 DAILY_SETS = StoredTable(
     "daily_sets",
@@ -31,9 +30,23 @@ DAILY_SETS = StoredTable(
 )
 
 
+def _newer_versions(stored: DataFrame, arrivals: DataFrame, delivery: DataFrame) -> DataFrame:
+    # Calls are numbered as they come and stored in that order, so the delivery's range of numbers
+    # lets the scan skip most of the table.
+    lowest, highest = delivery.agg(F.min("call_id"), F.max("call_id")).first()
+    known = stored.where(F.col("call_id").between(lowest, highest))
+    return superseding(arrivals, known, ["call_id"], ["logged_at"])
+
+
+def _replaced(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("replaced").isNotNull()).select("replaced.*")
+
+
 def merge_calls(store: TableStore, delivery: DataFrame) -> None:
     """Insert new calls into ``CURRENT_CALLS`` and replace the ones that have a newer version."""
-    store.merge(CURRENT_CALLS, delivery, lambda rows: latest_rows(rows, ["call_id"], ["logged_at"]))
+    versions = store.read(CURRENT_CALLS).select("call_id", "logged_at")
+    with cached(_newer_versions(versions, delivery, delivery)) as changes:
+        store.upsert(CURRENT_CALLS, changes, replacing=_replaced(changes))
 
 
 def merge_daily_sets(store: TableStore, delivery: DataFrame, login_aliases: DataFrame) -> list[int]:
@@ -42,19 +55,21 @@ def merge_daily_sets(store: TableStore, delivery: DataFrame, login_aliases: Data
     ``CALL_CREDITS`` remembers to whom each call was credited, so that an edit takes back exactly
     that, even if the aliases have changed since. Days without a change are not rewritten.
     """
-    arrivals = agent_calls(delivery, login_aliases).select(*CALL_CREDITS.types)
-    known = store.read(CALL_CREDITS, CALL_CREDITS.partitions_of(delivery))
+    credited = calls.with_agent(calls.typed_calls(delivery), login_aliases, delivery)
+    arrivals = credited.select(*CALL_CREDITS.types)
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return sum_per_key(rows, DAILY_SETS.keys, ["calls", "sets"]).where("calls != 0 OR sets != 0")
+        summed = sum_per_key(rows, DAILY_SETS.keys, ["calls", "sets"])
+        return summed.where("calls != 0 OR sets != 0")
 
-    with cached(superseding(arrivals, known, ["call_id"], ["logged_at"])) as changes:
-        store.upsert(CALL_CREDITS, changes)
+    with cached(_newer_versions(store.read(CALL_CREDITS), arrivals, delivery)) as changes:
+        store.upsert(CALL_CREDITS, changes, replacing=_replaced(changes))
         signed = stacked(
-            changes.select(*CALL_CREDITS.types, F.lit(1).alias("calls")),
-            changes.select("replaced.*", F.lit(-1).alias("calls")),
+            changes.drop("replaced").withColumn("calls", F.lit(1)),
+            _replaced(changes).withColumn("calls", F.lit(-1)),
         ).withColumn("sets", F.when(F.col("is_set"), F.col("calls")))
-        return store.merge(DAILY_SETS, add_up(signed), add_up)
+        with cached(add_up(signed)) as differences:
+            return store.merge(DAILY_SETS, differences, add_up)
 
 
 def call_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -33,11 +33,11 @@ HANDLED_BATCHES = StoredTable(
 
 def pending_batches(export_files: DataFrame, handled: DataFrame) -> DataFrame:
     """The validated batches whose current files are not those that they were last handled with."""
-    needed_id = F.when(F.col("kind").isin(*KINDS), F.col("file_id"))
+    file_ids = F.sort_array(F.collect_list(F.when(F.col("kind").isin(*KINDS), F.col("file_id"))))
     changed = (
         inbox.current_envelopes(export_files)
         .groupBy(*BATCH)
-        .agg(F.sort_array(F.collect_list(needed_id)).alias("file_ids"), F.min("file_id").alias("any"))
+        .agg(file_ids.alias("file_ids"), F.min("file_id").alias("any"))
         .join(handled, [*BATCH, "file_ids"], "left_anti")
     )
     # One further file stands in for a batch that has none of the needed kinds.
@@ -50,7 +50,8 @@ def backfill(store: TableStore, tables: Tables, weeks_per_commit: int = 4) -> No
 
     Only new and resent batches are computed. A commit holds the reports of ``weeks_per_commit``
     weeks together with the record of their files, so a stop loses at most that much work. A batch
-    that a resent file has broken loses its report.
+    that a resent file has broken loses its report. Later edits of the aliases or nicknames do not
+    reopen finished batches.
     """
     pending = materialize(pending_batches(tables.export_files, store.read(HANDLED_BATCHES)))
     weeks = sorted(week for (week,) in pending.select("week_start").distinct().collect())

@@ -7,7 +7,7 @@ from dialtally.audits.payroll import name_matches
 from dialtally.domain import dialer
 from dialtally.functions.numbers import ratio
 from dialtally.functions.times import SECONDS_PER_HOUR
-from dialtally.operators.aggregates import stacked, totals
+from dialtally.operators.aggregates import array_total, stacked, totals
 from dialtally.operators.joins import lookup_join
 from dialtally.period import DEFAULT_PERIOD, Period
 from dialtally.plans.scorecard import count_sets
@@ -72,11 +72,8 @@ def behaviour_measures(tables: Tables, period: Period) -> DataFrame:
     dialed = (
         dialer.with_account(tables.dial_counts)
         .groupBy(agent)
-        .agg(
-            outcomes,
-            F.sum(dialer.outcome_total(tables.dial_counts)).alias("dials"),
-            F.max(dialer.account_name()).alias("agent_name"),
-        )
+        .agg(outcomes, F.max(dialer.account_name()).alias("agent_name"))
+        .withColumn("dials", array_total("outcomes"))
     )
     paid = name_matches(tables).where("match_status = 'matched'").select("agent_name", "paid_hours")
     contacts = dialer.with_account(tables.contact_counts)
@@ -121,7 +118,8 @@ def anomaly_scores(agents: DataFrame, limit: float = 5.0) -> DataFrame:
     outliers themselves do not widen the yardstick. ``anomaly_score`` is the root mean square of an
     agent's deviations, and ``flagged`` says that one of them exceeds ``limit``.
     """
-    values = materialize(agents.select("agent", "sets", F.explode("measures").alias("measure", "value")))
+    per_measure = F.explode("measures").alias("measure", "value")
+    values = materialize(agents.select("agent", "sets", per_measure))
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles")
     # One row per measure, whatever the number of agents.
     norms = F.broadcast(values.groupBy("measure").agg(quartiles))

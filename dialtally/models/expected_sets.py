@@ -1,10 +1,10 @@
 """How many sets an agent's effort should yield, and how sure we are of an agent's rate."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtally.functions.numbers import per_hour
 from dialtally.functions.times import SECONDS_PER_HOUR
 from dialtally.operators.aggregates import totals
 from dialtally.period import DEFAULT_PERIOD, Period
@@ -32,7 +32,8 @@ def effort_fit(agents: DataFrame) -> DataFrame:
     fitted = F.lit(0.0)
     if count:
         slopes = _least_squares(np.array(matrix))
-        fitted = sum((x - mean) * slope for x, mean, slope in zip(inputs, means, slopes)) + means[-1]
+        effects = [(x - mean) * slope for x, mean, slope in zip(inputs, means, slopes)]
+        fitted = sum(effects) + means[-1]
     return active.select("agent", "sets", F.exp(fitted).alias("expected_sets")).withColumn(
         "lift", F.col("sets") / F.col("expected_sets")
     )
@@ -47,40 +48,33 @@ def _least_squares(covariances: np.ndarray) -> list[float]:
 
 
 def rate_intervals(
-    activity: DataFrame, least_days: int = 10, resamples: int = 399, seed: int = 0
+    activity: DataFrame, least_days: int = 10, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
     """From daily activity: a 95% bootstrap range around each agent's sets per calling hour.
 
-    An agent has at most one row per calendar day, so the days fit in an array and are resampled
-    within the row. The draws are hashes of the agent, which makes them repeatable.
+    An agent has at most one row per calendar day, so the days fit in an array. NumPy resamples it
+    within the task, seeded by the agent, so no result depends on the partitioning.
     """
-    days = F.sort_array(F.collect_list(F.struct("sets", "calling_seconds")))
-    # An agent is little data but much work, so the tasks must not be coalesced by their size.
-    tasks = int(activity.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    agents = (
+
+    @F.pandas_udf("rate_low double, rate_high double")
+    def interval(seeds: pd.Series, sets: pd.Series, seconds: pd.Series) -> pd.DataFrame:
+        bounds = np.empty((len(seeds), 2))
+        for row, (own_seed, own_sets, own_seconds) in enumerate(zip(seeds, sets, seconds)):
+            days = len(own_sets)
+            drawn = np.random.default_rng(own_seed).integers(days, size=(days, resamples))
+            rates = own_sets[drawn].sum(axis=0) * SECONDS_PER_HOUR / own_seconds[drawn].sum(axis=0)
+            bounds[row] = np.sort(rates)[[resamples // 40, -1 - resamples // 40]]
+        return pd.DataFrame(bounds, columns=["rate_low", "rate_high"])
+
+    days = F.sort_array(F.collect_list(F.struct("sets", "calling_seconds"))).alias("days")
+    agent_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "agent"), 1)
+    return (
         activity.where(F.col("calling_seconds") > 0)
-        .repartition(tasks, "agent")
         .groupBy("agent")
-        .agg(F.count("*").alias("active_days"), *totals("sets", "calling_seconds"), days.alias("days"))
+        .agg(F.count("*").alias("active_days"), *totals("sets", "calling_seconds"), days)
         .where(F.col("active_days") >= least_days)
-        .select("agent", "active_days", sets_per_hour(), "days", F.xxhash64(F.lit(seed), "agent").alias("seed"))
-    )
-    drawn = F.get("days", F.pmod(F.xxhash64("seed", "resample", "draw"), "active_days").cast("int"))
-    kept = ["agent", "active_days", "sets_per_hour"]
-    rates = (
-        agents.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), "active_days")))
-        .withColumn("day", drawn)
-        .groupBy(*kept, "resample")
-        .agg(per_hour(F.sum("day.sets"), F.sum("day.calling_seconds")).alias("rate"))
-        .groupBy(*kept)
-        .agg(F.sort_array(F.collect_list("rate")).alias("rates"))
-    )
-    tail = max((resamples + 1) // 40, 1)
-    return rates.select(
-        *kept,
-        F.element_at("rates", tail).alias("rate_low"),
-        F.element_at("rates", -tail).alias("rate_high"),
+        .withColumn("interval", interval(agent_seed, "days.sets", "days.calling_seconds"))
+        .select("agent", "active_days", sets_per_hour(), "interval.*")
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtally.domain import calls, dialer
@@ -45,8 +45,9 @@ def forecast_week(daily: DataFrame, history: Period) -> DataFrame:
     days_back = F.datediff(F.lit(history.end), "call_day")
     is_history = history.contains(F.col("call_day"))
 
-    def weighted_sets(decay: float):
-        return total(F.when(is_history, F.col("sets") * F.pow(F.lit(decay), F.floor(days_back / 7))))
+    def weighted_sets(decay: float) -> Column:
+        weight = F.pow(F.lit(decay), F.floor(days_back / 7))
+        return total(F.when(is_history, F.col("sets") * weight))
 
     # Day 0 is the first day ahead, and earlier days of the same weekday share its number.
     weekdays = daily.groupBy("team", F.pmod(-days_back - 1, F.lit(7)).alias("ahead")).agg(

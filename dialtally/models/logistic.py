@@ -67,7 +67,11 @@ def quality(scored: DataFrame, label: str, score: str, model: str) -> DataFrame:
     levels = (
         scored.where(F.col(label).isNotNull())
         .groupBy(F.round(score, _AUC_DIGITS).alias("level"))
-        .agg(F.max(F.lit(model)).alias("model"), *outcome_counts(label), F.sum(-F.log(given)).alias("loss"))
+        .agg(
+            F.max(F.lit(model)).alias("model"),
+            *outcome_counts(label),
+            F.sum(-F.log(given)).alias("loss"),
+        )
     )
     outranked = F.zeroifnull(F.sum("negatives").over(earlier_rows(["model"], ["level"])))
     right_pairs = F.col("positives") * (outranked + F.col("negatives") / 2)
@@ -88,7 +92,7 @@ def quality(scored: DataFrame, label: str, score: str, model: str) -> DataFrame:
 def publish_with_quality(
     scored: DataFrame, label: str, score: str, model: str, output_dir: str | None
 ) -> DataFrame:
-    """Publish a model's scores and, as ``<model>_quality``, how good they are. Returns the scores."""
+    """Publish and return a model's scores, and publish their quality as ``<model>_quality``."""
     spark = scored.sparkSession
     scores = publish(scored, output_folder(spark, output_dir, model))
     report = quality(scores, label, score, model)

@@ -41,16 +41,18 @@ def _note_features(rows: DataFrame) -> DataFrame:
 def set_propensity(
     call_log: DataFrame, login_aliases: DataFrame, first_day: date = FIRST_HELD_OUT_DAY
 ) -> DataFrame:
-    """``call_id``, ``is_set`` and its predicted ``probability`` for the calls from ``first_day`` on.
+    """``call_id``, ``is_set`` and its ``probability`` for the calls from ``first_day`` on.
 
     A logistic regression learns the effect of lead source, weekday and hour. Each agent's skill is
     added as a shrunken offset: the sets above what those circumstances explain. Agents grow with
     the data, so their offsets are a table instead of model weights. An unknown agent is average.
     """
     circumstances = ["source", "week_day", "call_hour"]
+    versions = calls.latest_calls(
+        calls.typed_calls(call_log), ["login", "call_ts", "source", "is_set"]
+    )
     latest = materialize(
-        calls.latest_agent_calls(call_log, login_aliases, ["call_ts", "source", "is_set"])
-        .dropna(subset="call_ts")
+        calls.with_agent(versions.dropna(subset="call_ts"), login_aliases, call_log)
         .withColumns({"call_day": F.col("call_ts").cast("date"), "call_hour": F.hour("call_ts")})
         .withColumn("week_day", F.weekday("call_day"))
         .select("call_id", "call_day", "agent", "is_set", *circumstances)

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle kilobytes where exact answers shuffle the log."""
+"""Estimates from mergeable sketches, where an exact answer would shuffle every row."""
 
 import math
 
@@ -20,7 +20,7 @@ MERGE_GROUPS = 256
 
 
 def lead_reach(call_log: DataFrame, days: int = 28) -> DataFrame:
-    """Per source and day: the calls, and the distinct leads of that day and of the last ``days``."""
+    """Per source and day: the calls, and the distinct leads of that day and the last ``days``."""
     daily = (
         calls.typed_calls(call_log.where(F.col("lead_id").isNotNull()))
         .where(F.col("call_ts").isNotNull())
@@ -65,11 +65,12 @@ def frequent_leads(call_log: DataFrame, share: float = 0.001) -> DataFrame:
     """
     tracked = math.ceil(3.5 / (share / 4))
     listed = math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(lead_id, {tracked})")
     sketches = (
         call_log.where(F.col("lead_id").isNotNull())
         .select("lead_id", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group"))
         .groupBy("group")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(lead_id, {tracked}) AS sketch"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     # Grouping by a constant gives no row for an empty log, where combining no sketches would fail.

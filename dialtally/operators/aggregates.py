@@ -30,6 +30,12 @@ def row_total(names: Sequence[str]) -> Column:
     return F.expr(terms[0])
 
 
+def array_total(counts: Column | str) -> Column:
+    """The sum of an array of bigints, with null as 0."""
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(counts, zero, lambda so_far, count: so_far + F.coalesce(count, zero))
+
+
 def stacked(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there.
 

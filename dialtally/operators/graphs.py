@@ -22,7 +22,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         links.select("node", "target", (~stays).cast("bigint").alias("hops"), stays.alias("ended"))
     )
     was_open, still_open = None, reach.where("NOT ended").count()
-    # The open node nearest to a chain's end always reaches it, so without progress only loops remain.
+    # The open node nearest to a chain's end always reaches it, so a standstill means only loops.
     while still_open not in (0, was_open):
         onward = reach.select(F.col("node").alias("target"), F.struct("*").alias("next"))
         advanced = lookup_join(reach.where("NOT ended"), onward, ["target"]).selectExpr(

@@ -17,13 +17,19 @@ STREAM_WAYS = 16
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    origin: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Left-join ``rows``, whose keys may be hot, to a ``lookup`` with at most one row per key.
 
     A lookup that passes the size check is broadcast. Otherwise each of the busiest keys is salted
     as many ways as its row count calls for, and only their lookup rows are copied. The salt comes
     from the input partition's number, which a retried task reproduces.
+
+    If ``rows`` is costly to compute, name its ``origin``: the keys are then counted there.
     """
     keys = list(on)
     if fits_broadcast(lookup):
@@ -33,7 +39,7 @@ def lookup_join(
     elif fits_one_task(rows):
         return rows.join(lookup, keys, "left")
     else:
-        hot = F.broadcast(_hot_keys(rows, keys, rows_per_task))
+        hot = F.broadcast(_hot_keys(rows if origin is None else origin, keys, rows_per_task))
         rows, lookup = _with_ways(rows, hot, keys), _with_ways(lookup, hot, keys)
         ways = F.coalesce("_ways", F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways)).drop("_ways")
@@ -57,15 +63,13 @@ def _with_ways(frame: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def replace_once(
-    rows: DataFrame, name: str, replacements: DataFrame, skewed: bool = True
+    rows: DataFrame, name: str, replacements: DataFrame, origin: DataFrame | None = None
 ) -> DataFrame:
     """Replace the values of column ``name`` through a two-column table of (old, new) values.
 
-    Unlisted values and nulls pass through, and a replacement is never replaced again. Pass
-    ``skewed=False`` for rows that are already aggregated, to spare the search for hot values.
+    Unlisted values and nulls pass through, and a replacement is never replaced again.
     """
-    lookup = replacements.toDF(name, "_replacement")
-    joined = lookup_join(rows, lookup, [name]) if skewed else rows.join(lookup, name, "left")
+    joined = lookup_join(rows, replacements.toDF(name, "_replacement"), [name], origin)
     return joined.withColumn(name, F.coalesce("_replacement", name)).select(*rows.columns)
 
 
@@ -88,19 +92,18 @@ def pairs_and_leftovers(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
 
     Spark can neither broadcast nor split a full outer join, so a hot key, or just many null keys,
     would end in one task. Large inputs are written once and then combined from three joins that
-    it can split: the matching pairs and each side's rows without a partner.
+    can be split: the matching pairs and each side's rows without a partner.
     """
     keys = list(on)
     if fits_one_task(left) and fits_one_task(right):
         return left.join(right, keys, "full")
     left, right = materialize(left), materialize(right)
-    return stacked(
-        left.join(right, keys),
-        left.join(_key_set(right, keys), keys, "left_anti"),
-        right.join(_key_set(left, keys), keys, "left_anti"),
+    leftovers = [_without_partner(left, right, keys), _without_partner(right, left, keys)]
+    return stacked(matching_pairs(left, right, keys), *leftovers).select(
+        *keys, *(name for name in (*left.columns, *right.columns) if name not in keys)
     )
 
 
-def _key_set(frame: DataFrame, keys: list[str]) -> DataFrame:
-    # Written out, because a join that is fed straight from an aggregate cannot be split.
-    return materialize(frame.select(*keys).distinct())
+def _without_partner(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    taken = others.select(*keys).distinct().withColumn("_taken", F.lit(True))
+    return lookup_join(rows, taken, keys).where(F.col("_taken").isNull()).drop("_taken")

@@ -38,7 +38,7 @@ def with_place(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 
 
 def value_distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value, with ``ties``, ``rows_before``, ``group_rows``.
+    """Per group and distinct non-null value: ``ties``, ``rows_before`` and ``group_rows``.
 
     The ``by`` columns must not be null.
     """

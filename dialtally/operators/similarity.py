@@ -20,16 +20,18 @@ def _with_gap_keys(rows: DataFrame, name: str) -> DataFrame:
     return places.select(*rows.columns, F.xxhash64(before, after).alias("_gap"))
 
 
-def within_one_edit(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
+def within_one_edit(
+    left: DataFrame, right: DataFrame, left_text: str, right_text: str
+) -> DataFrame:
     """Every distinct pair of rows whose texts are at most one edit apart, with that ``distance``.
 
     Two texts are that close exactly if they are equal around one gap. Joining on the gaps thus
     meets only pairs that belong in the result, however many texts look similar otherwise.
     """
     pairs = _with_gap_keys(left, left_text).join(_with_gap_keys(right, right_text), "_gap")
-    measured = pairs.drop("_gap").distinct().withColumn("distance", F.levenshtein(left_text, right_text))
+    distance = F.levenshtein(left_text, right_text, threshold=1)
     # The gaps are compared by hash, so a pair still has to be confirmed.
-    return measured.where(F.col("distance") <= 1)
+    return pairs.drop("_gap").distinct().withColumn("distance", distance).where("distance >= 0")
 
 
 def nearest_in_block(

@@ -37,7 +37,7 @@ def daily_activity(tables: Tables) -> DataFrame:
 
     All rows count, repeats, edits and re-exports too, and a missing side counts as 0.
     """
-    called = calls.counts_per_agent(
+    called = calls.counts_per_login(
         calls.attributed_calls(tables.call_log), tables.login_aliases, ["call_day"]
     )
     worked = dialer.with_calling_seconds(dialer.account_days(tables.agent_states))

@@ -129,11 +129,12 @@ def dry_spells(call_log: DataFrame, login_aliases: DataFrame) -> DataFrame:
     agent's calls. Only a slice's first and last stretch can continue across a cut, so those two,
     and the longest one between them, are all that leave the slice.
     """
-    latest = calls.latest_agent_calls(call_log, login_aliases, ["call_ts", "is_set"])
+    latest = calls.latest_calls(calls.typed_calls(call_log), ["login", "call_ts", "is_set"])
+    credited = calls.with_agent(latest.dropna(), login_aliases, call_log)
     in_slice = ["agent", SLICE]
     dry_ts = F.when(~F.col("is_set"), F.col("call_ts"))
     stretches = (
-        sliced(latest.dropna(subset=["agent", "call_ts"]), ["agent"], calls.CALL_ORDER)
+        sliced(credited, ["agent"], calls.CALL_ORDER)
         .withColumn("stretch", F.count_if("is_set").over(rows_so_far(in_slice, calls.CALL_ORDER)))
         .groupBy(*in_slice, "stretch")
         .agg(

@@ -59,10 +59,8 @@ def count_sets(
     """
     sets = calls.attributed_calls(call_log).where(F.col("is_set") & in_period(F.col("call_day")))
     per_login = count_per_key(sets, [*scope, "login"], "sets")
-    per_agent = calls.with_agent(per_login, login_aliases, skewed=False)
-    if merge_aliases:
-        return sum_per_key(per_agent, [*scope, "agent"], ["sets"])
-    return per_agent.select(*scope, "agent", "sets")
+    per_agent = calls.credited_to_agents(per_login, login_aliases)
+    return sum_per_key(per_agent, [*scope, "agent"], ["sets"]) if merge_aliases else per_agent
 
 
 def add_contacts(

@@ -106,6 +106,8 @@ def scorecard_from_exports(
     """
     period = Period.parse(start, end)
     exports = read_exports(spark, paths, headings)
+    # The largest export is needed twice, and Parquet is far cheaper to read again than CSV.
+    exports["call_log"] = materialize(exports["call_log"].drop("note"))
     tables = Tables.of(**exports, login_aliases=login_aliases, nicknames=nicknames)
     set_aside_unreadable(tables.call_log, period, output_dir)
     report = scorecard.build_scorecard(tables, period.contains, merge_aliases=merge_aliases)

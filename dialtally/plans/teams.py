@@ -7,7 +7,7 @@ from dialtally.domain import dialer
 from dialtally.functions.numbers import ratio
 from dialtally.functions.times import week_start
 from dialtally.operators import ranking
-from dialtally.operators.aggregates import stacked, total, totals
+from dialtally.operators.aggregates import array_total, stacked, total, totals
 from dialtally.operators.joins import lookup_join
 from dialtally.period import DEFAULT_PERIOD, Period
 from dialtally.plans.activity import sets_per_hour
@@ -79,8 +79,10 @@ def percentile_ranks(agents: DataFrame) -> DataFrame:
         rate, ranking.percent_rank().alias("overall_percentile")
     )
     in_teams = ranks.select("team", rate, ranking.percent_rank().alias("team_percentile"))
-    placed = lookup_join(lookup_join(rated, in_center, [rate]), in_teams, ["team", rate])
-    return lookup_join(placed, ranking.medians(ranks, ["team"], rate, "team_median"), ["team"]).select(
+    placed = lookup_join(rated, in_center, [rate])
+    placed = lookup_join(placed, in_teams, ["team", rate], origin=rated)
+    medians = ranking.medians(ranks, ["team"], rate, "team_median")
+    return lookup_join(placed, medians, ["team"], origin=rated).select(
         *rated.columns, "overall_percentile", "team_percentile", "team_median"
     )
 
@@ -92,10 +94,9 @@ def team_outcomes(dial_counts: DataFrame) -> DataFrame:
 
     def shares(sums: DataFrame, name: str) -> DataFrame:
         keys = [key for key in sums.columns if key != "calls"]
-        all_calls = F.aggregate("calls", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
         outcomes = F.arrays_zip(dialer.outcome_names(columns).alias("outcome"), "calls")
         return (
-            sums.withColumn("all_calls", all_calls)
+            sums.withColumn("all_calls", array_total("calls"))
             .select(*keys, "all_calls", F.inline(outcomes))
             .where(F.col("calls") > 0)
             .select(*keys, "outcome", "calls", ratio("calls", "all_calls").alias(name))

@@ -18,9 +18,9 @@ from dialtally.sources.tables import read_table
 
 def dialer_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is in the dial export: its rows without their counts."""
-    return read_table(spark, data_dir, "dial_counts").select(
-        "last_name", "first_name", F.col("email").alias("account"), F.col("agent_group").alias("team")
-    )
+    dials = read_table(spark, data_dir, "dial_counts")
+    people = dials.select("last_name", "first_name", "email", "agent_group")
+    return people.withColumnsRenamed({"email": "account", "agent_group": "team"})
 
 
 def calls_in_period(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.functions.numbers import parse_count, parse_integer
+from dialtally.operators.aggregates import array_total
 from dialtally.sources.csv_files import read_records
 from dialtally.sources.csv_text import cell_under
 
@@ -72,8 +73,7 @@ def count_total(parse: Callable[[Column], Column] = parse_count) -> Column:
     counts = F.zip_with(
         "header", "cells", lambda heading, cell: F.when(heading.endswith(COUNT_SUFFIX), parse(cell))
     )
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(counts, zero, lambda so_far, count: so_far + F.coalesce(count, zero))
+    return array_total(counts)
 
 
 def table_columns(
@@ -100,18 +100,20 @@ def read_export(
     path: str | Sequence[str],
     headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The CSV files of one kind of export as rows of its raw table.
+    """The CSV files of one kind of export as rows of its raw table, with their file and place.
 
     ``headings`` overrides the heading of single columns. A record whose file lacks a required
     heading fails the job, because reading the column as null would silently change the report.
     """
     headings = {**HEADINGS, **(headings or {})}
     records = read_records(spark, path, headed=kind in HEADED_KINDS)
-    if kind in HEADED_KINDS:
-        missing = missing_headings(kind, headings)
-        complaint = F.concat_ws(" ", "file_id", F.lit("lacks"), F.array_join(missing, ", "))
-        records = records.where(F.assert_true(F.size(missing) == 0, complaint).isNull())
-    return records.select(*table_columns(kind, headings, parse_integer))
+    columns = table_columns(kind, headings, parse_integer)
+    if kind not in HEADED_KINDS:
+        return records.select(*columns)
+    missing = missing_headings(kind, headings)
+    complaint = F.concat_ws(" ", "file_id", F.lit("lacks"), F.array_join(missing, ", "))
+    is_complete = F.when(F.size(missing) > 0, F.raise_error(complaint)).otherwise(True)
+    return records.where(is_complete).select("file_id", "record_no", *columns)
 
 
 def read_exports(

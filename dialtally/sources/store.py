@@ -107,7 +107,7 @@ class TableStore:
         folders = self.folders(table, partitions)
         if folders:
             return self.spark.read.schema(table.schema).parquet(*folders)
-        nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items()]
+        nulls = [f"CAST(NULL AS {to}) AS {name}" for name, to in table.types.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
@@ -120,14 +120,15 @@ class TableStore:
             raise RuntimeError("Stored tables can only be changed within a transaction")
         write = uuid.uuid4().hex
         folder = files.join_path(self.folder, table.name, write)
-        casts = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()]
+        casts = [f"CAST({name} AS {to}) AS {name}" for name, to in table.types.items()]
+        clustering = [] if table.partition == _UNPARTITIONED else ["part"]
         # Starting from the empty table runs the write in the store's session. A micro-batch's own
         # session may have adaptive execution off, which rebalancing needs to split hot partitions.
         (
             self.read(table, [])
             .union(rows.selectExpr(*casts))
             .withColumn("part", F.expr(table.partition))
-            .hint("rebalance", "part")
+            .hint("rebalance", *clustering)
             .sortWithinPartitions("part", *table.keys)
             .write.partitionBy("part")
             .parquet(folder)

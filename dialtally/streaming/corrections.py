@@ -1,4 +1,4 @@
-"""Live tables in which a row that comes again is dropped and a correction replaces its original."""
+"""Live tables in which repeated rows are dropped and a correction replaces its original."""
 
 from datetime import date
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.domain import calls, dialer
 from dialtally.functions.times import week_start
-from dialtally.incremental.call_tables import DAILY_SETS, merge_daily_sets
+from dialtally.incremental.call_tables import BY_LOGGED_DAY, DAILY_SETS, merge_daily_sets
 from dialtally.incremental.deliveries import superseding
 from dialtally.incremental.dialer_tables import ACCOUNT_DAY, BY_WORK_DAY
 from dialtally.operators.aggregates import totals
@@ -23,7 +23,7 @@ CALL_VERSIONS = StoredTable(
     "call_versions",
     "call_id bigint, logged_at timestamp_ntz, call_ts timestamp_ntz, caller string, is_set boolean",
     keys=("call_id", "logged_at"),
-    partition="unix_date(CAST(logged_at AS date))",
+    partition=BY_LOGGED_DAY,
 )
 CALLING_DAYS = StoredTable(
     "calling_days",

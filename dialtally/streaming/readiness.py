@@ -47,7 +47,7 @@ def readiness(arrivals: DataFrame) -> DataFrame:
 
 
 def merge_arrivals(store: TableStore, arrivals: DataFrame) -> None:
-    """Record the files and judge their weeks afresh: one that is seen late can move ``ready_at``."""
+    """Record the files and judge their weeks afresh: one seen late can move ``ready_at``."""
     weeks = ARRIVALS.partitions_of(arrivals)
     store.append(ARRIVALS, arrivals)
     store.rewrite(BATCH_READINESS, weeks, readiness(store.read(ARRIVALS, weeks)))

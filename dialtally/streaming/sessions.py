@@ -49,8 +49,8 @@ def call_spans(credited: DataFrame) -> DataFrame:
     calls comes down to 48 rows a day before anything is sorted.
     """
     slot = F.window("call_ts", f"{LONGEST_PAUSE.total_seconds():.0f} seconds")
-    summed = credited.groupBy("agent", slot).agg(*_extent("call_ts", "call_ts"), *calls.call_counts())
-    return summed.drop("window")
+    figures = [*_extent("call_ts", "call_ts"), *calls.call_counts()]
+    return credited.groupBy("agent", slot).agg(*figures).drop("window")
 
 
 def with_session_no(spans: DataFrame) -> DataFrame:
@@ -62,20 +62,20 @@ def with_session_no(spans: DataFrame) -> DataFrame:
     return opening.withColumn("session_no", F.count_if("opens").over(openers_first)).drop("opens")
 
 
-def _weeks_in_reach(spans: DataFrame) -> list[int]:
-    edges = F.array(F.col("session_start") - LONGEST_PAUSE, F.col("session_end") + LONGEST_PAUSE)
-    days = spans.select(F.explode(edges.cast("array<date>")).alias("day"))
+def _weeks_in_reach(credited: DataFrame) -> list[int]:
+    edges = F.array(F.col("call_ts") - LONGEST_PAUSE, F.col("call_ts") + LONGEST_PAUSE)
+    days = credited.select(F.explode(edges.cast("array<date>")).alias("day"))
     weeks = days.select(F.unix_date(week_start(F.col("day")))).distinct()
     return [week for (week,) in weeks.collect()]
 
 
 def merge_sessions(store: TableStore, credited: DataFrame) -> None:
     """Merge calls into ``SESSIONS``, replacing the stored sessions that they extend or join."""
-    spans = call_spans(credited)
-    nearby = store.read(SESSIONS, [_SPANNING_WEEKS, *_weeks_in_reach(spans)])
+    agents = credited.select("agent").distinct()
+    nearby = store.read(SESSIONS, [_SPANNING_WEEKS, *_weeks_in_reach(credited)])
     pieces = stacked(
-        spans.withColumn("is_new", F.lit(True)),
-        nearby.join(spans, "agent", "left_semi").withColumn("is_new", F.lit(False)),
+        call_spans(credited).withColumn("is_new", F.lit(True)),
+        nearby.join(agents, "agent", "left_semi").withColumn("is_new", F.lit(False)),
     )
     is_changed = F.bool_or("is_new").over(Window.partitionBy("agent", "session_no"))
     changing = with_session_no(pieces).withColumn("is_changed", is_changed).where("is_changed")
