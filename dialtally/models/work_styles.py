@@ -29,7 +29,8 @@ def with_work_style(shares: DataFrame, styles: int = 4, attempts: int = 3) -> Da
     One start can settle in a poor optimum, so the tightest of several ``attempts`` is kept.
     """
     shares = materialize(shares)
-    if shares.isEmpty():
+    # MLlib's k-means fails on fewer than two distinct points.
+    if len(shares.select(*SHARES).distinct().take(2)) < 2:
         return shares.withColumn("work_style", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     fits = (KMeans(k=styles, seed=seed, maxIter=50).fit(points) for seed in range(attempts))

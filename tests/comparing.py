@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from dialtally.definitions import definition
 from dialtally.sources.tables import CROSSTABS, SCHEMAS
 
 SPARK_TYPE_OF = {
@@ -31,7 +32,7 @@ def open_database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
 
 
@@ -63,3 +64,26 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = list(zip(expected.columns, types))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result, expected.fetchall())
+
+
+def query(sql: str, data_dir: str, **named: str) -> list[tuple]:
+    """The rows of a statement, in which each keyword names the definition given as its value."""
+    with open_database(data_dir) as database:
+        for view, name in named.items():
+            database.sql(definition(name)).create_view(view)
+        return database.sql(sql).fetchall()
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text; after ``collect``, the one that adaptive execution settled on."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The least number of insertions, deletions and substitutions between two texts."""
+    costs = list(range(len(right) + 1))
+    for row, a in enumerate(left, 1):
+        above, costs = costs, [row]
+        for column, b in enumerate(right, 1):
+            costs.append(min(above[column] + 1, costs[-1] + 1, above[column - 1] + (a != b)))
+    return costs[-1]
