@@ -1,10 +1,10 @@
 """Dialer names for the payroll names that match nobody: typing errors and unlisted nicknames."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtally.audits.payroll import name_matches
-from dialtally.operators.similarity import nearest_in_block, within_one_edit
+from dialtally.operators.similarity import nearest_in_block, nearest_within, unsettled
 from dialtally.sources.scratch import materialize
 from dialtally.sources.tables import Tables
 
@@ -17,30 +17,25 @@ def suggest_names(matches: DataFrame, count: int = 3) -> DataFrame:
     Case aside, a suggestion has the same last initial and is either one edit away or starts with
     the same three characters. The closest come first, and equally close ones in name order.
     """
+    unmatched = materialize(matches.where("match_status IN ('payroll_only', 'dialer_only')"))
     lowered = F.lower("agent_name")
     initial = F.substring(lowered, -1, 1)
-    unmatched = materialize(
-        matches.where(F.col("match_status").isin("payroll_only", "dialer_only")).select(
-            "match_status",
-            "agent_name",
-            lowered.alias("text"),
-            F.concat(initial, F.substring(lowered, 1, SHARED_START)).alias("block"),
-        )
-    )
-
-    def side(status: str, role: str) -> DataFrame:
-        names = unmatched.where(F.col("match_status") == status).drop("match_status")
-        return names.toDF(role, f"{role}_text", "block")
 
-    probes, candidates = side("payroll_only", "probe"), side("dialer_only", "candidate")
-    close = materialize(
-        within_one_edit(probes, candidates.drop("block"), "probe_text", "candidate_text")
-        .where("right(probe_text, 1) = right(candidate_text, 1)")
-        .select("probe", "candidate", "distance")
+    def sides(block: Column, text: Column) -> list[DataFrame]:
+        return [
+            unmatched.where(F.col("match_status") == status)
+            .select("agent_name", text, block)
+            .toDF(role, f"{role}_text", "block")
+            for status, role in (("payroll_only", "probe"), ("dialer_only", "candidate"))
+        ]
+
+    close = materialize(nearest_within(*sides(initial, lowered), edits=1, count=count))
+    # A shared start adds nothing to a distance, so only what follows it is compared.
+    probes, candidates = sides(
+        F.concat(initial, F.substring(lowered, 1, SHARED_START)),
+        F.substr(lowered, F.lit(SHARED_START + 1)),
     )
-    # Nothing that is further away can displace a full hand of names within one edit.
-    settled = close.groupBy("probe").count().where(F.col("count") >= count)
-    further = nearest_in_block(probes.join(settled, "probe", "left_anti"), candidates, count)
+    further = nearest_in_block(unsettled(probes, close, count), candidates, count)
     closest_first = Window.partitionBy("probe").orderBy("distance", "candidate")
     return (
         close.unionByName(further)

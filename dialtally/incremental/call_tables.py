@@ -30,12 +30,17 @@ DAILY_SETS = StoredTable(
 )
 
 
-def _newer_versions(stored: DataFrame, arrivals: DataFrame, delivery: DataFrame) -> DataFrame:
-    # Calls are numbered as they come and stored in that order, so the delivery's range of numbers
-    # lets the scan skip most of the table.
+def in_range_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The stored calls within a delivery's range of numbers.
+
+    Calls are numbered as they come and stored in that order, so the scan skips most of a table.
+    """
     lowest, highest = delivery.agg(F.min("call_id"), F.max("call_id")).first()
-    known = stored.where(F.col("call_id").between(lowest, highest))
-    return superseding(arrivals, known, ["call_id"], ["logged_at"])
+    return stored.where(F.col("call_id").between(lowest, highest))
+
+
+def _newer_versions(stored: DataFrame, arrivals: DataFrame, delivery: DataFrame) -> DataFrame:
+    return superseding(arrivals, in_range_of(stored, delivery), ["call_id"], ["logged_at"])
 
 
 def _replaced(changes: DataFrame) -> DataFrame:

@@ -16,8 +16,6 @@ from dialtally.sources.tables import Tables
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-# Peers are taken to differ by at least this much, so that a uniform center has no outliers.
-LEAST_SPREAD = 0.02
 
 
 def outlying_days(agent_states: DataFrame, least_days: int = 10, limit: float = 5.0) -> DataFrame:
@@ -45,26 +43,44 @@ def outlying_days(agent_states: DataFrame, least_days: int = 10, limit: float =
     )
 
 
-def _outcome_distance(center: list[int]) -> Column:
-    """The Hellinger distance, from 0 to 1, between an agent's ``outcomes`` and the center's."""
-    all_calls = sum(max(calls, 0) for calls in center) or 1
-    shares = ", ".join(f"{max(calls, 0) / all_calls!r}D" for calls in center)
-    overlaps = f"""zip_with(outcomes, CAST(array({shares}) AS array<double>),
-        (calls, share) -> sqrt(greatest(calls, 0) / dials * share))"""
-    overlap = f"aggregate({overlaps}, 0D, (so_far, each) -> so_far + each)"
-    return F.when(F.col("dials") > 0, F.expr(f"sqrt(greatest(1 - {overlap}, 0))"))
+def _measure(value: Column, noise: Column) -> Column:
+    """A measure's ``value`` and the variance, ``noise``, that chance alone gives it."""
+    return F.struct(value.alias("value"), noise.alias("noise"))
 
 
 def _log_ratio(numerator: Column, denominator: Column) -> Column:
-    """Adding one to both keeps a handful of calls or minutes from looking extreme."""
-    return F.when((numerator >= 0) & (denominator >= 0), F.log((numerator + 1) / (denominator + 1)))
+    measure = _measure(F.log(numerator / denominator), 1 / numerator + 1 / denominator)
+    return F.when((numerator > 0) & (denominator > 0), measure)
+
+
+def _usual_mix(dial_counts: DataFrame, columns: list[str]) -> list[float]:
+    """Each outcome's mean share of a row's dials, so that no busy login sets the norm."""
+    rows = dial_counts.withColumn("dials", dialer.outcome_total(dial_counts)).where("dials > 0")
+    millionths = dialer.per_outcome("sum(1e6 * greatest({}, 0) / dials)", columns)
+    summed = rows.agg(millionths, F.count("*")).first()[0]
+    return [share / (sum(summed) or 1) for share in summed]
+
+
+def _outcome_distance(usual_mix: list[float]) -> Column:
+    """The Hellinger distance, from 0 to 1, of an agent's ``outcomes`` from the usual mix."""
+    overlaps = F.zip_with(
+        "outcomes",
+        F.lit(usual_mix).cast("array<double>"),
+        lambda calls, share: F.sqrt(F.greatest(calls, F.lit(0)) / F.col("dials") * share),
+    )
+    overlap = F.aggregate(overlaps, F.lit(0.0), lambda so_far, each: so_far + each)
+    # Over k outcomes, n dials from the usual mix are this far from it on average, squared.
+    by_chance = sum(share > 0 for share in usual_mix) / (8 * F.col("dials"))
+    distance = F.sqrt(F.greatest(1 - overlap - by_chance, F.lit(0.0)))
+    return F.when(F.col("dials") > 0, _measure(distance, 1 / (4 * F.col("dials"))))
 
 
 def behaviour_measures(tables: Tables, period: Period) -> DataFrame:
     """One row per agent with the claimed ``sets`` and a map of ``measures`` of behaviour.
 
-    A measure is null where a source does not know the agent. Paid hours are used only where the
-    display name is unambiguous.
+    A measure is null where one of its figures is missing or zero. That is a gap in the data,
+    which the audits report, rather than behaviour. Paid hours are used only where the display
+    name is unambiguous.
     """
     columns = dialer.outcome_columns(tables.dial_counts)
     outcomes = dialer.per_outcome("sum({})", columns).alias("outcomes")
@@ -105,26 +121,27 @@ def behaviour_measures(tables: Tables, period: Period) -> DataFrame:
         "dials_per_calling_hour": _log_ratio(dials, calling),
         "not_ready_per_logged_in_hour": _log_ratio(not_ready, logged_in),
         "calling_per_paid_hour": _log_ratio(calling, paid_hours),
-        "outcome_mix": _outcome_distance(tables.dial_counts.agg(outcomes, F.count("*")).first()[0]),
+        "outcome_mix": _outcome_distance(_usual_mix(tables.dial_counts, columns)),
     }
     by_name = F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values()))
     return agents.select("agent", "sets", by_name.alias("measures"))
 
 
-def anomaly_scores(agents: DataFrame, limit: float = 5.0) -> DataFrame:
+def anomaly_scores(agents: DataFrame, limit: float = 3.5) -> DataFrame:
     """From behaviour measures: how unlike the others each agent is, and in what respect most.
 
     A measure's deviation is its distance from the median in robust standard deviations, so the
-    outliers themselves do not widen the yardstick. ``anomaly_score`` is the root mean square of an
-    agent's deviations, and ``flagged`` says that one of them exceeds ``limit``.
+    outliers themselves do not widen the yardstick; a thin record does, by its noise.
+    ``anomaly_score`` is the root mean square of an agent's deviations, and ``flagged`` says that
+    one of them exceeds ``limit``.
     """
-    per_measure = F.explode("measures").alias("measure", "value")
-    values = materialize(agents.select("agent", "sets", per_measure))
+    per_measure = agents.select("agent", "sets", F.explode("measures").alias("measure", "reading"))
+    values = materialize(per_measure.select("agent", "sets", "measure", "reading.*"))
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles")
     # One row per measure, whatever the number of agents.
     norms = F.broadcast(values.groupBy("measure").agg(quartiles))
     low, median, high = (F.col("quartiles")[at] for at in range(3))
-    spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(LEAST_SPREAD))
+    spread = F.sqrt(((high - low) / _NORMAL_IQR) ** 2 + F.col("noise"))
     deviation = F.col("deviation")
     size = F.when(deviation.isNotNull(), F.struct(F.abs(deviation), "measure"))
     return (

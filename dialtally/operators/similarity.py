@@ -1,23 +1,46 @@
-"""Finding texts that are spelled almost alike."""
+"""Finding lower-cased texts that are spelled almost alike, by joins instead of trying all pairs.
 
-from pyspark.sql import DataFrame
+A pattern is a text with gaps, each of which covers one character or stands between two. Two texts
+are at most n edits apart exactly if they share a pattern with at most n gaps: "ann" and "anna"
+share "annX". A join on patterns therefore meets only texts that really are close.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtally.operators.aggregates import stacked
 from dialtally.operators.joins import lookup_join
+from dialtally.sources.scratch import materialize
 
+# A capital cannot occur in a lower-cased text.
+_GAP = "X"
+# A text has about (2 * length) ** n / n! patterns with n gaps. These are the block sizes above
+# which that is cheaper than measuring every distance, for texts of up to the given length.
+CROWDED_FOR_EDITS = {2: 2_000, 3: 50_000}
+SHORT_TEXT = 16
 CANDIDATES_PER_TILE = 512
 
 
-def _with_gap_keys(rows: DataFrame, name: str) -> DataFrame:
-    """A row per place where the text can be edited, keyed by what stands before and after it.
-
-    Even places lie between two characters and odd ones cover a character.
-    """
-    place = F.col("_place")
-    before = F.left(name, F.shiftright(place, 1))
-    after = F.substr(name, F.shiftright(place + 1, 1) + 1)
-    places = rows.withColumn("_place", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
-    return places.select(*rows.columns, F.xxhash64(before, after).alias("_gap"))
+def _with_patterns(rows: DataFrame, name: str, gaps: int) -> DataFrame:
+    """A row for each ``_pattern`` of the text in column ``name`` with up to ``gaps`` gaps."""
+    pattern, place = F.col("_pattern"), F.col("_place")
+    # Even places lie between two characters, odd ones cover a character, and -1 leaves no gap.
+    kept = F.shiftright(place, 1)
+    rest = F.substr(pattern, F.shiftright(place + 1, 1) + 1)
+    with_gap = {
+        "_pattern": F.when(place < 0, pattern).otherwise(
+            F.concat(F.left(pattern, kept), F.lit(_GAP), rest)
+        ),
+        "_from": F.when(place < 0, place).otherwise(2 * kept + 2),
+    }
+    patterns = rows.withColumns({"_pattern": F.col(name), "_from": F.lit(-1)})
+    for _ in range(gaps):
+        places = F.explode(F.sequence("_from", 2 * F.length(pattern)))
+        patterns = patterns.withColumn("_place", places).withColumns(with_gap)
+    compact = F.when(F.length(pattern) < 32, pattern).otherwise(F.md5(pattern))
+    return patterns.select(*rows.columns, compact.alias("_pattern"))
 
 
 def within_one_edit(
@@ -25,35 +48,91 @@ def within_one_edit(
 ) -> DataFrame:
     """Every distinct pair of rows whose texts are at most one edit apart, with that ``distance``.
 
-    Two texts are that close exactly if they are equal around one gap. Joining on the gaps thus
-    meets only pairs that belong in the result, however many texts look similar otherwise.
+    Each pair is measured once more, so these texts may have capitals too.
     """
-    pairs = _with_gap_keys(left, left_text).join(_with_gap_keys(right, right_text), "_gap")
-    distance = F.levenshtein(left_text, right_text, threshold=1)
-    # The gaps are compared by hash, so a pair still has to be confirmed.
-    return pairs.drop("_gap").distinct().withColumn("distance", distance).where("distance >= 0")
+    ours, theirs = _with_patterns(left, left_text, 1), _with_patterns(right, right_text, 1)
+    pairs = ours.join(theirs, "_pattern").drop("_pattern").distinct()
+    return pairs.withColumn("distance", F.levenshtein(left_text, right_text)).where("distance <= 1")
+
+
+def nearest_within(probes: DataFrame, candidates: DataFrame, edits: int, count: int) -> DataFrame:
+    """Pairs among which are each probe's ``count`` nearest candidates within ``edits`` edits.
+
+    ``probes`` has ``probe``, ``probe_text`` and ``block``, and ``candidates`` has ``candidate``,
+    ``candidate_text`` and ``block``. Only texts of one block are paired. Returns ``probe``,
+    ``candidate`` and ``distance``; among equally near candidates the lesser counts as nearer.
+
+    Each pattern keeps only its ``count`` least candidates. That loses nothing: they are no further
+    from a probe than the pattern has gaps, so they beat any other that needs this pattern.
+    """
+    keys = ["block", "_pattern"]
+    leading = (
+        _with_patterns(candidates, "candidate_text", edits)
+        .withColumn("_rank", F.dense_rank().over(Window.partitionBy(*keys).orderBy("candidate")))
+        .where(F.col("_rank") <= count)
+    )
+    pairs = _with_patterns(probes, "probe_text", edits).join(leading, keys)
+    distance = F.levenshtein("probe_text", "candidate_text").alias("distance")
+    return pairs.drop(*keys, "_rank").distinct().select("probe", "candidate", distance)
+
+
+def unsettled(probes: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """The probes for which ``nearest_within`` found fewer than ``count`` candidates."""
+    settled = found.groupBy("probe").count().where(F.col("count") >= count)
+    return probes.join(settled, "probe", "left_anti")
 
 
 def nearest_in_block(
-    probes: DataFrame, candidates: DataFrame, count: int, tile_size: int = CANDIDATES_PER_TILE
+    probes: DataFrame,
+    candidates: DataFrame,
+    count: int,
+    crowded_for_edits: Mapping[int, int] = CROWDED_FOR_EDITS,
+    tile_size: int = CANDIDATES_PER_TILE,
 ) -> DataFrame:
-    """Candidates among which are each probe's ``count`` nearest of its block, by edit distance.
+    """Like ``nearest_within``, but at any distance.
+
+    The more crowded a block, the nearer the neighbours, so there the patterns are searched with
+    two and then three gaps. Only probes in sparse blocks, and loners, are measured against all of
+    their block.
+    """
+    sizes = materialize(candidates.groupBy("block").agg(F.count("*").alias("size")))
+    largest = sizes.agg(F.max("size")).first()[0] or 0
+    found = []
+    for edits, crowded in sorted(crowded_for_edits.items()):
+        if largest > crowded:
+            blocks = sizes.where(F.col("size") > crowded)
+            ours = _short_texts(probes, "probe_text", SHORT_TEXT, blocks)
+            theirs = _short_texts(candidates, "candidate_text", SHORT_TEXT + edits, blocks)
+            found.append(materialize(nearest_within(ours, theirs, edits, count)))
+            probes = unsettled(probes, found[-1], count)
+    return stacked(*found, _nearest_per_tile(probes, candidates, sizes, count, tile_size))
+
 
-    ``probes`` has ``probe``, ``probe_text`` and ``block``; ``candidates`` has ``candidate``,
-    ``candidate_text`` and ``block``. Returns ``probe``, ``candidate`` and ``distance``.
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Fix the number of tasks for rows that are little data but much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _short_texts(rows: DataFrame, name: str, longest: int, blocks: DataFrame) -> DataFrame:
+    short = lookup_join(rows.where(F.length(name) <= longest), blocks, ["block"])
+    return _spread(short.dropna(subset="size").drop("size"), name)
+
+
+def _nearest_per_tile(
+    probes: DataFrame, candidates: DataFrame, sizes: DataFrame, count: int, tile_size: int
+) -> DataFrame:
+    """Pack each block's candidates into tiles, and let a probe take the best of every tile.
 
-    A block's candidates are packed into tiles of about ``tile_size``. A probe visits every tile
-    of its block and takes only that tile's best along. So a crowded block is spread over many
-    tasks and its pairs are never shuffled or stored, yet no candidate is overlooked.
+    A large block is thus spread over many tasks, and its pairs are never shuffled or stored.
     """
-    sizes = candidates.groupBy("block").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tile_count = F.ceil(F.col("size") / tile_size)
     tiles = (
         lookup_join(candidates, sizes, ["block"])
-        .groupBy("block", F.pmod(F.xxhash64("candidate"), "tiles").alias("tile"))
+        .groupBy("block", F.pmod(F.xxhash64("candidate"), tile_count).alias("tile"))
         .agg(F.collect_list(F.struct("candidate", "candidate_text")).alias("members"))
     )
     visits = lookup_join(probes, sizes, ["block"]).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        "tile", F.explode(F.sequence(F.lit(0), tile_count - 1))
     )
     distances = F.transform(
         "members",
@@ -62,11 +141,9 @@ def nearest_in_block(
             member["candidate"].alias("candidate"),
         ),
     )
-    # A visit is little data but much work, so the tasks must not be coalesced by their size.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        visits.repartition(tasks, "block", "tile")
-        .join(tiles, ["block", "tile"])
+        _spread(visits, "block", "tile")
+        .join(tiles, ["block", "tile"], "left")
         .select("probe", F.inline(F.slice(F.sort_array(distances), 1, count)))
         .select("probe", "candidate", "distance")
     )

@@ -4,7 +4,7 @@ Parquet files cannot be changed in place, so an update writes the partitions tha
 a new folder. It takes effect when a small JSON commit file lists the folders that now make up
 each table. A job that stops halfway has changed nothing, and readers never see half an update.
 
-    <store>/commits/0000000007.json
+    <store>/commits/<thousands>/<version>.json
     <store>/<table>/<write id>/part=<partition>/*.parquet
 
 A store has one writer at a time.
@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 
 from dialtally.sources import files
 
+# A partition that appends have spread over more folders than this is rewritten into one.
+MOST_FOLDERS = 32
+
 _UNPARTITIONED = "0"
 
 
@@ -61,11 +64,21 @@ class TableStore:
         self.folder = str(folder)
         self._commits = files.join_path(self.folder, "commits")
         self._in_transaction = False
-        self._state = {"version": 0, "applied": {}, "tables": {}}
-        names = [name for name in files.list_names(spark, self._commits) if name.endswith(".json")]
-        if names:
-            last = files.join_path(self._commits, names[-1])
-            self._state = json.loads(files.read_text(spark, last))
+        self._state = self._last_commit()
+
+    def _last_commit(self) -> dict:
+        for thousands in reversed(files.list_names(self.spark, self._commits)):
+            folder = files.join_path(self._commits, thousands)
+            for name in reversed(files.list_names(self.spark, folder)):
+                if name.endswith(".json"):
+                    return json.loads(files.read_text(self.spark, files.join_path(folder, name)))
+        return {"version": 0, "applied": {}, "tables": {}}
+
+    def _commit(self) -> None:
+        version = self._state["version"] = self._state["version"] + 1
+        # A stream commits all day long, and one flat folder would become slow to list.
+        folder = files.join_path(self._commits, f"{version // 1000:07d}")
+        files.create_text(self.spark, folder, f"{version:010d}.json", json.dumps(self._state))
 
     def has_applied(self, source: str, position: int) -> bool:
         """Whether a transaction for this or a later position of the source was committed."""
@@ -83,9 +96,7 @@ class TableStore:
             yield
             if source is not None:
                 self._state["applied"][source] = position
-            self._state["version"] += 1
-            name = f"{self._state['version']:010d}.json"
-            files.create_text(self.spark, self._commits, name, json.dumps(self._state))
+            self._commit()
         except BaseException:
             self._state = before
             raise
@@ -139,6 +150,7 @@ class TableStore:
         for name in files.list_names(self.spark, folder):
             if name.startswith("part="):
                 writes.setdefault(name.removeprefix("part="), []).append(write)
+        self.compact(table, MOST_FOLDERS)
 
     def merge(
         self, table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -167,10 +179,10 @@ class TableStore:
         kept = self.read(table, touched).join(outdated.select(*keys), keys, "left_anti")
         self.rewrite(table, touched, kept.unionByName(rows.select(*table.types)))
 
-    def compact(self, table: StoredTable) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
+    def compact(self, table: StoredTable, most_folders: int = 1) -> None:
+        """Rewrite the partitions that are spread over more than ``most_folders`` folders."""
         writes = self._state["tables"].get(table.name, {})
-        scattered = [int(partition) for partition, ids in writes.items() if len(ids) > 1]
+        scattered = [int(partition) for partition, ids in writes.items() if len(ids) > most_folders]
         if scattered:
             self.rewrite(table, scattered, self.read(table, scattered))
 

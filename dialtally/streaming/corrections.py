@@ -9,7 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialtally.domain import calls, dialer
 from dialtally.functions.times import week_start
-from dialtally.incremental.call_tables import BY_LOGGED_DAY, DAILY_SETS, merge_daily_sets
+from dialtally.incremental.call_tables import (
+    BY_LOGGED_DAY,
+    DAILY_SETS,
+    in_range_of,
+    merge_daily_sets,
+)
 from dialtally.incremental.deliveries import superseding
 from dialtally.incremental.dialer_tables import ACCOUNT_DAY, BY_WORK_DAY
 from dialtally.operators.aggregates import totals
@@ -53,7 +58,7 @@ def merge_call_versions(store: TableStore, versions: DataFrame) -> None:
     log has to be searched for it.
     """
     keys = list(CALL_VERSIONS.keys)
-    logged = store.read(CALL_VERSIONS, CALL_VERSIONS.partitions_of(versions))
+    logged = in_range_of(store.read(CALL_VERSIONS, CALL_VERSIONS.partitions_of(versions)), versions)
     store.append(CALL_VERSIONS, versions.distinct().join(logged, keys, "left_anti"))
 
 

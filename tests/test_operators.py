@@ -135,16 +135,17 @@ def test_components_equal_those_found_by_merging_sets(spark):
 
 
 def test_texts_within_one_edit_are_all_found(spark):
-    texts = ["".join(t) for size in range(5) for t in itertools.product("aé😀", repeat=size)]
+    texts = ["".join(t) for size in range(5) for t in itertools.product("aX😀", repeat=size)]
     left, right = (frame(spark, f"{name} string", [(t,) for t in texts]) for name in "ab")
     pairs = ((a, b, edit_distance(a, b)) for a in texts for b in texts)
     assert_same_rows(within_one_edit(left, right, "a", "b"), [p for p in pairs if p[2] <= 1])
 
 
-def test_the_nearest_of_a_crowded_block_survive_tiling(spark):
+@pytest.mark.parametrize("crowded_for_edits", [{}, {2: 10, 3: 20}], ids=["tiles", "patterns"])
+def test_the_nearest_of_a_crowded_block_are_all_found(spark, crowded_for_edits):
     draw = random.Random(3)
-    texts = sorted({"".join(draw.choices("abcd", k=draw.randrange(3, 9))) for _ in range(150)})
-    probes, candidates = texts[::10], [text for n, text in enumerate(texts) if n % 10]
+    texts = sorted({"".join(draw.choices("abc", k=draw.randrange(20))) for _ in range(900)})
+    probes, candidates = texts[::9], [text for n, text in enumerate(texts) if n % 10]
     near = nearest_in_block(
         frame(spark, "probe string, probe_text string, block int", [(t, t, 1) for t in probes]),
         frame(
@@ -153,11 +154,12 @@ def test_the_nearest_of_a_crowded_block_survive_tiling(spark):
             [*((t, t, 1) for t in candidates), (probes[0], probes[0], 2)],
         ),
         count=3,
-        tile_size=20,
+        crowded_for_edits=crowded_for_edits,
+        tile_size=100,
     ).collect()
-    assert len(near) < len(probes) * len(candidates) / 4
+    assert len(near) < len(probes) * len(candidates) / 10
     for probe in probes:
-        found = sorted((row.distance, row.candidate) for row in near if row.probe == probe)
+        found = sorted({(row.distance, row.candidate) for row in near if row.probe == probe})
         assert found[:3] == sorted((edit_distance(probe, c), c) for c in candidates)[:3]
 
 

@@ -66,6 +66,16 @@ def test_compacting_keeps_the_rows(spark, store):
     assert_same_rows(store.read(TABLE), [*ROWS, (4, 1, "d")])
 
 
+def test_many_appends_are_compacted_by_themselves(spark, store, monkeypatch):
+    monkeypatch.setattr("dialtally.sources.store.MOST_FOLDERS", 2)
+    more = [(4, 1, "d"), (5, 1, "e")]
+    for row, folders in zip(more, (2, 1)):
+        with store.transaction():
+            store.append(TABLE, frame(spark, TABLE.schema, [row]))
+        assert len(store.folders(TABLE, [1])) == folders
+    assert_same_rows(store.read(TABLE), [*ROWS, *more])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_failed_publication_leaves_the_last_one_in_force(spark, tmp_path, file_format):
     rows = frame(spark, "name string, share double", [(' a,"é"\nb ', 1 / 3), (None, None)])
