@@ -7,7 +7,7 @@ from dialtally.domain import inbox
 from dialtally.functions.numbers import parse_number
 from dialtally.operators.aggregates import latest_rows
 from dialtally.sources import exports
-from dialtally.sources.csv_text import all_records, cell_under, headed_records, with_header
+from dialtally.sources.csv_text import all_records, cell_at, with_header
 from dialtally.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def column_profiles(files: DataFrame) -> DataFrame:
     cells = all_records(with_header(files)).select(
         "file_id", "record_no", "cells", F.posexplode("header").alias("index", "column_name")
     )
-    cell = F.when(F.col("record_no") > 1, F.get("cells", F.col("index")))
+    cell = F.when(F.col("record_no") > 1, cell_at(F.col("index")))
     inferred_type = (
         F.when(F.col("filled_cells") == 0, "empty")
         .when(F.col("filled_cells") == F.col("number_cells"), "numeric")
@@ -47,14 +47,14 @@ def inferred_and_declared_totals(files: DataFrame) -> DataFrame:
     )
 
     def add_cell(so_far: Column, column_no: Column) -> Column:
-        return so_far + F.zeroifnull(F.get("cells", column_no - 1).try_cast("double"))
+        return so_far + F.zeroifnull(cell_at(column_no - 1).try_cast("double"))
 
-    return headed_records(files.join(numeric, "file_id", "left")).select(
+    return exports.parse_crosstabs(files.join(numeric, "file_id", "left")).select(
         "file_id",
         "record_no",
-        cell_under(exports.HEADINGS["email"]).alias("email"),
+        "email",
         F.zeroifnull(F.aggregate("numeric_columns", F.lit(0.0), add_cell)).alias("numeric_total"),
-        exports.count_total().alias("count_total"),
+        F.col("n_all").alias("count_total"),
     )
 
 

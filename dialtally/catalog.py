@@ -11,7 +11,7 @@ JOB_PACKAGES = ("plans", "audits", "identity", "incremental", "streaming", "mode
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that starts with ``(spark, data_dir)``."""
+    """Every public function of the job packages that needs just ``(spark, data_dir)``."""
     found = {}
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{name}")
@@ -24,8 +24,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(candidate: object) -> bool:
-    return (
-        inspect.isfunction(candidate)
-        and not candidate.__name__.startswith("_")
-        and list(inspect.signature(candidate).parameters)[:2] == ["spark", "data_dir"]
-    )
+    if not inspect.isfunction(candidate) or candidate.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(candidate).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]

@@ -11,7 +11,7 @@ from dialtally.functions.numbers import parse_count
 from dialtally.incremental.deliveries import replay_table, superseding
 from dialtally.incremental.dialer_tables import SECONDS_SCHEMA
 from dialtally.sources import exports
-from dialtally.sources.csv_text import all_records, cell_under, headed_records
+from dialtally.sources.csv_text import cell_at
 from dialtally.sources.scratch import cached
 from dialtally.sources.store import StoredTable, TableStore
 
@@ -77,7 +77,7 @@ class FileLoad:
 
 def parse_call_files(files: DataFrame) -> DataFrame:
     """A row per call record with its time read; ``load_status`` says why a row is unusable."""
-    records = headed_records(files).select("*", *exports.table_columns("calls"))
+    records = exports.parse_exports(files, "calls")
     status = (
         F.when(F.size(exports.missing_headings("calls")) > 0, "bad_header")
         .when(F.col("call_time").isNull(), "no_time")
@@ -89,11 +89,11 @@ def parse_call_files(files: DataFrame) -> DataFrame:
 
 def parse_crosstab_files(files: DataFrame) -> DataFrame:
     """A row per filled count cell, whatever outcomes a file has; ``calls`` is null for text."""
-    records = headed_records(files).withColumn("email", cell_under(exports.HEADINGS["email"]))
-    heading = F.col("column.header")
+    heading = F.col("heading")
     return (
-        records.select("*", F.posexplode(F.arrays_zip("header", "cells")).alias("index", "column"))
-        .withColumn("cell", F.col("column.cells"))
+        exports.parse_crosstabs(files)
+        .select("*", F.posexplode("header").alias("index", "heading"))
+        .withColumn("cell", cell_at(F.col("index")))
         .where(heading.endswith(exports.COUNT_SUFFIX) & F.col("cell").isNotNull())
         .withColumns(
             {
@@ -107,7 +107,7 @@ def parse_crosstab_files(files: DataFrame) -> DataFrame:
 
 def parse_state_files(files: DataFrame) -> DataFrame:
     """A row per state record with its day and durations read, and its ``load_status``."""
-    records = headed_records(files).select("*", *exports.table_columns("states"))
+    records = exports.parse_exports(files, "states")
     status = (
         F.when(F.col("email").isNull(), "no_agent")
         .when(F.col("work_day").isNull(), "bad_day")
@@ -120,7 +120,7 @@ def parse_state_files(files: DataFrame) -> DataFrame:
 
 def parse_timecard_files(files: DataFrame) -> DataFrame:
     """A row per timecard record: its place in the file and its first six cells as text."""
-    return all_records(files).select(*inbox.BATCH, "record_no", *exports.table_columns("timecard"))
+    return exports.parse_exports(files, "timecard")
 
 
 def total_timecard_files(files: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.aggregates import stacked
-from dialtally.operators.sizing import fits_broadcast, fits_one_task
+from dialtally.operators.sizing import fits_broadcast, fits_one_task, shuffle_tasks
 from dialtally.sources.scratch import materialize
 
 # A key outside the busiest thousand holds under a thousandth of the rows and needs no salt.
 BUSIEST_KEYS = 1000
-ROWS_PER_TASK = 500_000
+ROWS_PER_SALT = 10_000
 # A stream cannot be counted ahead, so each of its keys is spread this many ways.
 STREAM_WAYS = 16
 
@@ -21,7 +21,7 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     origin: DataFrame | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Left-join ``rows``, whose keys may be hot, to a ``lookup`` with at most one row per key.
 
@@ -39,7 +39,7 @@ def lookup_join(
     elif fits_one_task(rows):
         return rows.join(lookup, keys, "left")
     else:
-        hot = F.broadcast(_hot_keys(rows if origin is None else origin, keys, rows_per_task))
+        hot = F.broadcast(_hot_keys(rows if origin is None else origin, keys, rows_per_salt))
         rows, lookup = _with_ways(rows, hot, keys), _with_ways(lookup, hot, keys)
         ways = F.coalesce("_ways", F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways)).drop("_ways")
@@ -47,14 +47,16 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
-    """At most ``BUSIEST_KEYS`` key hashes, the null key's too, with the tasks that each fills."""
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
+    """At most ``BUSIEST_KEYS`` key hashes, the null key's too, with their numbers of salts."""
+    # A few salts per task already even out the load.
+    ways = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * shuffle_tasks(rows)))
     counts = rows.groupBy(F.xxhash64(*keys).alias("_hot")).count()
     return (
-        counts.where(F.col("count") > rows_per_task)
+        counts.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_hot")
         .limit(BUSIEST_KEYS)
-        .select("_hot", F.ceil(F.col("count") / rows_per_task).cast("int").alias("_ways"))
+        .select("_hot", ways.cast("int").alias("_ways"))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dialtally.operators.aggregates import stacked
 from dialtally.operators.joins import lookup_join
+from dialtally.operators.sizing import shuffle_tasks
 from dialtally.sources.scratch import materialize
 
 # A capital cannot occur in a lower-cased text.
@@ -108,14 +109,9 @@ def nearest_in_block(
     return stacked(*found, _nearest_per_tile(probes, candidates, sizes, count, tile_size))
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Fix the number of tasks for rows that are little data but much work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _short_texts(rows: DataFrame, name: str, longest: int, blocks: DataFrame) -> DataFrame:
     short = lookup_join(rows.where(F.length(name) <= longest), blocks, ["block"])
-    return _spread(short.dropna(subset="size").drop("size"), name)
+    return short.dropna(subset="size").drop("size").repartition(shuffle_tasks(rows), name)
 
 
 def _nearest_per_tile(
@@ -142,7 +138,7 @@ def _nearest_per_tile(
         ),
     )
     return (
-        _spread(visits, "block", "tile")
+        visits.repartition(shuffle_tasks(visits), "block", "tile")
         .join(tiles, ["block", "tile"], "left")
         .select("probe", F.inline(F.slice(F.sort_array(distances), 1, count)))
         .select("probe", "candidate", "distance")

@@ -1,4 +1,4 @@
-"""Size checks that choose between join strategies. They read plan statistics and run no job."""
+"""Sizes by which operators choose a plan. They come from statistics and settings; no job runs."""
 
 from pyspark.sql import DataFrame
 
@@ -7,6 +7,15 @@ def _settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The number of tasks that the frame's session gives a shuffle.
+
+    Repartition by it where rows are little data but much work: adaptive execution would otherwise
+    coalesce them by their size.
+    """
+    return _settings(frame).numShufflePartitions()
+
+
 def scanned_bytes(frame: DataFrame) -> int:
     """The size of all files behind a frame. An input of unknown size counts as huge."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()

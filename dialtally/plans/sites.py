@@ -10,7 +10,6 @@ from dialtally.operators.aggregates import total
 from dialtally.plans.activity import in_previous_week
 from dialtally.plans.scorecard import build_scorecard
 from dialtally.sources import exports
-from dialtally.sources.csv_text import all_records, headed_records
 from dialtally.sources.scratch import materialize
 from dialtally.sources.tables import Tables
 
@@ -56,8 +55,7 @@ def batch_scorecards(tables: Tables, batches: DataFrame) -> DataFrame:
     parsed = {}
     for kind, table in exports.TABLE_OF_KIND.items():
         files = inbox.listed_files(inbox.of_kinds(tables.export_files, [kind]), wanted)
-        records = headed_records(files) if kind in exports.HEADED_KINDS else all_records(files)
-        parsed[table] = records.select(*BATCH, *exports.table_columns(kind))
+        parsed[table] = exports.parse_exports(files, kind)
 
     def in_week(day: Column) -> Column:
         return day.between(F.col("week_start"), F.date_add("week_start", 6))

@@ -4,7 +4,7 @@ Spark's own CSV source does not fit these exports: it applies one header to all
 order of lines, and reads a file in a single task as soon as cells may hold line breaks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,13 +23,14 @@ _SPLIT = ["file_id", "split_start"]
 def read_records(
     spark: SparkSession,
     path: str | Sequence[str],
-    headed: bool,
+    headings: Mapping[str, str] | None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """One row per record of the files at ``path``: ``file_id``, ``record_no`` and ``cells``.
 
     ``file_id`` is the file's path, and ``record_no`` rises along the file, possibly with gaps.
-    With ``headed``, each file's first record becomes the ``header`` column of its other records.
+    Given ``headings`` by column name, each file's first record becomes the ``header`` of its other
+    records, and the named columns are added. Files without a header take ``None``.
 
     Files of up to ``whole_file_bytes`` are parsed where they are read, without a shuffle. Larger
     ones are read in splits by many tasks, so one huge export does not hold up the job.
@@ -40,29 +41,35 @@ def read_records(
     small = texts.where(is_small).select(
         F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text")
     )
-    records = csv_text.headed_records(small) if headed else csv_text.all_records(small)
+    if headings is None:
+        records = csv_text.all_records(small, all_small=True)
+    else:
+        records = csv_text.headed_records(small, headings, all_small=True)
     if scanned_bytes(texts) <= whole_file_bytes:
         return records
     lines = spark.read.text(paths, lineSep="\n").where(~is_small)
     if lines.isEmpty():
         return records
-    return records.unionByName(_split_file_records(lines, headed))
-
-
-def _split_file_records(lines: DataFrame, headed: bool) -> DataFrame:
-    records = _joined_lines(_numbered_lines(lines))
-    if headed:
-        # A header is handed to each split separately, so a huge file is not a hot join key.
-        first = F.struct("record_no", "record")
-        headers = materialize(
-            records.groupBy(*_SPLIT)
-            .agg(F.min(first).alias("first"))
-            .withColumn("first", F.min("first").over(Window.partitionBy("file_id")))
-            .withColumn("header", csv_text.split_cells(F.col("first.record")))
-        )
-        records = records.join(headers, _SPLIT).where(F.col("record_no") > F.col("first.record_no"))
-    with_cells = with_computed(records, "cells", csv_text.split_cells(F.col("record")))
-    return with_cells.drop("split_start", "record", "first")
+    large = _joined_lines(_numbered_lines(lines))
+    large = _with_cells(large) if headings is None else _under_headers(large, headings)
+    return records.unionByName(large.select(*records.columns))
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    return with_computed(records, "cells", csv_text.split_cells(F.col("record")))
+
+
+def _under_headers(records: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    # A header is handed to each split separately, so a huge file is not a hot join key.
+    headers = (
+        records.groupBy(*_SPLIT)
+        .agg(F.min(F.struct("record_no", "record")).alias("first"))
+        .withColumn("first", F.min("first").over(Window.partitionBy("file_id")))
+        .withColumn("header", csv_text.header_cells(F.col("first.record")))
+    )
+    headed = records.join(materialize(csv_text.with_positions(headers, headings)), _SPLIT)
+    below = headed.where(F.col("record_no") > F.col("first.record_no"))
+    return csv_text.with_named_cells(_with_cells(below), headings)
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:

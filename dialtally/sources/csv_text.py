@@ -1,60 +1,103 @@
 """CSV held in a string column, split into records and cells by native expressions.
 
-Exports differ in their columns from file to file, so no schema is assumed: a record is an array
-of cells that is read through its own file's header. Cells are never trimmed, and an empty cell is
-null. A quoted cell may hold commas, line breaks and doubled quotes. Empty lines are no records.
+Exports differ in their columns from file to file, so a record is an array of ``cells`` that is
+read through its own file's ``header``. A quoted cell may hold commas, line breaks and doubled
+quotes. Empty lines are no records. The cells stay as they were written until ``cell_value`` is
+asked for one, which keeps the work per record inside whole-stage code generation.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.columns import with_computed
+from dialtally.operators.sizing import shuffle_tasks
+
+RECORDS_PER_RUN = 10_000
 
 _BYTE_ORDER_MARK = "\ufeff"
-# All quantifiers are possessive, so matching takes linear time and no stack on long cells.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_COMMA_AND_CELL = rf",((?:{_QUOTED})?+[^,]*+)"
+# The groups repeat possessively, so matching takes linear time and no stack on long cells.
+_QUOTED = r'"(?:[^"]+|"")*+"?+'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_COMMA_AND_CELL = rf",((?:{_QUOTED})?+[^,]*)"
 
 
-def _content(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def split_cells(record: Column) -> Column:
+    """The cells of one record as an array, with their quotes still on."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_CELL), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
-def _cell_value(cell: Column) -> Column:
+def cell_value(cell: Column) -> Column:
+    """A cell's text, unquoted but never trimmed; null if it is empty."""
     unquoted = F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1")
     return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
-def split_cells(record: Column) -> Column:
-    """The cells of one record as an array."""
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_CELL), 1)
-    cells = F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
-    return F.transform(cells, _cell_value)
+def cell_at(index: Column | int) -> Column:
+    """The value of one of a record's ``cells``, counted from 0; null if there is no such cell."""
+    return cell_value(F.get("cells", index))
+
+
+def header_cells(record: Column) -> Column:
+    """The values of all cells of a record, as an array."""
+    return F.transform(split_cells(record), cell_value)
+
+
+def with_positions(headers: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """Note where each heading first stands in ``header``, once for all records under it."""
+    positions = F.transform(
+        F.lit(list(headings.values())).cast("array<string>"),
+        lambda heading: F.array_position("header", heading).cast("int") - 1,
+    )
+    return headers.withColumn("_positions", positions)
+
+
+def with_named_cells(records: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """After ``with_positions``: add a column for each name, null where its heading is absent."""
+    named = {name: cell_at(F.col("_positions")[at]) for at, name in enumerate(headings)}
+    return records.withColumns(named).drop("_positions")
+
+
+def _content(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add ``header``: the cells of the first record in ``csv_text``, null for an empty file."""
+    """Add ``header``: the values of the first record in ``csv_text``, null for an empty file."""
     first_record = F.regexp_extract(_content(F.col("csv_text")), _RECORD, 0)
-    header = F.when(F.col("_first") != "", split_cells(F.col("_first")))
+    header = F.when(F.col("_first") != "", header_cells(F.col("_first")))
     return with_computed(files.withColumn("_first", first_record), "header", header).drop("_first")
 
 
-def all_records(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` with a row per record: ``record_no``, from 1, and ``cells``."""
+def _in_runs(files: DataFrame) -> DataFrame:
+    """Deal each file's ``_records`` out to many tasks, in runs that start at ``_offset``."""
+    offsets = F.sequence(F.lit(0), F.size("_records"), F.lit(RECORDS_PER_RUN))
+    runs = files.withColumn("_offset", F.explode(offsets)).withColumn(
+        "_records", F.slice("_records", F.col("_offset") + 1, RECORDS_PER_RUN)
+    )
+    return runs.repartition(shuffle_tasks(files), "file_id", "_offset")
+
+
+def all_records(files: DataFrame, all_small: bool = False) -> DataFrame:
+    """Replace ``csv_text`` with a row per record: ``record_no``, from 1, and ``cells``.
+
+    Unless the files are known to be ``all_small``, the task that reads one only cuts it into
+    records. Splitting those, and all later work, is shared out by ``file_id`` and position.
+    """
     kept = [name for name in files.columns if name != "csv_text"]
     records = F.regexp_extract_all(_content(F.col("csv_text")), F.lit(_RECORD), 0)
-    exploded = files.select(*kept, F.posexplode(records).alias("_index", "_record"))
+    cut = with_computed(files, "_records", records).select(*kept, "_records")
+    runs = cut.withColumn("_offset", F.lit(0)) if all_small else _in_runs(cut)
+    exploded = runs.select(*kept, "_offset", F.posexplode("_records").alias("_index", "_record"))
     with_cells = with_computed(exploded, "cells", split_cells(F.col("_record")))
-    record_no = F.col("_index").cast("bigint") + 1
-    return with_cells.select(*kept, record_no.alias("record_no"), "cells")
-
-
-def headed_records(files: DataFrame) -> DataFrame:
-    """The records after each file's header record, with that ``header`` beside their ``cells``."""
-    return all_records(with_header(files)).where(F.col("record_no") > 1)
+    return with_cells.select(*kept, F.expr("_offset + _index + 1L AS record_no"), "cells")
 
 
-def cell_under(heading: str) -> Column:
-    """A headed record's cell in the first column with exactly this heading; null if absent."""
-    return F.get("cells", F.array_position("header", heading).cast("int") - 1)
+def headed_records(
+    files: DataFrame, headings: Mapping[str, str], all_small: bool = False
+) -> DataFrame:
+    """The records after each file's ``header``, with a column for each name in ``headings``."""
+    records = all_records(with_positions(with_header(files), headings), all_small)
+    return with_named_cells(records.where(F.col("record_no") > 1), headings)

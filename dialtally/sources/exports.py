@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialtally.functions.numbers import parse_count, parse_integer
 from dialtally.operators.aggregates import array_total
 from dialtally.sources.csv_files import read_records
-from dialtally.sources.csv_text import cell_under
+from dialtally.sources.csv_text import all_records, cell_at, cell_value, headed_records
 
 # The raw table that each kind of export stands for.
 TABLE_OF_KIND = {
@@ -68,30 +68,38 @@ def missing_headings(kind: str, headings: Mapping[str, str] = HEADINGS) -> Colum
     return F.array_except(required, "header")
 
 
-def count_total(parse: Callable[[Column], Column] = parse_count) -> Column:
-    """The sum of a crosstab record's count columns. A cell that ``parse`` rejects adds 0."""
-    counts = F.zip_with(
-        "header", "cells", lambda heading, cell: F.when(heading.endswith(COUNT_SUFFIX), parse(cell))
-    )
-    return array_total(counts)
+def _headings_of(kind: str, headings: Mapping[str, str]) -> dict[str, str] | None:
+    return {name: headings[name] for name in HEADED_COLUMNS[kind]} if kind in HEADED_KINDS else None
 
 
-def table_columns(
-    kind: str,
-    headings: Mapping[str, str] = HEADINGS,
-    parse: Callable[[Column], Column] = parse_count,
-) -> list[Column]:
-    """The columns that turn an export's records into rows of the raw table it stands for.
+def _as_table_rows(records: DataFrame, kind: str, parse: Callable[[Column], Column]) -> DataFrame:
+    """Add the columns of a kind's raw table that are not simply found under a heading.
 
-    A crosstab's outcomes vary by file, so they arrive added up as one outcome, ``n_all``.
+    A crosstab's outcomes vary by file, so they arrive added up as one outcome, ``n_all``. A cell
+    that ``parse`` rejects adds 0.
     """
     if kind == "timecard":
-        cells = [F.get("cells", at).alias(name) for at, name in enumerate(TIMECARD_COLUMNS)]
-        return [F.col("file_id"), F.col("record_no").alias("line_no"), *cells]
-    columns = [cell_under(headings[name]).alias(name) for name in HEADED_COLUMNS[kind]]
-    if kind in CROSSTAB_KINDS:
-        columns.append(count_total(parse).alias("n_all"))
-    return columns
+        cells = {name: cell_at(index) for index, name in enumerate(TIMECARD_COLUMNS)}
+        return records.withColumns({"line_no": F.col("record_no"), **cells})
+    if kind not in CROSSTAB_KINDS:
+        return records
+
+    def count(heading: Column, cell: Column) -> Column:
+        return F.when(heading.endswith(COUNT_SUFFIX), parse(cell_value(cell)))
+
+    return records.withColumn("n_all", array_total(F.zip_with("header", "cells", count)))
+
+
+def parse_exports(files: DataFrame, kind: str) -> DataFrame:
+    """A row per record of files in a ``csv_text`` column, with the columns of their raw table."""
+    headings = _headings_of(kind, HEADINGS)
+    records = all_records(files) if headings is None else headed_records(files, headings)
+    return _as_table_rows(records, kind, parse_count)
+
+
+def parse_crosstabs(files: DataFrame) -> DataFrame:
+    """``parse_exports`` for dial and contact files together, which have the same layout."""
+    return parse_exports(files, CROSSTAB_KINDS[0])
 
 
 def read_export(
@@ -106,14 +114,13 @@ def read_export(
     heading fails the job, because reading the column as null would silently change the report.
     """
     headings = {**HEADINGS, **(headings or {})}
-    records = read_records(spark, path, headed=kind in HEADED_KINDS)
-    columns = table_columns(kind, headings, parse_integer)
-    if kind not in HEADED_KINDS:
-        return records.select(*columns)
-    missing = missing_headings(kind, headings)
-    complaint = F.concat_ws(" ", "file_id", F.lit("lacks"), F.array_join(missing, ", "))
-    is_complete = F.when(F.size(missing) > 0, F.raise_error(complaint)).otherwise(True)
-    return records.where(is_complete).select("file_id", "record_no", *columns)
+    records = read_records(spark, path, _headings_of(kind, headings))
+    if kind in HEADED_KINDS:
+        missing = missing_headings(kind, headings)
+        complaint = F.concat_ws(" ", "file_id", F.lit("lacks"), F.array_join(missing, ", "))
+        is_complete = F.when(F.size(missing) > 0, F.raise_error(complaint)).otherwise(True)
+        records = records.where(is_complete)
+    return _as_table_rows(records, kind, parse_integer).drop("header", "cells")
 
 
 def read_exports(

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialtally.sources import csv_text
 from dialtally.sources.csv_files import read_records
@@ -30,6 +31,10 @@ def random_file(seed: int, records: int) -> tuple[str, list[list]]:
     return text.rstrip("\r\n") if seed % 2 else text, rows
 
 
+def decoded(records) -> list:
+    return records.withColumn("cells", F.transform("cells", csv_text.cell_value)).collect()
+
+
 def cells_by_file(records) -> dict:
     found = defaultdict(list)
     for row in sorted(records, key=lambda row: row.record_no):
@@ -37,10 +42,11 @@ def cells_by_file(records) -> dict:
     return found
 
 
-def test_text_round_trip(spark):
+def test_text_round_trip_in_runs_of_three_records(spark, monkeypatch):
+    monkeypatch.setattr(csv_text, "RECORDS_PER_RUN", 3)
     files = {seed: random_file(seed, 1 + seed % 9) for seed in range(300)}
     texts = frame(spark, "file_id int, csv_text string", [(n, f[0]) for n, f in files.items()])
-    records = csv_text.all_records(csv_text.with_header(texts)).collect()
+    records = decoded(csv_text.all_records(csv_text.with_header(texts)))
     assert cells_by_file(records) == {n: rows for n, (_, rows) in files.items()}
     assert all(row.header == files[row.file_id][1][0] for row in records)
     assert all(row.cells == files[row.file_id][1][row.record_no - 1] for row in records)
@@ -59,8 +65,8 @@ def test_text_round_trip(spark):
     ids=["empty", "only line ends", "blank cells", "stray quote", "open quote", "long cell"],
 )
 def test_unusual_texts(spark, text, rows):
-    records = csv_text.all_records(frame(spark, "csv_text string", [(text,)]))
-    assert [row.cells for row in records.collect()] == rows
+    records = csv_text.all_records(frame(spark, "file_id int, csv_text string", [(1, text)]))
+    assert [row.cells for row in decoded(records)] == rows
 
 
 @pytest.mark.parametrize("headed", [False, True])
@@ -71,13 +77,22 @@ def test_files_round_trip_whether_read_whole_or_in_splits(spark, tmp_path, heade
         content = gzip.compress(text.encode()) if name.endswith(".gz") else text.encode()
         (tmp_path / name).write_bytes(content)
         expected[f"file:{tmp_path / name}"] = rows
+    headings = {} if headed else None
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        records = read_records(spark, str(tmp_path), headed, whole_file_bytes=500).collect()
+        records = decoded(read_records(spark, str(tmp_path), headings, whole_file_bytes=500))
     assert cells_by_file(records) == {file: rows[headed:] for file, rows in expected.items()}
     if headed:
         assert all(row.header == expected[row.file_id][0] for row in records)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1, 1000])
+def test_columns_are_found_by_each_file_s_own_header(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "a.csv").write_text('x,"y\nz",x\n1,"2,",3\n4\n')
+    (tmp_path / "b.csv").write_text("other,x\n5,6\n")
+    records = read_records(spark, str(tmp_path), {"x": "x", "y": "y\nz"}, whole_file_bytes)
+    assert sorted(records.select("x", "y").collect()) == [("1", "2,"), ("4", None), ("6", None)]
+
+
 def test_an_open_quote_in_a_split_file_does_not_swallow_the_rest(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a,"b\n' + "c,d\n" * 50)
-    assert read_records(spark, str(tmp_path), False, whole_file_bytes=10).count() == 51
+    assert read_records(spark, str(tmp_path), None, whole_file_bytes=10).count() == 51
