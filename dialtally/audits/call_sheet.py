@@ -81,10 +81,8 @@ def repeated_claims(
     call_log: DataFrame, login_aliases: DataFrame, within_seconds: int = 7 * SECONDS_PER_DAY
 ) -> DataFrame:
     """The sets that follow the previous set on the same lead by at most ``within_seconds``."""
-    latest = calls.latest_calls(
-        calls.typed_calls(call_log), ["login", "lead_id", "call_ts", "is_set"]
-    ).where("is_set AND lead_id IS NOT NULL AND call_ts IS NOT NULL")
-    sets = calls.with_agent(latest, login_aliases, call_log)
+    latest = calls.latest_calls(calls.typed_sets(call_log), ["login", "lead_id", "call_ts"])
+    sets = calls.with_agent(latest.dropna(subset=["lead_id", "call_ts"]), login_aliases, call_log)
     paired = with_previous(sets, ["lead_id"], calls.CALL_ORDER, ["call_id", "call_ts", "agent"])
     return paired.select(
         "call_id",
@@ -102,10 +100,10 @@ def restatement(call_log: DataFrame, login_aliases: DataFrame, period: Period) -
 
     Both views take each call's latest version of their time. Agents without a change are left out.
     """
-    credited = F.when(F.col("is_set") & period.contains(F.col("call_day")), F.col("login"))
+    credited = F.when(period.contains(F.col("call_day")), F.col("login"))
     in_time = F.when(F.col("logged_at").cast("date") <= period.end, F.col("logged_at"))
     moves = (
-        calls.typed_calls(call_log)
+        calls.typed_sets(call_log)
         .groupBy("call_id")
         .agg(
             F.max_by(credited, in_time).alias("first"),

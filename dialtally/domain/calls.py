@@ -86,13 +86,22 @@ def latest_calls(calls: DataFrame, columns: Sequence[str]) -> DataFrame:
     return latest_rows(versions, ["call_id"], ["logged_at"]).drop("logged_at")
 
 
+def typed_sets(call_log: DataFrame) -> DataFrame:
+    """``typed_calls`` in which the rows that are no set have neither a time nor a login.
+
+    Such a row still supersedes earlier versions of its call, but blanking it spares most of the
+    parsing and shuffling.
+    """
+    blanked = {name: F.when(is_set(), F.col(name)) for name in ("call_time", "caller")}
+    return typed_calls(call_log.withColumns(blanked))
+
+
 def claimed_sets(
     call_log: DataFrame, login_aliases: DataFrame, columns: Sequence[str] = ()
 ) -> DataFrame:
     """The calls whose latest version is a set with an ``agent`` and a readable ``call_day``."""
-    latest = latest_calls(typed_calls(call_log), ["login", "call_day", "is_set", *columns])
-    claimed = latest.where("is_set AND login IS NOT NULL AND call_day IS NOT NULL")
-    credited = with_agent(claimed, login_aliases, call_log)
+    latest = latest_calls(typed_sets(call_log), ["login", "call_day", *columns])
+    credited = with_agent(latest.dropna(subset=["login", "call_day"]), login_aliases, call_log)
     return credited.select("call_id", "agent", "call_day", *columns)
 
 

@@ -110,8 +110,8 @@ def _exact_names(employees: DataFrame, names: DataFrame) -> DataFrame:
         _under_rule(employees, "full_name", "spelled"),
         _under_rule(employees, "full_name", "swapped"),
         _under_rule(employees, "nickname", "formal"),
-    )
-    return forms.join(names, "key", "left_semi")
+    ).dropna(subset="key")
+    return lookup_join(forms, names.withColumn("is_known", F.lit(True)), ["key"]).where("is_known")
 
 
 def _similar_names(employees: DataFrame, names: DataFrame) -> DataFrame:

@@ -55,18 +55,20 @@ class FileLoad:
         """Load those files of a delivery that are news. The others are not even parsed."""
         files, ledger = inbox.of_kinds(delivery, self.kinds), self.ledger
         news = superseding(inbox.envelopes(files), store.read(ledger), ledger.keys, inbox.RECENCY)
-        parsed = self.parse(inbox.listed_files(files, news)).select(*self.table.types)
-        with cached(news), cached(parsed):
-            if news.isEmpty():
-                return
-            superseded = news.select("replaced.file_id").dropna()
-            if self.rejects is None:
-                store.upsert(self.table, parsed, replacing=superseded)
-            else:
-                is_rejected = F.expr(self.rejects)
-                store.upsert(self.table, parsed.where(~is_rejected), replacing=superseded)
-                store.upsert(self.quarantine, parsed.where(is_rejected), replacing=superseded)
-            store.upsert(ledger, news)
+        with cached(news):
+            if not news.isEmpty():
+                parsed = self.parse(inbox.listed_files(files, news)).select(*self.table.types)
+                self._store_rows(store, parsed, news.select("replaced.file_id").dropna())
+                store.upsert(ledger, news)
+
+    def _store_rows(self, store: TableStore, parsed: DataFrame, superseded: DataFrame) -> None:
+        if self.rejects is None:
+            store.upsert(self.table, parsed, replacing=superseded)
+            return
+        is_rejected = F.expr(self.rejects)
+        with cached(parsed):
+            store.upsert(self.table, parsed.where(~is_rejected), replacing=superseded)
+            store.upsert(self.quarantine, parsed.where(is_rejected), replacing=superseded)
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
         """Load a folder's whole inbox and return the loaded and the rejected rows together."""

@@ -37,7 +37,7 @@ def read_records(
     """
     paths = [path] if isinstance(path, str) else list(path)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(paths, wholetext=True)
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     small = texts.where(is_small).select(
         F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text")
     )
@@ -47,7 +47,7 @@ def read_records(
         records = csv_text.headed_records(small, headings, all_small=True)
     if scanned_bytes(texts) <= whole_file_bytes:
         return records
-    lines = spark.read.text(paths, lineSep="\n").where(~is_small)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if lines.isEmpty():
         return records
     large = _joined_lines(_numbered_lines(lines))

@@ -174,10 +174,12 @@ class TableStore:
         else ``rows``, is evaluated more than once.
         """
         outdated = rows if replacing is None else replacing
-        touched = table.partitions_of(outdated)
-        keys = list(table.keys)
-        kept = self.read(table, touched).join(outdated.select(*keys), keys, "left_anti")
-        self.rewrite(table, touched, kept.unionByName(rows.select(*table.types)))
+        touched = table.partitions_of(outdated) if self.folders(table) else []
+        if self.folders(table, touched):
+            keys = list(table.keys)
+            kept = self.read(table, touched).join(outdated.select(*keys), keys, "left_anti")
+            rows = kept.unionByName(rows.select(*table.types))
+        self.rewrite(table, touched, rows)
 
     def compact(self, table: StoredTable, most_folders: int = 1) -> None:
         """Rewrite the partitions that are spread over more than ``most_folders`` folders."""

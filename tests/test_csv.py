@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dialtally.sources import csv_text
 from dialtally.sources.csv_files import read_records
+from dialtally.sources.tables import read_table
 from tests.building import frame, settings
 
 # Deliberately troublesome cell contents, made up for the test.
@@ -52,6 +53,14 @@ def test_text_round_trip_in_runs_of_three_records(spark, monkeypatch):
     assert all(row.cells == files[row.file_id][1][row.record_no - 1] for row in records)
 
 
+def test_the_sample_inbox_reads_as_python_reads_it(spark, sample_dir):
+    files = read_table(spark, sample_dir("sf0.1"), "export_files").select("file_id", "csv_text")
+    found = cells_by_file(decoded(csv_text.all_records(files)))
+    for file_id, text in files.collect():
+        rows = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
+        assert found[file_id] == [[cell or None for cell in row] for row in rows if row]
+
+
 @pytest.mark.parametrize(
     ("text", "rows"),
     [
