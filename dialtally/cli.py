@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.catalog import jobs
@@ -15,6 +16,9 @@ from dialtally.sources.files import join_path
 from dialtally.sources.reports import FORMATS, current_run, publish
 from dialtally.sources.tables import SCHEMAS
 
+# Spark's names for a path that does not exist and for an export that lacks a heading.
+_INPUT_ERRORS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
+
 
 def _heading(text: str) -> tuple[str, str]:
     column, _, heading = text.partition("=")
@@ -119,3 +123,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except ValueError as error:
         parser.error(str(error))
+    except PySparkException as error:
+        if error.getCondition() not in _INPUT_ERRORS:
+            raise
+        parser.error(str(error))

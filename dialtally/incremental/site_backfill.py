@@ -32,17 +32,10 @@ HANDLED_BATCHES = StoredTable(
 
 
 def pending_batches(export_files: DataFrame, handled: DataFrame) -> DataFrame:
-    """The validated batches whose current files are not those that they were last handled with."""
+    """The batches whose current files are not those last handled. No file is opened for this."""
     file_ids = F.sort_array(F.collect_list(F.when(F.col("kind").isin(*KINDS), F.col("file_id"))))
-    changed = (
-        inbox.current_envelopes(export_files)
-        .groupBy(*BATCH)
-        .agg(file_ids.alias("file_ids"), F.min("file_id").alias("any"))
-        .join(handled, [*BATCH, "file_ids"], "left_anti")
-    )
-    # One further file stands in for a batch that has none of the needed kinds.
-    to_open = changed.select(F.explode(F.array_append("file_ids", F.col("any"))).alias("file_id"))
-    return validate_batches(inbox.listed_files(export_files, to_open)).drop("file_count")
+    current = inbox.current_envelopes(export_files).groupBy(*BATCH).agg(file_ids.alias("file_ids"))
+    return current.join(handled, [*BATCH, "file_ids"], "left_anti").select(*BATCH)
 
 
 def backfill(store: TableStore, tables: Tables, weeks_per_commit: int = 4) -> None:
@@ -57,12 +50,13 @@ def backfill(store: TableStore, tables: Tables, weeks_per_commit: int = 4) -> No
     weeks = sorted(week for (week,) in pending.select("week_start").distinct().collect())
     for at in range(0, len(weeks), weeks_per_commit):
         is_due = F.col("week_start").isin(weeks[at : at + weeks_per_commit])
-        batches = pending.where(is_due)
         inputs = Tables.of(
             export_files=tables.export_files.where(is_due),
             login_aliases=tables.login_aliases,
             nicknames=tables.nicknames,
         )
+        validated = validate_batches(inputs.export_files)
+        batches = materialize(validated.join(pending, list(BATCH), "left_semi"))
         with store.transaction():
             store.upsert(SITE_SCORECARDS, batch_scorecards(inputs, batches), replacing=batches)
             store.upsert(HANDLED_BATCHES, batches)

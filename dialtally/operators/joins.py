@@ -48,20 +48,22 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
-    """At most ``BUSIEST_KEYS`` key hashes, the null key's too, with their numbers of salts."""
+    """At most ``BUSIEST_KEYS`` keys, null ones too, as ``_hot`` with their numbers of salts."""
     # A few salts per task already even out the load.
-    ways = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * shuffle_tasks(rows)))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_hot")).count()
+    ways = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(4 * shuffle_tasks(rows)))
     return (
-        counts.where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_hot")
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > rows_per_salt)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(BUSIEST_KEYS)
-        .select("_hot", ways.cast("int").alias("_ways"))
+        .select(F.struct(*keys).alias("_hot"), ways.cast("int").alias("_ways"))
     )
 
 
 def _with_ways(frame: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    return frame.withColumn("_hot", F.xxhash64(*keys)).join(hot, "_hot", "left").drop("_hot")
+    same_keys = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in keys]
+    return frame.join(hot, same_keys, "left").drop("_hot")
 
 
 def replace_once(

@@ -52,7 +52,7 @@ def bonus_payouts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables = Tables.in_folder(spark, data_dir)
     priced = materialize(priced_sets(tables.call_log, tables.login_aliases))
     held = priced.where(F.col("bonus_cents").isNull()).drop("bonus_cents")
-    publish(held, output_folder(spark, output_dir, "held_bonuses"))
+    publish(held.hint("rebalance"), output_folder(spark, output_dir, "held_bonuses"))
     return weekly_payouts(priced)
 
 

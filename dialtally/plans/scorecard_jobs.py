@@ -38,7 +38,8 @@ DISPLAY_HEADERS = {
 def set_aside_unreadable(call_log: DataFrame, period: Period, output_dir: str | None) -> None:
     """Publish the calls that the period's report had to skip, for someone to correct."""
     folder = output_folder(call_log.sparkSession, output_dir, period.stamp("unreadable_calls"))
-    publish(unreadable_calls(call_log), folder)
+    # Rebalanced, or else every scan task would write a tiny file.
+    publish(unreadable_calls(call_log).hint("rebalance"), folder)
 
 
 def publish_scorecard(

@@ -90,10 +90,12 @@ def start_sessions(
     call_stream: DataFrame, login_aliases: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``SESSIONS`` current. Every row with a caller and a readable time counts."""
-    credited = calls.with_agent(calls.attributed_calls(call_stream), login_aliases)
-    return start_merging(
-        credited.select("agent", "call_ts", "is_set"), merge_sessions, folder, interval
-    )
+
+    def merge(store: TableStore, batch: DataFrame) -> None:
+        merge_sessions(store, calls.with_agent(batch, login_aliases))
+
+    timed = calls.attributed_calls(call_stream).select("login", "call_ts", "is_set")
+    return start_merging(timed, merge, folder, interval)
 
 
 def stream_call_sessions(

@@ -50,7 +50,7 @@ def test_a_small_lookup_is_broadcast(spark, skewed):
 
 
 def test_a_large_lookup_spreads_hot_and_null_keys(spark, cluster_like, skewed):
-    lookup = spark.range(100).selectExpr("id AS key", "-id AS value")
+    lookup = spark.range(100).selectExpr("CAST(id AS int) AS key", "-id AS value")
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         joined = joins.lookup_join(skewed, lookup, ["key"], rows_per_salt=250)
         assert_same_rows(joined, skewed.join(lookup, "key", "left"))

@@ -154,8 +154,20 @@ def test_command_line_runs_a_job_for_a_period(spark, awkward_dir, tmp_path):
     unreadable = "SELECT call_id FROM calls WHERE call_time IS NOT NULL AND call_ts IS NULL"
     expected = query(unreadable, awkward_dir, calls="typed_calls")
     assert_same_rows(set_aside.select("call_id"), expected)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["calling_hours", "--start=2024-03-01", "--end=2024-03-02"], "takes no period"),
+        (["agent_sets", "--start=2024-03-01"], "both --start and --end"),
+        (["calling_hours"], "Path does not exist"),
+    ],
+)
+def test_command_line_explains_mistakes(spark, tmp_path, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["run", "calling_hours", f"--data={awkward_dir}", f"--output={tmp_path}", *period])
+        cli.main(["run", *arguments, f"--data={tmp_path}", f"--output={tmp_path}"])
+    assert complaint in capsys.readouterr().err
 
 
 def test_unpaired_headers_and_totals_are_reported(spark, awkward_dir, tmp_path):
