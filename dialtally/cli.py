@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
@@ -119,6 +120,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print where its results are."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
     except ValueError as error:

@@ -88,24 +88,36 @@ def percentile_ranks(agents: DataFrame) -> DataFrame:
 
 
 def team_outcomes(dial_counts: DataFrame) -> DataFrame:
-    """Each outcome's share of a team's dials, beside its share of the whole center's."""
-    columns = dialer.outcome_columns(dial_counts)
-    counts = dialer.per_outcome("sum({})", columns).alias("calls")
-
-    def shares(sums: DataFrame, name: str) -> DataFrame:
-        keys = [key for key in sums.columns if key != "calls"]
-        outcomes = F.arrays_zip(dialer.outcome_names(columns).alias("outcome"), "calls")
-        return (
-            sums.withColumn("all_calls", array_total("calls"))
-            .select(*keys, "all_calls", F.inline(outcomes))
-            .where(F.col("calls") > 0)
-            .select(*keys, "outcome", "calls", ratio("calls", "all_calls").alias(name))
-        )
+    """Each outcome's share of a team's dials, beside its share of the whole center's.
 
-    teams = shares(dial_counts.groupBy(dialer.team()).agg(counts), "team_share")
-    center = shares(dial_counts.agg(counts), "overall_share").drop("calls")
+    An outcome without a positive sum in a team is left out there, and of both shares.
+    """
+    columns = dialer.outcome_columns(dial_counts)
+    outcomes = F.arrays_zip(dialer.outcome_names(columns).alias("outcome"), "calls")
+    teams = (
+        dial_counts.groupBy(dialer.team())
+        .agg(dialer.per_outcome("greatest(sum({}), 0)", columns).alias("calls"))
+        .withColumn("team_calls", array_total("calls"))
+        .select("team", "team_calls", F.inline(outcomes))
+        .where(F.col("calls") > 0)
+    )
     # The center has one row per outcome column, whatever the number of accounts.
-    return teams.join(F.broadcast(center), "outcome").select(*teams.columns, "overall_share")
+    center = (
+        teams.groupBy("outcome")
+        .agg(F.sum("calls").alias("outcome_calls"))
+        .agg(
+            F.sum("outcome_calls").alias("all_calls"),
+            F.collect_list(F.struct("outcome", "outcome_calls")).alias("outcomes"),
+        )
+        .select("all_calls", F.inline("outcomes"))
+    )
+    return teams.join(F.broadcast(center), "outcome").select(
+        "team",
+        "outcome",
+        "calls",
+        ratio("calls", "team_calls").alias("team_share"),
+        ratio("outcome_calls", "all_calls").alias("overall_share"),
+    )
 
 
 def weekly_state_shares(agent_states: DataFrame) -> DataFrame:

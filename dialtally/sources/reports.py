@@ -6,6 +6,7 @@ result. A rerun that fails therefore leaves the previous result in force.
 """
 
 import json
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from dialtally.sources import files
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE"
 _RUN = re.compile(r"run-([0-9]+)")
 _FORMAT_OPTIONS = {
@@ -54,6 +57,7 @@ def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataF
     rows.write.save(run, file_format, **_FORMAT_OPTIONS[file_format])
     description = {"format": file_format, "schema": rows.schema.jsonValue()}
     files.create_text(spark, run, _MARKER, json.dumps(description))
+    logger.info("Published %s", run)
     return _load(spark, run, file_format, rows.schema)
 
 

@@ -12,6 +12,7 @@ A store has one writer at a time.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from dialtally.sources import files
 
+logger = logging.getLogger(__name__)
+
 # A partition that appends have spread over more folders than this is rewritten into one.
 MOST_FOLDERS = 32
 
@@ -79,6 +82,7 @@ class TableStore:
         # A stream commits all day long, and one flat folder would become slow to list.
         folder = files.join_path(self._commits, f"{version // 1000:07d}")
         files.create_text(self.spark, folder, f"{version:010d}.json", json.dumps(self._state))
+        logger.info("Committed version %d of %s", version, self.folder)
 
     def has_applied(self, source: str, position: int) -> bool:
         """Whether a transaction for this or a later position of the source was committed."""

@@ -27,6 +27,8 @@ ODD_TIMES = [
     " 3/1/2024 10:00",
     "3/1/24 10:00",
     "0000-03-01 10:00:00",
+    "3/1/1024 10:07",
+    "9999-12-31 23:59:59",
     "",
     None,
 ]
@@ -72,6 +74,7 @@ ACCOUNTS = [
     ("@a.test", "Zed", " edda ", "GEE", 2, 2),
     ("édge@a@b", "Zed", "Émile", "Å", 3, 0),
     (None, "Zed", "No", "Mail", 4, 4),
+    ("gone@a.test", "Refunds", "Neg", "Ative", -900, 12_345_678_901),
 ]
 
 
@@ -89,6 +92,7 @@ AGENT_STATES = [
     _day("edge@a.test", "2024/03/10", "999999:0:0", "0:0:0", logged_in=None),
     _day("edge@a.test", "2024/3/7", "1:00:00", "1:00:00"),
     _day("edge@a.test", "2024/02/30", "1:00:00", "1:00:00"),
+    _day("edge@a.test", "1024/03/01", "1:00:00", "1:00:00"),
     _day("edge@a.test", None, "1:00:00", "1:00:00"),
     _day("edge@b.test", "2024/02/29", "0:07:30", "0:22:30"),
     _day("twin@a.test", "2024/03/12", "0:00:00", "-1:00:00"),
