@@ -1,4 +1,4 @@
-"""Equi-joins that keep their tasks even when one key is hot. Null keys match nothing."""
+"""Equi-joins that stay balanced when one key is hot. Null keys match nothing."""
 
 from collections.abc import Sequence
 
@@ -9,9 +9,9 @@ from dialtally.operators.aggregates import stacked
 from dialtally.operators.sizing import fits_broadcast, fits_one_task, shuffle_tasks
 from dialtally.sources.scratch import materialize
 
-# A key outside the busiest thousand holds under a thousandth of the rows and needs no salt.
-BUSIEST_KEYS = 1000
 ROWS_PER_SALT = 10_000
+# Rows need not be cut finer than this many pieces per task for the load to even out.
+PIECES_PER_TASK = 4
 # A stream cannot be counted ahead, so each of its keys is spread this many ways.
 STREAM_WAYS = 16
 
@@ -48,15 +48,19 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
-    """At most ``BUSIEST_KEYS`` keys, null ones too, as ``_hot`` with their numbers of salts."""
-    # A few salts per task already even out the load.
-    ways = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(4 * shuffle_tasks(rows)))
+    """The busiest keys, null ones too, as ``_hot`` with their numbers of salts.
+
+    Only as many keys as there are pieces can be larger than one piece. Keeping just those bounds
+    the result by the number of tasks, so it can be broadcast however large the data is.
+    """
+    pieces = PIECES_PER_TASK * shuffle_tasks(rows)
+    ways = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(pieces))
     return (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") > rows_per_salt)
         .orderBy(F.desc("_rows"), *keys)
-        .limit(BUSIEST_KEYS)
+        .limit(pieces)
         .select(F.struct(*keys).alias("_hot"), ways.cast("int").alias("_ways"))
     )
 

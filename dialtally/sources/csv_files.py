@@ -17,6 +17,9 @@ from dialtally.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
+# Compressed files, and how much larger their text is assumed to be.
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
+_EXPANSION = 10
 _SPLIT = ["file_id", "split_start"]
 
 
@@ -36,7 +39,8 @@ def read_records(
     ones are read in splits by many tasks, so one huge export does not hold up the job.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    expansion = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _EXPANSION).otherwise(1)
+    is_small = F.col("_metadata.file_size") * expansion <= whole_file_bytes
     texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     small = texts.where(is_small).select(
         F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text")
@@ -45,7 +49,7 @@ def read_records(
         records = csv_text.all_records(small, all_small=True)
     else:
         records = csv_text.headed_records(small, headings, all_small=True)
-    if scanned_bytes(texts) <= whole_file_bytes:
+    if scanned_bytes(texts) * _EXPANSION <= whole_file_bytes:
         return records
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if lines.isEmpty():

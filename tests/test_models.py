@@ -127,6 +127,22 @@ def test_work_styles_are_tight_clusters(spark, sample_dir, scale):
     assert list(means[:, 0]) == sorted(means[:, 0])
 
 
+def test_four_plain_work_styles_are_found_among_odd_rows(spark):
+    def day(email, on_call, ready, after_call_work=None):
+        durations = (after_call_work, None, "junk", on_call, ready, None)
+        return (email, None, None, None, None, *durations, datetime(2024, 3, 1))
+
+    rows = [
+        day(f"{style}-{n}", f"{3 * style}:{n}:00", f"{9 - 3 * style}:00:00")
+        for style in range(4)
+        for n in range(5)
+    ]
+    odd = [rows[0], day(None, "1:0:0", None), day("never calls", "--", None, "1:0:0")]
+    shares = work_styles.time_shares(frame(spark, SCHEMAS["agent_states"], rows + odd))
+    styled = work_styles.with_work_style(shares).select("email", "work_style")
+    assert_same_rows(styled, [(row[0], int(row[0][0])) for row in rows])
+
+
 def test_equal_shares_get_one_work_style(spark):
     schema = ", ".join(f"{name} double" for name in work_styles.SHARES)
     styled = work_styles.with_work_style(frame(spark, schema, [(0.5, 0.5, 0.0, 0.0)] * 2))
@@ -181,3 +197,20 @@ def test_planted_cheats_are_flagged_for_the_right_reason(spark, sample_dir):
     assert found.anomaly_score.rank(pct=True)[[padder, dodger]].min() > 0.9
     assert found.oddest_measure[padder].startswith("sets_per_")
     assert "dial" in found.oddest_measure[dodger] or found.oddest_measure[dodger] == "outcome_mix"
+
+
+def test_a_thin_record_is_not_suspicious_and_a_missing_one_scores_zero(spark):
+    usual = [(f"usual {n}", 9, {"rate": (n / 10, 0.0)}) for n in range(-10, 11)]
+    odd = [("solid", 900, {"rate": (5.0, 0.01)}), ("thin", 1, {"rate": (5.0, 4.0)})]
+    schema = "agent string, sets long, measures map<string, struct<value: double, noise: double>>"
+    scores = anomalies.anomaly_scores(frame(spark, schema, [*usual, *odd, ("", 0, {"rate": None})]))
+    found = {row.agent: row for row in scores.collect()}
+    assert [agent for agent, row in found.items() if row.flagged] == ["solid"]
+    assert found[""] == ("", 0, 0, 0.0, None, None, False)
+
+
+def test_every_agent_gets_a_finite_anomaly_score_despite_odd_rows(spark, awkward_dir):
+    scores = anomalies.suspicious_agent_patterns(spark, awkward_dir)
+    everyone = query("SELECT agent, sets FROM totals", awkward_dir, totals="agent_totals")
+    assert_same_rows(scores.select("agent", "sets"), everyone)
+    assert np.isfinite(scores.toPandas().anomaly_score).all()
