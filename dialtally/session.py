@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small delivery still writes a file per day, which should not all fall to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Let cached intermediate results be coalesced like any other stage.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Live counts never drop late rows, so their state belongs on disk rather than on the heap.

@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
