@@ -8,24 +8,27 @@ takes O(n log n) steps. Its count is its bytes minus its merges. Nothing is shuf
 import heapq
 import json
 import os
+import re
 from typing import NamedTuple
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from dialtally.llm.batches import text_function
 from dialtally.llm.corpus import read_corpus_table, text_or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
-# A task remembers the counts of so many pieces of at most so many characters.
-REMEMBERED_PIECES = 500_000
+# A task remembers the counts of so many words of at most so many characters.
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 40
 
 # How byte-level BPE cuts a text into the pieces that no merge crosses.
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Such a blank always starts a piece.
+_BLANK_BEFORE_WORD = re.compile(r" (?=\S)")
 _GONE = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -104,34 +107,41 @@ def merged_length(piece: bytes, merges: Merges) -> int:
     return len(piece) - merged
 
 
-class _PieceCounts(dict):
-    """Token counts by piece, worked out on first use."""
+class _TokenCounter(dict):
+    """Counts texts, and remembers the count of what follows a blank up to the next word."""
 
-    def __init__(self, merges: Merges) -> None:
-        self._merges = merges
-
-    def __missing__(self, piece: str) -> int:
-        count = merged_length(piece.encode(), self._merges)
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= REMEMBERED_LENGTH:
-            self[piece] = count
-        return count
-
-
-class _TokenCounter:
     def __init__(self, merges: Merges, special_tokens: tuple[str, ...]) -> None:
         longest_first = sorted(special_tokens, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._pieces = regex.compile(_PIECE).findall
-        self._count = _PieceCounts(merges).__getitem__
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        # The tokenizer's own regular expressions, as Unicode versions differ on what a letter is.
+        self._cut = pre_tokenizers.Split(Regex(_PIECE), "isolated").pre_tokenize_str
+        self._merges = merges
 
     def __call__(self, texts: pa.Array) -> list[int]:
-        return [self._tokens(text or "") for text in texts.to_pylist()]
-
-    def _tokens(self, text: str) -> int:
-        parts = self._special.split(text)
-        return len(parts) - 1 + sum(sum(map(self._count, self._pieces(part))) for part in parts)
+        parted = (self._special.split(text or "") for text in texts.to_pylist())
+        return [len(parts) - 1 + sum(map(self._count_text, parts)) for parts in parted]
+
+    def _count_text(self, text: str) -> int:
+        first, *others = _BLANK_BEFORE_WORD.split(text)
+        return self._count_pieces(first) + sum(map(self.__getitem__, others))
+
+    def _count_pieces(self, text: str) -> int:
+        return sum(self._count_piece(piece) for piece, _ in self._cut(text))
+
+    def _count_piece(self, piece: str) -> int:
+        is_word = piece.startswith(" ") and piece[1:].isalpha()
+        return self[piece[1:]] if is_word else merged_length(piece.encode(), self._merges)
+
+    def __missing__(self, word: str) -> int:
+        if word.isalpha():
+            count = merged_length(f" {word}".encode(), self._merges)
+        else:
+            count = self._count_pieces(f" {word}")
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = count
+        return count
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
