@@ -55,10 +55,10 @@ POLICIES = {1: _BASE, 2: _STANDARD, 3: (*_STANDARD, "repeated_lines", "any_insul
 BASE_POLICY = 1
 DEFAULT_POLICY = 2
 
-# Common English terms of abuse.
+# Common English terms of abuse. Some have harmless uses, so only their density makes a text abusive.
 INSULTS = (
-    "asshole bastard bitch cretin dumb dumbass fuck fucking idiot imbecile jerk loser moron "
-    "pathetic scum scumbag shit slut stupid whore worthless"
+    "asshole bastard bitch clown cretin disgusting dumb dumbass fuck fucking idiot imbecile jerk "
+    "loser moron pathetic scum scumbag shit slut stupid trash whore worthless"
 ).split()
 
 PHRASE_WORDS = 3
