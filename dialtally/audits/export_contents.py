@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtally.domain import inbox
-from dialtally.functions.numbers import parse_number
+from dialtally.functions.numbers import parse_count, parse_number
 from dialtally.operators.aggregates import latest_rows
+from dialtally.operators.joins import lookup_join
 from dialtally.sources import exports
-from dialtally.sources.csv_text import all_records, cell_at, with_header
+from dialtally.sources.csv_text import all_records, cell_at, cell_value, with_header
+from dialtally.sources.reports import set_aside
+from dialtally.sources.scratch import materialize
 from dialtally.sources.tables import read_table
 
 
@@ -37,27 +40,63 @@ def inferred_and_declared_totals(files: DataFrame) -> DataFrame:
     """Total each crosstab record twice: over its file's numeric columns and its count columns.
 
     The two differ where summing by type goes wrong: it adds a numeric extension, and it loses a
-    whole outcome to one text cell. The column types are joined to files, not to their records.
+    whole outcome to one text cell. The files are parsed once, into each record's filled cells.
     """
-    numeric = (
-        column_profiles(files)
-        .where(F.col("inferred_type") == "numeric")
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list("column_no")).alias("numeric_columns"))
+
+    def read(cell: Column, index: Column) -> Column:
+        number = parse_number(cell).alias("number")
+        return F.when(cell.isNotNull(), F.struct(index.alias("index"), number))
+
+    values = F.transform(F.slice("cells", 1, F.size("header")), cell_value)
+    filled = F.array_compact(F.transform(values, read)).alias("filled")
+    records = materialize(
+        exports.parse_crosstabs(files).select("file_id", "record_no", "email", "n_all", filled)
     )
+    text_cells = records.select("file_id", F.inline("filled")).where(F.col("number").isNull())
+    text_columns = text_cells.groupBy("file_id").agg(F.collect_set("index").alias("text_columns"))
 
-    def add_cell(so_far: Column, column_no: Column) -> Column:
-        return so_far + F.zeroifnull(cell_at(column_no - 1).try_cast("double"))
+    def is_numeric(cell: Column) -> Column:
+        return ~F.array_contains("text_columns", cell["index"]).eqNullSafe(True)
 
-    return exports.parse_crosstabs(files.join(numeric, "file_id", "left")).select(
+    return lookup_join(records, materialize(text_columns), ["file_id"]).select(
         "file_id",
         "record_no",
         "email",
-        F.zeroifnull(F.aggregate("numeric_columns", F.lit(0.0), add_cell)).alias("numeric_total"),
+        _added_up(F.filter("filled", is_numeric)["number"]).alias("numeric_total"),
         F.col("n_all").alias("count_total"),
     )
 
 
+def _added_up(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + F.zeroifnull(number))
+
+
+def recover_decimal_counts(files: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Total each record of crosstabs whose counts were saved as decimals, such as ``5.0``.
+
+    ``calls`` adds every number under a count heading, and ``recovered_cells`` are those that are no
+    plain count. The ``rejected_cells`` are no number; they cost their column nothing else, are
+    published as ``rejected_count_cells``, and their number is logged.
+    """
+    numbers = F.transform("outcomes.cell", parse_number)
+    plain_counts = F.size(F.array_compact(F.transform("outcomes.cell", parse_count)))
+    records = materialize(
+        exports.parse_crosstabs(files)
+        .withColumn("outcomes", exports.outcome_cells())
+        .select(
+            "file_id",
+            "record_no",
+            "email",
+            _added_up(numbers).alias("calls"),
+            (F.size(F.array_compact(numbers)) - plain_counts).cast("bigint").alias("recovered_cells"),
+            F.filter("outcomes", lambda each: parse_number(each["cell"]).isNull()).alias("rejected"),
+        )
+    )
+    rejected = records.select("file_id", "record_no", F.inline("rejected"))
+    set_aside(rejected, output_dir, "rejected_count_cells")
+    return records.withColumn("rejected_cells", F.size("rejected").cast("bigint")).drop("rejected")
+
+
 def header_changes(export_files: DataFrame) -> DataFrame:
     """The headings added or removed since a site's previous non-empty export of the same kind."""
     headers = inbox.file_headers(inbox.of_kinds(export_files, exports.HEADED_KINDS))

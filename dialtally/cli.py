@@ -9,16 +9,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.catalog import jobs
+from dialtally.functions.numbers import parse_count, parse_decimal_count, parse_integer
+from dialtally.functions.times import CALL_TIME_FORMATS
 from dialtally.period import Period
 from dialtally.plans.scorecard_jobs import publish_leaderboard, scorecard_from_exports
 from dialtally.session import build_session
 from dialtally.sources.exports import HEADINGS, KINDS
 from dialtally.sources.files import join_path
-from dialtally.sources.reports import FORMATS, current_run, publish
+from dialtally.sources.reports import FORMATS, publish
 from dialtally.sources.tables import SCHEMAS
 
 # Spark's names for a path that does not exist and for an export that lacks a heading.
 _INPUT_ERRORS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
+_COUNT_RULES = {"digits": parse_count, "decimal": parse_decimal_count, "signed": parse_integer}
 
 
 def _heading(text: str) -> tuple[str, str]:
@@ -48,6 +51,18 @@ def _parser() -> argparse.ArgumentParser:
     scorecard.add_argument(
         "--merge-aliases", action="store_true", help="add up the logins of a renamed agent"
     )
+    scorecard.add_argument(
+        "--time-format",
+        action="append",
+        metavar="LAYOUT",
+        help="a layout of the calls' times, such as 'M/d/yyyy h:mm AM', instead of the usual ones",
+    )
+    scorecard.add_argument(
+        "--counts",
+        choices=_COUNT_RULES,
+        default="digits",
+        help="read counts of one to nine digits, also those saved as 5.0, or any whole number",
+    )
     scorecard.set_defaults(command=_scorecard)
 
     run = commands.add_parser("run", help="run a job on a folder of raw Parquet tables")
@@ -89,10 +104,12 @@ def _scorecard(options: argparse.Namespace) -> None:
         options.output,
         dict(options.heading),
         options.merge_aliases,
+        options.time_format or CALL_TIME_FORMATS,
+        _COUNT_RULES[options.counts],
     )
     publish_leaderboard(report, period, options.output)
     for name in ("agent_scorecard", "agent_leaderboard"):
-        print(current_run(spark, join_path(options.output, period.stamp(name))))
+        print(join_path(options.output, period.stamp(name)))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -108,7 +125,7 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     folder = join_path(options.output, "results", options.job)
     publish(job(spark, options.data, **arguments), folder, options.format)
-    print(current_run(spark, folder))
+    print(folder)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -124,7 +141,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
-    except ValueError as error:
+    except (ValueError, FileExistsError) as error:
         parser.error(str(error))
     except PySparkException as error:
         if error.getCondition() not in _INPUT_ERRORS:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.functions.times import parse_call_time
+from dialtally.functions.times import CALL_TIME_FORMATS, parse_call_time
 from dialtally.operators.aggregates import latest_rows, totals
 from dialtally.operators.columns import with_computed
 from dialtally.operators.joins import replace_once
@@ -36,26 +36,26 @@ def labelled_calls(call_log: DataFrame) -> DataFrame:
     return call_log.withColumns(labels)
 
 
-def with_call_time(calls: DataFrame) -> DataFrame:
+def with_call_time(calls: DataFrame, formats: Sequence[str] = CALL_TIME_FORMATS) -> DataFrame:
     """Add ``call_ts`` and ``call_day``; both are null where ``call_time`` is unreadable."""
-    timed = with_computed(calls, "call_ts", parse_call_time(F.col("call_time")))
+    timed = with_computed(calls, "call_ts", parse_call_time(F.col("call_time"), formats))
     return timed.withColumn("call_day", F.col("call_ts").cast("date"))
 
 
-def typed_calls(call_log: DataFrame) -> DataFrame:
+def typed_calls(call_log: DataFrame, formats: Sequence[str] = CALL_TIME_FORMATS) -> DataFrame:
     """Every row of the sheet, labelled and with its time read."""
-    return with_call_time(labelled_calls(call_log))
+    return with_call_time(labelled_calls(call_log), formats)
 
 
-def attributed_calls(call_log: DataFrame) -> DataFrame:
+def attributed_calls(call_log: DataFrame, formats: Sequence[str] = CALL_TIME_FORMATS) -> DataFrame:
     """The typed rows that have both a caller and a readable time."""
-    return typed_calls(call_log.where(F.col("caller").isNotNull())).where("call_ts IS NOT NULL")
+    return typed_calls(call_log.where("caller IS NOT NULL"), formats).where("call_ts IS NOT NULL")
 
 
-def unreadable_calls(call_log: DataFrame) -> DataFrame:
+def unreadable_calls(call_log: DataFrame, formats: Sequence[str] = CALL_TIME_FORMATS) -> DataFrame:
     """The rows, unchanged, whose time is filled in but cannot be read. No report counts them."""
     time = F.col("call_time")
-    return call_log.where(time.isNotNull() & parse_call_time(time).isNull())
+    return call_log.where(time.isNotNull() & parse_call_time(time, formats).isNull())
 
 
 def with_agent(

@@ -5,7 +5,7 @@ A site and a week name a batch. A resent file supersedes the earlier ones of its
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.aggregates import latest_rows
@@ -19,6 +19,11 @@ ENVELOPE_SCHEMA = (
 )
 
 
+def in_own_week(day: Column) -> Column:
+    """Whether a day lies in the week of the row's batch."""
+    return day.between(F.col("week_start"), F.date_add("week_start", 6))
+
+
 def of_kinds(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The files of the given kinds, superseded ones too."""
     return files.where(F.col("kind").isin(*kinds))
@@ -46,5 +51,6 @@ def current_files(export_files: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 
 def file_headers(files: DataFrame) -> DataFrame:
-    """Each file's envelope and ``header``, leaving the rest of its content behind."""
-    return with_header(files).select(*SLOT, *RECENCY, "header")
+    """Each file's envelope, ``header`` and size in ``bytes``, leaving its content behind."""
+    size = F.octet_length("csv_text").alias("bytes")
+    return with_header(files).select(*SLOT, *RECENCY, "header", size)

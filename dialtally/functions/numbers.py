@@ -26,6 +26,11 @@ def parse_integer(text: Column) -> Column:
     return text.try_cast("bigint")
 
 
+def parse_decimal_count(text: Column) -> Column:
+    """A count that a spreadsheet may have saved as ``5.0``, as a bigint, else null."""
+    return parse_count(F.regexp_replace(text, r"\.0*\z", ""))
+
+
 def parse_cents(text: Column) -> Column:
     """Money written like ``$5.00`` or ``-$1,000.00`` in exact cents, else null."""
     return F.when(text.rlike(_MONEY), F.translate(text, "$,.", "")).try_cast("bigint")

@@ -4,26 +4,75 @@ All times are wall-clock times without a zone, so no result depends on the sessi
 Each parser checks the exact shape of the text first, because Spark's casts alone are lenient.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
-# The accepted layouts: yyyy-MM-dd HH:mm:ss, M/d/yyyy H:mm[:ss], yyyy/MM/dd and H:M:S.
+CALL_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm")
+
+# The shapes of those three layouts, of yyyy/MM/dd and of H:M:S.
 _YEAR = r"(?!0000)\d{4}"
 _ISO_TIME = rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _US_TIME = rf"\A\d\d?/\d\d?/{_YEAR} \d\d?:\d\d(?::\d\d)?\z"
 _WORK_DAY = rf"\A{_YEAR}/\d\d/\d\d\z"
 _DURATION = r"\A\d{1,6}:\d{1,6}:\d{1,6}\z"
 
+# The fields that a layout may name, each with the part of a time that it gives and its shape.
+_FIELDS = {
+    "yyyy": ("year", _YEAR),
+    "AM": ("half", "[AP]M"),
+    "a": ("half", "[AP]M"),
+    "MM": ("month", r"\d\d"),
+    "M": ("month", r"\d\d?"),
+    "dd": ("day", r"\d\d"),
+    "d": ("day", r"\d\d?"),
+    "HH": ("hour", r"\d\d"),
+    "H": ("hour", r"\d\d?"),
+    "hh": ("hour", "0[1-9]|1[0-2]"),
+    "h": ("hour", "0?[1-9]|1[0-2]"),
+    "mm": ("minute", r"\d\d"),
+    "ss": ("second", r"\d\d"),
+}
+
 
 def _dashed(text: Column) -> Column:
     return F.replace(text, F.lit("/"), F.lit("-"))
 
 
-def parse_call_time(text: Column) -> Column:
-    """A real time written ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy H:mm[:ss]``, else null."""
+def parse_in_layout(text: Column, layout: str) -> Column:
+    """A real time written exactly in a layout such as ``M/d/yyyy h:mm AM``, else null.
+
+    Its fields are yyyy, MM, dd, HH, hh, mm and ss; M, d, H and h with one or two digits; and AM, or
+    ``a``, for AM and PM. All else stands for itself. Missing parts of the clock are 0.
+    """
+    parts, shape = [], ""
+    for token in re.findall(f"{'|'.join(_FIELDS)}|[^']", layout):
+        part, pattern = _FIELDS.get(token, (None, re.escape(token)))
+        parts += [part] if part else []
+        shape += f"(?<{part}>{pattern})" if part else pattern
+    if len(set(parts)) < len(parts) or not {"year", "month", "day"} <= set(parts):
+        raise ValueError(f"{layout!r} must have a year, a month and a day, and no field twice")
+    shape = rf"\A{shape}\z"
+    clock = ":".join(f"${{{p}}}" if p in parts else "0" for p in ("hour", "minute", "second"))
+    year_first = F.regexp_replace(text, shape, "${year}-${month}-${day} " + clock)
+    time = F.when(text.rlike(shape), year_first).try_cast("timestamp_ntz")
+    if "half" not in parts:
+        return time
+    is_afternoon = F.regexp_extract(text, shape, parts.index("half") + 1) == "PM"
+    halves = is_afternoon.cast("int") - (F.hour(time) >= 12).cast("int")
+    return time + F.make_dt_interval(hours=12 * halves)
+
+
+def parse_call_time(text: Column, formats: Sequence[str] = CALL_TIME_FORMATS) -> Column:
+    """A real time by the first of some layouts that reads it exactly, else null."""
+    if tuple(formats) != CALL_TIME_FORMATS:
+        return F.coalesce(*(parse_in_layout(text, layout) for layout in formats))
+    # Nearly every job reads the usual layouts, which cutting and joining does at half the cost.
     year_and_clock = F.substring_index(text, "/", -1)
     year_first = F.concat(
         F.substring(year_and_clock, 1, 4),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialtally.domain import inbox
 from dialtally.domain.inbox import BATCH
 from dialtally.period import day_number
-from dialtally.plans.sites import batch_scorecards, validate_batches
+from dialtally.plans.sites import batch_scorecards, validate_batches, with_files
 from dialtally.sources.exports import KINDS
 from dialtally.sources.scratch import materialize, output_folder
 from dialtally.sources.store import StoredTable, TableStore
@@ -50,11 +50,7 @@ def backfill(store: TableStore, tables: Tables, weeks_per_commit: int = 4) -> No
     weeks = sorted(week for (week,) in pending.select("week_start").distinct().collect())
     for at in range(0, len(weeks), weeks_per_commit):
         is_due = F.col("week_start").isin(weeks[at : at + weeks_per_commit])
-        inputs = Tables.of(
-            export_files=tables.export_files.where(is_due),
-            login_aliases=tables.login_aliases,
-            nicknames=tables.nicknames,
-        )
+        inputs = with_files(tables, tables.export_files.where(is_due))
         validated = validate_batches(inputs.export_files)
         batches = materialize(validated.join(pending, list(BATCH), "left_semi"))
         with store.transaction():

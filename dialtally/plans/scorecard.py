@@ -23,7 +23,7 @@ from dialtally.domain import calls, dialer, timecards
 from dialtally.functions.names import display_name, listed_first_name
 from dialtally.functions.numbers import percentage, ratio, round_half_even
 from dialtally.functions.tiers import HOUSE_TIERS, Tier, snap_to_tiers, whole_hours
-from dialtally.functions.times import duration_parts, parts_to_hours
+from dialtally.functions.times import CALL_TIME_FORMATS, duration_parts, parts_to_hours
 from dialtally.operators.aggregates import count_per_key, sum_per_key, total
 from dialtally.operators.joins import matching_pairs, pairs_and_leftovers, replace_once
 from dialtally.sources.tables import Tables
@@ -51,13 +51,15 @@ def count_sets(
     in_period: DayFilter,
     scope: Sequence[str] = (),
     merge_aliases: bool = False,
+    formats: Sequence[str] = CALL_TIME_FORMATS,
 ) -> DataFrame:
     """``agent`` and ``sets`` for each login with a set on a day that passes ``in_period``.
 
     Every row of the sheet counts, repeats and edits too. Former logins are renamed after
     counting, so a person with two logins has two rows, unless ``merge_aliases`` adds them up.
     """
-    sets = calls.attributed_calls(call_log).where(F.col("is_set") & in_period(F.col("call_day")))
+    attributed = calls.attributed_calls(call_log, formats)
+    sets = attributed.where(F.col("is_set") & in_period(F.col("call_day")))
     per_login = count_per_key(sets, [*scope, "login"], "sets")
     per_agent = calls.credited_to_agents(per_login, login_aliases)
     return sum_per_key(per_agent, [*scope, "agent"], ["sets"]) if merge_aliases else per_agent
@@ -70,7 +72,7 @@ def add_contacts(
     contacts = contact_counts.select(
         *scope, dialer.account_agent(), dialer.outcome_total(contact_counts).alias("contacts")
     )
-    return matching_pairs(contacts, sets, [*scope, "agent"])
+    return matching_pairs(sets, contacts, [*scope, "agent"]).select(*contacts.columns, "sets")
 
 
 def add_dials(contacts: DataFrame, dial_counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -148,8 +150,13 @@ def employee_hours(
     A total belongs to the nearest header above it, so a block that lacks its total cannot shift
     everybody else's hours. The first name is put into the dialer's form through ``nicknames``.
     """
+    return named_hours(timecards.employee_totals(timecard_lines), nicknames, scope)
+
+
+def named_hours(totals: DataFrame, nicknames: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``employee_hours`` from totals that already have their ``paid`` hours and ``employee``."""
     listed_name = F.col("employee.listed_name")
-    named = timecards.employee_totals(timecard_lines).select(
+    named = totals.select(
         *scope, listed_name, listed_first_name(listed_name).alias("first_name"), "paid"
     )
     formal = replace_once(named, "first_name", nicknames.select("nickname", "first_name"))
@@ -183,13 +190,16 @@ def build_scorecard(
     scope: Sequence[str] = (),
     merge_aliases: bool = False,
     tiers: Sequence[Tier] = HOUSE_TIERS,
+    formats: Sequence[str] = CALL_TIME_FORMATS,
 ) -> DataFrame:
     """The whole scorecard, unsorted.
 
     ``in_period``, usually ``Period.contains``, filters only the calls. The dialer and payroll
-    exports are taken to have been drawn for the same period.
+    exports are taken to have been drawn for the same period. ``formats`` are the layouts in which
+    a call's time may be written.
     """
-    sets = count_sets(tables.call_log, tables.login_aliases, in_period, scope, merge_aliases)
+    aliases = tables.login_aliases
+    sets = count_sets(tables.call_log, aliases, in_period, scope, merge_aliases, formats)
     contacts = add_contacts(sets, tables.contact_counts, scope)
     dials = add_dials(contacts, tables.dial_counts, scope)
     productivity = add_hours(dials, account_hours(tables.agent_states, scope), scope, tiers)

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from dialtally.domain.calls import unreadable_calls
 from dialtally.domain.timecards import unpaired_lines
-from dialtally.functions.numbers import percent_label
-from dialtally.operators.aggregates import total
+from dialtally.functions.numbers import parse_count, percent_label
+from dialtally.functions.times import CALL_TIME_FORMATS
+from dialtally.operators.aggregates import stacked, total
 from dialtally.operators.columns import numeric_column_names
 from dialtally.operators.ranking import with_place
 from dialtally.period import DEFAULT_PERIOD, Period
 from dialtally.plans import scorecard
-from dialtally.sources.exports import read_exports
-from dialtally.sources.reports import publish
+from dialtally.session import side_by_side
+from dialtally.sources.exports import CountRule, read_exports
+from dialtally.sources.reports import publish, set_aside
 from dialtally.sources.scratch import materialize, output_folder
 from dialtally.sources.tables import Tables
 
@@ -35,13 +37,6 @@ DISPLAY_HEADERS = {
 }
 
 
-def set_aside_unreadable(call_log: DataFrame, period: Period, output_dir: str | None) -> None:
-    """Publish the calls that the period's report had to skip, for someone to correct."""
-    folder = output_folder(call_log.sparkSession, output_dir, period.stamp("unreadable_calls"))
-    # Rebalanced, or else every scan task would write a tiny file.
-    publish(unreadable_calls(call_log).hint("rebalance"), folder)
-
-
 def publish_scorecard(
     report: DataFrame, period: Period, output_dir: str | None, file_format: str = "parquet"
 ) -> DataFrame:
@@ -98,20 +93,30 @@ def scorecard_from_exports(
     output_dir: str | None = None,
     headings: Mapping[str, str] | None = None,
     merge_aliases: bool = False,
+    formats: Sequence[str] = CALL_TIME_FORMATS,
+    read_count: CountRule = parse_count,
 ) -> DataFrame:
     """Five CSV exports and two dates go in; the written scorecard comes out.
 
     ``paths`` names a file, folder or pattern for each of calls, contacts, dials, states and
     timecard. A missing input or a date that is not a real ``yyyy-MM-dd`` raises ``ValueError``
     before anything is written. Running a period again replaces that period's report only.
+
+    Calls whose time fits none of the ``formats`` and count cells that ``read_count`` rejects add
+    nothing. They are published as ``unreadable_calls`` and ``rejected_counts``, with a warning.
     """
     period = Period.parse(start, end)
-    exports = read_exports(spark, paths, headings)
-    # The largest export is needed twice, and Parquet is far cheaper to read again than CSV.
-    exports["call_log"] = materialize(exports["call_log"].drop("note"))
+    exports = read_exports(spark, paths, headings, read_count)
     tables = Tables.of(**exports, login_aliases=login_aliases, nicknames=nicknames)
-    set_aside_unreadable(tables.call_log, period, output_dir)
-    report = scorecard.build_scorecard(tables, period.contains, merge_aliases=merge_aliases)
+    crosstabs = stacked(tables.dial_counts, tables.contact_counts)
+    unused = {
+        "unreadable_calls": unreadable_calls(tables.call_log, formats),
+        "rejected_counts": crosstabs.select("file_id", "record_no", "email", F.inline("rejected")),
+    }
+    side_by_side(spark, lambda name: set_aside(unused[name], output_dir, period.stamp(name)), unused)
+    report = scorecard.build_scorecard(
+        tables, period.contains, merge_aliases=merge_aliases, formats=formats
+    )
     return publish_scorecard(report, period, output_dir)
 
 
@@ -132,7 +137,7 @@ def agent_sets(
 ) -> DataFrame:
     """Each login's sets in the period. Calls with an unreadable time are set aside."""
     tables = Tables.in_folder(spark, data_dir)
-    set_aside_unreadable(tables.call_log.drop("note"), period, output_dir)
+    set_aside(unreadable_calls(tables.call_log), output_dir, period.stamp("unreadable_calls"))
     return scorecard.count_sets(tables.call_log, tables.login_aliases, period.contains)
 
 

@@ -7,24 +7,29 @@ from dialtally.domain import inbox
 from dialtally.domain.inbox import BATCH
 from dialtally.functions.numbers import percentage
 from dialtally.operators.aggregates import total
+from dialtally.operators.sizing import fits_broadcast
 from dialtally.plans.activity import in_previous_week
 from dialtally.plans.scorecard import build_scorecard
 from dialtally.sources import exports
 from dialtally.sources.scratch import materialize
 from dialtally.sources.tables import Tables
 
+# A file of up to this size is too little work to be worth sharing among tasks.
+SMALL_FILE_BYTES = 4 * 2**20
+
 
 def validate_batches(export_files: DataFrame) -> DataFrame:
     """Per batch: which exports are missing or broken, and whether its report can be run.
 
     An export is broken if its current file is empty or lacks a required heading. ``file_ids``
-    lists the current files of the five kinds. Only the first record of a file is parsed.
+    lists the current files of the five kinds, and ``largest_file`` is a size in bytes. Only the
+    first record of a file is parsed.
     """
     is_broken = F.when(F.col("header").isNull(), True)
     for kind in exports.KINDS:
         lacks_heading = F.size(exports.missing_headings(kind)) > 0
         is_broken = is_broken.when(F.col("kind") == kind, lacks_heading)
-    current = F.max(F.struct(*inbox.RECENCY, is_broken.alias("is_broken"))).alias("current")
+    current = F.max(F.struct(*inbox.RECENCY, is_broken.alias("is_broken"), "bytes")).alias("current")
     slots = inbox.file_headers(export_files).groupBy(*inbox.SLOT)
     is_needed = F.col("kind").isin(*exports.KINDS)
 
@@ -42,26 +47,32 @@ def validate_batches(export_files: DataFrame) -> DataFrame:
             F.array_join(broken, ",").alias("broken_kinds"),
             (F.size(missing) + F.size(broken) == 0).alias("runnable"),
             listed("current.file_id", is_needed).alias("file_ids"),
+            F.max("current.bytes").alias("largest_file"),
         )
     )
 
 
-def batch_scorecards(tables: Tables, batches: DataFrame) -> DataFrame:
-    """The scorecards of the runnable ones among validated ``batches``, all in a single plan.
+def with_files(tables: Tables, export_files: DataFrame) -> Tables:
+    """The lookups of ``tables`` beside a part of the inbox."""
+    lookups = {"login_aliases": tables.login_aliases, "nicknames": tables.nicknames}
+    return Tables.of(export_files=export_files, **lookups)
 
-    ``batches`` is read once for each kind of export, so materialize it first.
-    """
-    wanted = batches.where("runnable").select(F.explode("file_ids").alias("file_id"))
-    parsed = {}
-    for kind, table in exports.TABLE_OF_KIND.items():
-        files = inbox.listed_files(inbox.of_kinds(tables.export_files, [kind]), wanted)
-        parsed[table] = exports.parse_exports(files, kind)
 
-    def in_week(day: Column) -> Column:
-        return day.between(F.col("week_start"), F.date_add("week_start", 6))
+def batch_tables(tables: Tables, batches: DataFrame) -> Tables:
+    """A scorecard's inputs from the runnable ones among validated and materialized ``batches``."""
+    runnable = batches.where("runnable")
+    wanted = runnable.select(F.explode("file_ids").alias("file_id"))
+    files = inbox.listed_files(tables.export_files, wanted)
+    # A join that shuffles the files has dealt them out already, unless one is too much for a task.
+    is_large = F.col("largest_file") > SMALL_FILE_BYTES
+    is_dealt_out = not fits_broadcast(wanted) and runnable.where(is_large).isEmpty()
+    parsed = exports.parse_all_kinds(files, all_small=is_dealt_out)
+    return Tables.of(**parsed, login_aliases=tables.login_aliases, nicknames=tables.nicknames)
 
-    inputs = Tables.of(**parsed, login_aliases=tables.login_aliases, nicknames=tables.nicknames)
-    return build_scorecard(inputs, in_week, scope=BATCH)
+
+def batch_scorecards(tables: Tables, batches: DataFrame) -> DataFrame:
+    """The scorecards of all the ``batch_tables``, in a single plan."""
+    return build_scorecard(batch_tables(tables, batches), inbox.in_own_week, scope=BATCH)
 
 
 def utilization_trend(scorecards: DataFrame) -> DataFrame:
@@ -82,7 +93,8 @@ def utilization_trend(scorecards: DataFrame) -> DataFrame:
 
 def export_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each branch's weekly delivery has all five exports and the needed columns."""
-    return validate_batches(Tables.in_folder(spark, data_dir).export_files).drop("file_ids")
+    batches = validate_batches(Tables.in_folder(spark, data_dir).export_files)
+    return batches.drop("file_ids", "largest_file")
 
 
 def site_utilization_trend(spark: SparkSession, data_dir: str) -> DataFrame:

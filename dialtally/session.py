@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these; they only make the jobs faster or leaner.
@@ -37,3 +39,10 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """Do ``work`` for a few items at once, so that their independent jobs share the cluster."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [each.result() for each in started]

@@ -1,147 +1,102 @@
-"""CSV files on storage, read into the same records as ``csv_text`` gives for CSV in a column.
+"""CSV files on storage, read by Spark's CSV source, each in its order and through its own header.
 
-Spark's own CSV source does not fit these exports: it applies one header to all files, forgets the
-order of lines, and reads a file in a single task as soon as cells may hold line breaks.
+One grammar holds for files of every size: a quote opens a quoted cell only at the start of a cell,
+so the inch mark in ``5" pipe`` is just text. Because a quoted cell may hold line breaks, a file is
+read by one task. The files are parsed once, into scratch space, and no record is shuffled while
+the list of files is small enough to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtally.operators.columns import with_computed
-from dialtally.operators.ordered import earlier_rows
-from dialtally.operators.sizing import scanned_bytes
-from dialtally.sources import csv_text
+from dialtally.operators.joins import lookup_join
 from dialtally.sources.scratch import materialize
 
-WHOLE_FILE_BYTES = 16 * 2**20
+# The line end is fixed, as detecting it would also rewrite the line breaks inside cells.
+_GRAMMAR = {"multiLine": True, "escape": '"', "lineSep": "\n", "recursiveFileLookup": True}
 
-# Compressed files, and how much larger their text is assumed to be.
-_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
-_EXPANSION = 10
-_SPLIT = ["file_id", "split_start"]
 
+def _cell_names(width: int) -> list[str]:
+    return [f"_c{at}" for at in range(width)]
 
-def read_records(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    headings: Mapping[str, str] | None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """One row per record of the files at ``path``: ``file_id``, ``record_no`` and ``cells``.
 
-    ``file_id`` is the file's path, and ``record_no`` rises along the file, possibly with gaps.
-    Given ``headings`` by column name, each file's first record becomes the ``header`` of its other
-    records, and the named columns are added. Files without a header take ``None``.
+def _without_line_end(cell: str, next_cell: str) -> str:
+    """SQL for a cell without the carriage return that a CRLF leaves on a record's last cell."""
+    is_line_end = f"endswith({cell}, '\\r') AND {next_cell} IS NULL"
+    return f"if({is_line_end}, nullif(left({cell}, length({cell}) - 1), ''), {cell}) AS {cell}"
 
-    Files of up to ``whole_file_bytes`` are parsed where they are read, without a shuffle. Larger
-    ones are read in splits by many tasks, so one huge export does not hold up the job.
-    """
-    paths = [path] if isinstance(path, str) else list(path)
-    expansion = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _EXPANSION).otherwise(1)
-    is_small = F.col("_metadata.file_size") * expansion <= whole_file_bytes
-    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    small = texts.where(is_small).select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text")
-    )
-    if headings is None:
-        records = csv_text.all_records(small, all_small=True)
-    else:
-        records = csv_text.headed_records(small, headings, all_small=True)
-    if scanned_bytes(texts) * _EXPANSION <= whole_file_bytes:
-        return records
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if lines.isEmpty():
-        return records
-    large = _joined_lines(_numbered_lines(lines))
-    large = _with_cells(large) if headings is None else _under_headers(large, headings)
-    return records.unionByName(large.select(*records.columns))
-
-
-def _with_cells(records: DataFrame) -> DataFrame:
-    return with_computed(records, "cells", csv_text.split_cells(F.col("record")))
-
-
-def _under_headers(records: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    # A header is handed to each split separately, so a huge file is not a hot join key.
-    headers = (
-        records.groupBy(*_SPLIT)
-        .agg(F.min(F.struct("record_no", "record")).alias("first"))
-        .withColumn("first", F.min("first").over(Window.partitionBy("file_id")))
-        .withColumn("header", csv_text.header_cells(F.col("first.record")))
+
+def _parsed(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """Each record's first ``width`` cells, its ``read_order``, and how many cells it has at most."""
+    cells = _cell_names(width)
+    schema = ", ".join(f"{name} string" for name in (*cells, "_misfit"))
+    records = spark.read.options(**_GRAMMAR).csv(paths, schema, columnNameOfCorruptRecord="_misfit")
+    is_empty_line = F.col(cells[0]).eqNullSafe("\r") & (F.concat_ws("", *cells) == "\r")
+    # Written out at once, because a second scan might number the records differently.
+    return materialize(
+        records.where(~is_empty_line).selectExpr(
+            "_metadata.file_path AS file_id",
+            "monotonically_increasing_id() AS read_order",
+            f"coalesce(regexp_count(_misfit, ',') + 1, {width}) AS most_cells",
+            *map(_without_line_end, cells, [*cells[1:], "NULL"]),
+        )
     )
-    headed = records.join(materialize(csv_text.with_positions(headers, headings)), _SPLIT)
-    below = headed.where(F.col("record_no") > F.col("first.record_no"))
-    return csv_text.with_named_cells(_with_cells(below), headings)
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Number each file's lines, and count the unbalanced lines before each and in the whole file.
+def _first_records(records: DataFrame) -> DataFrame:
+    return materialize(records.groupBy("file_id").agg(F.min("read_order").alias("first_read")))
 
-    A line is unbalanced if it has an odd number of quotes. Such lines come in pairs: the first and
-    the last line of a record with a line break inside a cell.
+
+def _numbered(records: DataFrame, files: DataFrame, width: int, *more: Column | str) -> DataFrame:
+    record_no = (F.col("read_order") - F.col("first_read") + 1).alias("record_no")
+    cells = F.array(*_cell_names(width)).alias("cells")
+    return lookup_join(records, files, ["file_id"]).select("file_id", record_no, cells, *more)
+
+
+def read_grid(spark: SparkSession, path: str | Sequence[str], width: int) -> DataFrame:
+    """One row per record of files without a header: ``file_id``, ``record_no`` and ``cells``.
+
+    ``file_id`` is the file's path and ``record_no`` counts from 1; empty lines are no records.
+    There are ``width`` cells, of which empty and missing ones are null.
     """
-    scanned = lines.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("unbalanced"),
-    )
-    above = earlier_rows(_SPLIT, ["read_order"])
-    # Written out because a second scan of the files might be split differently.
-    in_splits = materialize(
-        scanned.withColumns(
-            {
-                "lines_above": F.count("*").over(above),
-                "unbalanced_above": F.zeroifnull(F.sum("unbalanced").over(above)),
-            }
-        ).drop("read_order")
-    )
-    earlier_splits = earlier_rows(["file_id"], ["split_start"])
-    offsets = materialize(
-        in_splits.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.sum("unbalanced").alias("unbalanced"))
-        .select(
-            *_SPLIT,
-            F.zeroifnull(F.sum("lines").over(earlier_splits)).alias("line_offset"),
-            F.zeroifnull(F.sum("unbalanced").over(earlier_splits)).alias("unbalanced_offset"),
-            F.sum("unbalanced").over(Window.partitionBy("file_id")).alias("unbalanced_in_file"),
-        )
-    )
-    return in_splits.join(offsets, _SPLIT).withColumns(
-        {
-            "line_no": F.col("line_offset") + F.col("lines_above") + 1,
-            "unbalanced_before": F.col("unbalanced_offset") + F.col("unbalanced_above"),
-        }
-    )
+    records = _parsed(spark, [path] if isinstance(path, str) else list(path), width)
+    return _numbered(records, _first_records(records), width)
 
 
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record back together. Only those lines are shuffled."""
-    pair = F.shiftright("unbalanced_before", 1)
-    is_quoted = (F.col("unbalanced") == 1) | (F.col("unbalanced_before") % 2 == 1)
-    # A quote that is never closed must not swallow the rest of the file into one record.
-    is_fragment = is_quoted & (pair < F.shiftright("unbalanced_in_file", 1))
-    whole = lines.where(~is_fragment).select(
-        *_SPLIT, F.col("line_no").alias("record_no"), F.col("line").alias("record")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    mended = (
-        lines.where(is_fragment)
-        .groupBy("file_id", pair.alias("pair"))
-        .agg(
-            F.min("split_start").alias("split_start"),
-            F.min("line_no").alias("record_no"),
-            F.array_join(in_order["line"], "\n").alias("record"),
+def read_headed(
+    spark: SparkSession, path: str | Sequence[str], headings: Mapping[str, str]
+) -> DataFrame:
+    """Like ``read_grid`` for the records under each file's first, which becomes their ``header``.
+
+    Each name in ``headings`` gets a column with the cell under the first such heading, or null if
+    the file has none.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    # One file's header gives the width. Only if another's may be wider are the files read again.
+    width, widest = 0, len(spark.read.options(**_GRAMMAR).csv(paths).columns) or 1
+    while widest > width:
+        width, records = widest, _parsed(spark, paths, widest)
+        firsts = _first_records(records).select(F.col("first_read").alias("read_order"))
+        header = F.array(*_cell_names(width))
+        places = [F.array_position(header, heading) - 1 for heading in headings.values()]
+        files = materialize(
+            records.join(firsts, "read_order").select(
+                "file_id",
+                F.col("read_order").alias("first_read"),
+                F.col("most_cells").alias("header_cells"),
+                header.alias("header"),
+                F.array(*places).cast("array<int>").alias("places"),
+            )
         )
-        .drop("pair")
-    )
-    record = F.col("record")
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
-    return (
-        whole.unionByName(mended)
-        .where(~record.isin("", "\r"))
-        .withColumn("record", F.coalesce(without_return, record))
-    )
+        used = [F.collect_set(F.col("places")[at]) for at in range(len(headings))]
+        widest, *used_places = files.agg(F.zeroifnull(F.max("header_cells")), *used).first()
+
+    def named_cell(at: int) -> Column:
+        """Naming only the places that some file uses lets a reader skip all other cells."""
+        choices = (F.when(F.col("places")[at] == n, F.col(f"_c{n}")) for n in used_places[at] if n >= 0)
+        return F.coalesce(*choices, F.lit(None).cast("string"))
+
+    named = [named_cell(at).alias(name) for at, name in enumerate(headings)]
+    return _numbered(records, files, width, "header", *named).where(F.col("record_no") > 1)

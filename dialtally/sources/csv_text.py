@@ -64,6 +64,11 @@ def _content(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def split_records(text: Column) -> Column:
+    """The records of a file's text as an array, as they were written."""
+    return F.regexp_extract_all(_content(text), F.lit(_RECORD), 0)
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``: the values of the first record in ``csv_text``, null for an empty file."""
     first_record = F.regexp_extract(_content(F.col("csv_text")), _RECORD, 0)
@@ -87,7 +92,7 @@ def all_records(files: DataFrame, all_small: bool = False) -> DataFrame:
     records. Splitting those, and all later work, is shared out by ``file_id`` and position.
     """
     kept = [name for name in files.columns if name != "csv_text"]
-    records = F.regexp_extract_all(_content(F.col("csv_text")), F.lit(_RECORD), 0)
+    records = split_records(F.col("csv_text"))
     cut = with_computed(files, "_records", records).select(*kept, "_records")
     runs = cut.withColumn("_offset", F.lit(0)) if all_small else _in_runs(cut)
     exploded = runs.select(*kept, "_offset", F.posexplode("_records").alias("_index", "_record"))
@@ -95,9 +100,7 @@ def all_records(files: DataFrame, all_small: bool = False) -> DataFrame:
     return with_cells.select(*kept, F.expr("_offset + _index + 1L AS record_no"), "cells")
 
 
-def headed_records(
-    files: DataFrame, headings: Mapping[str, str], all_small: bool = False
-) -> DataFrame:
+def headed_records(files: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     """The records after each file's ``header``, with a column for each name in ``headings``."""
-    records = all_records(with_positions(with_header(files), headings), all_small)
+    records = all_records(with_positions(with_header(files), headings))
     return with_named_cells(records.where(F.col("record_no") > 1), headings)

@@ -5,10 +5,23 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtally.functions.numbers import parse_count, parse_integer
+from dialtally.functions.numbers import parse_count
 from dialtally.operators.aggregates import array_total
-from dialtally.sources.csv_files import read_records
-from dialtally.sources.csv_text import all_records, cell_at, cell_value, headed_records
+from dialtally.session import side_by_side
+from dialtally.sources.csv_files import read_grid, read_headed
+from dialtally.sources.csv_text import (
+    all_records,
+    cell_at,
+    cell_value,
+    headed_records,
+    with_header,
+    with_named_cells,
+    with_positions,
+)
+from dialtally.sources.scratch import materialize
+
+# Reads a cell as a count, or gives null.
+CountRule = Callable[[Column], Column]
 
 # The raw table that each kind of export stands for.
 TABLE_OF_KIND = {
@@ -68,33 +81,41 @@ def missing_headings(kind: str, headings: Mapping[str, str] = HEADINGS) -> Colum
     return F.array_except(required, "header")
 
 
-def _headings_of(kind: str, headings: Mapping[str, str]) -> dict[str, str] | None:
-    return {name: headings[name] for name in HEADED_COLUMNS[kind]} if kind in HEADED_KINDS else None
+def _headings_of(kind: str, headings: Mapping[str, str]) -> dict[str, str]:
+    return {name: headings[name] for name in HEADED_COLUMNS[kind]}
 
 
-def _as_table_rows(records: DataFrame, kind: str, parse: Callable[[Column], Column]) -> DataFrame:
-    """Add the columns of a kind's raw table that are not simply found under a heading.
+def outcome_cells(value: Callable[[Column], Column] = cell_value) -> Column:
+    """A crosstab record's filled cells under count headings, as ``heading`` and ``cell``."""
+
+    def outcome(heading: Column, cell: Column) -> Column:
+        counted = F.when(heading.endswith(COUNT_SUFFIX), value(cell))
+        return F.struct(heading.alias("heading"), counted.alias("cell"))
+
+    return F.filter(F.zip_with("header", "cells", outcome), lambda each: each["cell"].isNotNull())
 
-    A crosstab's outcomes vary by file, so they arrive added up as one outcome, ``n_all``. A cell
-    that ``parse`` rejects adds 0.
-    """
-    if kind == "timecard":
-        cells = {name: cell_at(index) for index, name in enumerate(TIMECARD_COLUMNS)}
-        return records.withColumns({"line_no": F.col("record_no"), **cells})
-    if kind not in CROSSTAB_KINDS:
-        return records
 
-    def count(heading: Column, cell: Column) -> Column:
-        return F.when(heading.endswith(COUNT_SUFFIX), parse(cell_value(cell)))
+def _all_outcomes(outcomes: Column | str, read_count: CountRule = parse_count) -> Column:
+    """A crosstab's outcomes vary by file, so they arrive added up. A rejected cell adds 0."""
+    return array_total(F.transform(outcomes, lambda each: read_count(each["cell"])))
 
-    return records.withColumn("n_all", array_total(F.zip_with("header", "cells", count)))
+
+def _timecard_columns(cell: Callable[[int], Column]) -> dict[str, Column]:
+    cells = {name: cell(index) for index, name in enumerate(TIMECARD_COLUMNS)}
+    return {"line_no": F.col("record_no"), **cells}
 
 
 def parse_exports(files: DataFrame, kind: str) -> DataFrame:
-    """A row per record of files in a ``csv_text`` column, with the columns of their raw table."""
-    headings = _headings_of(kind, HEADINGS)
-    records = all_records(files) if headings is None else headed_records(files, headings)
-    return _as_table_rows(records, kind, parse_count)
+    """A row per record of files in a ``csv_text`` column, with the columns of their raw table.
+
+    A crosstab has the single outcome ``n_all``.
+    """
+    if kind not in HEADED_KINDS:
+        return all_records(files).withColumns(_timecard_columns(cell_at))
+    records = headed_records(files, _headings_of(kind, HEADINGS))
+    if kind in CROSSTAB_KINDS:
+        return records.withColumn("n_all", _all_outcomes(outcome_cells()))
+    return records
 
 
 def parse_crosstabs(files: DataFrame) -> DataFrame:
@@ -102,37 +123,68 @@ def parse_crosstabs(files: DataFrame) -> DataFrame:
     return parse_exports(files, CROSSTAB_KINDS[0])
 
 
+def parse_all_kinds(files: DataFrame, all_small: bool = False) -> dict[str, DataFrame]:
+    """Parse files of all five kinds in one pass, into the columns that a scorecard reads.
+
+    Returns the raw tables by name, each row with its batch, ``file_id`` and ``line_no``. They are
+    stored by kind, so using them again and again costs no more parsing.
+    """
+    headings = {name: HEADINGS[name] for names in REQUIRED_COLUMNS.values() for name in names}
+    records = all_records(with_positions(with_header(files), headings), all_small)
+    is_timecard, is_crosstab = F.col("kind") == "timecard", F.col("kind").isin(*CROSSTAB_KINDS)
+    computed = {
+        "n_all": F.when(is_crosstab, _all_outcomes(outcome_cells())),
+        **_timecard_columns(lambda index: F.when(is_timecard, cell_at(index))),
+    }
+    rows = with_named_cells(records.where(is_timecard | (F.col("record_no") > 1)), headings)
+    kept = ["site", "week_start", "file_id", *headings, *computed, "kind"]
+    stored = materialize(rows.withColumns(computed).select(*kept), "kind")
+    return {table: stored.where(F.col("kind") == kind) for kind, table in TABLE_OF_KIND.items()}
+
+
 def read_export(
     spark: SparkSession,
     kind: str,
     path: str | Sequence[str],
     headings: Mapping[str, str] | None = None,
+    read_count: CountRule = parse_count,
 ) -> DataFrame:
     """The CSV files of one kind of export as rows of its raw table, with their file and place.
 
     ``headings`` overrides the heading of single columns. A record whose file lacks a required
     heading fails the job, because reading the column as null would silently change the report.
+    A crosstab also lists the ``rejected`` cells, which ``read_count`` cannot read.
     """
+    if kind not in HEADED_KINDS:
+        grid = read_grid(spark, path, len(TIMECARD_COLUMNS))
+        return grid.withColumns(_timecard_columns(F.col("cells").getItem)).drop("cells")
     headings = {**HEADINGS, **(headings or {})}
-    records = read_records(spark, path, _headings_of(kind, headings))
-    if kind in HEADED_KINDS:
-        missing = missing_headings(kind, headings)
-        complaint = F.concat_ws(" ", "file_id", F.lit("lacks"), F.array_join(missing, ", "))
-        is_complete = F.when(F.size(missing) > 0, F.raise_error(complaint)).otherwise(True)
-        records = records.where(is_complete)
-    return _as_table_rows(records, kind, parse_integer).drop("header", "cells")
+    missing = missing_headings(kind, headings)
+    complaint = F.concat_ws(" ", "file_id", F.lit("lacks"), F.array_join(missing, ", "))
+    is_complete = F.when(F.size(missing) > 0, F.raise_error(complaint)).otherwise(True)
+    records = read_headed(spark, path, _headings_of(kind, headings)).where(is_complete)
+    if kind in CROSSTAB_KINDS:
+        rejected = F.filter("outcomes", lambda each: read_count(each["cell"]).isNull())
+        records = records.withColumn("outcomes", outcome_cells(lambda cell: cell)).withColumns(
+            {"n_all": _all_outcomes("outcomes", read_count), "rejected": rejected}
+        )
+    return records.drop("header", "cells", "outcomes")
 
 
 def read_exports(
     spark: SparkSession,
     paths: Mapping[str, str | Sequence[str]],
     headings: Mapping[str, str] | None = None,
+    read_count: CountRule = parse_count,
 ) -> dict[str, DataFrame]:
-    """All five exports, given their paths by kind, as raw tables by name.
+    """All five exports, given their paths by kind, as raw tables by name. They are read together.
 
     Raises ``ValueError``, naming them, if any kinds have no path.
     """
     missing = [kind for kind in KINDS if not paths.get(kind)]
     if missing:
         raise ValueError(f"A scorecard needs all five exports; missing: {', '.join(missing)}")
-    return {TABLE_OF_KIND[kind]: read_export(spark, kind, paths[kind], headings) for kind in KINDS}
+    tables = side_by_side(
+        spark, lambda kind: read_export(spark, kind, paths[kind], headings, read_count), KINDS
+    )
+    return dict(zip(TABLE_OF_KIND.values(), tables))

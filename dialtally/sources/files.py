@@ -29,6 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def beside(spark: SparkSession, folder: str, sibling: str) -> str:
+    """For ``parent/name``, the path ``parent/sibling/name``."""
+    file_system, location = _locate(spark, folder)
+    whole = file_system.makeQualified(location)
+    return join_path(whole.getParent().toString(), sibling, whole.getName())
+
+
+def move(spark: SparkSession, folder: str, new_path: str) -> None:
+    """Give a folder a path that is not yet taken."""
+    (file_system, source), (_, target) = _locate(spark, folder), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(f"Could not move {folder} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

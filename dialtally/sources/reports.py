@@ -1,23 +1,24 @@
 """Publishing whole results, such as a period's report, so that a rerun replaces them safely.
 
-Each publication is a ``run-<number>`` folder of ordinary Parquet or CSV files inside the result's
-folder. It counts once its ``_COMPLETE`` marker is there, and the highest complete run is the
-result. A rerun that fails therefore leaves the previous result in force.
+A result's folder is an ordinary Parquet or CSV table that any reader can open. A rerun is written
+to ``_drafts`` beside it and takes its place only when complete, so one that fails changes nothing.
+The replaced result is kept in ``_earlier``, also beside it.
 """
 
 import json
 import logging
-import re
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dialtally.sources import files
+from dialtally.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
 
 _MARKER = "_COMPLETE"
-_RUN = re.compile(r"run-([0-9]+)")
 _FORMAT_OPTIONS = {
     "parquet": {},
     # Spreadsheet-style CSV that keeps spaces, quotes and line breaks inside cells.
@@ -32,46 +33,48 @@ _FORMAT_OPTIONS = {
 FORMATS = tuple(_FORMAT_OPTIONS)
 
 
-def _run_numbers(spark: SparkSession, folder: str) -> list[int]:
-    matches = map(_RUN.fullmatch, files.list_names(spark, folder))
-    return [int(match[1]) for match in matches if match]
-
-
-def _run_folder(folder: str, number: int) -> str:
-    return files.join_path(folder, f"run-{number:05d}")
-
-
-def _load(spark: SparkSession, run: str, file_format: str, schema: StructType) -> DataFrame:
-    return spark.read.load(run, file_format, schema, **_FORMAT_OPTIONS[file_format])
+def _load(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    return spark.read.load(folder, file_format, schema, **_FORMAT_OPTIONS[file_format])
 
 
 def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Write ``rows`` as the new content of ``folder`` and return them as read back from there.
 
-    Sorted rows are in order within each file and across the files by name.
+    Sorted rows are in order within each file and across the files by name. A folder that holds
+    anything but an earlier publication is left alone, and ``FileExistsError`` is raised.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Cannot write {file_format!r}; choose one of {', '.join(FORMATS)}")
     spark = rows.sparkSession
-    run = _run_folder(folder, max(_run_numbers(spark, folder), default=0) + 1)
-    rows.write.save(run, file_format, **_FORMAT_OPTIONS[file_format])
+    content = files.list_names(spark, folder)
+    if content and _MARKER not in content:
+        raise FileExistsError(f"{folder} holds files that were not published there")
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = files.join_path(files.beside(spark, folder, "_drafts"), run)
+    rows.write.save(draft, file_format, **_FORMAT_OPTIONS[file_format])
     description = {"format": file_format, "schema": rows.schema.jsonValue()}
-    files.create_text(spark, run, _MARKER, json.dumps(description))
-    logger.info("Published %s", run)
-    return _load(spark, run, file_format, rows.schema)
+    files.create_text(spark, draft, _MARKER, json.dumps(description))
+    if files.exists(spark, folder):
+        files.move(spark, folder, files.join_path(files.beside(spark, folder, "_earlier"), run))
+    files.move(spark, draft, folder)
+    logger.info("Published %s", folder)
+    return _load(spark, folder, file_format, rows.schema)
 
 
-def current_run(spark: SparkSession, folder: str) -> str:
-    """The folder that holds the files of the latest complete publication."""
-    for number in sorted(_run_numbers(spark, folder), reverse=True):
-        run = _run_folder(folder, number)
-        if files.exists(spark, files.join_path(run, _MARKER)):
-            return run
-    raise FileNotFoundError(f"Nothing has been published in {folder}")
+def set_aside(rows: DataFrame, output_dir: str | None, name: str) -> int:
+    """Publish what a job could not use, for someone to correct; warn of and return its size."""
+    folder = output_folder(rows.sparkSession, output_dir, name)
+    # Rebalanced, or else every scan task would write a tiny file.
+    count = publish(rows.hint("rebalance"), folder).count()
+    if count:
+        logger.warning("%s: %d set aside in %s", name, count, folder)
+    return count
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that were last published in ``folder``, with their original column types."""
-    run = current_run(spark, folder)
-    description = json.loads(files.read_text(spark, files.join_path(run, _MARKER)))
-    return _load(spark, run, description["format"], StructType.fromJson(description["schema"]))
+    marker = files.join_path(folder, _MARKER)
+    if not files.exists(spark, marker):
+        raise FileNotFoundError(f"Nothing has been published in {folder}")
+    description = json.loads(files.read_text(spark, marker))
+    return _load(spark, folder, description["format"], StructType.fromJson(description["schema"]))

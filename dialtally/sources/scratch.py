@@ -38,15 +38,15 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return scratch_folder(spark, name) if output_dir is None else join_path(output_dir, name)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame now, as a Parquet table in scratch space, and continue from that table.
 
     This cuts the lineage like a checkpoint, but later steps can still prune columns, and joins
-    are planned with the table's true size.
+    are planned with the table's true size. Filters on ``partition_by`` columns skip whole files.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(folder)
 
 

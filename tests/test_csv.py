@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialtally.sources import csv_text
-from dialtally.sources.csv_files import read_records
+from dialtally.sources.csv_files import read_grid, read_headed
 from dialtally.sources.tables import read_table
-from tests.building import frame, settings
+from tests.building import frame
+from tests.comparing import executed_plan
 
 # Deliberately troublesome cell contents, made up for the test.
 PIECES = ["a", "é☎", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "#", "NaN", "", "8.00"]
@@ -79,29 +80,43 @@ def test_unusual_texts(spark, text, rows):
 
 
 @pytest.mark.parametrize("headed", [False, True])
-def test_files_round_trip_whether_read_whole_or_in_splits(spark, tmp_path, headed):
+def test_files_round_trip(spark, tmp_path, headed):
     expected = {}
     for seed, (name, records) in enumerate([("a.csv", 3), ("b.csv", 400), ("c.csv.gz", 400)]):
         text, rows = random_file(seed, records)
         content = gzip.compress(text.encode()) if name.endswith(".gz") else text.encode()
         (tmp_path / name).write_bytes(content)
         expected[f"file:{tmp_path / name}"] = rows
-    headings = {} if headed else None
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        records = decoded(read_records(spark, str(tmp_path), headings, whole_file_bytes=500))
-    assert cells_by_file(records) == {file: rows[headed:] for file, rows in expected.items()}
+    read = read_headed(spark, str(tmp_path), {}) if headed else read_grid(spark, str(tmp_path), 6)
+    records = read.withColumn("cells", F.slice("cells", 1, 6)).collect()
+    padded = {file: [(row + [None] * 6)[:6] for row in rows] for file, rows in expected.items()}
+    assert cells_by_file(records) == {file: rows[headed:] for file, rows in padded.items()}
+    assert all(row.cells == padded[row.file_id][row.record_no - 1] for row in records)
     if headed:
-        assert all(row.header == expected[row.file_id][0] for row in records)
+        assert all(row.header[:6] == padded[row.file_id][0] for row in records)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1, 1000])
-def test_columns_are_found_by_each_file_s_own_header(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "a.csv").write_text('x,"y\nz",x\n1,"2,",3\n4\n')
-    (tmp_path / "b.csv").write_text("other,x\n5,6\n")
-    records = read_records(spark, str(tmp_path), {"x": "x", "y": "y\nz"}, whole_file_bytes)
+def test_columns_are_found_by_each_file_s_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,,,"y\nz",x\n1,,,"2,",3\n4\n')
+    (tmp_path / "b.csv").write_text(f"other,x\n{'5' * 100},6\n")
+    (tmp_path / "empty.csv").write_text("")
+    records = read_headed(spark, str(tmp_path), {"x": "x", "y": "y\nz"})
     assert sorted(records.select("x", "y").collect()) == [("1", "2,"), ("4", None), ("6", None)]
-
-
-def test_an_open_quote_in_a_split_file_does_not_swallow_the_rest(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('a,"b\n' + "c,d\n" * 50)
-    assert read_records(spark, str(tmp_path), None, whole_file_bytes=10).count() == 51
+    assert read_headed(spark, str(tmp_path / "empty.csv"), {"x": "x"}).collect() == []
+
+
+def test_size_compression_and_division_into_files_change_no_row(spark, tmp_path):
+    notes = {0: 'wants 5" pipe', 1: '"two\r\nlines, ""quoted"""', 2: "x" * 900}
+    lines = [f"{n},{notes[n % 3]}\r\n" for n in range(60_000)]
+    whole = "".join(["n,note\r\n", *lines]).encode()
+    assert len(whole) > 16 * 2**20
+    (tmp_path / "large.csv").write_bytes(whole)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(whole, 1))
+    (tmp_path / "parts").mkdir()
+    for part in range(7):
+        (tmp_path / "parts" / f"{part}.csv").write_bytes("".join(["n,note\n", *lines[part::7]]).encode())
+    expected = {'wants 5" pipe': 20_000, 'two\r\nlines, "quoted"': 20_000, notes[2]: 20_000}
+    for name in ("large.csv", "packed.csv.gz", "parts"):
+        records = read_headed(spark, str(tmp_path / name), {"n": "n", "note": "note"})
+        assert "Exchange hashpartitioning" not in executed_plan(records)
+        assert dict(records.groupBy("note").agg(F.count_distinct("n")).collect()) == expected

@@ -95,13 +95,15 @@ def run(spark, paths, tmp_path):
 
 def test_report_is_written_in_order_and_a_rerun_replaces_only_its_period(spark, run, tmp_path):
     def published(name):
-        return read_published(spark, str(tmp_path / "out" / name))
+        return spark.read.parquet(str(tmp_path / "out" / name))
 
     first = run().collect()
     assert [row.sets for row in first] == [3, 1, 1, 1, None]
     assert_same_rows(first, [ADA, ROBERT_PER_LOGIN, ROBERT_PER_LOGIN, CY, DEE])
     set_aside = published(WEEK.stamp("unreadable_calls"))
     assert_same_rows(set_aside.select("record_no", "call_time", "caller"), [(7, "TBD", "dswift")])
+    rejected = published(WEEK.stamp("rejected_counts")).drop("file_id")
+    assert_same_rows(rejected, [(4, "cwren@example.test", "Declined / CALLS count", "n/a")])
 
     other_period = run(start="2022-03-04").collect()
     run(merge_aliases=True)
@@ -138,6 +140,20 @@ def test_command_line_writes_a_leaderboard_for_spreadsheets(spark, paths, tmp_pa
     assert rows[0] == [*map(str, ADA[:-1]), "71.5%"]
 
 
+def test_command_line_reads_an_am_pm_sheet_and_decimal_counts(spark, paths, tmp_path, caplog):
+    times = ["3/1/2022 12:05 AM", "3/5/2022 11:59 PM", "3/5/2022 12:00 PM", "3/6/2022 12:00 AM"]
+    lines = [f"{time},alark,$5.00" for time in (*times, "3/2/2022 13:00 PM", "3/2/2022 9:00")]
+    (tmp_path / "sheet.csv").write_text("\n".join(["Date/Time,Caller,WT/SA Bonus", *lines]))
+    (tmp_path / "dials/all.csv").write_text(EXPORTS["dials/all.csv"].replace(",192", ",192.0"))
+    options = {**paths, "calls": tmp_path / "sheet.csv", "output": tmp_path / "out"}
+    options |= {"time-format": "M/d/yyyy h:mm AM", "counts": "decimal", **vars(WEEK)}
+    cli.main(["scorecard", *(f"--{name}={value}" for name, value in options.items())])
+    report = spark.read.parquet(str(tmp_path / "out" / WEEK.stamp("agent_scorecard")))
+    assert_same_rows(report.where("sets > 0"), [ADA])
+    assert f"{WEEK.stamp('unreadable_calls')}: 2 set aside" in caplog.text
+    assert f"{WEEK.stamp('rejected_counts')}: 1 set aside" in caplog.text
+
+
 def test_command_line_runs_a_job_for_a_period(spark, awkward_dir, tmp_path):
     period = ["--start=2024-03-25", "--end=2024-03-25"]
     cli.main(["run", "agent_sets", f"--data={awkward_dir}", f"--output={tmp_path}", *period])

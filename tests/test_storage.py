@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,10 +80,27 @@ def test_many_appends_are_compacted_by_themselves(spark, store, monkeypatch):
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_failed_publication_leaves_the_last_one_in_force(spark, tmp_path, file_format):
     rows = frame(spark, "name string, share double", [(' a,"é"\nb ', 1 / 3), (None, None)])
-    publish(rows, str(tmp_path), file_format)
+    folder = str(tmp_path / "result")
+    publish(rows, folder, file_format)
     with pytest.raises(Exception, match="broken"):
-        publish(spark.range(1).where(F.raise_error("broken").isNull()), str(tmp_path), file_format)
-    assert_same_rows(read_published(spark, str(tmp_path)), rows)
+        publish(spark.range(1).where(F.raise_error("broken").isNull()), folder, file_format)
+    assert_same_rows(read_published(spark, folder), rows)
+
+
+def test_a_result_s_folder_is_a_plain_table_and_the_replaced_one_is_kept(spark, tmp_path):
+    for size in (2, 3):
+        publish(spark.range(size), str(tmp_path / "result"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), [(0,), (1,), (2,)])
+    assert pq.read_table(list((tmp_path / "result").rglob("*.parquet"))).num_rows == 3
+    (earlier,) = (tmp_path / "_earlier" / "result").iterdir()
+    assert pq.read_table(earlier).num_rows == 2
+
+
+def test_somebody_else_s_folder_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_scratch_space_on_a_cluster_must_be_a_shared_folder():
