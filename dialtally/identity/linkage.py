@@ -9,7 +9,8 @@ is first resolved to one full name that the dialer knows, by the first of these
 ``short_form``  the same last name and first initial, if only one such dialer name is left
 
 The last two see only the people whom the first two leave over. People who resolve to the same
-name are told apart by their hours, because paid hours follow the time logged in closely.
+name are told apart by their hours, because paid hours follow the time logged in closely. For the
+same reason, hours that are far apart veto a link by one of the last two rules.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,10 @@ from dialtally.sources.scratch import materialize
 from dialtally.sources.tables import Tables
 
 RULES = ("full_name", "nickname", "one_typo", "short_form")
+GUESSING_RULES = RULES[2:]
+# Hours are far apart if they differ by over a working day and by over this share of the larger.
+HOURS_SLACK = 8
+HOURS_TOLERANCE = 0.5
 
 
 def _full_name(first: Column | str, last: Column | str) -> Column:
@@ -137,22 +142,23 @@ def _links(candidates: DataFrame, accounts: DataFrame) -> DataFrame:
     resolved = candidates.groupBy("employee_no", "paid_hours").agg(
         F.min(F.struct("rule", "key")).alias("best")
     )
+
+    def side(people: DataFrame, name: str, rule: str, hours: str) -> DataFrame:
+        identity = f"struct({name} AS name, {rule} AS rule, {hours} AS hours) AS id"
+        return people.selectExpr("key", identity, f"zeroifnull({hours}) AS figure")
+
     pairs = pair_by_figure(
-        resolved.select(
-            "best.key",
-            F.struct(F.col("employee_no").alias("name"), "best.rule").alias("id"),
-            F.zeroifnull("paid_hours").alias("figure"),
-        ),
-        accounts.select(
-            "key",
-            F.struct(F.col("email").alias("name"), F.lit(0).alias("rule")).alias("id"),
-            F.zeroifnull("logged_in_hours").alias("figure"),
-        ),
+        side(resolved.select("*", "best.*"), "employee_no", "rule", "paid_hours"),
+        side(accounts, "email", "0", "logged_in_hours"),
     )
-    return pairs.select(
+    rule = F.get(F.lit(list(RULES)), F.col("left_id.rule"))
+    paid, logged_in = F.col("left_id.hours"), F.col("right_id.hours")
+    allowed_gap = F.greatest(F.greatest(paid, logged_in) * HOURS_TOLERANCE, F.lit(HOURS_SLACK))
+    is_vetoed = rule.isin(*GUESSING_RULES) & (F.abs(paid - logged_in) > allowed_gap)
+    return pairs.where(~is_vetoed.eqNullSafe(True)).select(
         F.col("left_id.name").alias("employee_no"),
         F.col("right_id.name").alias("email"),
-        F.get(F.lit(list(RULES)), F.col("left_id.rule")).alias("link_rule"),
+        rule.alias("link_rule"),
         F.col("rivals").alias("namesakes"),
     )
 

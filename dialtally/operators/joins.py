@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtally.operators.aggregates import stacked
+from dialtally.operators.aggregates import count_per_key, stacked
 from dialtally.operators.sizing import fits_broadcast, fits_one_task, shuffle_tasks
 from dialtally.sources.scratch import materialize
 
@@ -14,6 +14,9 @@ ROWS_PER_SALT = 10_000
 PIECES_PER_TASK = 4
 # A stream cannot be counted ahead, so each of its keys is spread this many ways.
 STREAM_WAYS = 16
+# With no more rows per key on one side, a join's output follows the size of the other side.
+FEW_PARTNERS = 16
+PAIRS_PER_PIECE = 100_000
 
 
 def lookup_join(
@@ -43,7 +46,7 @@ def lookup_join(
         rows, lookup = _with_ways(rows, hot, keys), _with_ways(lookup, hot, keys)
         ways = F.coalesce("_ways", F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways)).drop("_ways")
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
+    copied = lookup.withColumn("_salt", _each_below(ways)).drop("_ways")
     return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -82,11 +85,78 @@ def replace_once(
 
 
 def matching_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may repeat a key any number of times.
+    """An inner join in which either side, or both, may repeat a key any number of times.
 
-    Adaptive execution splits a hot key on both sides of an inner join, but only if no later step
-    counts on the join's partitioning. The keys are therefore handed on as new expressions, which
-    keeps every join in a chain splittable.
+    The keys of ``right`` are counted first, so it should be the side that is cheaper to compute.
+    """
+    keys = list(on)
+    if _repeats_a_key(right, keys):
+        return _pairs_in_grids(materialize(left), materialize(right), keys)
+    return _splittable_join(left, right, keys)
+
+
+def _repeats_a_key(rows: DataFrame, keys: list[str]) -> bool:
+    return not count_per_key(rows, keys, "_rows").where(F.col("_rows") > FEW_PARTNERS).isEmpty()
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with the most pairs, and into how many parts to cut either side of each.
+
+    As in ``_hot_keys``, their number is bounded by that of the tasks.
+    """
+    most_pieces = PIECES_PER_TASK * shuffle_tasks(left)
+    pairs = F.col("_lefts").cast("double") * F.col("_rights")
+    pieces = F.least(F.ceil(pairs / PAIRS_PER_PIECE), F.lit(most_pieces))
+    # Square pieces copy the fewest rows.
+    left_parts = F.least(F.ceil(F.sqrt(pieces * F.col("_lefts") / F.col("_rights"))), pieces)
+    return (
+        count_per_key(left, keys, "_lefts")
+        .join(count_per_key(right, keys, "_rights"), keys)
+        .where(pairs > PAIRS_PER_PIECE)
+        .orderBy(pairs.desc(), *keys)
+        .limit(most_pieces)
+        .select(*keys, left_parts.alias("_left"), F.ceil(pieces / left_parts).alias("_right"))
+    )
+
+
+def _pairs_in_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join two materialized sides, cutting the keys with very many pairs into a grid of pieces.
+
+    Adaptive execution goes by the size of a join's input, and so misses a key that is small on
+    both sides and huge as a product. Each of its rows goes to one part of its own side, and is
+    copied to meet every part of the other.
+    """
+    grids = F.broadcast(materialize(_grids(left, right, keys)))
+    if grids.isEmpty():
+        return _splittable_join(left, right, keys)
+    piece = [*keys, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # A row's place in its file tells equal rows apart, and a retried task finds it unchanged.
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        in_grid = rows.withColumn("_place", place).join(grids, keys)
+        return (
+            in_grid.withColumn(own, F.pmod("_place", own))
+            .withColumn(other, _each_below(F.col(other)))
+            .drop("_place")
+            .repartition(shuffle_tasks(rows), *piece)
+        )
+
+    light = _splittable_join(left.join(grids, keys, "anti"), right.join(grids, keys, "anti"), keys)
+    heavy = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), piece)
+    columns = [*left.columns, *(name for name in right.columns if name not in keys)]
+    return stacked(light, heavy).select(*columns)
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join whose keys adaptive execution can split by their size.
+
+    It does so only if no later step counts on the join's partitioning. The keys are therefore
+    handed on as new expressions, which keeps every join in a chain splittable.
     """
     partner = {key: f"_partner_{key}" for key in on}
     equal_keys = [F.col(key) == F.col(other) for key, other in partner.items()]
@@ -103,11 +173,13 @@ def pairs_and_leftovers(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
     can be split: the matching pairs and each side's rows without a partner.
     """
     keys = list(on)
-    if fits_one_task(left) and fits_one_task(right):
+    is_small = fits_one_task(left) and fits_one_task(right)
+    right = materialize(right)
+    if is_small and not _repeats_a_key(right, keys):
         return left.join(right, keys, "full")
-    left, right = materialize(left), materialize(right)
+    left = materialize(left)
     leftovers = [_without_partner(left, right, keys), _without_partner(right, left, keys)]
-    return stacked(matching_pairs(left, right, keys), *leftovers).select(
+    return stacked(_pairs_in_grids(left, right, keys), *leftovers).select(
         *keys, *(name for name in (*left.columns, *right.columns) if name not in keys)
     )
 

@@ -4,11 +4,13 @@ A window sends each group to one task. The operators here cut long groups into c
 work within the pieces in parallel and pass only a row or two per piece across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dialtally.sources.scratch import materialize
+
 SLICE = "_slice"
 LINES_PER_CHUNK = 65_536
 
@@ -33,6 +35,33 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) ->
     return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def with_running(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    running: Mapping[str, tuple[Callable[[Column], Column], Column]],
+) -> DataFrame:
+    """Add named running aggregates, each ``F.sum`` or ``F.max`` of a value, the row's own included.
+
+    ``order`` must be unique within a group, and neither ``by`` nor a summed value may be null.
+    """
+    pieces = materialize(sliced(rows, by, order))
+    subtotals = [aggregate(value).alias(name) for name, (aggregate, value) in running.items()]
+    earlier_slices = [
+        aggregate(F.col(name)).over(earlier_rows(by, [SLICE])).alias(name)
+        for name, (aggregate, _) in running.items()
+    ]
+    carried = pieces.groupBy(*by, SLICE).agg(*subtotals).select(*by, SLICE, *earlier_slices)
+
+    def continued(name: str) -> Column:
+        aggregate, value = running[name]
+        within = aggregate(value).over(rows_so_far([*by, SLICE], order))
+        return F.zeroifnull(name) + within if aggregate is F.sum else F.greatest(name, within)
+
+    joined = pieces.join(carried, [*by, SLICE])
+    return joined.select(*rows.columns, *(continued(name).alias(name) for name in running))
+
+
 def with_previous(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:

@@ -1,18 +1,15 @@
 """Pairing the rows of two sides one to one by a figure on which true partners roughly agree."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.aggregates import stacked
 from dialtally.operators.joins import lookup_join
-from dialtally.operators.ordered import rows_so_far
-from dialtally.operators.ranking import with_rows_before
+from dialtally.operators.ordered import with_running
 from dialtally.sources.scratch import materialize
 
-ROWS_PER_BAND = 10_000
 
-
-def pair_by_figure(left: DataFrame, right: DataFrame, band_size: int = ROWS_PER_BAND) -> DataFrame:
+def pair_by_figure(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair rows with the same ``key``, keeping the order of their non-null ``figure``.
 
     Both sides have ``key``, a unique ``id`` and ``figure``. Every row of a key's smaller side gets
@@ -20,56 +17,43 @@ def pair_by_figure(left: DataFrame, right: DataFrame, band_size: int = ROWS_PER_
     allows. Equally long sides are thus paired rank by rank, which minimizes the total gap.
 
     Returns ``left_id``, ``right_id`` and ``rivals``, the size of the key's larger side. The work
-    is a sort and no pairs are tried, so a key may have any number of rows.
+    is a sort in slices and no pairs are tried, so a key is paired alike at any number of rows.
     """
-    rows = materialize(
-        stacked(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
-    )
-    band = ["key", "band"]
-    order = ["figure", "is_left", "id"]
-    upward = rows_so_far(band, order)
-    downward = rows_so_far(band, [F.desc(name) for name in order])
-    figure, is_many = F.col("figure"), F.col("is_many")
-    many_figure = F.when(is_many, figure)
-    placed = _banded(rows, band_size).withColumns(
-        {
-            "many_so_far": F.count_if(is_many).over(upward),
-            "few_so_far": F.count_if(~is_many).over(upward),
-            "gap_below": figure - F.last(many_figure, ignorenulls=True).over(upward),
-            "gap_above": F.last(many_figure, ignorenulls=True).over(downward) - figure,
-            "spare": F.sum(F.when(is_many, 1).otherwise(-1)).over(Window.partitionBy(*band)),
-        }
+    counted = materialize(_counted(left, right))
+    many = counted.where("is_many").selectExpr(
+        "key", "many_so_far AS seat", "id AS partner", "figure AS seat_figure"
     )
+    few = counted.where("NOT is_many").withColumn("seat", F.col("many_so_far") + 1)
     # The n-th of the few takes the n-th of the many plus those that are passed over on the way to
     # its nearest. That number can never fall, and never exceed what the many have to spare.
-    nearest = F.expr("many_so_far + if(gap_below IS NULL OR gap_above < gap_below, 1, 0)")
-    wanted = F.max(F.when(~is_many, nearest - F.col("few_so_far"))).over(upward)
-    passed_over = F.least(F.greatest(wanted, F.lit(0)), "spare")
-    seat = F.when(is_many, F.col("many_so_far")).otherwise(F.col("few_so_far") + passed_over)
+    is_above_nearer = "figure_below IS NULL OR seat_figure - figure < figure - figure_below"
+    wanted = F.expr(f"many_so_far + if({is_above_nearer}, 1, 0) - few_so_far")
+    beside_next = lookup_join(few, many.drop("partner"), ["key", "seat"])
+    placed = with_running(beside_next, ["key"], ["few_so_far"], {"wanted": (F.max, wanted)})
+    seat = F.expr("few_so_far + least(greatest(wanted, 0), spare)")
     return (
         placed.withColumn("seat", seat)
-        .groupBy(*band, "seat", "rivals")
-        .agg(
-            F.max(F.when(F.col("is_left"), F.col("id"))).alias("left_id"),
-            F.max(F.when(~F.col("is_left"), F.col("id"))).alias("right_id"),
-        )
-        .dropna(subset=["left_id", "right_id"])
-        .select("left_id", "right_id", "rivals")
+        .join(many.drop("seat_figure"), ["key", "seat"])
+        .selectExpr("if(is_left, id, partner) left_id", "if(is_left, partner, id) right_id", "rivals")
     )
 
 
-def _banded(rows: DataFrame, band_size: int) -> DataFrame:
-    """Mark each key's larger side, and cut both sides into bands at the same relative ranks."""
+def _counted(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Both sides in one order, with each key's larger side marked and both sides counted along."""
+    rows = materialize(
+        stacked(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
+    )
     lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
     sizes = rows.groupBy("key").agg(
-        F.greatest(lefts, rights).alias("rivals"), (lefts > rights).alias("left_is_many")
-    )
-    sized = lookup_join(rows, sizes, ["key"])
-    ranked = with_rows_before(sized, ["key", "is_left"], ["figure", "id"], F.lit(1))
-    scaled_rank = "CAST(rows_before AS decimal(19)) * rivals DIV group_rows"
-    return ranked.withColumns(
-        {
-            "band": F.expr(f"({scaled_rank}) DIV {band_size}"),
-            "is_many": F.col("is_left") == F.col("left_is_many"),
-        }
+        F.greatest(lefts, rights).alias("rivals"),
+        F.abs(lefts - rights).alias("spare"),
+        (lefts > rights).alias("left_is_many"),
     )
+    is_many = F.col("is_left") == F.col("left_is_many")
+    running = {
+        "many_so_far": (F.sum, is_many.cast("bigint")),
+        "few_so_far": (F.sum, (~is_many).cast("bigint")),
+        "figure_below": (F.max, F.when(is_many, F.col("figure"))),
+    }
+    sized = lookup_join(rows, sizes, ["key"]).withColumn("is_many", is_many)
+    return with_running(sized, ["key"], ["figure", "is_left", "id"], running)

@@ -51,8 +51,8 @@ def test_people_are_linked_by_name_and_namesakes_by_hours(spark):
         ),
     )
     expected = [(str(n), f"{n}@x.test", person[-1]) for n, person in enumerate(PEOPLE[:10])]
-    # The exact name takes the account with matching hours first; the near miss gets what is left.
-    expected += [("11", "10@x.test", "one_typo"), ("12", None, None)]
+    # Joe Kite is one letter from the Jo Kite who is left over, but 37 hours are not 5.
+    expected += [("11", None, None), (None, "10@x.test", None), ("12", None, None)]
     expected += [(None, "13@x.test", None), (None, "14@x.test", None)]
     assert_same_rows(linked.select("employee_no", "email", "link_rule"), expected)
 

@@ -67,7 +67,7 @@ def test_a_hot_key_is_split_in_every_join_of_a_chain(spark, cluster_like, skewed
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, eager_splitting):
-        chain = joins.matching_pairs(keys, joins.matching_pairs(skewed, keys, ["key"]), ["key"])
+        chain = joins.matching_pairs(joins.matching_pairs(skewed, keys, ["key"]), keys, ["key"])
         assert len(chain.collect()) == 6000
         assert executed_plan(chain).count("SortMergeJoin(skew=true)") == 2
 
@@ -79,6 +79,23 @@ def test_the_split_outer_join_equals_a_full_outer_join(spark, cluster_like, skew
     assert_same_rows(combined, skewed.join(others, "key", "full"))
 
 
+@pytest.mark.parametrize(
+    ("join", "how"), [(joins.matching_pairs, "inner"), (joins.pairs_and_leftovers, "full")]
+)
+def test_a_key_that_is_hot_on_both_sides_is_shared_among_tasks(spark, join, how):
+    def side(name, size):
+        key = F.when(F.col("id") < 3000, 0).when(F.col("id") % 10 > 0, F.col("id"))
+        return spark.range(size).select(key.alias("key"), (F.col("id") % 2).alias(name))
+
+    left, right = side("a", 6000), side("b", 7000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join(left, right, ["key"])
+        task_rows = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        expected = left.join(right, "key", how)
+        assert_same_rows(*(rows.groupBy("key", "a", "b").count() for rows in (joined, expected)))
+    assert max(task_rows) < sum(task_rows) / 3
+
+
 def test_previous_rows_are_found_across_slices(cluster_like, skewed):
     in_order = Window.partitionBy("key").orderBy("id")
     assert_same_rows(
@@ -172,7 +189,7 @@ def test_pairing_is_complete_one_to_one_and_in_order(spark):
         for side in zip(*sizes)
     )
     schema = "key int, id int, figure double"
-    found = pair_by_figure(frame(spark, schema, left), frame(spark, schema, right), band_size=16)
+    found = pair_by_figure(frame(spark, schema, left), frame(spark, schema, right))
     by_id = {row[1]: row for row in left + right}
     pairs = defaultdict(list)
     for left_id, right_id, rivals in found.collect():
@@ -184,3 +201,13 @@ def test_pairing_is_complete_one_to_one_and_in_order(spark):
         assert len(partners) == min(size) and partners == sorted(partners)
     ((mine, theirs),) = pairs[1]
     assert theirs == min((f for key, _, f in right if key == 1), key=lambda f: abs(f - mine))
+
+
+def test_pairs_do_not_depend_on_how_a_key_is_sliced(spark, cluster_like):
+    many = spark.range(20_000).selectExpr("0 AS key", "id", "CAST(id AS double) AS figure")
+    figures = [6.0, 6.2, 6.4, 9_999.6, 15_000.5, 30_000.0, 40_000.0]
+    few = frame(spark, "key int, id long, figure double", [(0, *each) for each in enumerate(figures)])
+    partners = [6, 7, 8, 10_000, 15_000, 19_998, 19_999]
+    for slices in ("1", "40"):
+        with settings(spark, {"spark.sql.shuffle.partitions": slices}):
+            assert_same_rows(pair_by_figure(few, many).drop("rivals"), list(enumerate(partners)))
