@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.domain import calls
-from dialtally.incremental.deliveries import replay_table, superseding
+from dialtally.incremental.deliveries import merge_new_files, superseding
 from dialtally.operators.aggregates import stacked, sum_per_key
+from dialtally.operators.sizing import fits_one_task
 from dialtally.sources.scratch import cached
 from dialtally.sources.store import StoredTable, TableStore
 from dialtally.sources.tables import SCHEMAS, read_table
 
 # New calls are appended to their day, and only the days that hold an edited call are rewritten.
 BY_LOGGED_DAY = "unix_date(CAST(logged_at AS date))"
+ID_RANGES = 32
 
 CURRENT_CALLS = StoredTable("current_calls", SCHEMAS["call_log"], ("call_id",), BY_LOGGED_DAY)
 CALL_CREDITS = StoredTable(
@@ -31,12 +33,20 @@ DAILY_SETS = StoredTable(
 
 
 def in_range_of(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The stored calls within a delivery's range of numbers.
+    """The stored calls, less those whose numbers lie far from all in a delivery.
 
     Calls are numbered as they come and stored in that order, so the scan skips most of a table.
+    The delivery is covered by several ranges, or one edit of an old call would open all since.
     """
-    lowest, highest = delivery.agg(F.min("call_id"), F.max("call_id")).first()
-    return stored.where(F.col("call_id").between(lowest, highest))
+    if fits_one_task(stored):
+        return stored
+    ends = F.min("call_id"), F.max("call_id")
+    lowest, highest = delivery.agg(*ends).first()
+    if lowest is None:
+        return stored.limit(0)
+    stretch = F.expr(f"call_id DIV {(highest - lowest) // ID_RANGES + 1}")
+    ranges = delivery.groupBy(stretch).agg(*ends).collect()
+    return stored.where(" OR ".join(f"call_id BETWEEN {low} AND {high}" for _, low, high in ranges))
 
 
 def _newer_versions(stored: DataFrame, arrivals: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def merge_daily_sets(store: TableStore, delivery: DataFrame, login_aliases: Data
 
 def call_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table of each call's latest version from the sheet's history."""
-    store = replay_table(spark, data_dir, "call_log", merge_calls, output_dir, "current_calls")
+    store = merge_new_files(spark, data_dir, "call_log", merge_calls, output_dir, "current_calls")
     return store.read(CURRENT_CALLS)
 
 
@@ -88,5 +98,5 @@ def daily_sets_incremental(
 ) -> DataFrame:
     """Build the daily counts of each call's latest version from the sheet's history."""
     merge = partial(merge_daily_sets, login_aliases=read_table(spark, data_dir, "login_aliases"))
-    store = replay_table(spark, data_dir, "call_log", merge, output_dir, "daily_sets")
+    store = merge_new_files(spark, data_dir, "call_log", merge, output_dir, "daily_sets")
     return store.read(DAILY_SETS)

@@ -1,4 +1,4 @@
-"""What all incremental jobs share: replaying history, and telling news from what is known."""
+"""What all incremental jobs share: merging only new files, and telling news from what is known."""
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.operators.aggregates import latest_rows
-from dialtally.sources.scratch import output_folder
-from dialtally.sources.store import TableStore
-from dialtally.sources.tables import read_table
+from dialtally.sources.scratch import materialize, output_folder
+from dialtally.sources.store import StoredTable, TableStore
+from dialtally.sources.tables import read_files, table_files
 
 Merge = Callable[[TableStore, DataFrame], object]
 
@@ -20,6 +20,12 @@ ARRIVAL_COLUMN = {
     "agent_states": "exported_at",
     "export_files": "received_at",
 }
+MERGED_FILES = StoredTable(
+    "merged_files",
+    "path string, length bigint, modified bigint",
+    keys=("path", "length", "modified"),
+    partition="unix_date(CAST(timestamp_millis(modified) AS date)) DIV 30",
+)
 
 
 def replay(
@@ -27,8 +33,7 @@ def replay(
 ) -> None:
     """Merge a history into a store in ``deliveries`` equal spans of arrival time, one commit each.
 
-    Run again on the same history, it continues after the last span that was committed. A history
-    that has grown since is replayed from its start, which is safe because merges are idempotent.
+    Run again on the same history, it continues after the last span that was committed.
     """
     if deliveries < 1:
         raise ValueError("A history needs at least one delivery")
@@ -48,12 +53,27 @@ def replay(
                 merge(store, history.where(arrived))
 
 
-def replay_table(
+def merge_new_files(
     spark: SparkSession, data_dir: str, table: str, merge: Merge, output_dir: str | None, name: str
 ) -> TableStore:
-    """``replay`` one raw table of a folder into the store called ``name``, and return the store."""
+    """Merge those files of a raw table that the store called ``name`` has not seen; return it.
+
+    The first run is a ``replay`` of the history so far. Later ones open only new and changed files,
+    as one delivery that is committed together with the record of them in ``MERGED_FILES``.
+    """
     store = TableStore(spark, output_folder(spark, output_dir, name))
-    replay(store, read_table(spark, data_dir, table), ARRIVAL_COLUMN[table], merge)
+    is_first_run = not store.folders(MERGED_FILES)
+    listing = table_files(spark, data_dir, table)
+    news = materialize(listing.join(store.read(MERGED_FILES), list(MERGED_FILES.keys), "left_anti"))
+    # No more paths than Spark's own index of the table holds.
+    if paths := [path for (path,) in news.select("path").collect()]:
+        rows = read_files(spark, table, paths)
+        if is_first_run:
+            replay(store, rows, ARRIVAL_COLUMN[table], merge)
+        with store.transaction():
+            if not is_first_run:
+                merge(store, rows)
+            store.append(MERGED_FILES, news)
     return store
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dialtally.domain import dialer
 from dialtally.functions.times import parse_work_day
-from dialtally.incremental.deliveries import replay_table, superseding
+from dialtally.incremental.deliveries import merge_new_files, superseding
 from dialtally.sources.exports import STATE_COLUMNS
 from dialtally.sources.scratch import cached
 from dialtally.sources.store import StoredTable, TableStore
@@ -13,6 +13,7 @@ from dialtally.sources.tables import SCHEMAS
 
 ACCOUNT_DAY = ("email", "work_day")
 BY_WORK_DAY = "unix_date(work_day)"
+BY_ACCOUNT_BUCKET = "pmod(hash(email), 32)"
 SECONDS_COLUMNS = tuple(map(dialer.seconds_column, STATE_COLUMNS))
 SECONDS_SCHEMA = ", ".join(f"{name} bigint" for name in SECONDS_COLUMNS)
 ROSTER_COLUMNS = ("agent_group", "first_name", "last_name")
@@ -39,6 +40,7 @@ ROSTER_HISTORY = StoredTable(
     "roster_history",
     f"email string, valid_from date, valid_to date, {_ROSTER_SCHEMA}",
     keys=("email",),
+    partition=BY_ACCOUNT_BUCKET,
 )
 
 
@@ -53,8 +55,11 @@ def merge_days(store: TableStore, delivery: DataFrame) -> None:
     rejected = delivery.withColumn("reason", reason).where(F.col("reason").isNotNull())
     store.merge(REJECTED_DAYS, rejected, lambda rows: rows.distinct())
     typed = dialer.with_seconds(dialer.account_days(delivery), STATE_COLUMNS)
-    carried = ["agent_group", *SECONDS_COLUMNS]
-    store.merge(CURRENT_DAYS, typed, lambda rows: dialer.latest_days(rows, carried))
+    arrivals = typed.select(*CURRENT_DAYS.types)
+    known = store.read(CURRENT_DAYS, CURRENT_DAYS.partitions_of(arrivals))
+    versions = known.select(*ACCOUNT_DAY, "exported_at")
+    with cached(superseding(arrivals, versions, ACCOUNT_DAY, ["exported_at"])) as changes:
+        store.upsert(CURRENT_DAYS, changes)
 
 
 def roster_versions(days: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def agent_states_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the table of one current, typed row per account and day from the exports' history."""
-    store = replay_table(spark, data_dir, "agent_states", merge_days, output_dir, "current_days")
+    store = merge_new_files(spark, data_dir, "agent_states", merge_days, output_dir, "current_days")
     return store.read(CURRENT_DAYS)
 
 
@@ -110,5 +115,5 @@ def agent_roster_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the roster history, so that old reports can use the team of their time."""
-    store = replay_table(spark, data_dir, "agent_states", merge_roster, output_dir, "roster")
+    store = merge_new_files(spark, data_dir, "agent_states", merge_roster, output_dir, "roster")
     return store.read(ROSTER_HISTORY)

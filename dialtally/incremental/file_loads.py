@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from dialtally.domain import calls, dialer, inbox, timecards
 from dialtally.functions.numbers import parse_count
-from dialtally.incremental.deliveries import replay_table, superseding
+from dialtally.incremental.deliveries import merge_new_files, superseding
 from dialtally.incremental.dialer_tables import SECONDS_SCHEMA
 from dialtally.sources import exports
 from dialtally.sources.csv_text import cell_at
 from dialtally.sources.scratch import cached
 from dialtally.sources.store import StoredTable, TableStore
 
+# A resent file rewrites only its own week, and of that only the sites in its bucket.
+SITE_BUCKETS = 8
+BY_WEEK_AND_SITE = f"unix_date(week_start) * {SITE_BUCKETS}L + pmod(hash(site), {SITE_BUCKETS})"
+
 
 def _table_of_files(name: str, schema: str) -> StoredTable:
-    # Files are numbered as they come, so a resent file's predecessor lies in a recent range.
-    return StoredTable(name, schema, ("file_id",), "pmod(shiftright(file_id, 20), 1024)")
+    return StoredTable(name, schema, ("file_id",), BY_WEEK_AND_SITE)
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ class FileLoad:
         with cached(news):
             if not news.isEmpty():
                 parsed = self.parse(inbox.listed_files(files, news)).select(*self.table.types)
-                self._store_rows(store, parsed, news.select("replaced.file_id").dropna())
+                self._store_rows(store, parsed, news.select("replaced.*").dropna())
                 store.upsert(ledger, news)
 
     def _store_rows(self, store: TableStore, parsed: DataFrame, superseded: DataFrame) -> None:
@@ -73,7 +76,7 @@ class FileLoad:
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
         """Load a folder's whole inbox and return the loaded and the rejected rows together."""
         name = self.table.name
-        store = replay_table(spark, data_dir, "export_files", self.merge, output_dir, name)
+        store = merge_new_files(spark, data_dir, "export_files", self.merge, output_dir, name)
         return store.read(self.table).unionByName(store.read(self.quarantine))
 
 
@@ -140,7 +143,7 @@ CALL_LOAD = FileLoad(
     table=_table_of_files(
         "branch_calls",
         "file_id bigint, record_no bigint, site string, call_ts timestamp_ntz, caller string, "
-        "bonus string, load_status string, call_time string",
+        "bonus string, load_status string, call_time string, week_start date",
     ),
     rejects="load_status != 'ok'",
 )
@@ -161,7 +164,7 @@ STATE_LOAD = FileLoad(
     table=_table_of_files(
         "branch_states",
         "file_id bigint, record_no bigint, site string, email string, work_day date, "
-        f"{SECONDS_SCHEMA}, load_status string",
+        f"{SECONDS_SCHEMA}, load_status string, week_start date",
     ),
     current_only=True,
     rejects="load_status != 'ok'",
@@ -171,7 +174,7 @@ TIMECARD_LOAD = FileLoad(
     parse=parse_timecard_files,
     table=_table_of_files(
         "branch_timecards",
-        "file_id bigint, record_no bigint, "
+        "file_id bigint, record_no bigint, site string, week_start date, "
         "c0 string, c1 string, c2 string, c3 string, c4 string, c5 string",
     ),
 )
@@ -191,7 +194,7 @@ def load_call_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all call sheets. The quarantine keeps each bad record's reason and time as typed."""
-    return CALL_LOAD.run(spark, data_dir, output_dir).drop("call_time")
+    return CALL_LOAD.run(spark, data_dir, output_dir).drop("call_time", "week_start")
 
 
 def load_outcome_exports(
@@ -205,14 +208,14 @@ def load_state_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the current state files as dates and seconds, with bad records in quarantine."""
-    return STATE_LOAD.run(spark, data_dir, output_dir)
+    return STATE_LOAD.run(spark, data_dir, output_dir).drop("week_start")
 
 
 def load_timecard_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all timecards as an ordered grid, so that totals can later be tied to employees."""
-    return TIMECARD_LOAD.run(spark, data_dir, output_dir)
+    return TIMECARD_LOAD.run(spark, data_dir, output_dir).drop(*inbox.BATCH)
 
 
 def payroll_history_merge(

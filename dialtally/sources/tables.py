@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` of a raw table's files. None is opened."""
+    listing = spark.read.format("binaryFile").load(join_path(data_dir, f"{name}.parquet"))
+    return listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """The rows in some of the ``table_files`` of a raw table."""
+    folder, separator, _ = paths[0].rpartition(f"/{name}.parquet/")
+    reader = spark.read.schema(SCHEMAS[name])
+    if separator:
+        # Keeps the columns that a partitioned table has in the names of its folders.
+        reader = reader.option("basePath", folder + separator)
+    return reader.parquet(*(re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in paths))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BYTES_PER_MICRO_BATCH
 ) -> DataFrame:

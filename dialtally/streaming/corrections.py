@@ -16,7 +16,7 @@ from dialtally.incremental.call_tables import (
     merge_daily_sets,
 )
 from dialtally.incremental.deliveries import superseding
-from dialtally.incremental.dialer_tables import ACCOUNT_DAY, BY_WORK_DAY
+from dialtally.incremental.dialer_tables import ACCOUNT_DAY, BY_ACCOUNT_BUCKET, BY_WORK_DAY
 from dialtally.operators.aggregates import totals
 from dialtally.period import day_number
 from dialtally.sources.scratch import cached
@@ -40,6 +40,7 @@ CALLING_TIME = StoredTable(
     "calling_time",
     "email string, work_days bigint, last_day date, calling_seconds bigint",
     keys=("email",),
+    partition=BY_ACCOUNT_BUCKET,
 )
 WEEKLY_LEADERBOARD = StoredTable(
     "weekly_leaderboard",
@@ -71,7 +72,7 @@ def start_call_versions(
 
 
 def merge_calling_time(store: TableStore, days: DataFrame) -> None:
-    """Move each account's totals by the difference that its new and corrected days make."""
+    """Upsert the accounts whose totals new and corrected days move; no other is added up again."""
     known = store.read(CALLING_DAYS, CALLING_DAYS.partitions_of(days))
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -86,7 +87,11 @@ def merge_calling_time(store: TableStore, days: DataFrame) -> None:
             "last_day": F.col("work_day"),
             "calling_seconds": F.col("calling_seconds") - seconds_before,
         }
-        store.merge(CALLING_TIME, changes.withColumns(differences), add_up)
+        moves = changes.withColumns(differences).select(*CALLING_TIME.types)
+        moves = moves.where("work_days != 0 OR calling_seconds != 0")
+        stored = store.read(CALLING_TIME, CALLING_TIME.partitions_of(moves))
+        moved = add_up(stored.join(moves, "email", "left_semi").unionByName(moves))
+        store.upsert(CALLING_TIME, moved, replacing=moves)
 
 
 def start_calling_time(

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from dialtally.domain import calls, dialer
 from dialtally.functions.numbers import ratio
 from dialtally.functions.times import week_start
-from dialtally.incremental.call_tables import DAILY_SETS
+from dialtally.incremental.call_tables import BY_LOGGED_DAY, DAILY_SETS
 from dialtally.operators.aggregates import stacked, totals
 from dialtally.plans.activity import sets_per_hour
 from dialtally.sources.store import StoredTable
 from dialtally.sources.tables import SCHEMAS, read_table, stream_table
 from dialtally.streaming.sink import catch_up, start_merging, start_upserting
 
-UNREADABLE_CALLS = StoredTable("unreadable_calls", SCHEMAS["call_log"])
+UNREADABLE_CALLS = StoredTable("unreadable_calls", SCHEMAS["call_log"], partition=BY_LOGGED_DAY)
 SLIDING_SET_RATE = StoredTable(
     "sliding_set_rate",
     "window_start timestamp_ntz, calls bigint, sets bigint, set_rate double",

@@ -1,7 +1,9 @@
 """Incremental tables end up the same however the rows are delivered, repeated or interrupted."""
 
+import os
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from dialtally.incremental import call_tables, dialer_tables, file_loads, site_b
 from dialtally.incremental.deliveries import replay
 from dialtally.sources.store import TableStore
 from dialtally.sources.tables import SCHEMAS, Tables, read_table
+from dialtally.streaming.corrections import CALLING_DAYS, CALLING_TIME, merge_calling_time
 from tests.awkward_rows import BATCH
 from tests.building import add_file, frame, shuffled_parts
 from tests.comparing import assert_matches_sql, assert_same_rows, query
@@ -92,7 +95,7 @@ def test_call_files_are_loaded_once_and_bad_records_kept_apart(
     load = file_loads.CALL_LOAD
     deliver_at_random("export_files", load.merge)
     loaded, rejected = store.read(load.table), store.read(load.quarantine)
-    everything = loaded.union(rejected).drop("call_time")
+    everything = loaded.union(rejected).drop("call_time", "week_start")
     assert_matches_sql(everything, definition("load_call_exports"), awkward_dir)
     assert_same_rows(loaded.select("load_status").distinct(), [("ok",)])
     assert_same_rows(
@@ -133,6 +136,77 @@ def test_a_replay_resumes_after_its_last_commit(spark, store, awkward_dir):
     assert stopped == third and first + second + third + fourth == history.count()
 
 
+NEW_ROW = {
+    "call_log": (-7, "3/7/2024 9:00", "new", "$5.00", None, None, None, datetime(2024, 3, 7, 10)),
+    "agent_states": ("new@x.test", "A", "Ada", "Lark", "2024/03/07", *[None] * 6, datetime(2024, 3, 8)),
+}
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "name", "table"),
+    [
+        (call_tables.call_log_upsert, "call_log", "current_calls", call_tables.CURRENT_CALLS),
+        (call_tables.daily_sets_incremental, "call_log", "daily_sets", call_tables.DAILY_SETS),
+        (dialer_tables.agent_states_upsert, "agent_states", "current_days", dialer_tables.CURRENT_DAYS),
+        (dialer_tables.agent_roster_history, "agent_states", "roster", dialer_tables.ROSTER_HISTORY),
+    ],
+)
+def test_a_rerun_merges_only_the_new_file(spark, awkward_dir, tmp_path, job, source, name, table):
+    def run():
+        rows = job(spark, str(tmp_path / "in put"), str(tmp_path)).count()
+        return rows, set(TableStore(spark, str(tmp_path / name)).folders(table))
+
+    add_file(tmp_path / "in put", "login_aliases", *shuffled_parts(awkward_dir, "login_aliases", 1))
+    history = Path(add_file(tmp_path / "in put", source, *shuffled_parts(awkward_dir, source, 1)))
+    rows, folders = run()
+    # Made unreadable on purpose, under its old size and time, to show that it is not opened again.
+    known = history.stat()
+    history.write_bytes(bytes(known.st_size))
+    os.utime(history, ns=(known.st_atime_ns, known.st_mtime_ns))
+    assert run() == (rows, folders)
+    add_file(tmp_path / "in put", source, frame(spark, SCHEMAS[source], [NEW_ROW[source]]).toArrow())
+    more_rows, new_folders = run()
+    assert more_rows == rows + 1
+    assert len(folders - new_folders) <= len(new_folders - folders) == 1 < len(folders)
+
+
+def test_an_edit_of_an_old_call_does_not_open_all_calls_since(spark, cluster_like):
+    stored = spark.range(100_000).toDF("call_id")
+    delivery = frame(spark, "call_id bigint", [(5,), (99_998,), (99_999,), (100_003,)])
+    assert_same_rows(call_tables.in_range_of(stored, delivery), [(5,), (99_998,), (99_999,)])
+
+
+def test_a_resent_timecard_leaves_other_weeks_and_sites_alone(spark, store):
+    load = file_loads.PAYROLL_LOAD
+
+    def deliver(first_id, batches):
+        rows = [
+            (first_id + n, site, date(2024, 3, day), "timecard", datetime(2024, 4, 1), BATCH["timecard"])
+            for n, (site, day) in enumerate(batches)
+        ]
+        with store.transaction():
+            load.merge(store, frame(spark, SCHEMAS["export_files"], rows))
+        return set(store.folders(load.table))
+
+    before = deliver(0, [(site, day) for site in "abcdef" for day in (4, 11)])
+    assert len(before) > 4 and len(before - deliver(12, [("a", 4)])) == 1
+    assert_same_rows(store.read(load.table).select("file_id"), [(n,) for n in range(1, 13)])
+
+
+def test_a_corrected_day_rewrites_only_the_bucket_of_its_account(spark, store):
+    def deliver(exported_day, seconds):
+        exported = datetime(2024, 3, exported_day)
+        rows = [(f"{n}@x.test", date(2024, 3, 1), each, exported) for n, each in enumerate(seconds)]
+        with store.transaction():
+            merge_calling_time(store, frame(spark, CALLING_DAYS.schema, rows))
+        return set(store.folders(CALLING_TIME))
+
+    before = deliver(2, [60] * 20)
+    assert len(before) > 8 and len(before - deliver(3, [90] + [60] * 19)) == 1
+    totals = store.read(CALLING_TIME).select("work_days", "calling_seconds")
+    assert_same_rows(totals, [(1, 90)] + [(1, 60)] * 19)
+
+
 def test_site_backfill_resumes_and_redoes_only_resent_batches(
     spark, store, awkward_dir, monkeypatch
 ):
