@@ -13,11 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def arrow_table(schema: str, records: Sequence[Mapping]) -> pa.Table:
+    """A table of dicts, in which a cell that is left out is null."""
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
     """A frame of tuples. Going through Arrow spares the tests a start of Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(schema, records), struct)
 
 
 def evaluate(

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from dialtally.session import build_session
+from dialtally.sources.tables import CROSSTABS, SCHEMAS
 from tests.awkward_rows import write_awkward_tables
-from tests.building import settings
+from tests.building import add_file, arrow_table, settings
 
 # Makes small data behave as large data does: nothing is broadcast, no input fits one task, and
 # shuffles keep all their partitions, so that groups really are cut into slices.
@@ -58,3 +59,17 @@ def awkward_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(Path(sample_dir("sf0.001")), folder)
     return str(folder)
+
+
+@pytest.fixture
+def tables_of(tmp_path):
+    """Writes a folder of raw tables from dicts of cells. Other tables are empty, other cells null."""
+    crosstab = "email string, agent_group string, first_name string, last_name string, "
+    schemas = SCHEMAS | dict.fromkeys(CROSSTABS, crosstab + "n_booked bigint, n_declined bigint")
+
+    def write(**tables):
+        for name, schema in schemas.items():
+            add_file(tmp_path / "tables", name, arrow_table(schema, tables.get(name, [])))
+        return str(tmp_path / "tables")
+
+    return write
