@@ -5,8 +5,6 @@ are at most n edits apart exactly if they share a pattern with at most n gaps: "
 share "annX". A join on patterns therefore meets only texts that really are close.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +15,9 @@ from dialtally.sources.scratch import materialize
 
 # A capital cannot occur in a lower-cased text.
 _GAP = "X"
-# A text has about (2 * length) ** n / n! patterns with n gaps. These are the block sizes above
-# which that is cheaper than measuring every distance, for texts of up to the given length.
-CROWDED_FOR_EDITS = {2: 2_000, 3: 50_000}
-SHORT_TEXT = 16
+# In a block of up to so many texts, measuring distances is cheaper than building any index.
+CROWDED_BLOCK = 1_000
+LONGEST_INDEXED = 20
 CANDIDATES_PER_TILE = 512
 
 
@@ -87,48 +84,100 @@ def nearest_in_block(
     probes: DataFrame,
     candidates: DataFrame,
     count: int,
-    crowded_for_edits: Mapping[int, int] = CROWDED_FOR_EDITS,
+    crowded: int = CROWDED_BLOCK,
     tile_size: int = CANDIDATES_PER_TILE,
 ) -> DataFrame:
     """Like ``nearest_within``, but at any distance.
 
-    The more crowded a block, the nearer the neighbours, so there the patterns are searched with
-    two and then three gaps. Only probes in sparse blocks, and loners, are measured against all of
-    their block.
+    A crowded block is searched by joins on subsequences, one edit further each time, until a probe
+    has its neighbours; its work does not grow with the block. A text of n characters has 2ⁿ
+    subsequences, so one with more of them than its block has texts is measured directly instead,
+    against the lengths that could still hold a nearer neighbour.
     """
-    sizes = materialize(candidates.groupBy("block").agg(F.count("*").alias("size")))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-    found = []
-    for edits, crowded in sorted(crowded_for_edits.items()):
-        if largest > crowded:
-            blocks = sizes.where(F.col("size") > crowded)
-            ours = _short_texts(probes, "probe_text", SHORT_TEXT, blocks)
-            theirs = _short_texts(candidates, "candidate_text", SHORT_TEXT + edits, blocks)
-            found.append(materialize(nearest_within(ours, theirs, edits, count)))
-            probes = unsettled(probes, found[-1], count)
-    return stacked(*found, _nearest_per_tile(probes, candidates, sizes, count, tile_size))
-
-
-def _short_texts(rows: DataFrame, name: str, longest: int, blocks: DataFrame) -> DataFrame:
-    short = lookup_join(rows.where(F.length(name) <= longest), blocks, ["block"])
-    return short.dropna(subset="size").drop("size").repartition(shuffle_tasks(rows), name)
-
-
-def _nearest_per_tile(
-    probes: DataFrame, candidates: DataFrame, sizes: DataFrame, count: int, tile_size: int
+    blocks = materialize(_blocks(candidates, crowded, tile_size))
+    probes = lookup_join(probes, blocks, ["block"])
+    candidates = lookup_join(candidates, blocks, ["block"])
+    longest = blocks.agg(F.max("indexed")).first()[0]
+    if longest is None:
+        unlimited = probes.withColumn("reach", F.lit(None).cast("int"))
+        return _nearest_per_tile(unlimited, candidates, count)
+
+    ours = materialize(probes.where("length(probe_text) <= indexed").drop("tiles", "indexed"))
+    theirs = candidates.where("length(candidate_text) <= indexed").drop("tiles", "indexed")
+    theirs, found = materialize(theirs), []
+    for edits in range(1, longest + 1):
+        pairs = sharing_a_subsequence(ours, theirs, edits, count)
+        found.append(materialize(pairs.where(F.col("distance") <= edits).distinct()))
+        ours = materialize(unsettled(ours, found[-1], count))
+        if ours.isEmpty():
+            break
+    near = stacked(*found).distinct()
+    reach = near.groupBy("probe").agg(F.when(F.count("*") >= count, F.max("distance")).alias("reach"))
+    return stacked(near, _nearest_per_tile(probes.join(reach, "probe", "left"), candidates, count))
+
+
+def _blocks(candidates: DataFrame, crowded: int, tile_size: int) -> DataFrame:
+    """Per block: the number of ``tiles`` by length, and the greatest ``indexed`` length, if any."""
+    size = F.sum("count")
+    tiles = F.collect_list(F.struct("length", F.ceil(F.col("count") / tile_size)))
+    indexed = F.when(size > crowded, F.least(F.floor(F.log2(size)) + 1, F.lit(LONGEST_INDEXED)))
+    lengths = candidates.groupBy("block", F.length("candidate_text").alias("length")).count()
+    return lengths.groupBy("block").agg(
+        F.map_from_entries(tiles).alias("tiles"), indexed.alias("indexed")
+    )
+
+
+def _with_subsequences(rows: DataFrame, name: str, edits: int) -> DataFrame:
+    """A row for what is ``_kept`` of a text after each choice of up to ``edits`` deletions.
+
+    ``_gaps`` has a bit for each deleted character, below one that marks the text's length.
+    """
+    choices = f"sequence(shiftleft(1, length({name})), shiftleft(2, length({name})) - 1)"
+    kept = f"array_join(filter(split({name}, ''), (letter, at) -> getbit(_gaps, at) = 0), '')"
+    return (
+        rows.repartition(shuffle_tasks(rows), name)
+        .withColumn("_gaps", F.explode(F.expr(choices)))
+        .where(F.bit_count("_gaps") <= edits + 1)
+        .withColumn("_kept", F.expr(kept))
+    )
+
+
+def sharing_a_subsequence(
+    probes: DataFrame, candidates: DataFrame, edits: int, count: int
 ) -> DataFrame:
-    """Pack each block's candidates into tiles, and let a probe take the best of every tile.
+    """Measured pairs among which are each probe's ``count`` nearest candidates within ``edits``.
+
+    Such texts are equal after at most that many deletions from each. Candidates with the same
+    characters kept in the same places align equally well, so only the least of them are tried.
+    """
+    alike = Window.partitionBy("block", "_kept", "_gaps").orderBy("candidate")
+    leading = (
+        _with_subsequences(candidates, "candidate_text", edits)
+        .withColumn("_rank", F.dense_rank().over(alike))
+        .where(F.col("_rank") <= count)
+    )
+    pairs = _with_subsequences(probes, "probe_text", edits).join(leading, ["block", "_kept"])
+    distance = F.levenshtein("probe_text", "candidate_text").alias("distance")
+    return pairs.select("probe", "candidate", distance)
+
+
+def _nearest_per_tile(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Pack candidates of one length into tiles, and let a probe take the best of those it visits.
 
-    A large block is thus spread over many tasks, and its pairs are never shuffled or stored.
+    It skips what the index has covered, and lengths further from its own than its ``reach``.
     """
-    tile_count = F.ceil(F.col("size") / tile_size)
-    tiles = (
-        lookup_join(candidates, sizes, ["block"])
-        .groupBy("block", F.pmod(F.xxhash64("candidate"), tile_count).alias("tile"))
-        .agg(F.collect_list(F.struct("candidate", "candidate_text")).alias("members"))
+    length = F.length("candidate_text")
+    place = {"length": length, "tile": F.pmod(F.xxhash64("candidate"), F.col("tiles")[length])}
+    members = F.collect_list(F.struct("candidate", "candidate_text")).alias("members")
+    tiles = candidates.withColumns(place).groupBy("block", *place).agg(members)
+    own = F.length("probe_text")
+    is_ruled_out = (F.greatest("length", own) <= F.col("indexed")) | (
+        F.abs(F.col("length") - own) > F.col("reach")
     )
-    visits = lookup_join(probes, sizes, ["block"]).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), tile_count - 1))
+    visits = (
+        probes.select("*", F.explode("tiles").alias("length", "tile_count"))
+        .where(~is_ruled_out.eqNullSafe(True))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tile_count") - 1)))
     )
     distances = F.transform(
         "members",
@@ -138,8 +187,8 @@ def _nearest_per_tile(
         ),
     )
     return (
-        visits.repartition(shuffle_tasks(visits), "block", "tile")
-        .join(tiles, ["block", "tile"], "left")
+        visits.repartition(shuffle_tasks(visits), "block", *place)
+        .join(tiles, ["block", *place], "left")
         .select("probe", F.inline(F.slice(F.sort_array(distances), 1, count)))
         .select("probe", "candidate", "distance")
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dialtally.operators import aggregates, columns, graphs, joins, ordered, ranking
+from dialtally.operators import aggregates, columns, graphs, joins, ordered, ranking, similarity
 from dialtally.operators.pairing import pair_by_figure
 from dialtally.operators.similarity import nearest_in_block, within_one_edit
 from tests.building import frame, settings
@@ -158,8 +158,8 @@ def test_texts_within_one_edit_are_all_found(spark):
     assert_same_rows(within_one_edit(left, right, "a", "b"), [p for p in pairs if p[2] <= 1])
 
 
-@pytest.mark.parametrize("crowded_for_edits", [{}, {2: 10, 3: 20}], ids=["tiles", "patterns"])
-def test_the_nearest_of_a_crowded_block_are_all_found(spark, crowded_for_edits):
+@pytest.mark.parametrize("crowded", [10_000, 10], ids=["tiles", "subsequences"])
+def test_the_nearest_of_a_crowded_block_are_all_found(spark, crowded):
     draw = random.Random(3)
     texts = sorted({"".join(draw.choices("abc", k=draw.randrange(20))) for _ in range(900)})
     probes, candidates = texts[::9], [text for n, text in enumerate(texts) if n % 10]
@@ -171,7 +171,7 @@ def test_the_nearest_of_a_crowded_block_are_all_found(spark, crowded_for_edits):
             [*((t, t, 1) for t in candidates), (probes[0], probes[0], 2)],
         ),
         count=3,
-        crowded_for_edits=crowded_for_edits,
+        crowded=crowded,
         tile_size=100,
     ).collect()
     assert len(near) < len(probes) * len(candidates) / 10
@@ -180,6 +180,25 @@ def test_the_nearest_of_a_crowded_block_are_all_found(spark, crowded_for_edits):
         assert found[:3] == sorted((edit_distance(probe, c), c) for c in candidates)[:3]
 
 
+def test_distant_names_are_not_compared_with_their_whole_block(spark, monkeypatch):
+    draw, search, compared = random.Random(5), similarity.sharing_a_subsequence, []
+
+    def names(role, size):
+        texts = {"".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(size)}
+        return frame(spark, f"{role} string, {role}_text string, block int", [(t, t, 1) for t in texts])
+
+    def counting(*arguments):
+        compared[-1] += search(*arguments).count()
+        return search(*arguments)
+
+    monkeypatch.setattr(similarity, "sharing_a_subsequence", counting)
+    for size in (1_200, 9_600):
+        compared.append(0)
+        near = nearest_in_block(names("probe", size), names("candidate", size), count=3)
+        assert near.groupBy("probe").count().where("count >= 3").count() == size
+    assert compared[1] < 24 * compared[0] and compared[1] < 9_600**2 / 10, compared
+
+
 def test_pairing_is_complete_one_to_one_and_in_order(spark):
     draw = random.Random(4)
     sizes = [(1, 1), (1, 6), (6, 1), (4, 4), (3, 7), (0, 2), (150, 40), (90, 90)]
