@@ -1,3 +1,4 @@
 SELECT site, week_start, employee_no, count(*) AS total_lines, sum(paid) AS paid_hours, file_id
-FROM $current_timecard_totals
+FROM $file_totals
+WHERE is_current
 GROUP BY ALL

@@ -1,65 +1,20 @@
-WITH records AS (
-    SELECT r.*, cells[list_position(header, 'AGENT')] AS email, split_part(email, '@', 1) AS agent
-    FROM $export_records AS r
-    WHERE is_current AND record_no > 1
-),
-counted AS (
-    SELECT f.site, f.week_start, coalesce(new_login, lower(caller)) AS agent, count(*) AS sets
-    FROM $load_call_exports
-    JOIN $ranked_files AS f USING (file_id)
-    LEFT JOIN login_aliases ON old_login = lower(caller)
-    WHERE is_current
-        AND caller IS NOT NULL
-        AND bonus IS DISTINCT FROM '$0.00'
-        AND CAST(call_ts AS DATE) BETWEEN f.week_start AND f.week_start + 6
-    GROUP BY f.site, f.week_start, lower(caller), new_login
-),
+WITH used AS (SELECT site, week_start, file_id FROM $ranked_files WHERE is_current),
+counted AS (SELECT site, week_start, agent, sets FROM $file_sets JOIN used USING (file_id)),
 crosstabs AS (
-    SELECT
-        site,
-        week_start,
-        kind,
-        agent,
-        cells[list_position(header, 'AGENT FIRST NAME')] || ' '
-            || left(cells[list_position(header, 'AGENT LAST NAME')], 1) AS agent_name,
-        CAST(coalesce(calls, 0) AS BIGINT) AS calls
-    FROM records
-    LEFT JOIN (
-        SELECT file_id, record_no, sum(calls) AS calls FROM $load_outcome_exports GROUP BY ALL
-    ) USING (file_id, record_no)
-    WHERE email IS NOT NULL
-),
-durations AS (
-    SELECT
-        *,
-        unnest(['On Call', 'Ready']) AS state_name,
-        cells[list_position(header, state_name || ' / AGENT STATE TIME')] AS duration
-    FROM records
-    WHERE kind = 'states' AND email IS NOT NULL
+    SELECT *, split_part(email, '@', 1) AS agent FROM $file_accounts JOIN used USING (file_id)
 ),
-per_state AS (
-    SELECT
-        site,
-        week_start,
-        email,
-        agent,
-        round_even(((sum(p[1]) + sum(p[2]) / 60) + sum(p[3]) / 3600) * 100, 0) AS hundredths
+worked AS (
+    SELECT site, week_start, split_part(email, '@', 1) AS agent, sum(hundredths) AS hundredths
     FROM (
         SELECT
-            *,
-            CASE
-                WHEN regexp_full_match(duration, '\d{1,6}:\d{1,6}:\d{1,6}')
-                    THEN CAST(string_split(duration, ':') AS BIGINT[])
-                ELSE [0, 0, 0]
-            END AS p
-        FROM durations
+            file_id,
+            email,
+            round_even(((sum(p[1]) + sum(p[2]) / 60) + sum(p[3]) / 3600) * 100, 0) AS hundredths
+        FROM $file_durations
+        GROUP BY file_id, email, state_name
     )
-    GROUP BY site, week_start, email, agent, state_name
-),
-worked AS (
-    SELECT site, week_start, agent, sum(hundredths) AS hundredths
-    FROM per_state
-    GROUP BY site, week_start, email, agent
+    JOIN used USING (file_id)
+    GROUP BY site, week_start, email
 ),
 productivity AS (
     SELECT
@@ -92,7 +47,8 @@ payroll AS (
             *,
             trim(string_split(listed_name, ',')[2], ' ') AS typed,
             upper(left(typed, 1)) || lower(substr(typed, 2)) AS given
-        FROM $current_timecard_totals
+        FROM $file_totals
+        WHERE is_current
     )
     LEFT JOIN nicknames ON nickname = given
 )

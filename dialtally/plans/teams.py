@@ -59,7 +59,7 @@ def funnel_rollup(agents: DataFrame) -> DataFrame:
 
 def best_setters(agents: DataFrame, places: int = 3) -> DataFrame:
     """From period totals: each team's agents in its first ``places`` by sets, ties included."""
-    setters = agents.where(F.col("sets") > 0).select("team", "agent", "sets")
+    setters = materialize(agents.where(F.col("sets") > 0).select("team", "agent", "sets"))
     podium = ranking.places_by_count(setters, ["team"], "sets").where(F.col("place") <= places)
     return setters.join(podium, ["team", "sets"]).select(
         "team", "agent", "place", "sets", ratio("sets", "group_total").alias("team_share")

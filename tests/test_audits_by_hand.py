@@ -222,7 +222,7 @@ def test_decimal_counts_are_added_and_text_cells_set_aside(spark, tmp_path, capl
 def test_each_resend_is_compared_with_the_file_just_before_it(spark, tables_of):
     first = batch("north", 4, [4, 5], 20, "1:00:00", 8)
     second = batch("north", 4, [4, 11], 21, "1:00:30", 8.004)
-    copy, emptied = (*second[1][:3], "﻿" + second[1][3]), ("north", 4, "timecard", "")
+    copy, emptied = (*second[1][:3], "\ufeff" + second[1][3]), ("north", 4, "timecard", "")
     folder = tables_of(export_files=inbox(*first, *second, copy, emptied))
     assert_same_rows(
         resends.resent_export_changes(spark, folder).drop("site", "week_start"),

@@ -20,6 +20,10 @@ LOOKING_AHEAD = [
     "agent_identity_groups",
     "call_log_upsert",
     "weekly_site_scorecards",
+    "period_report_from_weekly_exports",
+    "resent_export_changes",
+    "payroll_name_suggestions",
+    "payroll_person_linkage",
     "stream_weekly_leaderboard",
     "stream_call_sessions",
 ]
