@@ -7,6 +7,8 @@ only the columns that an alignment within the limit can pass (Ukkonen, 1985).
 
 from collections.abc import Hashable, Sequence
 
+import numpy as np
+
 STRIPE_ROWS = 512
 FIRST_BAND = 256
 
@@ -55,3 +57,24 @@ def within_edits(left: Sequence[Hashable], right: Sequence[Hashable], limit: int
             return False
         band = min(4 * band, limit)
     return True
+
+
+def banded_distances(text: np.ndarray, others: Sequence[np.ndarray], band: int) -> np.ndarray:
+    """``banded_distance`` to many texts at once, each shorter than ``text`` by at most ``band``.
+
+    One array holds the band's current row for all of them, which pays for many short texts.
+    """
+    surplus = len(text) - np.array(list(map(len, others)))
+    behind, ahead = (band + surplus.max()) // 2, (band - surplus.min()) // 2
+    offsets = np.arange(-behind, ahead + 1, dtype=np.min_scalar_type(-5 * len(text)))[:, None]
+    padded = np.zeros((len(text) + len(offsets), len(others)), text.dtype)
+    for column, other in enumerate(others):
+        padded[behind : behind + len(other), column] = other
+    costs = np.where(offsets < 0, 2 * len(text), offsets).repeat(len(others), axis=1)
+    insertion_runs = [2**power for power in range(len(offsets).bit_length())]
+    for row, word in enumerate(text):
+        above, costs = costs, costs + (padded[row : row + len(offsets)] != word)
+        np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+        for run in insertion_runs:
+            np.minimum(costs[run:], costs[:-run] + run, out=costs[run:])
+    return costs[behind - surplus, np.arange(len(others))]

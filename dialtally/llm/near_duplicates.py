@@ -8,14 +8,16 @@ is expanded into its pairs:
 1. Exact copies collapse into one node before any sketch is shuffled.
 2. Each node is aligned with a single partner, the bucket leader that it meets most often. That
    joins up a group of near copies, however large, with one alignment per member.
-3. A bucket that still spans several classes is cut into tiles of bounded size. There a lower bound
-   on the edit distance rules out pairs, and the few that remain across classes are aligned too.
+3. A bucket that still spans several classes is cut into tiles of bounded size, in which its largest
+   class never faces itself. There a lower bound on the edit distance rules out most texts, the rest
+   are aligned unless they are in one class already, and only links that join classes come out.
 
-Step 3 spends some tens of nanoseconds on each pair of *unrelated* texts in a bucket, which arise
-where one passage makes up much of many texts.
+Step 3 is exact, and so takes time for each two *unrelated* texts in a bucket. Those arise where one
+passage makes up much of many texts, which is why recurring lines are best removed first.
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialtally.llm.alignment import within_edits
+from dialtally.llm.alignment import banded_distances, within_edits
 from dialtally.llm.batches import text_function
 from dialtally.llm.corpus import lookup_side, packed, read_corpus_table, row_key, text_or_empty
 from dialtally.llm.order_minhash import Sketcher, Sketching
@@ -33,9 +35,12 @@ from dialtally.operators.sizing import shuffle_tasks
 from dialtally.sources.scratch import materialize
 
 SIMILARITY = 0.8
-# A tile compares two blocks of a bucket, each of about so many texts.
+# A tile compares two blocks of a bucket, each of about so many texts, or as many KiB if they are long.
 BLOCK_TEXTS = 1024
-HISTOGRAM_BINS = 512
+BINS_PER_WORD = 6
+# From so many partners on, a text of up to so many words is aligned with all of them at once.
+MANY_PARTNERS = 12
+SHORT_TEXT = 1000
 
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
@@ -75,9 +80,10 @@ def _shared_buckets(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``text`` of each ``node`` that shares a bucket. Only here are all texts joined."""
-    wanted = materialize(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    texts = docs.select(row_key("text").alias("key"), "text").join(lookup_side(wanted), "key")
-    return materialize(texts.select("node", "text").distinct())
+    wanted = nodes.join(members.select("node").distinct(), "node").select("key", "node")
+    texts = docs.select(row_key("text").alias("key"), "text")
+    found = texts.join(lookup_side(materialize(wanted)), "key").select("node", "text").distinct()
+    return materialize(found.withColumn("weight", F.greatest(F.octet_length("text") / 1024, F.lit(1))))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -91,85 +97,97 @@ def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     def are_similar(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(map(is_similar, pc.utf8_lower(left), pc.utf8_lower(right)), pa.bool_())
 
-    both = pairs.join(texts, "node").join(texts.toDF("target", "target_text"), "target")
+    targets = texts.selectExpr("node AS target", "text AS target_text")
+    both = pairs.join(texts, "node").join(targets, "target")
     return both.where(are_similar("text", "target_text")).select("node", "target")
 
 
 def _likeliest_leaders(members: DataFrame) -> DataFrame:
     """For each ``node``, as its ``target``, the leader of the most buckets that it follows in."""
-    meetings = members.where("node != leader").groupBy("node", "leader").count()
+    meetings = members.where("node != leader").repartition("node").groupBy("node", "leader").count()
     most_met = F.max_by("leader", F.struct("count", -F.col("leader")))
     return meetings.groupBy("node").agg(most_met.alias("target"))
 
 
 def _with_root(frame: DataFrame, roots: DataFrame, name: str) -> DataFrame:
     """Set ``root`` to that of the node in column ``name``. An unlisted node is its own root."""
-    joined = frame.join(roots.toDF(name, "found"), name, "left")
+    joined = frame.join(lookup_side(roots.toDF(name, "found")), name, "left")
     return joined.withColumn("root", F.coalesce("found", name)).drop("found")
 
 
-def _summaries(texts: pa.Array) -> list[tuple[int, bytes]]:
-    """Each text's number of words, and how many of them, up to 255, fall into each hash bin."""
-
-    def histogram(words: np.ndarray) -> bytes:
-        counts = np.bincount(words.view(np.int64) % HISTOGRAM_BINS, minlength=HISTOGRAM_BINS)
-        return counts.clip(max=255).astype(np.uint8).tobytes()
-
-    return [(len(words), histogram(words)) for words in _word_hashes(texts)]
-
-
 def _open_tiles(
     members: DataFrame, roots: DataFrame, texts: DataFrame, block_texts: int
 ) -> DataFrame:
-    """A row per pair of blocks of each bucket that spans several classes, with their ``texts``."""
-    rooted = _with_root(members.drop("leader"), roots, "node")
-    blocks = F.ceil(F.count("*") / block_texts).alias("blocks")
-    spans = rooted.groupBy("bucket").agg(blocks, (F.min("root") < F.max("root")).alias("open"))
-    summary = text_function(lambda: _summaries, "struct<length: bigint, histogram: binary>")
-    summaries = texts.select("node", summary("text").alias("summary")).select("node", "summary.*")
-    dealt = (
-        rooted.join(materialize(spans.where("open")), "bucket")
-        .join(summaries, "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+    """The texts of the buckets that span several classes, once for each block that they face."""
+    classes = materialize(_with_root(texts.select("node", "weight"), roots, "node"))
+    rooted = members.join(lookup_side(classes), "node")
+    shares = rooted.groupBy("bucket", "root").agg((F.sum("weight") / block_texts).alias("share"))
+    spans = shares.groupBy("bucket").agg(
+        F.count("*").alias("classes"),
+        F.max_by("root", "share").alias("main"),
+        F.ceil(F.max("share")).alias("main_blocks"),
+        F.ceil(F.sum("share") - F.max("share")).alias("other_blocks"),
+    )
+    main_block = "other_blocks + pmod(xxhash64(node), main_blocks)"
+    faced_blocks = "other_blocks + if(root = main, 0, main_blocks)"
+    return (
+        rooted.join(lookup_side(materialize(spans.where("classes > 1"))), "bucket")
+        .join(texts.select("node", "text"), "node")
+        .selectExpr(
+            "bucket",
+            "root",
+            "text",
+            f"if(root = main, {main_block}, pmod(xxhash64(node), other_blocks)) AS block",
+            f"explode(sequence(0L, {faced_blocks} - 1)) AS facing",
+        )
     )
-    tile = ["bucket", "low", "high"]
-    member = F.struct("length", "node", "root", "block", "facing", "histogram")
-    tiles = dealt.repartition(shuffle_tasks(members), *tile).groupBy(*tile)
-    return tiles.agg(F.sort_array(F.collect_list(member)).alias("texts")).select("texts")
 
 
-def _unrefuted(tile: pa.StructArray, similarity: float) -> Iterator[tuple[int, int]]:
-    """The pairs across classes that neither their lengths nor their histograms rule out.
+def _histograms(texts: list[np.ndarray]) -> np.ndarray:
+    """How many words of each text, up to 255, fall into each hash bin."""
+    bins = BINS_PER_WORD * sum(map(len, texts)) // len(texts)
+    counts = (np.bincount(words.view(np.int64) % bins, minlength=bins) for words in texts)
+    return np.array([np.minimum(each, 255).astype(np.uint8) for each in counts])
 
-    The tile is sorted by length. Every word that a text has more of in some bin takes an edit.
-    """
-    length, node, root, block, facing = (field.to_numpy() for field in tile.flatten()[:-1])
-    histograms = np.frombuffer(b"".join(tile.field("histogram").to_pylist()), np.uint8)
-    histograms = histograms.reshape(-1, HISTOGRAM_BINS)
+
+def _tile_links(tile: pa.Table, similarity: float, sketcher: Sketcher) -> Iterator[dict[str, int]]:
+    """Links that join the classes of a tile's similar texts; fewer of them than it has texts."""
+    words, bucket = _word_hashes(tile["text"].combine_chunks()), tile["bucket"][0].as_py()
+    root, block, facing = (tile[name].to_numpy().copy() for name in ("root", "block", "facing"))
+    length, histograms = np.array(list(map(len, words))), _histograms(words)
     limit = _allowed_edits(length, similarity)
+    # Every word that a text has more of in some hash bin takes an edit.
     must_share = histograms.sum(axis=1, dtype=np.int64) - limit
-    long_enough = np.searchsorted(length, length - limit)
-    for at in np.flatnonzero(long_enough < np.arange(len(tile))):
-        shorter = slice(long_enough[at], at)
-        is_open = (block[shorter] == facing[at]) & (root[shorter] != root[at])
-        others = shorter.start + np.flatnonzero(is_open)
+    sketches = cache(lambda at: sketcher(words[at]))
+    for at in range(len(words)):
+        is_shorter = (length < length[at]) | (length == length[at]) & (np.arange(len(words)) < at)
+        is_open = (block == facing[at]) & (root != root[at]) & (length >= length[at] - limit[at])
+        others = np.flatnonzero(is_open & is_shorter)
         shared = np.minimum(histograms[others], histograms[at]).sum(axis=1, dtype=np.uint32)
-        for other in node[others[shared >= must_share[at]]]:
-            yield max(node[at], other), min(node[at], other)
+        others, edits = others[shared >= must_share[at]], int(limit[at])
+        if not len(others):
+            continue
+        # Texts that meet in several buckets are aligned only in the first.
+        first_shared = (list(map(sketches, others.tolist())) == sketches(at)).argmax(axis=1)
+        others = others[sketches(at)[first_shared] == bucket]
+        if len(others) >= MANY_PARTNERS and length[at] <= SHORT_TEXT:
+            others = others[banded_distances(words[at], [words[n] for n in others], edits) <= edits]
+        for other in others:
+            is_news = root[other] != root[at]
+            if is_news and within_edits(words[at].tolist(), words[other].tolist(), edits):
+                yield {"node": root[at], "target": root[other]}
+                root[root == root[at]] = root[other]
 
 
-def _remaining_pairs(tiles: DataFrame, similarity: float) -> DataFrame:
-    pair = pa.struct({"node": pa.int64(), "target": pa.int64()})
+def _remaining_links(tiles: DataFrame, similarity: float, sketching: Sketching) -> DataFrame:
+    sketcher, link = Sketcher(sketching), pa.schema({"node": pa.int64(), "target": pa.int64()})
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in batch.column("texts"):
-                if pairs := list(_unrefuted(tile.values, similarity)):
-                    yield pa.RecordBatch.from_struct_array(pa.array(pairs, pair))
+    def join_classes(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_tile_links(tile, similarity, sketcher)), link)
 
-    return tiles.mapInArrow(screen, "node bigint, target bigint").distinct()
+    ends = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
+    dealt = tiles.withColumns(ends).repartition(shuffle_tasks(tiles), "bucket", *ends)
+    return dealt.groupBy("bucket", *ends).applyInArrow(join_classes, "node bigint, target bigint")
 
 
 def _classified_rows(
@@ -189,16 +207,14 @@ def _classified_rows(
 
     likely_links = _aligned(_likeliest_leaders(members), texts, similarity)
     roots = follow_chains(likely_links).select("node", "target")
-    pairs = _remaining_pairs(_open_tiles(members, roots, texts, block_texts), similarity)
-    links = _with_root(_aligned(pairs, texts, similarity), roots, "node")
-    links = _with_root(links.withColumnRenamed("root", "node_root"), roots, "target")
-    merged = connected_components(links.select("node_root", "root"))
+    tiles = _open_tiles(members, roots, texts, block_texts)
+    merged = connected_components(_remaining_links(tiles, similarity, sketching))
 
     rooted = materialize(_with_root(_with_root(nodes, roots, "node"), merged, "root"))
     size = F.sum("copies").alias("class_size")
     classes = rooted.groupBy("root").agg(_first_key().alias("first"), size).where("class_size > 1")
-    class_of_text = rooted.select("digest", "root").join(materialize(classes), "root")
-    return rows.join(class_of_text, "digest", "left").select(
+    class_of_text = rooted.select("digest", "root").join(lookup_side(materialize(classes)), "root")
+    return rows.join(lookup_side(materialize(class_of_text)), "digest", "left").select(
         "key",
         F.coalesce("first", "key").alias("first"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),

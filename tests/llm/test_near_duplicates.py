@@ -4,11 +4,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from dialtally.llm import near_duplicates
-from dialtally.llm.alignment import banded_distance, within_edits
+from dialtally.llm.alignment import banded_distance, banded_distances, within_edits
 from dialtally.llm.order_minhash import Sketcher, Sketching
 from dialtally.llm.words import ALPHANUMERIC, Words
 from tests.comparing import assert_same_rows, edit_distance
@@ -49,6 +50,16 @@ def test_banded_distance_equals_the_full_table():
         assert within_edits(left, right, band) == (truth <= band)
 
 
+def test_many_texts_at_once_equal_the_full_table():
+    chance = random.Random(6)
+    for band in [*range(12)] * 10:
+        text = chance.choices(range(3), k=chance.randint(band + 1, 16))
+        others = [chance.choices(range(3), k=len(text) - chance.randint(0, band)) for _ in range(30)]
+        found = banded_distances(np.array(text), list(map(np.array, others)), band)
+        truth = np.array([edit_distance(text, other) for other in others])
+        assert (found.clip(max=band + 1) == truth.clip(max=band + 1)).all()
+
+
 def test_the_band_widens_until_the_limit():
     words = prose(1, 6000)
     moved = words[600:] + words[:600]
