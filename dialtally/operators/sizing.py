@@ -22,10 +22,14 @@ def scanned_bytes(frame: DataFrame) -> int:
     return sum(leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(frame: DataFrame, worth_bytes: int = 0) -> bool:
+    """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A caller that saves more than usual may allow ``worth_bytes``, unless broadcasts are turned off.
+    """
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _settings(frame).autoBroadcastJoinThreshold()
+    threshold = _settings(frame).autoBroadcastJoinThreshold()
+    return threshold >= 0 and estimate <= max(threshold, worth_bytes)
 
 
 def fits_one_task(frame: DataFrame) -> bool:
