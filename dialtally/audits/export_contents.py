@@ -80,6 +80,8 @@ def recover_decimal_counts(files: DataFrame, output_dir: str | None = None) -> D
     """
     numbers = F.transform("outcomes.cell", parse_number)
     plain_counts = F.size(F.array_compact(F.transform("outcomes.cell", parse_count)))
+    recovered = (F.size(F.array_compact(numbers)) - plain_counts).cast("bigint")
+    no_numbers = F.filter("outcomes", lambda each: parse_number(each["cell"]).isNull())
     records = materialize(
         exports.parse_crosstabs(files)
         .withColumn("outcomes", exports.outcome_cells())
@@ -88,8 +90,8 @@ def recover_decimal_counts(files: DataFrame, output_dir: str | None = None) -> D
             "record_no",
             "email",
             _added_up(numbers).alias("calls"),
-            (F.size(F.array_compact(numbers)) - plain_counts).cast("bigint").alias("recovered_cells"),
-            F.filter("outcomes", lambda each: parse_number(each["cell"]).isNull()).alias("rejected"),
+            recovered.alias("recovered_cells"),
+            no_numbers.alias("rejected"),
         )
     )
     rejected = records.select("file_id", "record_no", F.inline("rejected"))

@@ -34,7 +34,9 @@ def pair_by_figure(left: DataFrame, right: DataFrame) -> DataFrame:
     return (
         placed.withColumn("seat", seat)
         .join(many.drop("seat_figure"), ["key", "seat"])
-        .selectExpr("if(is_left, id, partner) left_id", "if(is_left, partner, id) right_id", "rivals")
+        .selectExpr(
+            "if(is_left, id, partner) left_id", "if(is_left, partner, id) right_id", "rivals"
+        )
     )
 
 

@@ -112,7 +112,9 @@ def nearest_in_block(
         if ours.isEmpty():
             break
     near = stacked(*found).distinct()
-    reach = near.groupBy("probe").agg(F.when(F.count("*") >= count, F.max("distance")).alias("reach"))
+    reach = near.groupBy("probe").agg(
+        F.when(F.count("*") >= count, F.max("distance")).alias("reach")
+    )
     return stacked(near, _nearest_per_tile(probes.join(reach, "probe", "left"), candidates, count))
 
 

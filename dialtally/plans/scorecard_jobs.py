@@ -113,7 +113,9 @@ def scorecard_from_exports(
         "unreadable_calls": unreadable_calls(tables.call_log, formats),
         "rejected_counts": crosstabs.select("file_id", "record_no", "email", F.inline("rejected")),
     }
-    side_by_side(spark, lambda name: set_aside(unused[name], output_dir, period.stamp(name)), unused)
+    side_by_side(
+        spark, lambda name: set_aside(unused[name], output_dir, period.stamp(name)), unused
+    )
     report = scorecard.build_scorecard(
         tables, period.contains, merge_aliases=merge_aliases, formats=formats
     )

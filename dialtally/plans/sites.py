@@ -29,7 +29,7 @@ def validate_batches(export_files: DataFrame) -> DataFrame:
     for kind in exports.KINDS:
         lacks_heading = F.size(exports.missing_headings(kind)) > 0
         is_broken = is_broken.when(F.col("kind") == kind, lacks_heading)
-    current = F.max(F.struct(*inbox.RECENCY, is_broken.alias("is_broken"), "bytes")).alias("current")
+    current = F.max(F.struct(*inbox.RECENCY, is_broken.alias("is_broken"), "bytes"))
     slots = inbox.file_headers(export_files).groupBy(*inbox.SLOT)
     is_needed = F.col("kind").isin(*exports.KINDS)
 
@@ -39,7 +39,7 @@ def validate_batches(export_files: DataFrame) -> DataFrame:
     missing = F.array_except(F.lit(sorted(exports.KINDS)), listed("kind", is_needed))
     broken = listed("kind", is_needed & F.col("current.is_broken"))
     return (
-        slots.agg(F.count("*").alias("files"), current)
+        slots.agg(F.count("*").alias("files"), current.alias("current"))
         .groupBy(*BATCH)
         .agg(
             F.sum("files").alias("file_count"),

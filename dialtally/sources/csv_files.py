@@ -29,7 +29,7 @@ def _without_line_end(cell: str, next_cell: str) -> str:
 
 
 def _parsed(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    """Each record's first ``width`` cells, its ``read_order``, and how many cells it has at most."""
+    """Each record's first ``width`` cells, its ``read_order``, and its ``most_cells``."""
     cells = _cell_names(width)
     schema = ", ".join(f"{name} string" for name in (*cells, "_misfit"))
     records = spark.read.options(**_GRAMMAR).csv(paths, schema, columnNameOfCorruptRecord="_misfit")
@@ -95,7 +95,9 @@ def read_headed(
 
     def named_cell(at: int) -> Column:
         """Naming only the places that some file uses lets a reader skip all other cells."""
-        choices = (F.when(F.col("places")[at] == n, F.col(f"_c{n}")) for n in used_places[at] if n >= 0)
+        choices = (
+            F.when(F.col("places")[at] == n, F.col(f"_c{n}")) for n in used_places[at] if n >= 0
+        )
         return F.coalesce(*choices, F.lit(None).cast("string"))
 
     named = [named_cell(at).alias(name) for at, name in enumerate(headings)]

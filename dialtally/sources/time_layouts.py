@@ -27,13 +27,13 @@ def sheet_layouts(calls: DataFrame, layouts: Sequence[str] = CANDIDATE_LAYOUTS)
     It is null if none reads any, and ``ambiguous`` if another layout reads just as many.
     """
     readable = F.array(*(F.count(parse_in_layout(F.col("time_text"), each)) for each in layouts))
-    most = F.nullif(F.array_max("readable"), F.lit(0))
+    most = F.when(F.array_max("readable") > 0, F.array_max("readable"))
     return (
         calls.groupBy("sheet")
         .agg(readable.alias("readable"))
         .select(
             "sheet",
-            F.expr("CAST(array_position(readable, nullif(array_max(readable), 0)) - 1 AS int) layout"),
+            (F.array_position("readable", most) - 1).cast("int").alias("layout"),
             (F.size(F.filter("readable", lambda count: count == most)) > 1).alias("ambiguous"),
         )
     )

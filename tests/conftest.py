@@ -63,7 +63,7 @@ def awkward_dir(sample_dir, tmp_path_factory):
 
 @pytest.fixture
 def tables_of(tmp_path):
-    """Writes a folder of raw tables from dicts of cells. Other tables are empty, other cells null."""
+    """Writes a folder of raw tables from dicts of cells. All else is empty or null."""
     crosstab = "email string, agent_group string, first_name string, last_name string, "
     schemas = SCHEMAS | dict.fromkeys(CROSSTABS, crosstab + "n_booked bigint, n_declined bigint")
 

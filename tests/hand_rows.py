@@ -12,7 +12,7 @@ def march(day: int) -> date:
 
 
 def call(call_id, time, caller="ada", bonus=SET, **more) -> dict:
-    """A call at a time such as ``"04 09:00:00"`` in March, or at nine on a day given as a number."""
+    """A call at a time such as ``"04 09:00:00"`` in March, or at nine on a numbered day."""
     clock = f"{time:02d} 09:00:00" if isinstance(time, int) else time
     row = {"call_id": call_id, "call_time": f"2024-03-{clock}", "caller": caller, "bonus": bonus}
     return row | {"logged_at": datetime(2024, 3, 24)} | more
@@ -52,11 +52,12 @@ def batch(site, monday, set_days, dials, on_call, paid, first_name="Ada") -> lis
     """The five files of a week in which only Ada works, with a contact for every ten dials."""
     calls = "".join(f"3/{day}/2024 9:00,ada,{SET}\n" for day in set_days)
     names = "AGENT GROUP,AGENT,AGENT FIRST NAME,AGENT LAST NAME"
+    states = "AGENT,On Call / AGENT STATE TIME,Ready / AGENT STATE TIME"
     texts = {
         "calls": f"Date/Time,Caller,WT/SA Bonus\n{calls}",
         "dials": f"{names},A / CALLS count\n,ada@x.test,{first_name},Lark,{dials}",
         "contacts": f"AGENT,A / CALLS count\nada@x.test,{dials // 10}",
-        "states": f"AGENT,On Call / AGENT STATE TIME,Ready / AGENT STATE TIME\nada@x.test,{on_call},",
+        "states": f"{states}\nada@x.test,{on_call},",
         "timecard": f'ID: 1,"Lark, {first_name}"\n,0,0,0,{paid},0',
     }
     return [(site, monday, kind, text) for kind, text in texts.items()]

@@ -26,18 +26,27 @@ def test_sheet_quality_calls_a_row_late_only_after_24_hours(spark, tables_of):
 def test_a_set_needs_calling_time_on_its_own_day(spark, tables_of):
     folder = tables_of(
         call_log=[call(1, 4, "old"), call(2, 5, bonus=None), call(3, 6), call(4, 25)],
-        agent_states=[state("ada", 4, "0:00:01"), state("ada", 5, "0:00:00"), state("Ada", 6, "1:0:0")],
+        agent_states=[
+            state("ada", 4, "0:00:01"),
+            state("ada", 5, "0:00:00"),
+            state("Ada", 6, "1:0:0"),
+        ],
         login_aliases=RENAMED,
     )
     assert_same_rows(
         call_sheet.sets_without_calling_time(spark, folder),
-        [(2, "ada", march(5), None, "no_calling_time"), (3, "ada", march(6), "$5.00", "no_state_row")],
+        [
+            (2, "ada", march(5), None, "no_calling_time"),
+            (3, "ada", march(6), "$5.00", "no_state_row"),
+        ],
     )
 
 
 def test_a_claim_repeats_within_604800_seconds_of_the_wall_clock(spark, tables_of):
     times = ["04 09:00:00", "11 09:00:00", "18 09:00:01", "18 09:00:01"]
-    log = [call(n, *each, lead_id=7) for n, each in enumerate(zip(times, ["ada", None, "ben", "cy"]))]
+    log = [
+        call(n, *each, lead_id=7) for n, each in enumerate(zip(times, ["ada", None, "ben", "cy"]))
+    ]
     log.append(call(9, 15, bonus=NO_SET, lead_id=7))
     assert_same_rows(
         call_sheet.repeated_set_claims(spark, tables_of(call_log=log)),
@@ -164,7 +173,9 @@ def test_an_employee_listed_twice_is_added_up(spark, tables_of):
 def test_names_are_matched_ambiguous_or_one_sided(spark, tables_of):
     names = [("Ada", "Lark"), ("Robert", "Finch"), ("Cy", "Wren"), ("Dee", None)]
     folder = tables_of(
-        timecard_lines=TIMECARD + [{**line, "file_id": 2} for line in timecard("ID: 4|Roe, Al", "||||1|")],
+        timecard_lines=TIMECARD + [
+            {**line, "file_id": 2} for line in timecard("ID: 4|Roe, Al", "||||1|")
+        ],
         dial_counts=[account("a", first_name=first, last_name=last) for first, last in names],
         nicknames=[{"nickname": "Bob", "first_name": "Robert"}],
     )

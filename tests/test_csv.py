@@ -114,7 +114,9 @@ def test_size_compression_and_division_into_files_change_no_row(spark, tmp_path)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(whole, 1))
     (tmp_path / "parts").mkdir()
     for part in range(7):
-        (tmp_path / "parts" / f"{part}.csv").write_bytes("".join(["n,note\n", *lines[part::7]]).encode())
+        (tmp_path / "parts" / f"{part}.csv").write_bytes(
+            "".join(["n,note\n", *lines[part::7]]).encode()
+        )
     expected = {'wants 5" pipe': 20_000, 'two\r\nlines, "quoted"': 20_000, notes[2]: 20_000}
     for name in ("large.csv", "packed.csv.gz", "parts"):
         records = read_headed(spark, str(tmp_path / name), {"n": "n", "note": "note"})

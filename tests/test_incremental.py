@@ -138,7 +138,9 @@ def test_a_replay_resumes_after_its_last_commit(spark, store, awkward_dir):
 
 NEW_ROW = {
     "call_log": (-7, "3/7/2024 9:00", "new", "$5.00", None, None, None, datetime(2024, 3, 7, 10)),
-    "agent_states": ("new@x.test", "A", "Ada", "Lark", "2024/03/07", *[None] * 6, datetime(2024, 3, 8)),
+    "agent_states": (
+        "new@x.test", "A", "Ada", "Lark", "2024/03/07", *[None] * 6, datetime(2024, 3, 8)
+    ),
 }
 
 
@@ -147,8 +149,18 @@ NEW_ROW = {
     [
         (call_tables.call_log_upsert, "call_log", "current_calls", call_tables.CURRENT_CALLS),
         (call_tables.daily_sets_incremental, "call_log", "daily_sets", call_tables.DAILY_SETS),
-        (dialer_tables.agent_states_upsert, "agent_states", "current_days", dialer_tables.CURRENT_DAYS),
-        (dialer_tables.agent_roster_history, "agent_states", "roster", dialer_tables.ROSTER_HISTORY),
+        (
+            dialer_tables.agent_states_upsert,
+            "agent_states",
+            "current_days",
+            dialer_tables.CURRENT_DAYS,
+        ),
+        (
+            dialer_tables.agent_roster_history,
+            "agent_states",
+            "roster",
+            dialer_tables.ROSTER_HISTORY,
+        ),
     ],
 )
 def test_a_rerun_merges_only_the_new_file(spark, awkward_dir, tmp_path, job, source, name, table):
@@ -164,7 +176,9 @@ def test_a_rerun_merges_only_the_new_file(spark, awkward_dir, tmp_path, job, sou
     history.write_bytes(bytes(known.st_size))
     os.utime(history, ns=(known.st_atime_ns, known.st_mtime_ns))
     assert run() == (rows, folders)
-    add_file(tmp_path / "in put", source, frame(spark, SCHEMAS[source], [NEW_ROW[source]]).toArrow())
+    add_file(
+        tmp_path / "in put", source, frame(spark, SCHEMAS[source], [NEW_ROW[source]]).toArrow()
+    )
     more_rows, new_folders = run()
     assert more_rows == rows + 1
     assert len(folders - new_folders) <= len(new_folders - folders) == 1 < len(folders)
@@ -181,7 +195,14 @@ def test_a_resent_timecard_leaves_other_weeks_and_sites_alone(spark, store):
 
     def deliver(first_id, batches):
         rows = [
-            (first_id + n, site, date(2024, 3, day), "timecard", datetime(2024, 4, 1), BATCH["timecard"])
+            (
+                first_id + n,
+                site,
+                date(2024, 3, day),
+                "timecard",
+                datetime(2024, 4, 1),
+                BATCH["timecard"],
+            )
             for n, (site, day) in enumerate(batches)
         ]
         with store.transaction():

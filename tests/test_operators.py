@@ -185,7 +185,9 @@ def test_distant_names_are_not_compared_with_their_whole_block(spark, monkeypatc
 
     def names(role, size):
         texts = {"".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(size)}
-        return frame(spark, f"{role} string, {role}_text string, block int", [(t, t, 1) for t in texts])
+        return frame(
+            spark, f"{role} string, {role}_text string, block int", [(t, t, 1) for t in texts]
+        )
 
     def counting(*arguments):
         compared[-1] += search(*arguments).count()
@@ -225,7 +227,9 @@ def test_pairing_is_complete_one_to_one_and_in_order(spark):
 def test_pairs_do_not_depend_on_how_a_key_is_sliced(spark, cluster_like):
     many = spark.range(20_000).selectExpr("0 AS key", "id", "CAST(id AS double) AS figure")
     figures = [6.0, 6.2, 6.4, 9_999.6, 15_000.5, 30_000.0, 40_000.0]
-    few = frame(spark, "key int, id long, figure double", [(0, *each) for each in enumerate(figures)])
+    few = frame(
+        spark, "key int, id long, figure double", [(0, *each) for each in enumerate(figures)]
+    )
     partners = [6, 7, 8, 10_000, 15_000, 19_998, 19_999]
     for slices in ("1", "40"):
         with settings(spark, {"spark.sql.shuffle.partitions": slices}):

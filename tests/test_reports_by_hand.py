@@ -19,7 +19,13 @@ def days(tables_of):
     """Ada works on the 4th, 10th, 11th and 25th, and so misses the week of the 18th."""
     return tables_of(
         call_log=[
-            *(call(1, 4), call(2, 4, "OLD", None), call(3, 4, bonus=NO_SET), call(4, 11), call(5, 25)),
+            *(
+                call(1, 4),
+                call(2, 4, "OLD", None),
+                call(3, 4, bonus=NO_SET),
+                call(4, 11),
+                call(5, 25),
+            ),
             *(call(6, 4, "ben"), call(6, 4, "ben"), call(7, 11, "ben"), call(8, 11, "ben")),
             *(call(9, 4, None), call(10, "32 09:00:00")),
         ],
@@ -82,7 +88,7 @@ def test_the_rolling_window_is_seven_calendar_days(spark, days):
 
 @pytest.fixture
 def staff(tables_of):
-    """Team A has 4, 3, 2, 2 and 1 sets, and all but the last an hour. Zed has no team and no set."""
+    """Team A has 4, 3, 2, 2 and 1 sets, and all but the last an hour. Zed has no team or set."""
     callers = ["ada"] * 3 + ["old"] + ["ben"] * 3 + ["cy"] * 2 + ["dee"] * 2 + ["eve"]
     return tables_of(
         call_log=[call(n, 4, caller) for n, caller in enumerate(callers)] + [call(99, 25, "eve")],
@@ -164,7 +170,9 @@ def test_state_shares_use_each_day_s_last_export(spark, tables_of):
         agent_states=[
             state("ada", 4, "9:00:00", agent_group="B", exported_at=datetime(2024, 3, 5)),
             state("ada", 4, "2:00:00", agent_group="A", logged_in="5:00:00", ready="1:00:00"),
-            state("ada", 10, "junk", agent_group="A", logged_in="5:00:00", after_call_work="1:00:00"),
+            state(
+                "ada", 10, "junk", agent_group="A", logged_in="5:00:00", after_call_work="1:00:00"
+            ),
             state("ada", 11),
         ]
     )
@@ -267,7 +275,9 @@ def test_validation_names_missing_and_broken_kinds(spark, tables_of):
 
 
 def test_a_period_counts_overlapping_sheets_once_and_rounds_its_sums(spark, branches, tmp_path):
-    report = site_periods.period_report_from_weekly_exports(spark, branches, output_dir=str(tmp_path))
+    report = site_periods.period_report_from_weekly_exports(
+        spark, branches, output_dir=str(tmp_path)
+    )
     assert_same_rows(
         report,
         [
