@@ -8,6 +8,8 @@ from dialtally.sources.files import join_path
 
 # What separates words, as the inside of a character class: ASCII white space.
 SPACE = r"\x20\x09-\x0D"
+# Findings of up to this size on disk are broadcast, as the other way is to shuffle a corpus.
+BROADCAST_BYTES = 16 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,8 +45,9 @@ def row_key(*content: str) -> Column:
 
 
 def lookup_side(findings: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join with texts, so that the texts are never sorted.
+    """Mark the narrow, materialized side of a join, so that the wide side is never sorted.
 
-    It is broadcast if it passes the session's size check, and hashed by partition otherwise.
+    It is broadcast if it passes the size check, and hashed partition by partition otherwise.
     """
-    return F.broadcast(findings) if fits_broadcast(findings) else findings.hint("shuffle_hash")
+    is_small = fits_broadcast(findings, BROADCAST_BYTES)
+    return findings.hint("broadcast" if is_small else "shuffle_hash")
