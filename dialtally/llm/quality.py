@@ -5,6 +5,8 @@ a mask over those bits, so applying another version, or asking what each rule co
 text again. All of it is built-in functions within the row; only the ablation shuffles.
 """
 
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +57,7 @@ POLICIES = {1: _BASE, 2: _STANDARD, 3: (*_STANDARD, "repeated_lines", "any_insul
 BASE_POLICY = 1
 DEFAULT_POLICY = 2
 
-# Common English terms of abuse. Some have harmless uses, so only their density makes a text abusive.
+# Common English terms of abuse. Some have harmless uses, so it is their density that counts.
 INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumb dumbass fuck fucking idiot imbecile jerk "
     "loser moron pathetic scum scumbag shit slut stupid trash whore worthless"
@@ -107,7 +109,7 @@ def _with_repeated_phrases(rows: DataFrame) -> DataFrame:
     return rows.withColumn("repeats", _beside_an_equal("by_text", lambda x: x["phrase"])["start"])
 
 
-def _measurements() -> dict[str, Column]:
+def _measurements(insults: Sequence[str]) -> dict[str, Column]:
     def length_without(characters: str) -> Column:
         return F.length(F.regexp_replace("solid", f"{characters}+", ""))
 
@@ -120,7 +122,7 @@ def _measurements() -> dict[str, Column]:
 
     covered = F.flatten(F.transform("repeats", lambda at: F.sequence(at, at + PHRASE_WORDS - 1)))
     word_chars, line_chars = F.length("solid"), F.length(F.concat_ws("", "lines"))
-    insult = rf"(?i)[^\p{{L}}](?:{'|'.join(INSULTS)})s?(?!\p{{L}})"
+    insult = rf"(?i)[^\p{{L}}](?:{'|'.join(map(re.escape, insults)) or '(?!)'})s?(?!\p{{L}})"
     return {
         "n_words": F.size("words"),
         "word_chars": word_chars,
@@ -138,31 +140,34 @@ def _measurements() -> dict[str, Column]:
     }
 
 
-def _ledger(rows: DataFrame, carried: str) -> DataFrame:
+def _ledger(rows: DataFrame, carried: str, insults: Sequence[str]) -> DataFrame:
     """The ledger of a frame with a non-null ``text``, beside its column ``carried``."""
     lines = F.filter(F.split("text", r"\n"), lambda line: line.rlike(f"[^{SPACE}]"))
     rows = _with_repeated_phrases(with_computed(rows, "words", split_words(F.col("text"))))
     rows = with_computed(with_computed(rows, "lines", lines), "solid", F.concat_ws("", "words"))
-    measured = [value.cast("bigint").alias(name) for name, value in _measurements().items()]
+    measured = [value.cast("bigint").alias(name) for name, value in _measurements(insults).items()]
     rows = with_computed(rows, "measured", F.struct(*measured)).select(carried, "measured.*")
     bits = " | ".join(f"if({rule.fails_if}, {1 << rule.bit}L, 0L)" for rule in RULES.values())
     return rows.withColumn("failed_rules", F.expr(bits))
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
+def rule_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     """For each row, repeated or not: ``doc_id``, its measurements and the mask ``failed_rules``.
 
     Words lie between ASCII white space, and lines count if they hold a word. ``n_dup_lines`` are
     lines equal to an earlier one; ``n_repeat_words`` lie in a three-word phrase that the text has
     twice or more. Texts of any length are measured whole. A null or empty one measures 0 throughout
-    and is too short. Other columns are ignored, and no rows give no rows.
+    and is too short. Other columns are ignored, and no rows give no rows. Abuse is recognised only
+    by the words in ``insults``, so a corpus in other languages needs a list of its own.
     """
-    return _ledger(docs.select("doc_id", text_or_empty().alias("text")), "doc_id")
+    return _ledger(docs.select("doc_id", text_or_empty().alias("text")), "doc_id", insults)
 
 
-def keep_passing(docs: DataFrame, version: int = DEFAULT_POLICY) -> DataFrame:
+def keep_passing(
+    docs: DataFrame, version: int = DEFAULT_POLICY, insults: Sequence[str] = INSULTS
+) -> DataFrame:
     """The rows that a policy accepts, repeats included, with all their columns as they are."""
-    ledger = _ledger(packed(docs, text=text_or_empty()), "row")
+    ledger = _ledger(packed(docs, text=text_or_empty()), "row", insults)
     return ledger.where(passes(version)).select("row.*")
 
 

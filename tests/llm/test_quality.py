@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import mean
 
 from dialtally.llm import quality
 from tests.comparing import assert_same_rows, executed_plan
@@ -71,6 +72,12 @@ def test_policies_filter_and_hand_on_all_columns(spark):
     assert quality.keep_passing(docs).columns == docs.columns
 
 
+def test_other_languages_bring_their_own_insults(spark):
+    docs = documents(spark, [(1, f"{CLEAN} Trottel, Trottel!"), (2, SPOILED["abusive"])])
+    assert_same_rows(quality.keep_passing(docs).select("doc_id"), [(1,)])
+    assert_same_rows(quality.keep_passing(docs, insults=["trottel"]).select("doc_id"), [(2,)])
+
+
 def test_ablation_counts_what_one_rule_decides(spark):
     texts = [CLEAN, CLEAN.upper(), SPOILED["too_short"].upper(), f"{CLEAN} idiot"]
     ledger = quality.rule_ledger(documents(spark, list(enumerate(texts))))
@@ -94,10 +101,11 @@ def test_sample_verdicts_agree_with_the_labels(spark, sample_dir):
         row = verdicts[doc_id]
         assert row[:6] == measured(doc_id, text)
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
-    outcomes = Counter(
-        (good == 1 and toxic == 0, verdicts[doc_id].kept)
-        for doc_id, good, toxic in sample_rows(folder, "labels", "doc_id", "quality", "toxic")
-        if not verdicts[doc_id].base_failed
-    )
-    assert outcomes[True, True] >= 99 * outcomes[True, False]
-    assert outcomes[False, False] >= 9 * outcomes[False, True]
+    language = dict(sample_rows(folder, "documents", "doc_id", "lang"))
+    kept = defaultdict(list)
+    for doc_id, good, toxic in sample_rows(folder, "labels", "doc_id", "quality", "toxic"):
+        if not verdicts[doc_id].base_failed:
+            kind = "junk" if not good else f"toxic {language[doc_id]}" if toxic else "clean"
+            kept[kind].append(verdicts[doc_id].kept)
+    assert mean(kept["clean"]) >= 0.99
+    assert mean(kept["junk"]) <= 0.05 and mean(kept["toxic en"]) <= 0.05
