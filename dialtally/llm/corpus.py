@@ -44,6 +44,11 @@ def row_key(*content: str) -> Column:
     return F.struct("doc_id", F.xxhash64(*content).alias("content"))
 
 
+def first_key() -> Column:
+    """The aggregate that picks a group's ``key`` with the least id. Null ids come last."""
+    return F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
+
+
 def lookup_side(findings: DataFrame) -> DataFrame:
     """Mark the narrow, materialized side of a join, so that the wide side is never sorted.
 

@@ -12,6 +12,7 @@ Lines have one template if they agree in their leaf and their constants, as equa
 Until the texts are rewritten, only hashes are shuffled.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,26 +21,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.llm.batches import text_function
-from dialtally.llm.corpus import SPACE, lookup_side, packed, read_corpus_table, row_key
+from dialtally.llm.corpus import SPACE, first_key, lookup_side, packed, read_corpus_table, row_key
+from dialtally.llm.order_minhash import Sketcher, Sketching
 from dialtally.llm.words import AS_WRITTEN, Words, labelled, places_within
 from dialtally.operators.columns import with_computed
 from dialtally.sources.scratch import materialize
 
 MAX_FIELDS = 12
+# Texts pass for copies of each other if so many of these hashes of their word pairs agree.
+_FINGERPRINT = Sketching(kmer_words=2, kmers_per_sketch=1, sketches=64)
+_AGREEING_IN_COPIES = 40
 
-_LINES = "array<struct<line_no: int, leaf: bigint, shape: bigint, fields: array<int>, fixed: int>>"
+_LINES = """array<struct<
+    line_no: int, tokens: int, leaf: bigint, shape: bigint, fields: array<int>, fixed: int
+>>"""
 
 
 class TemplateTree(NamedTuple):
-    """The leading tokens in a path, the constant share of a line, and the texts that make a repeat.
+    """The leading tokens in a path, the constant share of a line, and when a template recurs.
 
-    Exact copies count as one text, and by default a pair of near copies is no repeat either: whole
-    documents are left to near-duplicate removal.
+    Short lines coincide by chance, so they must occur in ``min_texts`` different texts. For a line
+    of ``passage_tokens`` or more, two are enough.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_texts: int = 3
+    passage_tokens: int = 50
 
 
 def _masked_tokens(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -80,6 +88,7 @@ def _parse_lines(texts: pa.Array, tree: TemplateTree) -> pa.Array:
     text_bounds = np.searchsorted(lines, first_lines)
     columns = {
         "line_no": (lines - np.repeat(first_lines[:-1], np.diff(text_bounds))).astype(np.int32),
+        "tokens": sizes.astype(np.int32),
         "leaf": labelled(sums[firsts + leading] - sums[firsts], sizes).view(np.int64),
         "shape": (sums[firsts + sizes] - sums[firsts]).view(np.int64),
         "fields": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_fields)), fields),
@@ -108,28 +117,46 @@ def _generalised_shapes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """Each ``row`` with the numbers of its ``dropped_lines`` and the ``text`` that remains."""
-    parse = text_function(lambda: lambda texts: _parse_lines(texts, tree), _LINES)
-    parsed = docs.select(row_key("text").alias("key"), parse("text").alias("lines"))
-    lines = materialize(parsed).select("key", F.inline("lines"))
-    templated = lines.join(lookup_side(_generalised_shapes(lines)), "shape", "left")
+def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``key``, ``line_no`` and ``template`` of the lines whose template recurs."""
     templated = materialize(
-        templated.select("key", "line_no", F.coalesce("template", "shape").alias("template"))
+        lines.join(lookup_side(_generalised_shapes(lines)), "shape", "left").select(
+            "key", "line_no", "tokens", F.coalesce("template", "shape").alias("template")
+        )
     )
-    recurring = materialize(
-        templated.groupBy("template", "key.content")
-        .agg(F.min("key.doc_id").alias("doc_id"))
-        .groupBy("template")
-        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("first_id"))
-        .where(F.col("texts") >= tree.min_texts)
+    needed = F.when(F.col("tokens") >= tree.passage_tokens, 2).otherwise(tree.min_texts)
+    texts = templated.groupBy("template", "tokens").agg(F.count_distinct("key.content").alias("n"))
+    recurring = materialize(texts.where(F.col("n") >= needed).select("template"))
+    return templated.join(lookup_side(recurring), "template")
+
+
+def _fingerprints(texts: pa.Array) -> list[np.ndarray]:
+    words, sketcher = Words(texts, AS_WRITTEN), Sketcher(_FINGERPRINT)
+    return [sketcher(each).astype(np.int8) for each in np.split(words.hashes, words.bounds[1:-1])]
+
+
+def _unlike_the_first(recurring: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """The recurring lines outside the first document that has their template, and its copies."""
+    firsts = recurring.groupBy("template").agg(first_key().alias("key"))
+    firsts = firsts.join(fingerprints, "key").selectExpr("template", "fingerprint AS first")
+    beside_first = recurring.join(fingerprints, "key").join(
+        lookup_side(materialize(firsts.distinct())), "template"
     )
-    doomed = templated.join(lookup_side(recurring), "template")
+    agreeing = F.array_remove(F.zip_with("fingerprint", "first", lambda a, b: a == b), False)
+    return beside_first.where(F.size(agreeing) < _AGREEING_IN_COPIES)
+
+
+def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """Each ``row`` with the numbers of its ``dropped_lines`` and the ``text`` that remains."""
+    parse = text_function(lambda: partial(_parse_lines, tree=tree), _LINES)
+    columns = [row_key("text").alias("key"), parse("text").alias("lines")]
+    if keep_first:
+        fingerprint = text_function(lambda: _fingerprints, "array<tinyint>")
+        columns.append(fingerprint("text").alias("fingerprint"))
+    parsed = materialize(docs.select(*columns))
+    doomed = _recurring_lines(parsed.select("key", F.inline("lines")), tree)
     if keep_first:
-        # A text's line is spared in all its exact copies, so that these stay exact copies.
-        doomed = materialize(doomed.withColumn("content", F.col("key.content")))
-        spared = doomed.where("key.doc_id = first_id").select("content", "line_no").distinct()
-        doomed = doomed.join(materialize(spared), ["content", "line_no"], "anti")
+        doomed = _unlike_the_first(materialize(doomed), parsed.drop("lines"))
     dropped = doomed.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
     rows = packed(docs, key=row_key("text")).join(lookup_side(materialize(dropped)), "key", "left")
     rows = rows.withColumn("lines", F.when(F.isnotnull("dropped"), F.split("row.text", r"\n")))
@@ -150,9 +177,10 @@ def find_recurring_lines(
 ) -> DataFrame:
     """For each row, repeated or not: ``doc_id``, the remaining ``text`` and ``dropped_lines``.
 
-    A line, numbered from 0, is dropped if its template occurs in ``tree.min_texts`` different
-    texts. With ``keep_first`` it stays in the text that has the least id, or in all that tie for
-    it; a null id is never first. Lines and texts of any length are parsed whole. Blank lines stay,
+    A line, numbered from 0, is dropped if its template recurs; exact copies count as one text. With
+    ``keep_first`` it stays in the document with the least id, null ids last, and in that document's
+    exact and near copies, which so remain whole for near-duplicate removal. Lines and texts of any
+    length are parsed whole, and of equally shared fields the earlier is the constant. Blank lines
     and null or empty texts stay as they are. Other columns are ignored, and no rows give no rows.
     """
     return _with_dropped_lines(docs, tree, keep_first).select("row.doc_id", "text", "dropped_lines")

@@ -22,12 +22,19 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialtally.llm.alignment import banded_distances, within_edits
 from dialtally.llm.batches import text_function
-from dialtally.llm.corpus import lookup_side, packed, read_corpus_table, row_key, text_or_empty
+from dialtally.llm.corpus import (
+    first_key,
+    lookup_side,
+    packed,
+    read_corpus_table,
+    row_key,
+    text_or_empty,
+)
 from dialtally.llm.order_minhash import Sketcher, Sketching
 from dialtally.llm.words import ALPHANUMERIC, Words
 from dialtally.operators.graphs import connected_components, follow_chains
@@ -199,7 +206,7 @@ def _classified_rows(
     rows = _sketched_rows(docs, sketching)
     nodes = materialize(
         rows.groupBy("digest").agg(
-            F.min("row_no").alias("node"), _first_key().alias("key"), F.count("*").alias("copies")
+            F.min("row_no").alias("node"), first_key().alias("key"), F.count("*").alias("copies")
         )
     )
     members = _shared_buckets(rows, nodes)
@@ -212,7 +219,7 @@ def _classified_rows(
 
     rooted = materialize(_with_root(_with_root(nodes, roots, "node"), merged, "root"))
     size = F.sum("copies").alias("class_size")
-    classes = rooted.groupBy("root").agg(_first_key().alias("first"), size).where("class_size > 1")
+    classes = rooted.groupBy("root").agg(first_key().alias("first"), size).where("class_size > 1")
     class_of_text = rooted.select("digest", "root").join(lookup_side(materialize(classes)), "root")
     return rows.join(lookup_side(materialize(class_of_text)), "digest", "left").select(
         "key",
@@ -221,11 +228,6 @@ def _classified_rows(
     )
 
 
-def _first_key() -> Column:
-    """A group's ``key`` with the least id. Null ids come last."""
-    return F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
-
-
 def classify_near_duplicates(
     docs: DataFrame,
     similarity: float = SIMILARITY,

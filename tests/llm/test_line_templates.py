@@ -8,11 +8,11 @@ from collections import Counter, defaultdict
 from dialtally.llm import line_templates
 from dialtally.llm.line_templates import drop_recurring_lines, find_recurring_lines
 from tests.comparing import assert_same_rows
-from tests.llm.samples import ODD_ROWS, documents, prose, sample_rows
+from tests.llm.samples import ODD_ROWS, documents, edited, prose, sample_rows
 
 
 def own_line(seed):
-    return " ".join(prose(seed, 12))
+    return " ".join(prose(seed + 100, 45))
 
 
 def parsed(line):
@@ -40,9 +40,10 @@ def brute_force(rows):
         for line in (text or "").split("\n"):
             texts_with[template(line)].add(text)
     texts_with.pop(template(""), None)
+    recurring = {t for t, texts in texts_with.items() if len(texts) >= (2 if t[0][0] >= 50 else 3)}
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        dropped = [at for at, line in enumerate(lines) if len(texts_with[template(line)]) >= 3]
+        dropped = [at for at, line in enumerate(lines) if template(line) in recurring]
         kept = "\n".join(line for at, line in enumerate(lines) if at not in dropped)
         yield doc_id, text and kept, dropped
 
@@ -75,6 +76,15 @@ def test_the_first_text_and_its_copies_can_keep_a_line(spark):
     assert_same_rows(cleaned, documents(spark, untouched + [(n, own_line(n)) for n in (4, 5, 5)]))
 
 
+def test_a_passage_in_two_texts_goes_but_near_copies_stay_whole(spark):
+    passage, shared = (" ".join(prose(seed, 55)) for seed in (0, 1))
+    own = {n: " ".join(prose(n, 80)) for n in (2, 3)}
+    copies = [(n, f"{shared}\n{' '.join(edited(prose(4, 80), n, 3))}") for n in range(10, 16)]
+    docs = documents(spark, [(n, f"{text}\n{passage}") for n, text in own.items()] + copies)
+    cleaned = drop_recurring_lines(docs, keep_first=True).select("doc_id", "text")
+    assert_same_rows(cleaned, [(2, f"{own[2]}\n{passage}"), (3, own[3]), *copies])
+
+
 def test_equals_brute_force_with_odd_rows(spark, cluster_like):
     chance = random.Random(10)
 
