@@ -24,8 +24,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines, and documents that have no others, and bring ``n_chars`` up to date.
 
-    A line stays in the first document that has it. Otherwise a text with several near copies would
-    vanish from the corpus before the next stage could keep one of them.
+    A line stays in the first document that has it and in that document's copies. Otherwise near
+    copies would be torn into fragments that the next stage could no longer tell for copies.
     """
     cleaned = drop_recurring_lines(docs, keep_first=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
