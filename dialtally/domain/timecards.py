@@ -53,12 +53,16 @@ def headers_and_totals(timecard_lines: DataFrame) -> DataFrame:
 
 def employee_totals(timecard_lines: DataFrame) -> DataFrame:
     """The total lines that stand under a header, with ``paid`` and ``employee``."""
-    return headers_and_totals(timecard_lines).where("is_total AND employee IS NOT NULL")
+    return paired_totals(headers_and_totals(timecard_lines))
 
 
-def unpaired_lines(timecard_lines: DataFrame) -> DataFrame:
-    """The headers without a total and the totals without a header, with the ``problem``."""
-    lines = headers_and_totals(timecard_lines)
+def paired_totals(lines: DataFrame) -> DataFrame:
+    """Of ``headers_and_totals``, the totals that stand under a header."""
+    return lines.where("is_total AND employee IS NOT NULL")
+
+
+def unpaired_lines(lines: DataFrame) -> DataFrame:
+    """Of ``headers_and_totals``, those that lack their counterpart, with the ``problem``."""
     anchor = F.coalesce("employee.line_no", "line_no").alias("line_no")
     problem = F.when(~F.bool_or("is_header"), "no_header").when(~F.bool_or("is_total"), "no_total")
     judged = lines.groupBy("file_id", anchor).agg(problem.alias("problem"))

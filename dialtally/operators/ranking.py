@@ -1,6 +1,7 @@
 """Exact places, percentiles and medians without sorting any whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def with_place(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return counted.select((F.col("rows_before") + 1).alias("place"), *rows.columns)
 
 
+def with_stored_place(rows: DataFrame) -> DataFrame:
+    """``with_place`` for a cached frame that is sorted already, without another sort or shuffle."""
+    # An increasing id holds the partition's number above the row's 33-bit index in it.
+    index = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    numbered = rows.withColumns({SLICE: F.spark_partition_id(), "_index": index})
+    sizes = dict(numbered.groupBy(SLICE).count().collect())
+    firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    first_place = F.lit(list(firsts)).cast("array<bigint>")[F.col(SLICE)]
+    return numbered.select((first_place + F.col("_index")).alias("place"), *rows.columns)
+
+
 def value_distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct non-null value: ``ties``, ``rows_before`` and ``group_rows``.
 

@@ -5,19 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtally.domain import timecards
 from dialtally.domain.calls import unreadable_calls
-from dialtally.domain.timecards import unpaired_lines
 from dialtally.functions.numbers import parse_count, percent_label
 from dialtally.functions.times import CALL_TIME_FORMATS
 from dialtally.operators.aggregates import stacked, total
 from dialtally.operators.columns import numeric_column_names
-from dialtally.operators.ranking import with_place
+from dialtally.operators.ranking import with_stored_place
 from dialtally.period import DEFAULT_PERIOD, Period
 from dialtally.plans import scorecard
 from dialtally.session import side_by_side
-from dialtally.sources.exports import CountRule, read_exports
+from dialtally.sources.exports import TIMECARD_COLUMNS, CountRule, read_exports
 from dialtally.sources.reports import publish, set_aside
-from dialtally.sources.scratch import materialize, output_folder
+from dialtally.sources.scratch import cached, materialize, output_folder
 from dialtally.sources.tables import Tables
 
 # What readers see above each scorecard column.
@@ -57,16 +57,16 @@ def publish_leaderboard(
     The files have display headers and show utilization as a percent label. Returns each row's
     ``place``, ``agent_name``, ``sets`` and ``utilization_label``.
     """
-    placed = materialize(with_place(report, scorecard.leaderboard_order()))
     label = percent_label(F.col("utilization_pct"))
-    sheet = (
-        placed.orderBy("place")
-        .withColumn("utilization_pct", label)
-        .select(*(F.col(name).alias(headers[name]) for name in scorecard.SCORECARD_COLUMNS))
-    )
+    shown = [F.col(name).alias(headers[name]) for name in scorecard.SCORECARD_COLUMNS]
     folder = output_folder(report.sparkSession, output_dir, period.stamp("agent_leaderboard"))
-    publish(sheet, folder, "csv")
-    return placed.select("place", "agent_name", "sets", label.alias("utilization_label"))
+    ordered = report.orderBy(*scorecard.leaderboard_order()).withColumn("utilization_pct", label)
+    with cached(ordered):
+        publish(ordered.select(*shown), folder, "csv")
+        placed = with_stored_place(ordered).withColumnRenamed(
+            "utilization_pct", "utilization_label"
+        )
+        return materialize(placed.select("place", "agent_name", "sets", "utilization_label"))
 
 
 def column_totals(report: DataFrame) -> DataFrame:
@@ -172,8 +172,10 @@ def paid_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Each employee's paid hours. Headers and totals without a partner are reported."""
     tables = Tables.in_folder(spark, data_dir)
     folder = output_folder(spark, output_dir, "unpaired_timecard_lines")
-    publish(unpaired_lines(tables.timecard_lines), folder)
-    return scorecard.employee_hours(tables.timecard_lines, tables.nicknames)
+    lines = timecards.headers_and_totals(tables.timecard_lines)
+    lines = materialize(lines.drop(*TIMECARD_COLUMNS))
+    publish(timecards.unpaired_lines(lines), folder)
+    return scorecard.named_hours(timecards.paired_totals(lines), tables.nicknames)
 
 
 def agent_scorecard(

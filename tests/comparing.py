@@ -1,10 +1,11 @@
 """Comparing Spark results with each other and with the SQL definitions."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dialtally.definitions import definition
 from dialtally.sources.tables import CROSSTABS, SCHEMAS
@@ -66,6 +67,27 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def assert_survives_lost_outputs(spark: SparkSession, job: Callable[[], DataFrame]) -> None:
+    """A job's result is the same after one output of each of its shuffles is lost and redone."""
+    context = spark.sparkContext._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    executor = context.env().blockManager().blockManagerId()
+
+    first_shuffle = context.newShuffleId()
+    result = job()
+    undisturbed = result.collect()
+    shuffles = range(first_shuffle, context.newShuffleId())
+
+    def outputs() -> list[int]:
+        return list(map(tracker.getNumAvailableOutputs, shuffles))
+
+    for shuffle in filter(tracker.getNumAvailableOutputs, shuffles):
+        tracker.unregisterMapOutput(shuffle, tracker.getNumAvailableOutputs(shuffle) // 2, executor)
+    after_the_loss = outputs()
+    assert_same_rows(result.collect(), undisturbed)
+    assert any(now > before for now, before in zip(outputs(), after_the_loss))
+
+
 def query(sql: str, data_dir: str, **named: str) -> list[tuple]:
     """The rows of a statement, in which each keyword names the definition given as its value."""
     with open_database(data_dir) as database:

@@ -3,25 +3,9 @@
 import pytest
 
 from dialtally.catalog import jobs
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_survives_lost_outputs
 
 
 @pytest.mark.parametrize("name", ["agent_dry_spells", "repeated_set_claims"])
 def test_result_survives_losing_an_output_of_every_shuffle(spark, cluster_like, awkward_dir, name):
-    context = spark.sparkContext._jsc.sc()
-    tracker = context.env().mapOutputTracker()
-    executor = context.env().blockManager().blockManagerId()
-
-    first_shuffle = context.newShuffleId()
-    result = jobs()[name](spark, awkward_dir)
-    undisturbed = result.collect()
-    shuffles = range(first_shuffle, context.newShuffleId())
-
-    def outputs() -> int:
-        return sum(map(tracker.getNumAvailableOutputs, shuffles))
-
-    for shuffle in filter(tracker.getNumAvailableOutputs, shuffles):
-        tracker.unregisterMapOutput(shuffle, tracker.getNumAvailableOutputs(shuffle) // 2, executor)
-    after_the_loss = outputs()
-    assert_same_rows(result.collect(), undisturbed)
-    assert outputs() > after_the_loss
+    assert_survives_lost_outputs(spark, lambda: jobs()[name](spark, awkward_dir))
