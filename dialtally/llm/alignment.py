@@ -60,21 +60,32 @@ def within_edits(left: Sequence[Hashable], right: Sequence[Hashable], limit: int
 
 
 def banded_distances(text: np.ndarray, others: Sequence[np.ndarray], band: int) -> np.ndarray:
-    """``banded_distance`` to many texts at once, each shorter than ``text`` by at most ``band``.
+    """``banded_distance`` to many texts at once, whose lengths are within ``band`` of its own.
 
-    One array holds the band's current row for all of them, which pays for many short texts.
+    The cells of an anti-diagonal do not depend on each other, so one step fills the band's part of
+    it for all the texts. That pays for many short ones.
     """
-    surplus = len(text) - np.array(list(map(len, others)))
-    behind, ahead = (band + surplus.max()) // 2, (band - surplus.min()) // 2
-    offsets = np.arange(-behind, ahead + 1, dtype=np.min_scalar_type(-5 * len(text)))[:, None]
-    padded = np.zeros((len(text) + len(offsets), len(others)), text.dtype)
+    lengths = np.array(list(map(len, others)))
+    behind = int(band + len(text) - lengths.min()) // 2
+    ahead = int(band + lengths.max() - len(text)) // 2
+    margin = band + 1
+    backwards = np.pad(text, margin)[::-1, None]
+    padded = np.zeros((len(backwards), len(others)), text.dtype)
     for column, other in enumerate(others):
-        padded[behind : behind + len(other), column] = other
-    costs = np.where(offsets < 0, 2 * len(text), offsets).repeat(len(others), axis=1)
-    insertion_runs = [2**power for power in range(len(offsets).bit_length())]
-    for row, word in enumerate(text):
-        above, costs = costs, costs + (padded[row : row + len(offsets)] != word)
-        np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
-        for run in insertion_runs:
-            np.minimum(costs[run:], costs[:-run] + run, out=costs[run:])
-    return costs[behind - surplus, np.arange(len(others))]
+        padded[margin : margin + len(other), column] = other
+
+    # The latest cost on each diagonal of the band, between two that are never the cheaper way.
+    far = len(text) + margin
+    first_costs = np.pad(abs(np.arange(-behind, ahead + 1)), 1, constant_values=far)
+    costs = first_costs.astype(np.min_scalar_type(2 * far))[:, None].repeat(len(others), axis=1)
+    distances, last_steps = lengths.copy(), set((lengths + len(text)).tolist())
+    for step in range(2, max(last_steps) + 1):
+        skipped = (step + behind) % 2
+        cells = costs[skipped + 1 : -1 : 2]
+        row, column = (step + behind - skipped) // 2, (step - behind + skipped) // 2
+        cells += padded[band + column :][: len(cells)] != backwards[far - row :][: len(cells)]
+        np.minimum(cells, np.minimum(costs[skipped:-2:2], costs[skipped + 2 :: 2]) + 1, out=cells)
+        if step in last_steps:
+            ending = lengths == step - len(text)
+            distances[ending] = costs[step - 2 * len(text) + behind + 1, ending]
+    return distances

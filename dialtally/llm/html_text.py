@@ -206,7 +206,8 @@ def _table_lines(table: Element, visible: bool) -> list[str]:
             while free_from_row[column] > row:
                 column += 1
             end = column + min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-            free_from_row.update(dict.fromkeys(range(column, end), row + _number(cell, "rowspan", 1)))
+            below = row + _number(cell, "rowspan", 1)
+            free_from_row.update(dict.fromkeys(range(column, end), below))
             placed += [(row, at, column, end, line) for at, line in enumerate(lines) if line]
             column = end
 
@@ -237,7 +238,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Each row, repeated or not, with its visible ``text`` in place of its ``html``.
 
     Pages of any length and depth are rendered whole, however broken. A null or empty page gives the
-    empty text. Other columns pass through, but one named ``text`` is replaced. No rows give no rows.
+    empty text. Other columns pass through, but ``text`` is replaced. No rows give no rows.
     """
     render = text_function(lambda: _render_all, "string")
     return pages.withColumn("text", render("html")).drop("html")

@@ -1,4 +1,4 @@
-"""Building an element tree from HTML as it is written on the web, with tags left out or misplaced."""
+"""An element tree from HTML as it is written on the web, with tags left out or misplaced."""
 
 import re
 from html import unescape
@@ -18,10 +18,12 @@ BLOCKS = HEADINGS.union(
     "figure footer form header hgroup hr legend li listing main nav p plaintext pre search section "
     "summary table xmp".split(),
 )
-_VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_VOID = frozenset(
+    "area base br col embed frame hr img input link meta param source track wbr".split()
+)
 # Invisible elements that XHTML and SVG write as <tag/>. Left open, they would hide what follows.
 _SELF_CLOSING = frozenset("audio canvas defs desc iframe metadata script style title video".split())
-_SCOPES = CELLS | {"applet", "button", "caption", "marquee", "noscript", "object", "table", "template"}
+_SCOPES = CELLS.union("applet button caption marquee noscript object table template".split())
 _ITEM_SCOPES = (_SCOPES | BLOCKS) - {"address", "div", "p"}
 _INLINE_SCOPES = _SCOPES | BLOCKS
 _TABLE_SCOPES = frozenset(("table", "template"))

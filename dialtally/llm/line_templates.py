@@ -131,8 +131,8 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _fingerprints(texts: pa.Array) -> list[np.ndarray]:
-    words, sketcher = Words(texts, AS_WRITTEN), Sketcher(_FINGERPRINT)
-    return [sketcher(each).astype(np.int8) for each in np.split(words.hashes, words.bounds[1:-1])]
+    sketcher = Sketcher(_FINGERPRINT)
+    return [sketcher(words).astype(np.int8) for words in Words(texts, AS_WRITTEN).by_text()]
 
 
 def _unlike_the_first(recurring: DataFrame, fingerprints: DataFrame) -> DataFrame:
@@ -195,7 +195,8 @@ def drop_recurring_lines(
     """
     cleaned = with_computed(_with_dropped_lines(docs, tree, keep_first), "left", F.col("text"))
     survivors = cleaned.where((F.size("dropped_lines") == 0) | F.col("left").rlike(f"[^{SPACE}]"))
-    return survivors.withColumn("row", F.col("row").withField("text", F.col("left"))).select("row.*")
+    rewritten = F.col("row").withField("text", F.col("left"))
+    return survivors.withColumn("row", rewritten).select("row.*")
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ from dialtally.operators.sizing import shuffle_tasks
 from dialtally.sources.scratch import materialize
 
 SIMILARITY = 0.8
-# A tile compares two blocks of a bucket, each of about so many texts, or as many KiB if they are long.
+# A tile compares two blocks of a bucket, each of about so many texts or, if long, so many KiB.
 BLOCK_TEXTS = 1024
 BINS_PER_WORD = 6
 # From so many partners on, a text of up to so many words is aligned with all of them at once.
@@ -50,9 +50,8 @@ MANY_PARTNERS = 12
 SHORT_TEXT = 1000
 
 
-def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
-    return np.split(words.hashes, words.bounds[1:-1])
+def _lowered(texts: pa.Array) -> Words:
+    return Words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
 def _allowed_edits(longer_length, similarity: float):
@@ -64,7 +63,7 @@ def _sketched_rows(docs: DataFrame, sketching: Sketching) -> DataFrame:
     sketcher = Sketcher(sketching)
 
     def sketch_all(texts: pa.Array) -> list[np.ndarray]:
-        return list(map(sketcher, _word_hashes(texts)))
+        return list(map(sketcher, _lowered(texts).by_text()))
 
     # Written at once, so the row numbers are the same for every later reader.
     return materialize(
@@ -90,7 +89,8 @@ def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFram
     wanted = nodes.join(members.select("node").distinct(), "node").select("key", "node")
     texts = docs.select(row_key("text").alias("key"), "text")
     found = texts.join(lookup_side(materialize(wanted)), "key").select("node", "text").distinct()
-    return materialize(found.withColumn("weight", F.greatest(F.octet_length("text") / 1024, F.lit(1))))
+    weight = F.greatest(F.octet_length("text") / 1024, F.lit(1))
+    return materialize(found.withColumn("weight", weight))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -150,38 +150,47 @@ def _open_tiles(
     )
 
 
-def _histograms(texts: list[np.ndarray]) -> np.ndarray:
+def _histograms(words: Words) -> np.ndarray:
     """How many words of each text, up to 255, fall into each hash bin."""
-    bins = BINS_PER_WORD * sum(map(len, texts)) // len(texts)
-    counts = (np.bincount(words.view(np.int64) % bins, minlength=bins) for words in texts)
-    return np.array([np.minimum(each, 255).astype(np.uint8) for each in counts])
+    lengths = np.diff(words.bounds)
+    bins = BINS_PER_WORD * len(words.hashes) // len(lengths)
+    cells = np.repeat(np.arange(len(lengths)) * bins, lengths) + words.hashes.view(np.int64) % bins
+    histograms = np.zeros((len(lengths), bins), np.uint8)
+    filled, counts = np.unique(cells, return_counts=True)
+    histograms.ravel()[filled] = np.minimum(counts, 255)
+    return histograms
 
 
 def _tile_links(tile: pa.Table, similarity: float, sketcher: Sketcher) -> Iterator[dict[str, int]]:
     """Links that join the classes of a tile's similar texts; fewer of them than it has texts."""
-    words, bucket = _word_hashes(tile["text"].combine_chunks()), tile["bucket"][0].as_py()
-    root, block, facing = (tile[name].to_numpy().copy() for name in ("root", "block", "facing"))
-    length, histograms = np.array(list(map(len, words))), _histograms(words)
-    limit = _allowed_edits(length, similarity)
-    # Every word that a text has more of in some hash bin takes an edit.
-    must_share = histograms.sum(axis=1, dtype=np.int64) - limit
+    root, block = (tile[name].to_numpy().copy() for name in ("root", "block"))
+    if (root == root[0]).all():
+        return
+    lowered, bucket = _lowered(tile["text"].combine_chunks()), tile["bucket"][0].as_py()
+    words, length, histograms = lowered.by_text(), np.diff(lowered.bounds), _histograms(lowered)
+    limit, binned = _allowed_edits(length, similarity), histograms.sum(axis=1, dtype=np.int64)
     sketches = cache(lambda at: sketcher(words[at]))
-    for at in range(len(words)):
-        is_shorter = (length < length[at]) | (length == length[at]) & (np.arange(len(words)) < at)
-        is_open = (block == facing[at]) & (root != root[at]) & (length >= length[at] - limit[at])
-        others = np.flatnonzero(is_open & is_shorter)
+    is_untried = block == block.max()
+    for at in np.flatnonzero(block == block.min()).tolist():
+        is_untried[at], edits = False, np.maximum(limit, limit[at])
+        is_open = is_untried & (root != root[at]) & (abs(length - length[at]) <= edits)
+        others = np.flatnonzero(is_open)
+        # Every word that a text has more of in some hash bin takes an edit.
         shared = np.minimum(histograms[others], histograms[at]).sum(axis=1, dtype=np.uint32)
-        others, edits = others[shared >= must_share[at]], int(limit[at])
+        others = others[np.maximum(binned[others], binned[at]) - shared <= edits[others]]
         if not len(others):
             continue
         # Texts that meet in several buckets are aligned only in the first.
         first_shared = (list(map(sketches, others.tolist())) == sketches(at)).argmax(axis=1)
         others = others[sketches(at)[first_shared] == bucket]
         if len(others) >= MANY_PARTNERS and length[at] <= SHORT_TEXT:
-            others = others[banded_distances(words[at], [words[n] for n in others], edits) <= edits]
+            # Short hashes are quicker to compare, and can only make a distance seem smaller.
+            own, *theirs = (words[each].astype(np.uint16) for each in (at, *others))
+            others = others[banded_distances(own, theirs, int(max(edits[others]))) <= edits[others]]
         for other in others:
-            is_news = root[other] != root[at]
-            if is_news and within_edits(words[at].tolist(), words[other].tolist(), edits):
+            if root[other] == root[at]:
+                continue
+            if within_edits(words[at].tolist(), words[other].tolist(), int(edits[other])):
                 yield {"node": root[at], "target": root[other]}
                 root[root == root[at]] = root[other]
 
@@ -254,7 +263,8 @@ def drop_near_duplicates(
     """
     classified = _classified_rows(docs, similarity, sketching, BLOCK_TEXTS)
     contested = classified.where("class_size > 1").selectExpr("key", "key = first AS stays")
-    verdicts = materialize(contested.groupBy("key", "stays").count().where("NOT stays OR count > 1"))
+    counted = contested.groupBy("key", "stays").count()
+    verdicts = materialize(counted.where("NOT stays OR count > 1"))
     rows = packed(docs, key=row_key("text"))
     kept = rows.join(lookup_side(verdicts), "key", "anti").select("row.*")
     repeated = verdicts.where("stays")

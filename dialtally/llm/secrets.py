@@ -63,7 +63,7 @@ _SUMMED_MATCHES = 256
 def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The postings: each ``trigram`` of UTF-8 bytes of a lower-cased text, with its ``doc_id``.
 
-    A full index can be stored to serve rules yet to be written; ``only`` limits it to some trigrams.
+    A full index can be stored to serve future rules; ``only`` limits it to some trigrams.
     """
     texts = docs.select("doc_id", F.lower("text").cast("binary").alias("lowered"))
     texts = with_computed(texts, "bytes", F.col("lowered")).where(F.length("bytes") >= 3)

@@ -1,5 +1,7 @@
 """The words of many texts at once, as NumPy arrays of byte offsets and 64-bit hashes."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -78,6 +80,10 @@ class Words:
         np.add.at(hashes, owners, hashed(self.starts[owners] + skipped, lengths[owners] - skipped))
         return hashes
 
+    def by_text(self) -> list[np.ndarray]:
+        """The hashes of each text's words."""
+        return [self.hashes[first:end] for first, end in pairwise(self.bounds.tolist())]
+
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of the given words."""
         return np.searchsorted(self.bounds, words, "right") - 1

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dialtally.sources.scratch import materialize
 from tests.building import frame
+from tests.comparing import assert_survives_lost_outputs
 from tests.llm.samples import ODD_ROWS, documents, edited, prose
 
 ITEM = " ".join(prose(900, 20))
@@ -63,6 +64,13 @@ def test_each_stage_takes_odd_rows(spark, folder, name, ids):
     assert {row.key for row in result} == {"mine"}
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "source_mixing"])
+def test_the_stages_that_shuffle_survive_lost_executors(spark, cluster_like, folder, name):
+    docs = corpus(spark, [(n, f"{' '.join(prose(n % 50, 60))}\n{FOOTER}") for n in range(80)])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert_survives_lost_outputs(spark, lambda: stage(spark, docs, folder))
+
+
 def test_no_documents(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

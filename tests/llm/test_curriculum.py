@@ -39,7 +39,9 @@ def assert_meets_targets(rows):
         largest[row.source] = max(largest[row.source], row.size)
     targets = water_filled(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert row.taken in (0, row.size, 2 * row.size)
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2
 
@@ -72,7 +74,9 @@ def test_a_hot_source_is_mixed_alike_however_it_is_partitioned(spark, cluster_li
 
 def test_training_order_of_odd_rows(spark):
     docs = documents(spark, ODD_ROWS).withColumn("source", F.lit(None).cast("string"))
-    ordered = curriculum.in_training_order(docs, curriculum.deal_schedules(docs), budget=5).collect()
+    ordered = curriculum.in_training_order(
+        docs, curriculum.deal_schedules(docs), budget=5
+    ).collect()
     assert [row.position for row in ordered] == sorted(row.position for row in ordered)
     assert [row.pass_no for row in ordered] == [0] * 8 + [1] * 8
     assert_same_rows([(row.doc_id, row.text) for row in ordered], ODD_ROWS[3:] * 2)

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.samples import sample_rows
 
 RENDERINGS = {
-    "<h1>Title</h1><p>one  <b> two</b>\nthree<p>four<br>five": "Title\n\none two three\n\nfour\nfive",
+    "<h1>Top</h1><p>one  <b> two</b>\nthree<p>four<br>five": "Top\n\none two three\n\nfour\nfive",
     "a<div>b</div><div>c<br><br>d</div>e<span>f</span></p>g": "a\nb\nc\n\nd\nef\n\ng",
     "&lt;&amp;&copy &#x41;&nbsp;b &unknown; 1 < 2": "<&© A b &unknown; 1 < 2",
     "<head><title>t</title><style>p{}</style><script>'</p>'</script>a<!-- b -->": "a",
@@ -20,7 +20,9 @@ RENDERINGS = {
     "<p hidden>a<p style='color:red; DISPLAY: none'>b<p>c<template><p>d</template>": "c",
     "<i style='visibility:hidden'>a<b style='visibility:visible'>b</b></i>": "b",
     "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>": "a\nc",
-    "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>f": "* a\n  9. b\n  10. c\n      d\n* e\n\nf",
+    "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>f": (
+        "* a\n  9. b\n  10. c\n      d\n* e\n\nf"
+    ),
     "<ol reversed><li>a<li hidden>b<li>c</ol>": "2. a\n1. c",
     "<dl><dt>a<dd>b<dt>c</dl><blockquote><p>d<p>e</blockquote>": "a\n  b\nc\n\n  d\n\n  e",
     "a<pre>\n b  c\n\n  d</pre>": "a\n\n b  c\n\n  d",
@@ -42,7 +44,9 @@ def test_tag_soup_loses_no_visible_word():
     chance = random.Random(9)
     tags = "p div b a ul ol li table tr td tbody caption pre h1 br dd select option button".split()
     for _ in range(500):
-        page = "".join(f"<{chance.choice(['', '', '/'])}{chance.choice(tags)}>w{n} " for n in range(40))
+        page = "".join(
+            f"<{chance.choice(['', '', '/'])}{chance.choice(tags)}>w{n} " for n in range(40)
+        )
         assert sorted(map(int, re.findall(r"w(\d+)", render_html(page)))) == list(range(40)), page
 
 
@@ -63,7 +67,9 @@ def test_odd_rows(spark):
         (3, f"&#{'9' * 5000};<![if x]>a<b c='", "�a"),
         *[(4, "<p>x" * 50_000, "\n\n".join("x" * 50_000))] * 2,
     ]
-    pages = frame(spark, "page_id bigint, html string, text string", [(*r[:2], "old") for r in rows])
+    pages = frame(
+        spark, "page_id bigint, html string, text string", [(*r[:2], "old") for r in rows]
+    )
     assert_same_rows(extract_text(pages), [(page_id, text) for page_id, _, text in rows])
     assert extract_text(pages.limit(0)).collect() == []
 

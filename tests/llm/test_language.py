@@ -35,7 +35,9 @@ def brute_force(text, size, document_size):
     own, distances = ranked([text], document_size), []
     for name in dict(LESSONS):
         known = ranked([lesson for lang, lesson in LESSONS if lang == name], size)
-        moves = [abs(known.index(each) - at) if each in known else size for at, each in enumerate(own)]
+        moves = [
+            abs(known.index(each) - at) if each in known else size for at, each in enumerate(own)
+        ]
         distances.append((sum(moves), name))
     distance, name = min(distances)
     return name, 1 - distance / (size * len(own))
@@ -43,7 +45,9 @@ def brute_force(text, size, document_size):
 
 def test_equals_brute_force_with_odd_rows(spark):
     useless = [(None, "no label"), ("xx", None), ("yy", "12 34"), ("zz", "")]
-    profiles = language.learn_profiles(frame(spark, "lang string, text string", LESSONS + useless), 60)
+    profiles = language.learn_profiles(
+        frame(spark, "lang string, text string", LESSONS + useless), 60
+    )
     assert sorted(profiles) == ["de", "en", "hi", "twin"]
     rows = [*ODD_ROWS, (20, "DIE KINDER"), (21, "the other garden"), (22, "बच्चे"), (23, "́ 1")]
     found = language.identify_languages(documents(spark, rows), profiles, 40)
@@ -69,6 +73,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 def test_held_out_accuracy(spark, sample_dir):
     truth = dict(sample_rows(sample_dir("sf0.01"), "documents", "doc_id", "lang"))
-    held_out = language.language_predictions(spark, sample_dir("sf0.01")).where("held_out").collect()
+    held_out = language.language_predictions(
+        spark, sample_dir("sf0.01")
+    ).where("held_out").collect()
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.97 * len(held_out) > 250
     assert all(0 <= row.score <= 1 for row in held_out)

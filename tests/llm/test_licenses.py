@@ -35,14 +35,21 @@ def test_notices_and_every_template_find_their_own_licence(spark):
 def test_altered_licence_texts_still_match(spark):
     texts = {t.license: t.text for t in TEMPLATES if len(t.text.split()) > 70}
     found = scanned(spark, [" ".join(edited(text.split(), 1, 4)) for text in texts.values()])
-    assert [each[0].license for each in found] == list(texts) == ["BSD-2-Clause", "BSD-3-Clause", "MIT"]
+    assert [each[0].license for each in found] == list(texts) == [
+        "BSD-2-Clause",
+        "BSD-3-Clause",
+        "MIT",
+    ]
     assert all(0.85 <= each[0].dice < 1 for each in found)
 
 
 def test_spans_count_code_points(spark):
     text = f"𝒳 “é” All rights reserved. {ODD_ROWS[5][1]} Used under the MIT License"
     (matches,) = scanned(spark, [text])
-    assert [text[m.start : m.end] for m in matches] == ["All rights reserved", "under the MIT License"]
+    assert [text[m.start : m.end] for m in matches] == [
+        "All rights reserved",
+        "under the MIT License",
+    ]
 
 
 def test_odd_rows_and_mere_mentions_have_no_matches(spark):
@@ -63,7 +70,9 @@ def test_size_bounds_lose_no_match(spark, threshold):
 
     parts = ["abc", "abd", "ce", "dc", "ca", "x", "b"]
     texts = ["".join(chance.choices(parts, k=7)) for _ in range(400)]
-    found = scanned(spark, map(" ".join, texts), [Template("L", "c", " ".join(template))], threshold)
+    found = scanned(
+        spark, map(" ".join, texts), [Template("L", "c", " ".join(template))], threshold
+    )
     assert 0 < sum(map(bool, found)) < len(texts)
     for words, matches in zip(texts, found):
         best = max(dice(words[a:z]) for z in range(len(words) + 1) for a in range(z - 1))

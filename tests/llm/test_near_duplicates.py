@@ -54,7 +54,9 @@ def test_many_texts_at_once_equal_the_full_table():
     chance = random.Random(6)
     for band in [*range(12)] * 10:
         text = chance.choices(range(3), k=chance.randint(band + 1, 16))
-        others = [chance.choices(range(3), k=len(text) - chance.randint(0, band)) for _ in range(30)]
+        others = [
+            chance.choices(range(3), k=len(text) + chance.randint(-band, band)) for _ in range(30)
+        ]
         found = banded_distances(np.array(text), list(map(np.array, others)), band)
         truth = np.array([edit_distance(text, other) for other in others])
         assert (found.clip(max=band + 1) == truth.clip(max=band + 1)).all()
@@ -115,7 +117,9 @@ def test_recall_and_precision_on_the_sample(spark, sample_dir):
     rows = sample_rows(folder, "documents", "doc_id", "text")
     texts = {doc_id: text.lower().encode().translate(ALPHANUMERIC).split() for doc_id, text in rows}
     links = list(similar_pairs(texts))
-    found = {row[0]: row[1] for row in near_duplicates.near_duplicate_classes(spark, folder).collect()}
+    found = {
+        row[0]: row[1] for row in near_duplicates.near_duplicate_classes(spark, folder).collect()
+    }
     near = [(a, b) for a, b in links if texts[a] != texts[b]]
     assert sum(found[a] == found[b] for a, b in near) >= 0.95 * len(near) > 20
     truth = {doc_id: class_id for doc_id, class_id, _ in classes(texts, links)}

@@ -34,7 +34,9 @@ def measured(doc_id, text):
     lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
     phrases = list(zip(words, words[1:], words[2:]))
     times = Counter(phrases)
-    repeated = {at + step for at, each in enumerate(phrases) if times[each] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, each in enumerate(phrases) if times[each] > 1 for step in range(3)
+    }
     symbols = sum(map(text.count, "#*$%&|<>"))
     duplicates = len(lines) - len(set(lines))
     return doc_id, len(words), sum(map(len, words)), symbols, duplicates, len(repeated)
@@ -65,7 +67,9 @@ def test_limits_are_met_exactly(spark):
 
 
 def test_policies_filter_and_hand_on_all_columns(spark):
-    rows = [(1, CLEAN), (1, CLEAN), (None, f"{CLEAN} idiot"), (3, CLEAN.upper()), (4, None), (5, "")]
+    rows = [
+        (1, CLEAN), (1, CLEAN), (None, f"{CLEAN} idiot"), (3, CLEAN.upper()), (4, None), (5, "")
+    ]
     docs = documents(spark, rows)
     for version, count in {1: 4, 2: 3, 3: 2}.items():
         assert_same_rows(quality.keep_passing(docs, version), documents(spark, rows[:count]))
@@ -83,7 +87,11 @@ def test_ablation_counts_what_one_rule_decides(spark):
     ledger = quality.rule_ledger(documents(spark, list(enumerate(texts))))
     assert_same_rows(
         quality.rule_ablation(ledger).where("n_failing > 0"),
-        [("shouting", True, 2, 1, 60), ("too_short", True, 1, 0, 0), ("any_insult", False, 1, 1, 61)],
+        [
+            ("shouting", True, 2, 1, 60),
+            ("too_short", True, 1, 0, 0),
+            ("any_insult", False, 1, 1, 61),
+        ],
     )
 
 

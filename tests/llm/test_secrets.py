@@ -51,12 +51,15 @@ def test_queries_demand_the_mandatory_trigrams():
     assert trigram_query("AKIA[A-Z0-9]+") == AllOf(frozenset({"aki", "kia"}))
     assert trigrams_in(trigram_query("(?i)ab_?c")) == {"abc", "ab_", "b_c"}
     assert trigram_query("abc|x") == trigram_query("(abc)*") == trigram_query("a[^b]c") == ANYTHING
-    assert [rule.kind for rule in secrets.RULES if trigram_query(rule.pattern) == ANYTHING] == ["hex"]
+    assert [
+        rule.kind for rule in secrets.RULES if trigram_query(rule.pattern) == ANYTHING
+    ] == ["hex"]
 
 
 def test_a_query_never_rules_out_a_match():
     chance = random.Random(8)
-    atoms = "a b C ab [ab] [^a] [^ab] . (ab|Ca) (a|) (?:abC)+ b? a* (ab){2} a{2,3} (?=a) \\b é".split()
+    atoms = "a b C ab [ab] [^a] [^ab] . (ab|Ca) (a|)".split()
+    atoms += "(?:abC)+ b? a* (ab){2} a{2,3} (?=a) \\b é".split()
     texts = ["".join(chance.choices(["a", "b", "C", "ab", "é"], k=12)) for _ in range(200)]
     for _ in range(1000):
         pattern = "".join(chance.choices(atoms, k=chance.randint(1, 7)))
@@ -66,9 +69,17 @@ def test_a_query_never_rules_out_a_match():
 
 def test_equals_a_full_scan_with_odd_rows(spark, cluster_like):
     chance = random.Random(8)
-    parts = [*MADE_UP, *["Token", "API_KEY", "passwd", "ſecret", "=", ": ", '"', " ", "𝒳İ", "x"] * 3]
+    parts = [
+        *MADE_UP,
+        *["Token", "API_KEY", "passwd", "ſecret", "=", ": ", '"', " ", "𝒳İ", "x"] * 3,
+    ]
     rows = [(n, "".join(chance.choices(parts, k=n % 30))) for n in range(100, 700)]
-    rows += [*ODD_ROWS, (None, "token=abcdef"), (8, "secret=token = abcdef"), (9, "token=abcdef " * 900)]
+    rows += [
+        *ODD_ROWS,
+        (None, "token=abcdef"),
+        (8, "secret=token = abcdef"),
+        (9, "token=abcdef " * 900),
+    ]
     rows += [(n, " " * n + MADE_UP[0]) for n in range(1018, 1028)]
     expected = [(doc_id, spans_in(text)) for doc_id, text in rows]
     assert len({span[3] for _, spans in expected for span in spans}) == len(secrets.RULES)
@@ -87,7 +98,9 @@ def test_only_candidates_of_a_stored_index_are_verified(spark):
 
 def test_no_rows_or_no_indexed_rules(spark):
     assert secrets.find_secrets(documents(spark, [])).collect() == []
-    found = secrets.find_secrets(documents(spark, [(1, "a 12")]), [secrets.SecretRule("pin", r"\d+")])
+    found = secrets.find_secrets(
+        documents(spark, [(1, "a 12")]), [secrets.SecretRule("pin", r"\d+")]
+    )
     assert plain(found) == [(1, [(2, 0, 4, "pin")])]
 
 

@@ -30,7 +30,9 @@ def count(spark, rows):
 
 def test_lowest_rank_merges_first_and_ties_go_left():
     a, b, c = b"abc"
-    assert tokens.merged_length(b"abc", {(b, c): (0, 300), (a, b): (1, 301), (301, c): (2, 302)}) == 2
+    assert tokens.merged_length(
+        b"abc", {(b, c): (0, 300), (a, b): (1, 301), (301, c): (2, 302)}
+    ) == 2
     assert tokens.merged_length(b"aaa", {(a, a): (0, 300), (300, a): (1, 301)}) == 1
     assert tokens.merged_length(b"aaa", {(a, a): (0, 300), (a, 300): (1, 301)}) == 2
     assert tokens.merged_length(b"", {}) == 0
@@ -38,7 +40,9 @@ def test_lowest_rank_merges_first_and_ties_go_left():
 
 def test_odd_rows_and_special_strings(spark, expected):
     chance = random.Random(1)
-    parts = ["<|endoftext|>", "<|", " ", "  ", "\n", "'s", "'LL", "the", "é", "12", "٣", "\x1f", "😀"]
+    parts = [
+        "<|endoftext|>", "<|", " ", "  ", "\n", "'s", "'LL", "the", "é", "12", "٣", "\x1f", "😀"
+    ]
     rows = ODD_ROWS + [(n, "".join(chance.choices(parts, k=12))) for n in range(100, 600)]
     assert_same_rows(count(spark, rows), expected(rows))
 
