@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtally.operators.joins import lookup_join
+from dialtally.operators.sizing import scanned_bytes
 from dialtally.sources.scratch import materialize
 
+# Links that take up no more than this are cheaper to follow in one task than to shuffle.
+FEW_LINKS_BYTES = 2**20
+
+
+def _stored(links: DataFrame) -> DataFrame:
+    stored = materialize(links)
+    return stored.coalesce(1) if scanned_bytes(stored) <= FEW_LINKS_BYTES else stored
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow ``node`` to ``target``, where each node has one target, to the end of the chain.
@@ -18,7 +27,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Each pass makes a node point to its target's target, which doubles the distance covered.
     """
     stays = F.col("node") == F.col("target")
-    reach = materialize(
+    reach = _stored(
         links.select("node", "target", (~stays).cast("bigint").alias("hops"), stays.alias("ended"))
     )
     was_open, still_open = None, reach.where("NOT ended").count()
@@ -31,7 +40,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             "hops + coalesce(next.hops, 0) AS hops",
             "coalesce(next.ended, true) AS ended",
         )
-        reach = materialize(reach.where("ended").unionByName(advanced))
+        reach = _stored(reach.where("ended").unionByName(advanced))
         was_open, still_open = still_open, reach.where("NOT ended").count()
     return reach
 
@@ -45,10 +54,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    stars = materialize(downward.where("node != root").distinct())
+    stars = _stored(downward.where("node != root").distinct())
     while True:
-        lifted = materialize(_large_star(stars))
-        stars = materialize(_small_star(lifted))
+        lifted = _stored(_large_star(stars))
+        stars = _stored(_small_star(lifted))
         if stars.where("moved").isEmpty():
             return stars.select("node", "root")
 
