@@ -5,13 +5,16 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Working arrays are some tens of times a piece's size, and are fastest while they fit the cache.
 PIECE_BYTES = 2**19
+# Every running task holds a batch several times over outside the heap, and Spark's are of 64 MiB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 
 TextWork = Callable[[pa.Array], Sequence | pa.Array]
 
@@ -28,7 +31,11 @@ def text_function(prepare: Callable[[], TextWork], returns: str) -> Callable[...
     """A column function from one that maps an array of texts to a value for each.
 
     ``prepare`` runs once per task and gives that function; ``returns`` is the values' SQL type.
+    A session that has not chosen a size for its Arrow batches is given ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
