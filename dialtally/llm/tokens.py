@@ -5,10 +5,12 @@ pair of lowest rank and a linked list closes the gap that merging it leaves, so
 takes O(n log n) steps. Its count is its bytes minus its merges. Nothing is shuffled.
 """
 
-import heapq
 import json
 import os
 import re
+from functools import lru_cache, partial
+from heapq import heapify, heappop, heappush
+from string import punctuation
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +24,7 @@ from dialtally.llm.corpus import read_corpus_table, text_or_empty
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 # A task remembers the counts of so many words of at most so many characters.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_200_000
 REMEMBERED_LENGTH = 40
 
 # How byte-level BPE cuts a text into the pieces that no merge crosses.
@@ -86,24 +88,26 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 def merged_length(piece: bytes, merges: Merges) -> int:
     """The symbols left of a piece after all merges, lowest rank first and leftmost among equals."""
     # The extra symbol ends the list on the right and, as index -1, on the left.
-    symbols = [*piece, _GONE]
-    before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
-    pairs = enumerate(zip(piece, piece[1:]))
-    heap = [(merges[pair], at) for at, pair in pairs if pair in merges]
-    heapq.heapify(heap)
+    symbols, merge_of = [*piece, _GONE], merges.get
+    before, after = [*range(-1, len(piece))], [*range(1, len(piece) + 2)]
+    pairs = enumerate(map(merge_of, zip(piece, piece[1:])))
+    heap = [merge[0] << 32 | at for at, merge in pairs if merge]
+    heapify(heap)
     merged = 0
     while heap:
-        merge, at = heapq.heappop(heap)
+        rank_and_place = heappop(heap)
+        at = rank_and_place & 0xFFFFFFFF
         partner = after[at]
-        if merges.get((symbols[at], symbols[partner])) != merge:
+        merge = merge_of((symbols[at], symbols[partner]))
+        if not merge or merge[0] != rank_and_place >> 32:
             continue
         merged += 1
-        symbols[at], symbols[partner] = merge[1], _GONE
-        after[at] = after[partner]
-        before[after[at]] = at
-        for left, right in ((before[at], at), (at, after[at])):
-            if next_merge := merges.get((symbols[left], symbols[right])):
-                heapq.heappush(heap, (next_merge, left))
+        left, symbol, right = before[at], merge[1], after[partner]
+        symbols[at], symbols[partner], after[at], before[right] = symbol, _GONE, right, at
+        if merge := merge_of((symbols[left], symbol)):
+            heappush(heap, merge[0] << 32 | left)
+        if merge := merge_of((symbol, symbols[right])):
+            heappush(heap, merge[0] << 32 | at)
     return len(piece) - merged
 
 
@@ -116,6 +120,7 @@ class _TokenCounter(dict):
         # The tokenizer's own regular expressions, as Unicode versions differ on what a letter is.
         self._cut = pre_tokenizers.Split(Regex(_PIECE), "isolated").pre_tokenize_str
         self._merges = merges
+        self._count_ending = lru_cache(partial(merged_length, merges=merges))
 
     def __call__(self, texts: pa.Array) -> list[int]:
         parted = (self._special.split(text or "") for text in texts.to_pylist())
@@ -135,6 +140,8 @@ class _TokenCounter(dict):
     def __missing__(self, word: str) -> int:
         if word.isalpha():
             count = merged_length(f" {word}".encode(), self._merges)
+        elif (stem := word.rstrip(punctuation)).isalpha():
+            count = self[stem] + self._count_ending(word[len(stem) :].encode())
         else:
             count = self._count_pieces(f" {word}")
         if len(self) >= REMEMBERED_WORDS:
