@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dialtally.llm.corpus import read_corpus_table
 from dialtally.llm.curriculum import deal_schedules, in_training_order
 from dialtally.llm.decontamination import drop_contaminated
+from dialtally.llm.insults import corpus_insults
 from dialtally.llm.line_templates import drop_recurring_lines
 from dialtally.llm.near_duplicates import drop_near_duplicates
 from dialtally.llm.quality import keep_passing
@@ -17,8 +18,11 @@ from dialtally.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the default policy rejects, null and empty texts among it."""
-    return keep_passing(docs)
+    """Drop what the default policy rejects, null and empty texts among it.
+
+    Where the folder has ``labels``, they teach the rules further words of abuse.
+    """
+    return keep_passing(docs, insults=corpus_insults(docs, sf_dir))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ a mask over those bits, so applying another version, or asking what each rule co
 text again. All of it is built-in functions within the row; only the ablation shuffles.
 """
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtally.llm.corpus import SPACE, packed, read_corpus_table, split_words, text_or_empty
+from dialtally.llm.insults import INSULTS, corpus_insults, count_insults
 from dialtally.operators.columns import with_computed
 
 
@@ -57,12 +57,6 @@ POLICIES = {1: _BASE, 2: _STANDARD, 3: (*_STANDARD, "repeated_lines", "any_insul
 BASE_POLICY = 1
 DEFAULT_POLICY = 2
 
-# Common English terms of abuse. Some have harmless uses, so it is their density that counts.
-INSULTS = (
-    "asshole bastard bitch clown cretin disgusting dumb dumbass fuck fucking idiot imbecile jerk "
-    "loser moron pathetic scum scumbag shit slut stupid trash whore worthless"
-).split()
-
 PHRASE_WORDS = 3
 
 
@@ -122,7 +116,6 @@ def _measurements(insults: Sequence[str]) -> dict[str, Column]:
 
     covered = F.flatten(F.transform("repeats", lambda at: F.sequence(at, at + PHRASE_WORDS - 1)))
     word_chars, line_chars = F.length("solid"), F.length(F.concat_ws("", "lines"))
-    insult = rf"(?i)[^\p{{L}}](?:{'|'.join(map(re.escape, insults)) or '(?!)'})s?(?!\p{{L}})"
     return {
         "n_words": F.size("words"),
         "word_chars": word_chars,
@@ -136,7 +129,7 @@ def _measurements(insults: Sequence[str]) -> dict[str, Column]:
         "dup_line_chars": line_chars - F.length(F.concat_ws("", F.array_distinct("lines"))),
         "n_bullet_lines": lines_like(r"\A\s*[-*•‣◦]\s"),
         "n_ellipsis_lines": F.size(F.filter("lines", trails_off)),
-        "n_insults": F.regexp_count(F.concat(F.lit(" "), "text"), F.lit(insult)),
+        "n_insults": count_insults("text", insults),
     }
 
 
@@ -158,7 +151,7 @@ def rule_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     lines equal to an earlier one; ``n_repeat_words`` lie in a three-word phrase that the text has
     twice or more. Texts of any length are measured whole. A null or empty one measures 0 throughout
     and is too short. Other columns are ignored, and no rows give no rows. Abuse is recognised only
-    by the words in ``insults``, so a corpus in other languages needs a list of its own.
+    by the words in ``insults``; ``learn_insults`` finds those of other languages.
     """
     return _ledger(docs.select("doc_id", text_or_empty().alias("text")), "doc_id", insults)
 
@@ -194,11 +187,16 @@ def rule_ablation(ledger: DataFrame, version: int = DEFAULT_POLICY) -> DataFrame
     return masks.agg(effects.alias("effects")).select(F.inline("effects"))
 
 
+def _corpus_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return rule_ledger(docs, corpus_insults(docs, data_dir))
+
+
 def quality_verdicts(
     spark: SparkSession, data_dir: str, version: int = DEFAULT_POLICY
 ) -> DataFrame:
     """Every document's ledger entry, whether it fails the base rules, and whether it is kept."""
-    ledger = rule_ledger(read_corpus_table(spark, data_dir, "documents"))
+    ledger = _corpus_ledger(spark, data_dir)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return ledger.select(
         *first,
@@ -212,4 +210,4 @@ def quality_rule_ablation(
     spark: SparkSession, data_dir: str, version: int = DEFAULT_POLICY
 ) -> DataFrame:
     """How many documents and words each quality rule alone decides over."""
-    return rule_ablation(rule_ledger(read_corpus_table(spark, data_dir, "documents")), version)
+    return rule_ablation(_corpus_ledger(spark, data_dir), version)
