@@ -184,6 +184,23 @@ def add_payroll(productivity: DataFrame, paid: DataFrame, scope: Sequence[str] =
     )
 
 
+def scorecard_sides(
+    tables: Tables,
+    in_period: DayFilter,
+    scope: Sequence[str] = (),
+    merge_aliases: bool = False,
+    tiers: Sequence[Tier] = HOUSE_TIERS,
+    formats: Sequence[str] = CALL_TIME_FORMATS,
+) -> tuple[DataFrame, DataFrame]:
+    """The dialer's and payroll's sides of ``build_scorecard``, before names are matched."""
+    aliases = tables.login_aliases
+    sets = count_sets(tables.call_log, aliases, in_period, scope, merge_aliases, formats)
+    contacts = add_contacts(sets, tables.contact_counts, scope)
+    dials = add_dials(contacts, tables.dial_counts, scope)
+    productivity = add_hours(dials, account_hours(tables.agent_states, scope), scope, tiers)
+    return productivity, employee_hours(tables.timecard_lines, tables.nicknames, scope)
+
+
 def build_scorecard(
     tables: Tables,
     in_period: DayFilter,
@@ -198,13 +215,8 @@ def build_scorecard(
     exports are taken to have been drawn for the same period. ``formats`` are the layouts in which
     a call's time may be written.
     """
-    aliases = tables.login_aliases
-    sets = count_sets(tables.call_log, aliases, in_period, scope, merge_aliases, formats)
-    contacts = add_contacts(sets, tables.contact_counts, scope)
-    dials = add_dials(contacts, tables.dial_counts, scope)
-    productivity = add_hours(dials, account_hours(tables.agent_states, scope), scope, tiers)
-    paid = employee_hours(tables.timecard_lines, tables.nicknames, scope)
-    return add_payroll(productivity, paid, scope)
+    sides = scorecard_sides(tables, in_period, scope, merge_aliases, tiers, formats)
+    return add_payroll(*sides, scope)
 
 
 def leaderboard_order() -> list[Column]:

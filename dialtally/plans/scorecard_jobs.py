@@ -9,11 +9,11 @@ from dialtally.domain import timecards
 from dialtally.domain.calls import unreadable_calls
 from dialtally.functions.numbers import parse_count, percent_label
 from dialtally.functions.times import CALL_TIME_FORMATS
-from dialtally.operators.aggregates import stacked, total
-from dialtally.operators.columns import numeric_column_names
+from dialtally.operators.aggregates import stacked
 from dialtally.operators.ranking import with_stored_place
 from dialtally.period import DEFAULT_PERIOD, Period
 from dialtally.plans import scorecard
+from dialtally.plans.scorecard_sums import footer, sums_per_name
 from dialtally.session import side_by_side
 from dialtally.sources.exports import TIMECARD_COLUMNS, CountRule, read_exports
 from dialtally.sources.reports import publish, set_aside
@@ -69,20 +69,6 @@ def publish_leaderboard(
         return materialize(placed.select("place", "agent_name", "sets", "utilization_label"))
 
 
-def column_totals(report: DataFrame) -> DataFrame:
-    """One row per numeric column with the count, sum and plain mean of its non-null values."""
-    footers = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            total(F.col(name).cast("double")).alias("total"),
-            F.avg(name).alias("mean"),
-        )
-        for name in numeric_column_names(report)
-    ]
-    return report.agg(F.array(*footers).alias("footers")).select(F.inline("footers"))
-
-
 def scorecard_from_exports(
     spark: SparkSession,
     paths: Mapping[str, str | Sequence[str]],
@@ -213,5 +199,5 @@ def scorecard_totals(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The scorecard's footer: the total and the mean of each of its figures."""
-    report = scorecard.build_scorecard(Tables.in_folder(spark, data_dir), period.contains)
-    return column_totals(report)
+    sides = scorecard.scorecard_sides(Tables.in_folder(spark, data_dir), period.contains)
+    return footer(sums_per_name(*sides))

@@ -9,7 +9,8 @@ from dialtally.functions.numbers import percentage
 from dialtally.operators.aggregates import total
 from dialtally.operators.sizing import fits_broadcast
 from dialtally.plans.activity import in_previous_week
-from dialtally.plans.scorecard import build_scorecard
+from dialtally.plans.scorecard import build_scorecard, scorecard_sides
+from dialtally.plans.scorecard_sums import sums_per_name
 from dialtally.sources import exports
 from dialtally.sources.scratch import materialize
 from dialtally.sources.tables import Tables
@@ -75,16 +76,15 @@ def batch_scorecards(tables: Tables, batches: DataFrame) -> DataFrame:
     return build_scorecard(batch_tables(tables, batches), inbox.in_own_week, scope=BATCH)
 
 
-def utilization_trend(scorecards: DataFrame) -> DataFrame:
-    """Per site and week, calling hours over paid hours for the rows that have both."""
-    is_matched = F.col("calling_hours").isNotNull() & F.col("paid_hours").isNotNull()
+def utilization_trend(name_sums: DataFrame) -> DataFrame:
+    """From ``sums_per_name``: each batch's calling over paid hours in the rows that have both."""
     hours = ("calling_hours", "paid_hours")
     return (
-        scorecards.groupBy(*BATCH)
+        name_sums.groupBy(*BATCH)
         .agg(
-            F.count("*").alias("report_rows"),
-            F.count_if(is_matched).alias("matched_rows"),
-            *(total(F.when(is_matched, F.col(name))).alias(name) for name in hours),
+            total("report_rows").alias("report_rows"),
+            total("matched_paid_hours.value_count").alias("matched_rows"),
+            *(total(f"matched_{name}.total").alias(name) for name in hours),
         )
         .withColumn("utilization_pct", percentage(*hours))
         .withColumn("previous_utilization_pct", in_previous_week("utilization_pct", "site"))
@@ -101,4 +101,5 @@ def site_utilization_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow, per branch and week, how much of the paid time is spent calling."""
     tables = Tables.in_folder(spark, data_dir)
     batches = materialize(validate_batches(tables.export_files))
-    return utilization_trend(batch_scorecards(tables, batches))
+    sides = scorecard_sides(batch_tables(tables, batches), inbox.in_own_week, scope=BATCH)
+    return utilization_trend(sums_per_name(*sides, BATCH))
