@@ -2,8 +2,8 @@
 
 Calls are saved days late and every one of them earns a bonus, so no query has a watermark. Where
 the state is no larger than the result, it is a streaming aggregate in update mode. Where it would
-be as large as the log itself, it lives in partitioned stored tables, of which a micro-batch reads
-only the partitions that it touches.
+be as large as the log itself, or one stream feeds several tables, it lives in partitioned stored
+tables, of which a micro-batch reads only the partitions that it touches.
 
 Each ``start_*`` function starts a query that keeps a store current. The ``stream_*`` job beside it
 runs that query over the files that a raw table has now and returns the stored result.

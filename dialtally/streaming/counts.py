@@ -10,9 +10,10 @@ from dialtally.domain import calls, dialer
 from dialtally.functions.numbers import ratio
 from dialtally.functions.times import week_start
 from dialtally.incremental.call_tables import BY_LOGGED_DAY, DAILY_SETS
-from dialtally.operators.aggregates import stacked, totals
+from dialtally.operators.aggregates import stacked, sum_per_key, totals
 from dialtally.plans.activity import sets_per_hour
-from dialtally.sources.store import StoredTable
+from dialtally.sources.scratch import cached
+from dialtally.sources.store import StoredTable, TableStore
 from dialtally.sources.tables import SCHEMAS, read_table, stream_table
 from dialtally.streaming.sink import catch_up, start_merging, start_upserting
 
@@ -34,20 +35,23 @@ WEEKLY_RATES = StoredTable(
 def start_daily_sets(
     call_stream: DataFrame, login_aliases: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DAILY_SETS``: the rows and sets per agent and day of the call."""
-    credited = calls.with_agent(calls.attributed_calls(call_stream), login_aliases)
-    counts = credited.groupBy(*DAILY_SETS.keys).agg(*calls.call_counts())
-    return start_upserting(counts, DAILY_SETS, folder, interval)
+    """Keep ``DAILY_SETS`` per agent and day of the call, and the ``UNREADABLE_CALLS`` it skips.
 
+    The sheet is read once, and both tables change in one commit. A batch's counts are added to the
+    stored days that it touches, so the query itself holds no state.
+    """
+    is_unreadable = F.col("call_time").isNotNull() & F.col("call_ts").isNull()
+    skipped = F.when(is_unreadable, F.struct(*UNREADABLE_CALLS.types)).alias("skipped")
+    narrow = calls.typed_calls(call_stream).select("login", "call_day", "is_set", skipped)
+    add_up = partial(sum_per_key, keys=DAILY_SETS.keys, names=["calls", "sets"])
 
-def start_unreadable_calls(
-    call_stream: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep ``UNREADABLE_CALLS``: the rows that the live counts skip for their time."""
-    skipped = calls.unreadable_calls(call_stream)
-    return start_merging(
-        skipped, lambda store, rows: store.append(UNREADABLE_CALLS, rows), folder, interval
-    )
+    def merge(store: TableStore, batch: DataFrame) -> None:
+        store.append(UNREADABLE_CALLS, batch.where("skipped IS NOT NULL").select("skipped.*"))
+        counted = batch.dropna(subset=["login", "call_day"])
+        with cached(calls.counts_per_login(counted, login_aliases, ["call_day"])) as counts:
+            store.merge(DAILY_SETS, counts, add_up)
+
+    return start_merging(narrow, merge, folder, interval)
 
 
 def start_sliding_set_rate(
@@ -95,7 +99,6 @@ def stream_daily_sets(
 ) -> DataFrame:
     """Catch the live daily counts up with the sheet, setting aside calls with a bad time."""
     call_stream = stream_table(spark, data_dir, "call_log")
-    catch_up(spark, partial(start_unreadable_calls, call_stream), UNREADABLE_CALLS, output_dir)
     start = partial(start_daily_sets, call_stream, read_table(spark, data_dir, "login_aliases"))
     return catch_up(spark, start, DAILY_SETS, output_dir)
 

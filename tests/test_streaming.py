@@ -53,7 +53,8 @@ def test_daily_sets_without_broadcasts_and_the_calls_set_aside(
 ):
     daily = counts.stream_daily_sets(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(daily, definition("stream_daily_sets"), awkward_dir)
-    store = TableStore(spark, str(tmp_path / "live_unreadable_calls"))
+    assert len(list(tmp_path.glob("*/checkpoint"))) == 1
+    store = TableStore(spark, str(tmp_path / "live_daily_sets"))
     unreadable = "SELECT call_id FROM calls WHERE call_time IS NOT NULL AND call_ts IS NULL"
     assert_same_rows(
         store.read(counts.UNREADABLE_CALLS).select("call_id"),
