@@ -9,6 +9,7 @@ are not evaluated. Each page is rendered where it is read, without a shuffle.
 import re
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -141,25 +142,42 @@ def _lines_of(element: Element, visible: bool, preformatted: bool = False) -> li
     return box.lines()
 
 
+def _items_of(element: Element) -> Iterator[Element]:
+    """A list's shown items, also those wrapped in other elements, but not those of inner lists."""
+    for child in _shown_children(element):
+        if _tag(child) == "li":
+            yield child
+        elif isinstance(child, Element) and child.tag not in LISTS:
+            yield from _items_of(child)
+
+
+def _number_items(ordered: Element) -> None:
+    items = list(_items_of(ordered))
+    step = -1 if "reversed" in ordered.attributes else 1
+    number = _number(ordered, "start", 1 if step > 0 else len(items))
+    for item in items:
+        item.number = _number(item, "value", number)
+        number = item.number + step
+
+
+def _marker(element: Element) -> str:
+    if element.tag != "li":
+        return _INDENTS.get(element.tag, "")
+    return "* " if element.number is None else f"{element.number}. "
+
+
 def _add_children(box: _Box, parent: Element, visible: bool, preformatted: bool) -> None:
-    children = _shown_children(parent)
     if parent.tag == "ol":
-        step = -1 if "reversed" in parent.attributes else 1
-        number = _number(parent, "start", 1 if step > 0 else list(map(_tag, children)).count("li"))
-    for child in children:
+        _number_items(parent)
+    for child in _shown_children(parent):
         if isinstance(child, str):
             box.add_text(child if visible else " ", preformatted)
-        elif child.tag == "li" and parent.tag == "ol":
-            number = _number(child, "value", number)
-            _add_element(box, child, parent, f"{number}. ", visible, preformatted)
-            number += step
         else:
-            marker = "* " if child.tag == "li" else _INDENTS.get(child.tag, "")
-            _add_element(box, child, parent, marker, visible, preformatted)
+            _add_element(box, child, parent, visible, preformatted)
 
 
 def _add_element(
-    box: _Box, element: Element, parent: Element, marker: str, visible: bool, preformatted: bool
+    box: _Box, element: Element, parent: Element, visible: bool, preformatted: bool
 ) -> None:
     tag, style = element.tag, _style(element)
     visible = _is_visible(element, visible)
@@ -172,7 +190,7 @@ def _add_element(
         box.add_block(_table_lines(element, visible), set_apart)
     elif display.startswith("inline") or display == "contents":
         _add_children(box, element, visible, preformatted)
-    elif marker:
+    elif marker := _marker(element):
         lines = _lines_of(element, visible, preformatted)
         hanging = [line and " " * len(marker) + line for line in lines[1:]]
         box.add_block([marker + line for line in lines[:1]] + hanging, set_apart)
@@ -193,7 +211,7 @@ def _gather_rows(part: Element, visible: bool, rows: list[list], above: _Box) ->
             rows += [[]] if child.tag == "tr" else []
             _gather_rows(child, _is_visible(child, visible), rows, above)
         else:
-            _add_element(above, child, part, "", visible, False)
+            _add_element(above, child, part, visible, False)
 
 
 def _table_lines(table: Element, visible: bool) -> list[str]:

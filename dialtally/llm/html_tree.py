@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import pairwise
 
 # As in browsers, elements nested deeper than this become siblings. No text is lost.
 MAX_DEPTH = 128
@@ -18,6 +19,7 @@ BLOCKS = HEADINGS.union(
     "figure footer form header hgroup hr legend li listing main nav p plaintext pre search section "
     "summary table xmp".split(),
 )
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _VOID = frozenset(
     "area base br col embed frame hr img input link meta param source track wbr".split()
 )
@@ -55,12 +57,15 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """A tag with its attributes, and children that are elements or strings."""
+    """A tag with its attributes, and children that are elements or strings.
 
-    __slots__ = ("tag", "attributes", "children")
+    The items of an ordered list get their ``number`` when the list is laid out.
+    """
+
+    __slots__ = ("tag", "attributes", "children", "number")
 
     def __init__(self, tag: str, attributes: dict[str, str]) -> None:
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.attributes, self.children, self.number = tag, attributes, [], None
 
 
 class _TreeBuilder:
@@ -68,16 +73,32 @@ class _TreeBuilder:
         self.body = Element("body", {})
         self._open = [self.body]
 
-    def _end_nearest(self, tags, scopes) -> bool:
-        """End the nearest open element of ``tags``, unless one of ``scopes`` is nearer."""
+    def _end_nearest(self, tags, scopes) -> list[Element]:
+        """End the nearest open element of ``tags``, unless one of ``scopes`` is nearer.
+
+        Returns it and the elements that were open inside it, or nothing.
+        """
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self._open[depth].tag
             if tag in tags:
+                ended = self._open[depth:]
                 del self._open[depth:]
-                return True
+                return ended
             if tag in scopes:
                 break
-        return False
+        return []
+
+    def _end_formatting(self, tag: str) -> None:
+        """Blocks that are open inside the element move out of it and go on, as in ``<b><p></b>``.
+
+        What they hold so far stays within a copy of the element, which may hide it.
+        """
+        ended = self._end_nearest((tag,), _SCOPES)
+        blocks = [outer.children.pop() for outer, inner in pairwise(ended) if inner.tag in BLOCKS]
+        for block in blocks:
+            so_far = Element(tag, ended[0].attributes)
+            so_far.children, block.children = block.children, [so_far]
+            self._start(block)
 
     def _start(self, element: Element) -> None:
         del self._open[MAX_DEPTH:]
@@ -120,6 +141,8 @@ class _TreeBuilder:
             self._end_nearest(HEADINGS, _SCOPES)
         elif tag in TABLE_PARTS or tag in _SCOPES:
             self._end_nearest((tag,), () if tag == "template" else _TABLE_SCOPES)
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
         elif tag != "p":
             self._end_nearest((tag,), _SCOPES)
 

@@ -24,6 +24,10 @@ RENDERINGS = {
         "* a\n  9. b\n  10. c\n      d\n* e\n\nf"
     ),
     "<ol reversed><li>a<li hidden>b<li>c</ol>": "2. a\n1. c",
+    "<ol><font><li>a<li>b</font>c<li>d<ul><li>e</ul></ol>": "1. a\n2. bc\n3. d\n   * e",
+    "<ol reversed><div><li>a</li><li value=7>b</li></div><li>c</ol>": "3. a\n7. b\n6. c",
+    "<b><p>un</b>broken</p><a href=x><div><h2>ti</a>tle</h2></div>": "unbroken\n\ntitle",
+    "<b hidden>a<div>b<p>c</b>d</p>e</div>f": "d\n\ne\nf",
     "<dl><dt>a<dd>b<dt>c</dl><blockquote><p>d<p>e</blockquote>": "a\n  b\nc\n\n  d\n\n  e",
     "a<pre>\n b  c\n\n  d</pre>": "a\n\n b  c\n\n  d",
     "<span style='display:block'>a</span><div style='display:inline'>b</div>c": "a\nbc",
@@ -50,7 +54,7 @@ def test_tag_soup_loses_no_visible_word():
         assert sorted(map(int, re.findall(r"w(\d+)", render_html(page)))) == list(range(40)), page
 
 
-@pytest.mark.parametrize("nesting", ["<div>", "<b>", "<table><td>", "<ul><li>"])
+@pytest.mark.parametrize("nesting", ["<div>", "<b>", "<table><td>", "<ul><li>", "<b><i><ol></b>"])
 def test_any_depth(nesting):
     assert render_html(f"{nesting}word " * 2000).count("word") == 2000
 
