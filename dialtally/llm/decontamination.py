@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from dialtally.llm.batches import text_function
 from dialtally.llm.corpus import lookup_side, packed, read_corpus_table, row_key, text_or_empty
-from dialtally.llm.words import ALPHANUMERIC, Words
+from dialtally.llm.words import ALPHANUMERIC, Words, places_within
 from dialtally.llm.wu_manber import WindowSearch
 from dialtally.operators.aggregates import stacked
 from dialtally.operators.columns import with_computed
 from dialtally.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-# The item text that is broadcast at once. A task's tables take about a hundred times as much.
-SHARD_BYTES = 2 * 2**20
+# The item text that is broadcast at once. A task's tables take about twelve times as much.
+SHARD_BYTES = 16 * 2**20
 
 _FINDING = "struct<n_words: bigint, hit_words: array<int>, item_ids: array<string>>"
 
@@ -32,27 +32,28 @@ _FINDING = "struct<n_words: bigint, hit_words: array<int>, item_ids: array<strin
 class _ItemSearch:
     """One search per window length, so that a short item does not shorten the others' jumps."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window_words: int) -> None:
-        self._items_with = defaultdict(list)
-        for item_id, text in items:
-            words = text.encode().translate(ALPHANUMERIC).split()
-            for start in range(max(len(words) - window_words + 1, 1) if words else 0):
-                self._items_with[b" ".join(words[start : start + window_words])].append(item_id)
-        by_length = defaultdict(list)
-        for window in self._items_with:
-            by_length[window.count(b" ") + 1].append(window)
-        self._searches = [WindowSearch(windows, length) for length, windows in by_length.items()]
+    def __init__(self, items: pa.Table, window_words: int) -> None:
+        self._item_ids = items["item_id"].combine_chunks()
+        words = Words(items["text"].combine_chunks(), ALPHANUMERIC)
+        firsts, sizes = words.bounds[:-1], np.diff(words.bounds)
+        lengths = np.minimum(sizes, window_words)
+        self._searches = []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            n_windows = sizes[lengths == length] - length + 1
+            starts = np.repeat(firsts[lengths == length], n_windows) + places_within(n_windows)
+            self._searches.append(WindowSearch(words, starts, length))
 
     def __call__(self, texts: pa.Array) -> list[tuple]:
         words = Words(texts, ALPHANUMERIC)
-        hits, windows = defaultdict(set), defaultdict(set)
+        hits, items_with = defaultdict(set), defaultdict(dict)
         for search in self._searches:
-            for text, position, window in search.occurrences(words):
+            for text, position, window, items in search.occurrences(words):
                 hits[text].update(range(position, position + search.length))
-                windows[text].add(window)
+                items_with[text][window] = items
         findings = [(n_words, [], []) for n_words in np.diff(words.bounds).tolist()]
-        for text, found in windows.items():
-            item_ids = {item for window in found for item in self._items_with[window]} - {None}
+        for text, found in items_with.items():
+            items = set().union(*found.values())
+            item_ids = {self._item_ids[item].as_py() for item in items} - {None}
             findings[text] = findings[text][0], sorted(hits[text]), sorted(item_ids)
         return findings
 
@@ -67,7 +68,7 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
 
 def _searched(docs: DataFrame, shard: DataFrame, window_words: int) -> DataFrame:
     """Each ``row`` with its ``key`` and what one shard of the items finds in it."""
-    items = docs.sparkSession.sparkContext.broadcast(list(map(tuple, shard.collect())))
+    items = docs.sparkSession.sparkContext.broadcast(shard.toArrow())
     search = text_function(lambda: _ItemSearch(items.value, window_words), _FINDING)
     rows = packed(docs, key=row_key("text"), result=search(text_or_empty()))
     return with_computed(rows, "found", F.col("result")).select("row", "key", "found.*")

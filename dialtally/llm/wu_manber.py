@@ -2,44 +2,46 @@
 Searching" (1994).
 
 The patterns are windows of words of one length. A shift table over blocks of words says how far a
-cursor may jump without passing the end of any window. Where it may not jump, the hashes of the
-last and the first block select a bucket of windows, and comparing their text settles the matter.
+cursor may jump without passing the end of any window. Where it may not jump, the hash of the last
+block selects a bucket of windows, the hash of the words before it narrows that down, and comparing
+the text settles the matter. Windows overlap, so they are held as positions and never spelled out.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
-from dialtally.llm.words import AS_WRITTEN, Words, phrase_hashes
+from dialtally.llm.words import Words, phrase_hashes
 
 LONGEST_BLOCK = 3
 # The words are searched by many cursors in step, each over a stretch of this length.
 WORDS_PER_CURSOR = 64
 
 _HALF = np.uint64(32)
+_LEAST_SLOT_BITS = 20
+_REMEMBERED_PHRASES = 2**16
 
 
 class WindowSearch:
-    """Finds distinct ``windows``, each of ``length`` words joined by single blanks."""
+    """Finds the windows of ``length`` words that begin at ``starts`` among ``patterns``' words."""
 
-    def __init__(self, windows: Sequence[bytes], length: int) -> None:
-        self.length = length
+    def __init__(self, patterns: Words, starts: np.ndarray, length: int) -> None:
+        self.length, self._patterns = length, patterns
         self._block = min(LONGEST_BLOCK, (length + 1) // 2)
         self._last_block = length - self._block
-        hashes = Words(pa.array(windows, pa.large_string()), AS_WRITTEN).hashes
-        starts = np.arange(len(windows)) * length
+        self._compared: dict[bytes, list[int]] = {}
 
         # Far more slots than blocks, so that most blocks of a text get the longest shift.
-        slot_bits = (len(windows) * length).bit_length() + 3
+        slot_bits = max(len(starts).bit_length() + 4, _LEAST_SLOT_BITS)
         self._unused_bits = np.uint64(64 - slot_bits)
         self._shifts = np.full(2**slot_bits, min(self._last_block + 1, 255), np.uint8)
         for offset in range(self._last_block + 1):
-            self._shifts[self._slots(hashes, starts + offset)] = min(self._last_block - offset, 255)
+            slots = self._slots(patterns.hashes, starts + offset)
+            self._shifts[slots] = min(self._last_block - offset, 255)
 
-        buckets = self._buckets_at(hashes, starts)
+        buckets = self._buckets_at(patterns.hashes, starts)
         order = np.argsort(buckets)
-        self._buckets, self._windows = buckets[order], [windows[at] for at in order]
+        self._buckets, self._starts = buckets[order], starts[order]
 
     def _slots(self, hashes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         return phrase_hashes(hashes, self._block, blocks) >> self._unused_bits
@@ -47,7 +49,7 @@ class WindowSearch:
     def _buckets_at(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The suffix hash above the prefix hash, which divides the windows of a common suffix."""
         suffix = phrase_hashes(hashes, self._block, starts + self._last_block) >> _HALF
-        return suffix << _HALF | phrase_hashes(hashes, self._block, starts) >> _HALF
+        return suffix << _HALF | phrase_hashes(hashes, self._last_block, starts) >> _HALF
 
     def possible_starts(self, hashes: np.ndarray) -> np.ndarray:
         """The positions that the shift table cannot rule out."""
@@ -63,8 +65,18 @@ class WindowSearch:
             cursors, stops = cursors[running], stops[running]
         return np.concatenate(found)
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, bytes]]:
-        """Every occurrence as the number of its text, its first word there, and its window."""
+    def _holders(self, phrase: bytes, bucket: slice) -> list[int]:
+        """The pattern texts whose window in a bucket is the phrase. Recent answers are reused."""
+        if phrase not in self._compared:
+            if len(self._compared) == _REMEMBERED_PHRASES:
+                self._compared.clear()
+            starts = self._starts[bucket]
+            is_equal = [self._patterns.phrase(at, self.length) == phrase for at in starts.tolist()]
+            self._compared[phrase] = list(set(self._patterns.text_of(starts[is_equal]).tolist()))
+        return self._compared[phrase]
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, bytes, list[int]]]:
+        """Every occurrence: its text, its first word there, the window and the patterns with it."""
         starts = self.possible_starts(words.hashes)
         buckets = self._buckets_at(words.hashes, starts)
         lows, highs = (np.searchsorted(self._buckets, buckets, side) for side in ("left", "right"))
@@ -73,5 +85,5 @@ class WindowSearch:
         tests = np.column_stack([texts, starts, starts - words.bounds[texts], lows, highs])
         for text, start, position, low, high in tests[worth_testing].tolist():
             phrase = words.phrase(start, self.length)
-            if phrase in self._windows[low:high]:
-                yield text, position, phrase
+            if holders := self._holders(phrase, slice(low, high)):
+                yield text, position, phrase, holders

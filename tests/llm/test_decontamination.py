@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -68,12 +70,40 @@ def test_spans_and_dropping(spark):
 
 
 def test_the_shift_table_skips_most_positions():
-    item = prose(1, 200)
-    search = WindowSearch([" ".join(item[at : at + 10]).encode() for at in range(191)], 10)
+    item = Words(pa.array([" ".join(prose(1, 200))]), ALPHANUMERIC)
+    search = WindowSearch(item, np.arange(191), 10)
     words = Words(pa.array([" ".join(prose(2, 20_000))]), ALPHANUMERIC)
     assert len(search.possible_starts(words.hashes)) < 100
 
 
+def test_equal_hashes_alone_are_no_occurrence():
+    item, text = (Words(pa.array([each]), ALPHANUMERIC) for each in ("a b c", "x y z a b c"))
+    text.hashes[:3] = item.hashes
+    assert list(WindowSearch(item, np.arange(1), 3).occurrences(text)) == [(0, 3, b"a b c", [0])]
+
+
+def test_a_prompt_that_many_items_share_names_them_all(spark):
+    prompt = prose(1, 14)
+    items = [(n, " ".join(prompt + prose(10 + n, 5))) for n in range(2000)]
+    rows = [(1, " ".join(prompt * 50)), (2, items[7][1][-69:]), (3, " ".join(prompt[:9]))]
+    found = decontamination.find_benchmark_passages(
+        documents(spark, rows), frame(spark, ITEMS, items)
+    )
+    expected = list(brute_force(rows, items))
+    assert [len(row[-1]) for row in expected] == [2000, 1, 0]
+    assert_same_rows(found.drop("spans"), expected)
+
+
+def test_the_tables_stay_in_proportion_to_the_items():
+    texts = [" ".join(prose(n, 60)) for n in range(2500)]
+    items = pa.table({"item_id": list(map(str, range(2500))), "text": texts})
+    tracemalloc.start()
+    decontamination._ItemSearch(items, 10)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 25 * items.nbytes
+
+
 def test_no_documents_or_no_items(spark):
     items, docs = frame(spark, ITEMS, [(1, "a")]), documents(spark, [(1, "a")])
     assert decontamination.find_benchmark_passages(docs.limit(0), items).collect() == []
