@@ -40,14 +40,13 @@ _LINES = """array<struct<
 class TemplateTree(NamedTuple):
     """The leading tokens in a path, the constant share of a line, and when a template recurs.
 
-    Short lines coincide by chance, so they must occur in ``min_texts`` different texts. For a line
-    of ``passage_tokens`` or more, two are enough.
+    A template recurs if it is in ``min_texts`` different texts, whatever its length, as a shared
+    passage may run over many short lines.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
-    min_texts: int = 3
-    passage_tokens: int = 50
+    min_texts: int = 2
 
 
 def _masked_tokens(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -121,12 +120,11 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``key``, ``line_no`` and ``template`` of the lines whose template recurs."""
     templated = materialize(
         lines.join(lookup_side(_generalised_shapes(lines)), "shape", "left").select(
-            "key", "line_no", "tokens", F.coalesce("template", "shape").alias("template")
+            "key", "line_no", F.coalesce("template", "shape").alias("template")
         )
     )
-    needed = F.when(F.col("tokens") >= tree.passage_tokens, 2).otherwise(tree.min_texts)
-    texts = templated.groupBy("template", "tokens").agg(F.count_distinct("key.content").alias("n"))
-    recurring = materialize(texts.where(F.col("n") >= needed).select("template"))
+    texts = templated.groupBy("template").agg(F.count_distinct("key.content").alias("n"))
+    recurring = materialize(texts.where(F.col("n") >= tree.min_texts).select("template"))
     return templated.join(lookup_side(recurring), "template")
 
 

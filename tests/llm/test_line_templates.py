@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 from dialtally.llm import line_templates
-from dialtally.llm.line_templates import drop_recurring_lines, find_recurring_lines
+from dialtally.llm.line_templates import TemplateTree, drop_recurring_lines, find_recurring_lines
 from tests.comparing import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, edited, prose, sample_rows
 
@@ -40,7 +40,7 @@ def brute_force(rows):
         for line in (text or "").split("\n"):
             texts_with[template(line)].add(text)
     texts_with.pop(template(""), None)
-    recurring = {t for t, texts in texts_with.items() if len(texts) >= (2 if t[0][0] >= 50 else 3)}
+    recurring = {t for t, texts in texts_with.items() if len(texts) >= 2}
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         dropped = [at for at, line in enumerate(lines) if template(line) in recurring]
@@ -62,8 +62,20 @@ def test_variable_fields_are_generalised(spark):
 
 def test_copies_and_repeats_within_a_text_do_not_make_a_line_recur(spark):
     rows = [(n, "a line of its own\na line of its own") for n in range(5)]
-    rows.append((5, "a line of its own"))
     assert_same_rows(find_recurring_lines(documents(spark, rows)), [(*row, []) for row in rows])
+    rows.append((5, "a line of its own"))
+    docs = documents(spark, rows)
+    in_three_texts = find_recurring_lines(docs, TemplateTree(min_texts=3))
+    assert_same_rows(in_three_texts, [(*row, []) for row in rows])
+    emptied = [(n, "", [0, 1]) for n in range(5)] + [(5, "", [0])]
+    assert_same_rows(find_recurring_lines(docs), emptied)
+
+
+def test_a_passage_of_short_lines_in_two_texts_goes(spark):
+    passage = "\n".join(" ".join(prose(seed, 25)) for seed in range(3))
+    docs = documents(spark, [(1, f"{own_line(1)}\n{passage}"), (2, f"{passage}\n{own_line(2)}")])
+    expected = [(1, own_line(1), [1, 2, 3]), (2, own_line(2), [0, 1, 2])]
+    assert_same_rows(find_recurring_lines(docs), expected)
 
 
 def test_the_first_text_and_its_copies_can_keep_a_line(spark):
