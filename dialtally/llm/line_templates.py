@@ -2,14 +2,14 @@
 
 The tree is that of He et al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree" (2017).
 Tokens with a digit, an ``@`` or ``//`` are masked. A line's token count and leading tokens then
-lead to its *leaf*, and the rest of it forms its *fields*: single tokens, or in a long line
-``MAX_FIELDS`` equal runs of tokens.
+lead to its *leaf*, and each of its other tokens is a *field*, however long the line is.
 
 Drain merges a leaf's lines one after another, which depends on their order and puts a leaf in one
 task. Here the lines vote instead: each keeps as constants the fields that the most lines of its
 leaf share, enough to make up ``similarity`` of its tokens, and its other fields become variables.
 Lines have one template if they agree in their leaf and their constants, as equal lines always do.
-Until the texts are rewritten, only hashes are shuffled.
+A small leaf votes within a task and a crowded one across tasks, with the same result. The vote
+shuffles only hashes.
 """
 
 from functools import partial
@@ -25,9 +25,12 @@ from dialtally.llm.corpus import SPACE, first_key, lookup_side, packed, read_cor
 from dialtally.llm.order_minhash import Sketcher, Sketching
 from dialtally.llm.words import AS_WRITTEN, Words, labelled, places_within
 from dialtally.operators.columns import with_computed
+from dialtally.operators.sizing import shuffle_tasks
 from dialtally.sources.scratch import materialize
 
-MAX_FIELDS = 12
+# A leaf of more lines or more tokens than these is crowded: its votes are counted across tasks.
+CROWDED_LINES = 1024
+CROWDED_TOKENS = 2**18
 # Texts pass for copies of each other if so many of these hashes of their word pairs agree.
 _FINGERPRINT = Sketching(kmer_words=2, kmers_per_sketch=1, sketches=64)
 _AGREEING_IN_COPIES = 40
@@ -71,17 +74,13 @@ def _parse_lines(texts: pa.Array, tree: TemplateTree) -> pa.Array:
     word_bounds = np.searchsorted(words.starts, line_starts)
     lines = np.flatnonzero(np.diff(word_bounds))
     firsts, sizes = word_bounds[lines], np.diff(word_bounds)[lines]
-    placed = labelled(_masked_tokens(words, firsts, sizes), places_within(sizes) + 1)
+    tokens, places = _masked_tokens(words, firsts, sizes), places_within(sizes)
+    placed = labelled(tokens, places + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(placed)])
 
     leading = np.minimum(sizes, tree.leading_tokens)
-    rest, n_fields = sizes - leading, np.minimum(sizes - leading, MAX_FIELDS)
-    line, slot = np.repeat(np.arange(len(lines)), n_fields), places_within(n_fields)
-    field_starts, field_ends = (
-        (firsts + leading)[line] + at * rest[line] // n_fields[line] for at in (slot, slot + 1)
-    )
-    fields = (sums[field_ends] - sums[field_starts]).astype(np.int32)
-    fixed = (tree.similarity * sizes - leading) * n_fields / np.maximum(rest, 1)
+    fields = tokens[places >= tree.leading_tokens].astype(np.int32)
+    n_fields, fixed = sizes - leading, tree.similarity * sizes - leading
 
     first_lines = np.searchsorted(line_starts, words.text_starts)
     text_bounds = np.searchsorted(lines, first_lines)
@@ -96,18 +95,44 @@ def _parse_lines(texts: pa.Array, tree: TemplateTree) -> pa.Array:
     return pa.ListArray.from_arrays(text_bounds, pa.record_batch(columns).to_struct_array())
 
 
-def _generalised_shapes(lines: DataFrame) -> DataFrame:
-    """The ``template`` of each ``shape`` that shares enough fields with others in its leaf."""
-    varied = lines.groupBy("leaf").agg((F.min("shape") < F.max("shape")).alias("varied"))
-    shapes = lines.join(lookup_side(materialize(varied.where("varied"))), "leaf", "semi")
-    shapes = materialize(shapes.select("leaf", "shape", "fields", "fixed").distinct())
+def _vote(leaves: pa.Array) -> pa.Array:
+    """From each leaf's distinct shapes, those whose ``template`` another ``shape`` has too."""
+    shapes = leaves.flatten()
+    leaf, shape, fixed = (shapes.field(name).to_numpy() for name in ("leaf", "shape", "fixed"))
+    sizes = shapes.field("fields").value_lengths().to_numpy()
+    owner, slot = np.repeat(np.arange(len(shapes)), sizes), places_within(sizes)
+    values = shapes.field("fields").flatten().to_numpy()
+    fields = labelled(labelled(leaf.view(np.uint64)[owner], slot), values)
+    most_shared_first = np.argsort(owner * len(shapes) - _occurrences(fields), kind="stable")
+    constants = np.where(slot < fixed[owner], fields[most_shared_first], np.uint64(0))
+    templates = np.add.reduceat(constants, np.cumsum(sizes) - sizes).view(np.int64)
+    shared = np.flatnonzero(_occurrences(templates) > 1)
+    bounds = np.searchsorted(shared, np.append(0, np.cumsum(leaves.value_lengths())))
+    found = pa.StructArray.from_arrays([shape[shared], templates[shared]], ["shape", "template"])
+    return pa.ListArray.from_arrays(bounds, found)
+
+
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
+def _voted_within_tasks(shapes: DataFrame) -> DataFrame:
+    vote = F.arrow_udf(_vote, "array<struct<shape: bigint, template: bigint>>")
+    dealt = shapes.repartition(shuffle_tasks(shapes), "leaf").distinct()
+    leaves = dealt.groupBy("leaf").agg(F.collect_list(F.struct(*shapes.columns)).alias("shapes"))
+    return leaves.select(F.inline(vote("shapes")))
+
+
+def _voted_across_tasks(shapes: DataFrame) -> DataFrame:
+    shapes = materialize(shapes.distinct())
     fields = shapes.select("*", F.posexplode("fields").alias("slot", "value")).select(
         "shape", "fixed", "slot", F.xxhash64("leaf", "slot", "value").alias("field")
     )
     votes = materialize(fields.groupBy("field").count().where("count > 1"))
     most_shared_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "slot", "field")))
     constants = F.sort_array(F.slice(F.col("shared.field"), 1, F.col("fixed")))
-    return materialize(
+    return (
         fields.join(lookup_side(votes), "field")
         .groupBy("shape", "fixed")
         .agg(most_shared_first.alias("shared"))
@@ -116,6 +141,21 @@ def _generalised_shapes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _generalised_shapes(lines: DataFrame) -> DataFrame:
+    """The ``template`` of each ``shape`` that shares enough fields with others in its leaf."""
+    crowded = (F.count("*") > CROWDED_LINES) | (F.sum("tokens") > CROWDED_TOKENS)
+    leaves = lines.groupBy("leaf").agg(
+        (F.min("shape") < F.max("shape")).alias("varied"), crowded.alias("crowded")
+    )
+    varied = materialize(leaves.where("varied"))
+    shapes = lines.select("leaf", "shape", "fields", "fixed")
+    few, many = (
+        shapes.join(lookup_side(varied.where(kind)), "leaf", "semi")
+        for kind in ("NOT crowded", "crowded")
+    )
+    return materialize(_voted_within_tasks(few).union(_voted_across_tasks(many)))
+
+
 def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``key``, ``line_no`` and ``template`` of the lines whose template recurs."""
     templated = materialize(

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from dialtally.llm import line_templates
 from dialtally.llm.line_templates import TemplateTree, drop_recurring_lines, find_recurring_lines
 from tests.comparing import assert_same_rows
@@ -19,10 +21,7 @@ def parsed(line):
     tokens = re.findall(r"[^ \t-\r]+", line)
     masked = [None if re.search("[0-9@]|//", token) else token for token in tokens]
     tokens = tuple(masked if any(masked) else tokens)
-    rest = tokens[2:]
-    count = min(len(rest), line_templates.MAX_FIELDS)
-    fields = [rest[at * len(rest) // count : (at + 1) * len(rest) // count] for at in range(count)]
-    return (len(tokens), tokens[:2]), tuple(enumerate(fields))
+    return (len(tokens), tokens[:2]), tuple(enumerate(tokens[2:]))
 
 
 def brute_force(rows):
@@ -31,7 +30,7 @@ def brute_force(rows):
 
     def template(line):
         leaf, fields = parsed(line)
-        fixed = max(math.ceil((0.7 * leaf[0] - 2) * len(fields) / max(leaf[0] - 2, 1) - 1e-9), 1)
+        fixed = max(math.ceil(0.7 * leaf[0] - 2 - 1e-9), 1)
         constants = sorted(fields, key=lambda field: (-votes[leaf, field], field[0]))[:fixed]
         return leaf, frozenset(constants)
 
@@ -60,6 +59,19 @@ def test_variable_fields_are_generalised(spark):
     assert_same_rows(found, [*expected, (*other, [])])
 
 
+@pytest.mark.parametrize("variables, dropped", [(4, [0]), (18, [0]), (19, [])])
+def test_a_long_line_is_compared_token_by_token(spark, variables, dropped):
+    def line(seed):
+        words = prose(0, 60)
+        for n, word in enumerate(prose(seed, variables)):
+            words[2 + n * (58 // variables)] = word
+        return " ".join(words)
+
+    docs = documents(spark, [(n, f"{line(n)}\n{own_line(n)}") for n in range(1, 5)])
+    found = find_recurring_lines(docs).drop("text")
+    assert_same_rows(found, [(n, dropped) for n in range(1, 5)])
+
+
 def test_copies_and_repeats_within_a_text_do_not_make_a_line_recur(spark):
     rows = [(n, "a line of its own\na line of its own") for n in range(5)]
     assert_same_rows(find_recurring_lines(documents(spark, rows)), [(*row, []) for row in rows])
@@ -97,7 +109,9 @@ def test_a_passage_in_two_texts_goes_but_near_copies_stay_whole(spark):
     assert_same_rows(cleaned, [(2, f"{own[2]}\n{passage}"), (3, own[3]), *copies])
 
 
-def test_equals_brute_force_with_odd_rows(spark, cluster_like):
+@pytest.mark.parametrize("crowded_lines", [1024, 8])
+def test_equals_brute_force_with_odd_rows(spark, cluster_like, monkeypatch, crowded_lines):
+    monkeypatch.setattr(line_templates, "CROWDED_LINES", crowded_lines)
     chance = random.Random(10)
 
     def line():
