@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dialtally.llm.batches import text_function
 from dialtally.llm.corpus import SPACE, first_key, lookup_side, packed, read_corpus_table, row_key
-from dialtally.llm.order_minhash import Sketcher, Sketching
+from dialtally.llm.near_duplicates import SIMILARITY, aligned_pairs, lowered_words
 from dialtally.llm.words import AS_WRITTEN, Words, labelled, places_within
 from dialtally.operators.columns import with_computed
 from dialtally.operators.sizing import shuffle_tasks
@@ -31,10 +31,10 @@ from dialtally.sources.scratch import materialize
 # A leaf of more lines or more tokens than these is crowded: its votes are counted across tasks.
 CROWDED_LINES = 1024
 CROWDED_TOKENS = 2**18
-# Texts pass for copies of each other if so many of these hashes of their word pairs agree.
-_FINGERPRINT = Sketching(kmer_words=2, kmers_per_sketch=1, sketches=64)
-_AGREEING_IN_COPIES = 40
+# A text's words are counted in so many hash bins, which spares aligning most unrelated texts.
+_PROFILE_BINS = 128
 
+_PROFILE = "struct<words: int, bins: array<tinyint>>"
 _LINES = """array<struct<
     line_no: int, tokens: int, leaf: bigint, shape: bigint, fields: array<int>, fixed: int
 >>"""
@@ -168,20 +168,44 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return templated.join(lookup_side(recurring), "template")
 
 
-def _fingerprints(texts: pa.Array) -> list[np.ndarray]:
-    sketcher = Sketcher(_FINGERPRINT)
-    return [sketcher(words).astype(np.int8) for words in Words(texts, AS_WRITTEN).by_text()]
+def _profiles(texts: pa.Array) -> pa.Array:
+    """Each text's number of ``words``, and how many of them, up to 127, are in each of ``bins``."""
+    words = lowered_words(texts)
+    lengths, bounds = np.diff(words.bounds), np.arange(len(texts) + 1) * _PROFILE_BINS
+    cells = np.repeat(bounds[:-1], lengths) + words.hashes.view(np.int64) % _PROFILE_BINS
+    counts = np.bincount(cells, minlength=bounds[-1]).clip(max=127).astype(np.int8)
+    bins = pa.ListArray.from_arrays(bounds, counts)
+    return pa.StructArray.from_arrays([lengths.astype(np.int32), bins], ["words", "bins"])
 
 
-def _unlike_the_first(recurring: DataFrame, fingerprints: DataFrame) -> DataFrame:
+def _may_be_copies(one: Column, other: Column) -> Column:
+    """False only if the profiles prove too many edits: each surplus word of a bin takes one."""
+    allowed = F.ceil(F.greatest(one["words"], other["words"]) * (1 - SIMILARITY))
+    gap = F.abs(one["words"] - other["words"])
+    differences = F.zip_with(one["bins"], other["bins"], lambda a, b: F.abs(a - b))
+    return (gap <= allowed) & (F.aggregate(differences, gap, lambda a, b: a + b) <= 2 * allowed)
+
+
+def _near_copies(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those pairs of text hashes, ``node`` and ``target``, that are as alike as near duplicates."""
+    wanted = materialize(pairs.select("node").union(pairs.select("target")).distinct())
+    texts = docs.select(row_key("text")["content"].alias("node"), "text")
+    texts = materialize(texts.join(lookup_side(wanted), "node", "semi").distinct())
+    return materialize(aligned_pairs(pairs, texts, SIMILARITY))
+
+
+def _unlike_the_first(recurring: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
     """The recurring lines outside the first document that has their template, and its copies."""
-    firsts = recurring.groupBy("template").agg(first_key().alias("key"))
-    firsts = firsts.join(fingerprints, "key").selectExpr("template", "fingerprint AS first")
-    beside_first = recurring.join(fingerprints, "key").join(
+    firsts = recurring.groupBy("template").agg(first_key().alias("key")).join(profiles, "key")
+    firsts = firsts.selectExpr("template", "key.content AS target", "profile AS first")
+    beside_first = recurring.join(profiles, "key").join(
         lookup_side(materialize(firsts.distinct())), "template"
     )
-    agreeing = F.array_remove(F.zip_with("fingerprint", "first", lambda a, b: a == b), False)
-    return beside_first.where(F.size(agreeing) < _AGREEING_IN_COPIES)
+    doubtful = _may_be_copies(F.col("profile"), F.col("first")).alias("doubtful")
+    others = beside_first.withColumn("node", F.col("key.content")).where("node != target")
+    others = materialize(others.select("key", "line_no", "node", "target", doubtful))
+    copies = _near_copies(others.where("doubtful").select("node", "target").distinct(), docs)
+    return others.join(lookup_side(copies), ["node", "target"], "anti")
 
 
 def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
@@ -189,12 +213,11 @@ def _with_dropped_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -
     parse = text_function(lambda: partial(_parse_lines, tree=tree), _LINES)
     columns = [row_key("text").alias("key"), parse("text").alias("lines")]
     if keep_first:
-        fingerprint = text_function(lambda: _fingerprints, "array<tinyint>")
-        columns.append(fingerprint("text").alias("fingerprint"))
+        columns.append(text_function(lambda: _profiles, _PROFILE)("text").alias("profile"))
     parsed = materialize(docs.select(*columns))
     doomed = _recurring_lines(parsed.select("key", F.inline("lines")), tree)
     if keep_first:
-        doomed = _unlike_the_first(materialize(doomed), parsed.drop("lines"))
+        doomed = _unlike_the_first(materialize(doomed), parsed.drop("lines"), docs)
     dropped = doomed.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
     rows = packed(docs, key=row_key("text")).join(lookup_side(materialize(dropped)), "key", "left")
     rows = rows.withColumn("lines", F.when(F.isnotnull("dropped"), F.split("row.text", r"\n")))
@@ -217,9 +240,10 @@ def find_recurring_lines(
 
     A line, numbered from 0, is dropped if its template recurs; exact copies count as one text. With
     ``keep_first`` it stays in the document with the least id, null ids last, and in that document's
-    exact and near copies, which so remain whole for near-duplicate removal. Lines and texts of any
-    length are parsed whole, and of equally shared fields the earlier is the constant. Blank lines
-    and null or empty texts stay as they are. Other columns are ignored, and no rows give no rows.
+    copies down to an edit similarity of ``SIMILARITY``, which so remain whole for near-duplicate
+    removal. Lines and texts of any length are parsed whole, and of equally shared fields the
+    earlier is the constant. Blank lines and null or empty texts stay as they are. Other columns are
+    ignored, and no rows give no rows.
     """
     return _with_dropped_lines(docs, tree, keep_first).select("row.doc_id", "text", "dropped_lines")
 

@@ -50,7 +50,7 @@ MANY_PARTNERS = 12
 SHORT_TEXT = 1000
 
 
-def _lowered(texts: pa.Array) -> Words:
+def lowered_words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
@@ -63,7 +63,7 @@ def _sketched_rows(docs: DataFrame, sketching: Sketching) -> DataFrame:
     sketcher = Sketcher(sketching)
 
     def sketch_all(texts: pa.Array) -> list[np.ndarray]:
-        return list(map(sketcher, _lowered(texts).by_text()))
+        return list(map(sketcher, lowered_words(texts).by_text()))
 
     # Written at once, so the row numbers are the same for every later reader.
     return materialize(
@@ -93,7 +93,7 @@ def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFram
     return materialize(found.withColumn("weight", weight))
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def aligned_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those pairs of ``node`` and ``target`` whose texts are similar enough."""
 
     def is_similar(left: pa.Scalar, right: pa.Scalar) -> bool:
@@ -166,7 +166,7 @@ def _tile_links(tile: pa.Table, similarity: float, sketcher: Sketcher) -> Iterat
     root, block = (tile[name].to_numpy().copy() for name in ("root", "block"))
     if (root == root[0]).all():
         return
-    lowered, bucket = _lowered(tile["text"].combine_chunks()), tile["bucket"][0].as_py()
+    lowered, bucket = lowered_words(tile["text"].combine_chunks()), tile["bucket"][0].as_py()
     words, length, histograms = lowered.by_text(), np.diff(lowered.bounds), _histograms(lowered)
     limit, binned = _allowed_edits(length, similarity), histograms.sum(axis=1, dtype=np.int64)
     sketches = cache(lambda at: sketcher(words[at]))
@@ -221,7 +221,7 @@ def _classified_rows(
     members = _shared_buckets(rows, nodes)
     texts = _texts_of(members, nodes, docs)
 
-    likely_links = _aligned(_likeliest_leaders(members), texts, similarity)
+    likely_links = aligned_pairs(_likeliest_leaders(members), texts, similarity)
     roots = follow_chains(likely_links).select("node", "target")
     tiles = _open_tiles(members, roots, texts, block_texts)
     merged = connected_components(_remaining_links(tiles, similarity, sketching))

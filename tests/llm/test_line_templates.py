@@ -109,6 +109,20 @@ def test_a_passage_in_two_texts_goes_but_near_copies_stay_whole(spark):
     assert_same_rows(cleaned, [(2, f"{own[2]}\n{passage}"), (3, own[3]), *copies])
 
 
+def test_copies_stay_whole_exactly_down_to_the_near_duplicate_threshold(spark):
+    shared, body = " ".join(prose(0, 20)), prose(1, 80)
+
+    def changed(edits):
+        words = list(body)
+        words[: 3 * edits : 3] = prose(edits, edits)
+        return " ".join(words)
+
+    bodies = [" ".join(body), changed(20), ", ".join(body).upper(), changed(21)]
+    rows = [(n, f"{shared}\n{text}") for n, text in enumerate(bodies)]
+    cleaned = drop_recurring_lines(documents(spark, rows), keep_first=True)
+    assert_same_rows(cleaned.select("doc_id", "text"), [*rows[:3], (3, bodies[3])])
+
+
 @pytest.mark.parametrize("crowded_lines", [1024, 8])
 def test_equals_brute_force_with_odd_rows(spark, cluster_like, monkeypatch, crowded_lines):
     monkeypatch.setattr(line_templates, "CROWDED_LINES", crowded_lines)
