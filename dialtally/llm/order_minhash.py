@@ -19,12 +19,13 @@ class Sketching(NamedTuple):
     """The words of a k-mer, the k-mers of a sketch, and the sketches of a text.
 
     Texts whose k-mers are in the same order, with Jaccard similarity J, share any one sketch with
-    a chance of about J³. They share one of 48 in 99% of cases at J = 0.45, which is about one
-    word changed in eleven, and all but certainly from J = 0.6.
+    a chance of about J². They share one of 48 in 99% of cases at J = 0.3, which is about one word
+    in seven changed at random, or one in nine at even distances. Texts without a common k-mer, as
+    when exactly every k-th word is changed, share none.
     """
 
     kmer_words: int = 5
-    kmers_per_sketch: int = 3
+    kmers_per_sketch: int = 2
     sketches: int = 48
 
 

@@ -76,6 +76,17 @@ def test_sketches_depend_on_order_and_on_repeats():
     assert len(sketches(first[:10] * 2) & sketches(first[:10] * 20)) < 3
 
 
+@pytest.mark.parametrize("distance, recall", [(11, 0.99), (8, 0.85)])
+def test_copies_with_evenly_spread_edits_share_a_sketch(distance, recall):
+    found = 0
+    for seed in range(200):
+        original = prose(seed, 20 * distance)
+        copy = list(original)
+        copy[::distance] = prose(seed + 1000, 20)
+        found += bool(sketches(original) & sketches(copy))
+    assert found >= 200 * recall
+
+
 @pytest.mark.parametrize("block_texts", [near_duplicates.BLOCK_TEXTS, 7])
 def test_no_link_within_a_bucket_is_lost(spark, cluster_like, block_texts):
     passage, base, chain = prose(1, 70), prose(2, 100), [prose(3, 100)]
