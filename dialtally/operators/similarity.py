@@ -41,6 +41,15 @@ def _with_patterns(rows: DataFrame, name: str, gaps: int) -> DataFrame:
     return patterns.select(*rows.columns, compact.alias("_pattern"))
 
 
+def _join_variants(ours: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame:
+    """Join patterns or subsequences by sorting, which tasks share and which can spill to disk.
+
+    Spark estimates exploded rows to be as few as the texts they came from. Left to choose, it
+    broadcasts a side of many times the allowed size, which every task then needs whole in memory.
+    """
+    return ours.join(theirs.hint("merge"), keys)
+
+
 def within_one_edit(
     left: DataFrame, right: DataFrame, left_text: str, right_text: str
 ) -> DataFrame:
@@ -49,7 +58,7 @@ def within_one_edit(
     Each pair is measured once more, so these texts may have capitals too.
     """
     ours, theirs = _with_patterns(left, left_text, 1), _with_patterns(right, right_text, 1)
-    pairs = ours.join(theirs, "_pattern").drop("_pattern").distinct()
+    pairs = _join_variants(ours, theirs, ["_pattern"]).drop("_pattern").distinct()
     return pairs.withColumn("distance", F.levenshtein(left_text, right_text)).where("distance <= 1")
 
 
@@ -69,7 +78,7 @@ def nearest_within(probes: DataFrame, candidates: DataFrame, edits: int, count:
         .withColumn("_rank", F.dense_rank().over(Window.partitionBy(*keys).orderBy("candidate")))
         .where(F.col("_rank") <= count)
     )
-    pairs = _with_patterns(probes, "probe_text", edits).join(leading, keys)
+    pairs = _join_variants(_with_patterns(probes, "probe_text", edits), leading, keys)
     distance = F.levenshtein("probe_text", "candidate_text").alias("distance")
     return pairs.drop(*keys, "_rank").distinct().select("probe", "candidate", distance)
 
@@ -158,7 +167,8 @@ def sharing_a_subsequence(
         .withColumn("_rank", F.dense_rank().over(alike))
         .where(F.col("_rank") <= count)
     )
-    pairs = _with_subsequences(probes, "probe_text", edits).join(leading, ["block", "_kept"])
+    ours = _with_subsequences(probes, "probe_text", edits)
+    pairs = _join_variants(ours, leading, ["block", "_kept"])
     distance = F.levenshtein("probe_text", "candidate_text").alias("distance")
     return pairs.select("probe", "candidate", distance)
 

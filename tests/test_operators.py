@@ -158,6 +158,33 @@ def test_texts_within_one_edit_are_all_found(spark):
     assert_same_rows(within_one_edit(left, right, "a", "b"), [p for p in pairs if p[2] <= 1])
 
 
+@pytest.mark.parametrize(
+    "search",
+    [
+        lambda ours, theirs: within_one_edit(
+            ours.drop("block"), theirs, "probe_text", "candidate_text"
+        ),
+        lambda ours, theirs: similarity.nearest_within(ours, theirs, edits=1, count=3),
+        lambda ours, theirs: similarity.sharing_a_subsequence(ours, theirs, edits=1, count=3),
+    ],
+    ids=["all_pairs", "nearest", "subsequences"],
+)
+def test_the_many_variants_of_few_texts_are_not_broadcast(spark, search):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(300)]
+
+    def side(role, ending):
+        rows = [(n, text + ending, 1) for n, text in enumerate(texts)]
+        return frame(spark, f"{role} int, {role}_text string, block int", rows)
+
+    # Either side's texts are below this size, and their variants far above it.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        close = search(side("probe", "0"), side("candidate", ""))
+        close = close.select("probe", "candidate", "distance")
+        assert_same_rows(close, [(n, n, 1) for n in range(len(texts))])
+        assert "Broadcast" not in executed_plan(close)
+
+
 @pytest.mark.parametrize("crowded", [10_000, 10], ids=["tiles", "subsequences"])
 def test_the_nearest_of_a_crowded_block_are_all_found(spark, crowded):
     draw = random.Random(3)
